@@ -1,0 +1,65 @@
+"""Joins to a table with one row per key that hold up when one key dominates the other side."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from txrisk.sources.scratch import materialize
+
+# A key with more than this share of the rows is hot; there are at most 1 / HOT_SHARE of them.
+HOT_SHARE = 0.001
+
+_SALT = "_salt"
+_WORD_BYTES = 8
+
+
+class Lookup:
+    """A table with one row per key, computed once and measured before it is joined.
+
+    If it fits `spark.sql.autoBroadcastJoinThreshold` it is broadcast and the large side never moves.
+    Otherwise both sides are shuffled, with the rows of each hot key dealt out over all reducers.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.rows = materialize(rows)
+        self.n_rows, n_bytes = self.rows.agg(F.count("*"), F.sum(_row_bytes(rows.schema))).first()
+        self._is_small = (n_bytes or 0) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `facts` to the table by an inner, left, left_semi or left_anti join."""
+        if self._is_small:
+            joined = facts.join(F.broadcast(self.rows), self.keys, how)
+        else:
+            joined = self._salted_join(facts, how)
+        added = [name for name in joined.columns if name not in facts.columns]
+        return joined.select(*facts.columns, *added)
+
+    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
+        n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot = self._hot_keys(facts)
+        # The partition id also separates identical copies of a row, and a retried task gets the same one.
+        salted = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+        salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+        return salted.join(self.rows.withColumn(_SALT, F.explode(salts)), [*self.keys, _SALT], how).drop(_SALT)
+
+    def _hot_keys(self, facts: DataFrame) -> Column:
+        """A test that every hot key passes, from a fixed-size sketch. Salting a few others does no harm."""
+        key_hash = F.xxhash64(*[F.col(key).cast(self.rows.schema[key].dataType) for key in self.keys])
+        (frequent,) = facts.select(key_hash.alias("hash")).freqItems(["hash"], HOT_SHARE).first()
+        return key_hash.isin(frequent)
+
+
+def _row_bytes(schema: T.StructType) -> Column:
+    """The size in memory of a row of numbers, strings and arrays of numbers."""
+    size = F.lit(_WORD_BYTES * (len(schema) + 2)).cast("bigint")
+    for field in schema:
+        if isinstance(field.dataType, T.StringType):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, T.ArrayType):
+            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _WORD_BYTES
+    return size
