@@ -1,15 +1,19 @@
-"""Comparing Spark results with DuckDB's, and building small tables by hand."""
+"""Comparing Spark results with those of DuckDB and of plain numpy."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from txrisk.plans.shared_sql import FEATURED
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -45,8 +49,41 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
-def read_arrow(data_dir: str | Path, table: str) -> pa.Table:
-    return pq.read_table(Path(data_dir) / f"{table}.parquet")
+def featured_rows(data_dir: str | Path) -> pd.DataFrame:
+    """The feature export with its ratios, `valid` and `split_name`, computed without Spark."""
+    return connect(data_dir).sql(f"WITH {FEATURED} SELECT * EXCLUDE (cells, bad) FROM featured").df()
+
+
+def usable_rows(data_dir: str | Path, split_name: str) -> pd.DataFrame:
+    rows = featured_rows(data_dir)
+    return rows[rows.valid & rows.tx_fraud.isin([0, 1]) & (rows.split_name == split_name)]
+
+
+def area_under_pr(labels: Sequence[float], scores: Sequence[float]) -> float:
+    """The exact area by its definition: trapezoids between the points of all distinct scores."""
+    labels, scores = np.asarray(labels, dtype=float), np.asarray(scores, dtype=float)
+    if not labels.any():
+        return 0.0
+    order = np.argsort(-scores)
+    last_of_score = np.flatnonzero(np.r_[np.diff(scores[order]) != 0, True])
+    caught = labels[order].cumsum()[last_of_score]
+    recall, precision = np.r_[0, caught / labels.sum()], caught / (last_of_score + 1)
+    return float((np.diff(recall) * (precision + np.r_[precision[0], precision[:-1]]) / 2).sum())
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -27,13 +27,13 @@ def prediction(score: Column, threshold: Column) -> Column:
 def parse_policy(document: Column) -> Column:
     """A policy document as a struct for `json_number` and `json_string`; null unless it is one JSON object.
 
-    Spark stops reading at the end of the first value and so overlooks text behind it. Nesting the
-    document in an object with a closing field makes the parser read it to its end.
+    Spark stops reading at the end of the first value and so overlooks text behind it. The document is
+    therefore nested twice, in an object and in an array: no trailing text fits into both.
     """
-    nested = F.concat(F.lit('{"policy":['), document, F.lit('],"complete":true}'))
-    parsed = F.from_json(nested, f"policy array<{_POLICY_FIELDS}>, complete boolean, error string", _STRICT_JSON)
-    well_formed = parsed["error"].isNull() & parsed["complete"] & (F.size(parsed["policy"]) == 1)
-    return F.when(well_formed, F.get(parsed["policy"], 0))
+    in_object = F.concat(F.lit('{"policy":'), document, F.lit("}"))
+    in_array = F.concat(F.lit("["), document, F.lit("]"))
+    parsed = F.from_json(in_object, f"policy {_POLICY_FIELDS}, error string", _STRICT_JSON)
+    return F.when(parsed["error"].isNull() & (F.json_array_length(in_array) == 1), parsed["policy"])
 
 
 def json_number(field: Column) -> Column:

@@ -15,16 +15,15 @@ from txrisk.models.fitting import TrainingSet
 from txrisk.models.forest import ForestSettings, select_forest
 from txrisk.models.policy import DecisionPolicy
 from txrisk.operators.extracts import through_date
-from txrisk.operators.run_history import METRIC, PARAM, RUN_METRICS, logged_values
+from txrisk.operators.run_history import logged_values
 from txrisk.operators.splitting import TEST, TEST_DAYS, VALIDATION_DAYS, TimeSplit
 from txrisk.operators.thresholds import MAX_FPR
+from txrisk.runs import DEFAULT_EXPERIMENT, METRIC, PARAM, RUN_METRICS
 from txrisk.schema import require_columns
 from txrisk.session import concurrently
 from txrisk.sources.tables import read_parquet
 from txrisk.sources.tracking import ModelVersion, Run, TrackingStore
 
-DEFAULT_EXPERIMENT = "fraud_detection"
-
 # The parameters that `training_results` reads back, with their types.
 _RESULT_PARAMS = {
     "run_date": "date",

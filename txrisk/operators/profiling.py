@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.features import feature_array, is_fraud, is_labelled, is_legit
+from txrisk.functions.features import is_fraud, is_labelled, is_legit
 from txrisk.functions.numbers import finite, is_finite
+from txrisk.operators.feature_values import by_every_feature, feature_values, with_feature_name
 from txrisk.operators.running import sum_overall, sum_through, with_running
 from txrisk.operators.scaling import Scaler
 from txrisk.operators.splitting import TEST, TRAIN, VALIDATION
@@ -26,7 +26,7 @@ QUANTILE_ACCURACY = 10_000
 
 def profile_inputs(sliced: DataFrame) -> DataFrame:
     """Per `split_name` and stored input: missing values, exact distinct count, range and spread."""
-    values = _feature_values(sliced, INPUTS, "split_name").withColumn("finite", finite(F.col("value")))
+    values = feature_values(sliced, INPUTS, "split_name").withColumn("finite", finite(F.col("value")))
     is_constant = (F.count("finite") > 1) & (F.min("finite") == F.max("finite"))
     profile = values.groupBy("split_name", "feature").agg(
         F.count_if(F.col("value").isNull()).alias("n_null"),
@@ -38,7 +38,7 @@ def profile_inputs(sliced: DataFrame) -> DataFrame:
         F.avg("finite").alias("mean_value"),
         F.when(is_constant, 0.0).otherwise(F.stddev_samp("finite")).alias("std_value"),
     )
-    return _with_feature_name(profile, INPUTS)
+    return with_feature_name(profile, INPUTS)
 
 
 def population_stability(sliced: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def population_stability(sliced: DataFrame) -> DataFrame:
     """
     slices = (TRAIN, VALIDATION, TEST)
     counts = (
-        _feature_values(sliced, INPUTS, "split_name")
+        feature_values(sliced, INPUTS, "split_name")
         .where(is_finite(F.col("value")))
         .groupBy("feature", "value")
         .agg(*[F.count_if(F.col("split_name") == name).alias(name) for name in slices])
@@ -71,15 +71,15 @@ def population_stability(sliced: DataFrame) -> DataFrame:
             F.sum((after - before) * F.ln(after / before)).alias("psi"),
         )
 
-    drifts = _for_every_feature(bins, INPUTS).agg(F.array(drift(VALIDATION), drift(TEST)).alias("drifts"))
-    named = _with_feature_name(drifts, INPUTS).select("feature", F.inline("drifts"))
+    drifts = by_every_feature(bins, INPUTS).agg(F.array(drift(VALIDATION), drift(TEST)).alias("drifts"))
+    named = with_feature_name(drifts, INPUTS).select("feature", F.inline("drifts"))
     return named.select("split_name", "feature", "n_train", "n_slice", "psi")
 
 
 def label_separation(valid: DataFrame) -> DataFrame:
     """Class means and the exact ROC AUC of each feature on its own, from ranks instead of pairs of rows."""
     counts = (
-        _feature_values(valid.where(is_labelled()), FEATURES, LABEL_COLUMN)
+        feature_values(valid.where(is_labelled()), FEATURES, LABEL_COLUMN)
         .groupBy("feature", "value")
         .agg(F.count_if(is_fraud()).alias("fraud"), F.count_if(is_legit()).alias("legit"))
     )
@@ -89,25 +89,25 @@ def label_separation(valid: DataFrame) -> DataFrame:
     def class_mean(name: str) -> Column:
         return F.try_divide(F.sum(F.when(F.col(name) > 0, F.col(name) * F.col("value"))), F.sum(name))
 
-    separation = _for_every_feature(ranked, FEATURES).agg(
+    separation = by_every_feature(ranked, FEATURES).agg(
         F.coalesce(F.sum("fraud"), F.lit(0)).alias("n_fraud"),
         F.coalesce(F.sum("legit"), F.lit(0)).alias("n_legit"),
         class_mean("fraud").alias("mean_fraud"),
         class_mean("legit").alias("mean_legit"),
         F.try_divide(pairs_won, F.sum("fraud").cast("double") * F.sum("legit")).alias("roc_auc"),
     )
-    return _with_feature_name(separation, FEATURES)
+    return with_feature_name(separation, FEATURES)
 
 
 def quantile_cuts(valid: DataFrame, bins: int = FOREST_BINS) -> DataFrame:
     """The cut points that divide each feature into equally filled bins, from mergeable quantile sketches."""
     quantiles = [number / bins for number in range(1, bins)]
     sketches = (
-        _feature_values(valid, FEATURES)
+        feature_values(valid, FEATURES)
         .groupBy("feature")
         .agg(F.count("*").alias("n_rows"), F.percentile_approx("value", quantiles, QUANTILE_ACCURACY).alias("cuts"))
     )
-    cuts = _with_feature_name(sketches, FEATURES).select("*", F.posexplode("cuts").alias("position", "cut_value"))
+    cuts = with_feature_name(sketches, FEATURES).select("*", F.posexplode("cuts").alias("position", "cut_value"))
     return cuts.select("feature", (F.col("position") + 1).alias("cut_number"), "n_rows", "cut_value")
 
 
@@ -129,18 +129,3 @@ def pairwise_correlations(valid: DataFrame) -> DataFrame:
         [(FEATURES[a], FEATURES[b], scaler.n_rows, coefficients.get((a, b))) for a, b in pairs],
         "feature_a string, feature_b string, n_rows bigint, correlation double",
     )
-
-
-def _feature_values(rows: DataFrame, names: Sequence[str], *carried: str) -> DataFrame:
-    """One row per row and feature. Until the result is small, `feature` is a position in `names`."""
-    return rows.select(*carried, F.posexplode(feature_array(names)).alias("feature", "value"))
-
-
-def _with_feature_name(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return rows.withColumn("feature", F.lit(list(names))[F.col("feature")])
-
-
-def _for_every_feature(rows: DataFrame, names: Sequence[str]) -> GroupedData:
-    """Group by feature, with a row of nulls for each so that features without values are reported too."""
-    placeholders = small_table(rows.sparkSession, [(index,) for index in range(len(names))], "feature int")
-    return rows.unionByName(placeholders, allowMissingColumns=True).groupBy("feature")

@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.decisions import json_number, json_string, parse_policy
 from txrisk.operators.lookup import Lookup
-from txrisk.operators.run_history import FINISHED
 from txrisk.operators.running import sum_through, with_running
-
-# An experiment's versions are registered under its name followed by this.
-MODEL_NAME_SUFFIX = "_model"
+from txrisk.runs import FINISHED, MODEL_NAME_SUFFIX
 
 
 def due_runs(runs: DataFrame, registry: DataFrame) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +14,9 @@ from txrisk.functions.features import is_fraud
 from txrisk.operators.lookup import Lookup
 from txrisk.sources.scratch import materialize
 
+# How many Arrow batches of edges a task holds in memory at a time.
+_BATCHES_PER_CHUNK = 100
+
 
 def find_rings(rows: DataFrame) -> DataFrame:
     """One row per defrauded customer with its ring, named by the ring's smallest customer id, and the ring's size.
@@ -33,32 +41,52 @@ def find_rings(rows: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that shares an edge (a, b) with another, a `component` that is one node of its component.
 
-    Every pass renames each node to the first of itself and its neighbours in a fresh pseudo-random
-    order, and drops the edges whose ends now coincide. The graph shrinks by a constant factor each time,
-    so even a long chain takes logarithmically many passes (randomised contraction: Boegeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). The renamings are then composed backwards.
+    In every pass each task joins up the edges it holds, each node is renamed to the first node it met in a
+    fresh pseudo-random order, and edges whose ends now coincide are dropped. The graph shrinks by a
+    constant factor each time, so even a long chain takes logarithmically many passes (randomised
+    contraction: Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
+    renamings are then composed backwards.
     """
     renamings: list[Lookup] = []
-    while True:
-        edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        renaming = Lookup(_first_neighbours(edges, len(renamings)), ["node"])
-        if renaming.n_rows == 0:
-            break
+    edges = _proper(edges)
+    while not edges.isEmpty():
+        renaming = Lookup(_first_met(edges, seed=len(renamings)), ["node"])
         renamings.append(renaming)
-        half_done = renaming.join(edges.selectExpr("a AS node", "b"))
-        edges = renaming.join(half_done.selectExpr("component AS a", "b AS node")).selectExpr("a", "component AS b")
+        half_renamed = renaming.join(edges.selectExpr("a AS node", "b")).selectExpr("component AS a", "b AS node")
+        edges = _proper(renaming.join(half_renamed).selectExpr("a", "component AS b"))
+    if not renamings:
+        return edges.toDF("node", "component")
 
-    components = renamings.pop() if renamings else renaming
+    components = renamings.pop()
     for earlier in reversed(renamings):
         renamed = components.join(earlier.rows.selectExpr("node AS original", "component AS node"), "left")
         components = Lookup(renamed.selectExpr("original AS node", "coalesce(component, node) AS component"), ["node"])
     return components.rows
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _proper(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes, once."""
+    return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
+def _first_met(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the first in hash order of the nodes that any one task found it connected to."""
+
+    def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            held = pd.concat(chunk)
+            nodes, seen_at, ends = np.unique(np.r_[held.a, held.b], return_index=True, return_inverse=True)
+            by_rank = np.r_[held.rank_a, held.rank_b][seen_at].argsort()
+            ends = by_rank.argsort()[ends].reshape(2, -1)
+            first = np.arange(len(nodes))
+            while (first[ends[0]] != first[ends[1]]).any():
+                np.minimum.at(first, first[ends].max(axis=0), first[ends].min(axis=0))
+                while (first[first] != first).any():
+                    first = first[first]
+            yield pd.DataFrame({"node": nodes[by_rank], "met": nodes[by_rank][first]})
+
     def rank(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
-    first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("first"))
-    return ends.groupBy("node").agg(F.min_by("first", rank("first")).alias("component"))
+    met = edges.withColumns({"rank_a": rank("a"), "rank_b": rank("b")}).mapInPandas(join_up, "node bigint, met bigint")
+    return met.groupBy("node").agg(F.min_by("met", rank("met")).alias("component"))

@@ -11,20 +11,7 @@ from txrisk.functions.clock import date_of, seconds_between
 from txrisk.functions.numbers import parse_number
 from txrisk.operators.lookup import Lookup
 from txrisk.operators.running import max_before, with_running
-
-RUNNING, FINISHED, FAILED = "RUNNING", "FINISHED", "FAILED"
-TAG, PARAM, METRIC = "tag", "param", "metric"
-
-DEFAULT_RUN_NAME = "fraud_detection_rf"
-
-# The metrics that every training run logs.
-RUN_METRICS = (
-    "val_recall_at_fpr",
-    "val_fpr",
-    "test_recall_at_selected_threshold",
-    "test_fpr_at_selected_threshold",
-    "test_pr_auc",
-)
+from txrisk.runs import DEFAULT_RUN_NAME, FINISHED, METRIC, PARAM, RUN_METRICS, TAG
 
 _RUN_HEADER = ("run_id", "experiment", "run_name", "status", "started_at", "ended_at")
 

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.features import feature_columns, feature_sql
+from txrisk.functions.features import feature_sql
+from txrisk.operators.feature_values import by_every_feature, feature_values, with_feature_name
 from txrisk.schema import FEATURES
 
 
@@ -16,13 +17,13 @@ def feature_statistics(valid: DataFrame) -> DataFrame:
 
     A constant feature gets a deviation of exactly 0, which merged partial sums can miss by a hair.
     """
-    per_feature = ", ".join(
-        f"struct('{name}' AS feature, {index} AS feature_index, count(*) AS n_rows, avg({name}) AS mean_value,"
-        f" if(min({name}) = max({name}), 0.0D, stddev_samp({name})) AS std_value)"
-        for index, name in enumerate(FEATURES)
+    statistics = by_every_feature(feature_values(valid, FEATURES), FEATURES).agg(
+        F.col("feature").alias("feature_index"),
+        F.count("value").alias("n_rows"),
+        F.avg("value").alias("mean_value"),
+        F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_samp("value")).alias("std_value"),
     )
-    statistics = valid.select(feature_columns()).agg(F.expr(f"array({per_feature})").alias("statistics"))
-    return statistics.select(F.inline("statistics"))
+    return with_feature_name(statistics, FEATURES)
 
 
 @dataclass(frozen=True)

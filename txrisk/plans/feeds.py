@@ -10,7 +10,7 @@ from txrisk.jobs.feature_table import apply_load, open_feature_table, rebuild
 from txrisk.jobs.ingestion import TransactionTables
 from txrisk.jobs.relabelling import merge_reports
 from txrisk.operators import legacy
-from txrisk.operators.labels import report_delays
+from txrisk.operators.labels import report_delays, with_label_history
 from txrisk.operators.splitting import TimeSplit
 from txrisk.operators.transactions import TRANSACTION_IDENTITY
 from txrisk.sources.scratch import output_folder
@@ -74,7 +74,8 @@ def merge_late_labels(spark: SparkSession, data_dir: str, output_dir: str | None
     table = open_feature_table(spark, output_folder(spark, output_dir, "labelled"))
     merge_reports(table, read_table(spark, data_dir, "fraud_reports"), read_table(spark, data_dir, "tx_features"))
     changed = ~F.col("tx_fraud").eqNullSafe(F.col("old_label"))
-    return table.read().select("tx_id", "old_label", "tx_fraud", "report_id", changed.alias("changed"))
+    labelled = with_label_history(table.read())
+    return labelled.select("tx_id", "old_label", "tx_fraud", "report_id", changed.alias("changed"))
 
 
 def label_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,9 @@ from txrisk.schema import FEATURES, RATIOS
 
 RELATIVE_FEATURES = f"WITH {FEATURED} SELECT tx_id, {', '.join(RATIOS)} FROM featured"
 
-_BAD_NAMES = ", ".join(f"if(coalesce(isnan({name}::DOUBLE), true), '{name}', NULL)" for name in FEATURES)
-
 INVALID_ROW_QUARANTINE = f"""
 WITH {FEATURED}
-SELECT tx_id, tx_datetime, tx_fraud, list_count([{_BAD_NAMES}])::INT AS n_bad, concat_ws(',', {_BAD_NAMES}) AS bad_features
+SELECT tx_id, tx_datetime, tx_fraud, len(bad)::INT AS n_bad, array_to_string(bad, ',') AS bad_features
 FROM featured WHERE NOT valid"""
 
 TIME_SPLIT_ROWS = f"""

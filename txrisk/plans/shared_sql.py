@@ -11,20 +11,20 @@ _SLICE = """CASE WHEN tx_datetime >= latest - INTERVAL 7 DAY THEN 'test'
                  WHEN tx_datetime IS NOT NULL THEN 'train' END"""
 
 _RATIO_COLUMNS = ", ".join(f"{a}::DOUBLE / nullif({b}::DOUBLE + 1, 0) AS {name}" for name, (a, b) in RATIOS.items())
-_IS_VALID = " AND ".join(f"NOT coalesce(isnan({name}::DOUBLE), true)" for name in FEATURES)
+_VALUES = ", ".join(f"{{'feature': '{name}', 'value': {name}::DOUBLE}}" for name in FEATURES)
 
-# `featured`: the feature export with its ratios, `valid` and `split_name`.
+# `featured`: the feature export with its ratios, its `bad` features, `valid` and `split_name`.
 # `feature_values`: the same with one row per feature. `feature_names`: the features in vector order.
 FEATURED = f"""
 with_ratios AS (SELECT *, {_RATIO_COLUMNS}, max(tx_datetime) OVER () AS latest FROM tx_features),
-featured AS (SELECT *, {_IS_VALID} AS valid, {_SLICE} AS split_name FROM with_ratios),
+listed AS (
+    SELECT *, [{_VALUES}] AS cells, [c.feature FOR c IN cells IF c.value IS NULL OR isnan(c.value)] AS bad
+    FROM with_ratios),
+featured AS (SELECT *, len(bad) = 0 AS valid, {_SLICE} AS split_name FROM listed),
 feature_names AS (
     SELECT feature, (place - 1)::INT AS feature_index, feature IN {INPUTS} AS is_input
     FROM unnest({list(FEATURES)}) WITH ORDINALITY AS names(feature, place)),
-feature_values AS (
-    SELECT split_name, valid, tx_fraud, unnest({list(FEATURES)}) AS feature,
-           unnest([{", ".join(f"{name}::DOUBLE" for name in FEATURES)}]) AS value
-    FROM featured)"""
+feature_values AS (SELECT split_name, valid, tx_fraud, unnest(cells, recursive := true) FROM featured)"""
 
 # `scored`: the logged answers with a usable `fraud_score`. `labelled`: those of them with a label.
 SCORED = f"""

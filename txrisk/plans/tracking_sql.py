@@ -1,7 +1,7 @@
 """The plans of `tracking` as DuckDB SQL."""
 
-from txrisk.operators.run_history import RUN_METRICS
 from txrisk.plans.shared_sql import POLICIES
+from txrisk.runs import RUN_METRICS
 
 _METRICS = ", ".join(f"max(number) FILTER (entry_kind = 'metric' AND entry_name = '{name}') AS {name}" for name in RUN_METRICS)
 

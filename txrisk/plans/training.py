@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from txrisk.jobs.daily import train_for_date
 from txrisk.jobs.feature_table import open_feature_table, rebuild
 from txrisk.jobs.scoring import ServedModel, score_feed, score_table
-from txrisk.jobs.training import DEFAULT_EXPERIMENT, TrainedModel, TrainingJob, train, training_results
-from txrisk.operators.run_history import METRIC, PARAM, RUN_METRICS, TAG
+from txrisk.jobs.training import TrainedModel, TrainingJob, train, training_results
 from txrisk.operators.splitting import TimeSplit
+from txrisk.runs import DEFAULT_EXPERIMENT, DEVELOPMENT_EXPERIMENT, METRIC, PARAM, RUN_METRICS, TAG
 from txrisk.schema import RATIO_INPUTS, SchemaError
 from txrisk.sources.scratch import output_folder
 from txrisk.sources.tables import read_table, table_path
 from txrisk.sources.tracking import TrackingStore
 
-DEVELOPMENT_EXPERIMENT = "fraud_detection_test"
-
 DECISION_COLUMNS = ("tx_id", "tx_datetime", "tx_fraud", "fraud_score", "threshold", "prediction")
 
 

@@ -26,8 +26,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators.registry import MODEL_NAME_SUFFIX
-from txrisk.operators.run_history import DEFAULT_RUN_NAME, FAILED, FINISHED, METRIC, PARAM, RUNNING, TAG
+from txrisk.runs import DEFAULT_RUN_NAME, FAILED, FINISHED, METRIC, MODEL_NAME_SUFFIX, PARAM, RUNNING, TAG
 from txrisk.sources.files import Folder, numbered
 from txrisk.sources.tables import COLUMN_TYPES, declared_schema
 

@@ -17,6 +17,7 @@ from txrisk.operators.scores import scored, served_scores
 from txrisk.operators.thresholds import MAX_FPR
 from txrisk.schema import RATIOS
 from txrisk.session import concurrently
+from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import read_declared
 from txrisk.sources.versioned import VersionedTable
 from txrisk.streaming.runner import Pace, read_stream, start
@@ -47,8 +48,12 @@ def start_training_statistics(spark: SparkSession, source: str, output_dir: str,
         )
     )
     table = daily_statistics_table(spark, output_dir)
-    writer = daily.writeStream.outputMode("update").foreachBatch(lambda changed, load: table.upsert(changed, ["tx_date"], load))
-    return start(writer, output_dir, pace)
+
+    def update(changed: DataFrame, load: int) -> None:
+        # Computing the batch is what saves Spark's state, so a repeated batch is computed as well.
+        table.upsert(materialize(changed), ["tx_date"], load)
+
+    return start(daily.writeStream.outputMode("update").foreachBatch(update), output_dir, pace)
 
 
 def hourly_rates_table(spark: SparkSession, output_dir: str) -> VersionedTable:
