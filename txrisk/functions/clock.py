@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txrisk.functions.numbers import doubles
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -28,11 +31,11 @@ def days(count: int) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Fractional seconds from `start` to `end`."""
-    return _exact_seconds(end - start).cast("double")
+    return _micros(end - start) / SECOND
 
 
 def micros_since_origin(time: Column) -> Column:
-    return (_exact_seconds(time - wall_clock(CLOCK_ORIGIN)) * SECOND).cast("bigint")
+    return _micros(time - wall_clock(CLOCK_ORIGIN))
 
 
 def floor_to(micros: Column, width: int) -> Column:
@@ -42,12 +45,11 @@ def floor_to(micros: Column, width: int) -> Column:
 
 def clock_features(time: Column) -> dict[str, Column]:
     """The model inputs that follow from a transaction's time alone."""
-    angle = F.hour(time) * (2 * math.pi) / 24
     return {
         "tx_time_seconds": seconds_between(wall_clock(CLOCK_ORIGIN), time),
         "tx_time_days": F.datediff(time.cast("date"), wall_clock(CLOCK_ORIGIN).cast("date")).cast("bigint"),
-        "hour_sin": F.round(F.sin(angle), 6),
-        "hour_cos": F.round(F.cos(angle), 6),
+        "hour_sin": _on_hour_circle(math.sin, time),
+        "hour_cos": _on_hour_circle(math.cos, time),
     }
 
 
@@ -60,5 +62,11 @@ def hour_of(time_column: str) -> Column:
     return date_of(time_column).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time_column))
 
 
-def _exact_seconds(interval: Column) -> Column:
-    return interval.cast("decimal(18,6)")
+def _micros(interval: Column) -> Column:
+    return F.call_function("div", interval, F.expr("INTERVAL 1 MICROSECOND"))
+
+
+def _on_hour_circle(coordinate: Callable[[float], float], time: Column) -> Column:
+    """One coordinate of the whole hour on the unit circle, to 6 decimals. Adding 0.0 clears a negative zero."""
+    by_hour = doubles(round(coordinate(2 * math.pi * hour / 24), 6) + 0.0 for hour in range(24))
+    return F.get(by_hour, F.hour(time))

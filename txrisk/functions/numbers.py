@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ MONEY_DECIMALS = 4
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A literal array of finite doubles, parsed in one call; `lit` would send the elements one by one."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities; never null. Spark orders NaN above infinity."""
     return value.isNotNull() & (F.abs(value) < math.inf)
@@ -37,11 +43,6 @@ def sum_if(condition: Column, count_column: str) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col(count_column))), F.lit(0))
 
 
-def share(part: str, rest: str) -> Column:
-    """part / (part + rest), null when both counts are zero."""
-    return F.try_divide(F.col(part), F.col(part) + F.col(rest))
-
-
 def parse_number(text: Column) -> Column:
     """Finite decimal text as a double, else null. A bare cast would also take NaN, 1d or 0x1p3."""
     return finite(F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")))

@@ -27,4 +27,4 @@ def by_every_feature(rows: DataFrame, names: Sequence[str]) -> GroupedData:
 
 
 def with_feature_name(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return rows.withColumn("feature", F.get(F.lit(list(names)), "feature"))
+    return rows.withColumn("feature", F.expr(f"get(array({', '.join(map(repr, names))}), feature)"))

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import is_fraud, is_labelled, is_legit
-from txrisk.functions.numbers import finite, is_finite
+from txrisk.functions.numbers import doubles, finite, is_finite
 from txrisk.operators.feature_values import by_every_feature, feature_values, with_feature_name
 from txrisk.operators.running import sum_overall, sum_through, with_running
 from txrisk.operators.scaling import Scaler
 from txrisk.operators.splitting import TEST, TRAIN, VALIDATION
 from txrisk.schema import FEATURES, INPUTS, LABEL_COLUMN
-from txrisk.sources.tables import small_table
 
 DRIFT_BINS = 10
 SMALLEST_BIN_SHARE = 0.0001
@@ -101,7 +96,7 @@ def label_separation(valid: DataFrame) -> DataFrame:
 
 def quantile_cuts(valid: DataFrame, bins: int = FOREST_BINS) -> DataFrame:
     """The cut points that divide each feature into equally filled bins, from mergeable quantile sketches."""
-    quantiles = [number / bins for number in range(1, bins)]
+    quantiles = doubles(number / bins for number in range(1, bins))
     sketches = (
         feature_values(valid, FEATURES)
         .groupBy("feature")
@@ -114,18 +109,18 @@ def quantile_cuts(valid: DataFrame, bins: int = FOREST_BINS) -> DataFrame:
 def pairwise_correlations(valid: DataFrame) -> DataFrame:
     """Pearson's coefficient for every two features; null where one of them is constant.
 
-    The features are standardised first, since MLlib takes a small variance for none.
+    It is the mean product of the standardised values. Standardising first keeps large offsets, such as
+    seconds since the clock's origin, from cancelling the digits that matter.
     """
     scaler = Scaler.fit(valid)
-    varying = [index for index, name in enumerate(FEATURES) if not scaler.is_constant(name)]
-    coefficients = {}
-    if len(varying) > 1:
-        vectors = valid.select(array_to_vector(scaler.values()).alias("features"))
-        matrix = Correlation.corr(vectors, "features").first()[0].toArray().clip(-1.0, 1.0)
-        coefficients = {pair: float(matrix[pair]) for pair in combinations(varying, 2)}
-    pairs = combinations(range(len(FEATURES)), 2)
-    return small_table(
-        valid.sparkSession,
-        [(FEATURES[a], FEATURES[b], scaler.n_rows, coefficients.get((a, b))) for a, b in pairs],
-        "feature_a string, feature_b string, n_rows bigint, correlation double",
+    standardised = valid.select(*scaler.columns()).select("*", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
+    # A constant feature is 0 throughout, so its own sum of squares is 0 and the division gives null.
+    with_each = ", ".join(
+        f"'{name}', " + ("double(NULL)" if scaler.is_constant(name) else f"try_divide(sum(value * {name}), sum(value * value))")
+        for name in FEATURES
+    )
+    matrix = by_every_feature(standardised, FEATURES).agg(F.expr(f"map({with_each}) AS with_each"))
+    cells = matrix.selectExpr("feature", "posexplode(with_each) AS (other, feature_b, r)").where("feature < other")
+    return with_feature_name(cells, FEATURES).selectExpr(
+        "feature AS feature_a", "feature_b", f"{scaler.n_rows}L AS n_rows", "if(abs(r) > 1, sign(r), r) AS correlation"
     )

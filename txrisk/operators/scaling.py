@@ -47,6 +47,10 @@ class Scaler:
         """An array of a valid row's standardised features in vector order; a constant feature is 0."""
         return F.expr(f"array({', '.join(self._standardised(name) for name in FEATURES)})")
 
+    def columns(self) -> list[Column]:
+        """The same values as one column per feature."""
+        return [F.expr(f"{self._standardised(name)} AS {name}") for name in FEATURES]
+
     def _standardised(self, name: str) -> str:
         if self.is_constant(name):
             return "0.0D"

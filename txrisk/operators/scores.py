@@ -21,16 +21,19 @@ def labelled_scores(log: DataFrame) -> DataFrame:
 
 
 def run_thresholds(log: DataFrame, runs: DataFrame) -> Lookup:
-    """The threshold of each run in the log that has a usable policy. Few of all runs ever serve."""
+    """The threshold of each run in the log, null without a usable policy.
+
+    Few of all runs ever serve, so this stays small enough to broadcast and only their policies are parsed.
+    """
     serving = runs.join(log.select("run_id").distinct(), "run_id", "left_semi")
     policies = serving.select("run_id", parse_policy(F.col("policy_json")).alias("policy"))
-    thresholds = policies.select("run_id", json_number(F.col("policy.threshold")).alias("threshold"))
-    return Lookup(thresholds.dropna(), ["run_id"])
+    return Lookup(policies.select("run_id", json_number(F.col("policy.threshold")).alias("threshold")), ["run_id"])
 
 
 def served_scores(log: DataFrame, runs: DataFrame) -> DataFrame:
     """The `scored` answers of runs with a usable policy, with `flagged` as that policy decides."""
-    return run_thresholds(log, runs).join(scored(log)).withColumn("flagged", F.col("fraud_score") >= F.col("threshold"))
+    with_policy = run_thresholds(log, runs).join(scored(log)).where("threshold IS NOT NULL")
+    return with_policy.withColumn("flagged", F.expr("fraud_score >= threshold"))
 
 
 def logged_decisions(log: DataFrame, runs: DataFrame) -> DataFrame:

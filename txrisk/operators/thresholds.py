@@ -5,13 +5,12 @@ Input rows have a `fraud_score` and a label of 0 or 1; `keys` name the columns t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.features import is_fraud
-from txrisk.functions.numbers import share, sum_if
+from txrisk.functions.numbers import doubles
 from txrisk.operators.curves import operating_points
 from txrisk.operators.splitting import TEST, VALIDATION
 
@@ -23,26 +22,10 @@ THRESHOLD_GRID = tuple(0.1 + step * 0.05000000000000002 for step in range(17))
 
 CHOSEN, ONE_CLASS, OVER_CAP = "chosen", "one_class", "over_cap"
 
-_CELLS = ("tp", "fp", "fn", "tn")
-
 
 def sweep(scores: DataFrame, keys: Sequence[str], grid: Sequence[float] = THRESHOLD_GRID) -> DataFrame:
-    """Confusion counts, recall and false-positive rate at every threshold of the grid, from one scan.
-
-    Rows are counted by how many thresholds they reach, which leaves a few rows per model to shuffle.
-    """
-    thresholds = [f"{threshold!r}D" for threshold in sorted(map(float, grid))]
-    reached = F.expr(" + ".join(f"int(fraud_score >= {threshold})" for threshold in thresholds))
-    histogram = scores.groupBy(*keys, reached.alias("reached"), is_fraud().alias("fraud")).agg(F.count("*").alias("n"))
-    at_steps = histogram.selectExpr("*", f"posexplode(array({', '.join(thresholds)})) AS (step, threshold)")
-    flagged, fraud = F.col("reached") > F.col("step"), F.col("fraud")
-    counts = at_steps.groupBy(*keys, "step", "threshold").agg(
-        sum_if(fraud & flagged, "n").alias("tp"),
-        sum_if(~fraud & flagged, "n").alias("fp"),
-        sum_if(fraud & ~flagged, "n").alias("fn"),
-        sum_if(~fraud & ~flagged, "n").alias("tn"),
-    )
-    return counts.withColumns({"recall": share("tp", "fn"), "fpr": share("fp", "tn")})
+    """Confusion counts, recall and false-positive rate at every threshold of the grid, from one scan."""
+    return _sweep_slices(scores, keys, grid, {"": "true"})
 
 
 def choose_and_measure(held_out: DataFrame, keys: Sequence[str], max_fpr: float = MAX_FPR) -> DataFrame:
@@ -51,46 +34,63 @@ def choose_and_measure(held_out: DataFrame, keys: Sequence[str], max_fpr: float
     `split_name` tells the two apart. The lowest grid value within the cap has the best recall.
     `outcome` says whether there is one; if not, the threshold and all that depends on it are null.
     """
-    in_validation, in_test = F.col("split_name") == VALIDATION, F.col("split_name") == TEST
-    side_by_side = (
-        sweep(held_out, [*keys, "split_name"])
-        .groupBy(*keys, "threshold")
-        .agg(
-            *[sum_if(in_validation, cell).alias(f"val_{cell}") for cell in _CELLS],
-            *[sum_if(in_test, cell).alias(cell) for cell in _CELLS],
-        )
-        .withColumns({"val_recall": share("val_tp", "val_fn"), "val_fpr": share("val_fp", "val_tn")})
-        .withColumns({"test_recall": share("tp", "fn"), "test_fpr": share("fp", "tn")})
+    slices = {"val_": f"split_name = '{VALIDATION}'", "test_": f"split_name = '{TEST}'"}
+    steps = _sweep_slices(held_out, keys, THRESHOLD_GRID, slices).selectExpr(
+        "*",
+        "val_recall IS NOT NULL AND val_fpr IS NOT NULL AS has_both_classes",
+        "struct(threshold, val_recall, val_fpr, test_tp AS tp, test_fp AS fp, test_fn AS fn, test_tn AS tn,"
+        " test_recall, test_fpr) AS candidate",
     )
-    has_both_classes = F.col("val_recall").isNotNull() & F.col("val_fpr").isNotNull()
-    candidate = F.struct("threshold", "val_recall", "val_fpr", *_CELLS, "test_recall", "test_fpr")
-    best = F.min(F.when(has_both_classes & (F.col("val_fpr") <= max_fpr), candidate))
-    outcome = F.when(best.isNotNull(), CHOSEN).when(F.bool_or(has_both_classes), OVER_CAP).otherwise(ONE_CLASS)
-    sizes = {
-        "n_validation": "val_tp + val_fp + val_fn + val_tn",
-        "n_test": "tp + fp + fn + tn",
-        "n_test_fraud": "tp + fn",
-    }
-    chosen = side_by_side.groupBy(*keys).agg(
-        outcome.alias("outcome"),
-        best.alias("best"),
-        *[F.expr(f"zeroifnull(max({size})) AS {name}") for name, size in sizes.items()],
+    chosen = steps.groupBy(*keys).agg(
+        F.expr(f"min(candidate) FILTER (WHERE has_both_classes AND val_fpr <= {float(max_fpr)!r}D) AS best"),
+        F.expr("bool_or(has_both_classes) AS has_both_classes"),
+        F.expr("zeroifnull(max(val_tp + val_fp + val_fn + val_tn)) AS n_validation"),
+        F.expr("zeroifnull(max(test_tp + test_fp + test_fn + test_tn)) AS n_test"),
+        F.expr("zeroifnull(max(test_tp + test_fn)) AS n_test_fraud"),
     )
-    return chosen.select(*keys, "outcome", *sizes, "best.*")
+    outcome = f"CASE WHEN best IS NOT NULL THEN '{CHOSEN}' WHEN has_both_classes THEN '{OVER_CAP}' ELSE '{ONE_CLASS}' END"
+    return chosen.selectExpr(*keys, f"{outcome} AS outcome", "n_validation", "n_test", "n_test_fraud", "best.*")
 
 
 def finest_thresholds(scores: DataFrame, keys: Sequence[str], caps_per_mille: Sequence[int]) -> DataFrame:
     """For each cap, the lowest observed score that flags at most that many thousandths of the legit rows."""
-    points = operating_points(scores, keys)
-    choices = []
-    for cap in caps_per_mille:
-        allowed = (F.col("total_legit") > 0) & (1000 * F.col("fp") <= cap * F.col("total_legit"))
-        choices.append(
-            F.struct(
-                F.lit(cap).alias("cap_per_mille"),
-                F.min(F.when(allowed, F.col("fraud_score"))).alias("threshold"),
-                F.max(F.when(allowed, F.col("recall"))).alias("val_recall"),
-                F.max(F.when(allowed, F.col("fpr"))).alias("val_fpr"),
-            )
+
+    def choice(cap: int) -> str:
+        allowed = f"FILTER (WHERE total_legit > 0 AND 1000 * fp <= {cap:d} * total_legit)"
+        return (
+            f"struct({cap:d} AS cap_per_mille, min(fraud_score) {allowed} AS threshold,"
+            f" max(recall) {allowed} AS val_recall, max(fpr) {allowed} AS val_fpr)"
         )
-    return points.groupBy(*keys).agg(F.array(*choices).alias("choices")).select(*keys, F.inline("choices"))
+
+    choices = F.expr(f"array({', '.join(map(choice, caps_per_mille))}) AS choices")
+    return operating_points(scores, keys).groupBy(*keys).agg(choices).select(*keys, F.inline("choices"))
+
+
+def _sweep_slices(scores: DataFrame, keys: Sequence[str], grid: Sequence[float], slices: Mapping[str, str]) -> DataFrame:
+    """The figures of `sweep` side by side for `slices`, which maps a prefix for the columns to a condition.
+
+    Rows are counted by how many thresholds they reach, which leaves one row more per model than there are
+    thresholds. These few rows are brought together once, so that no later step needs a shuffle.
+    """
+    thresholds = sorted(map(float, grid))
+    reached = F.expr(" + ".join(f"int(fraud_score >= {threshold!r}D)" for threshold in thresholds) + " AS reached")
+    class_counts, cells, rates = [], [], []
+    for prefix, condition in slices.items():
+        class_counts += [
+            f"count_if({condition} AND tx_fraud = 1) AS {prefix}fraud",
+            f"count_if({condition} AND tx_fraud = 0) AS {prefix}legit",
+        ]
+        cells += [
+            f"sum(if(reached > step, {prefix}fraud, 0)) AS {prefix}tp",
+            f"sum(if(reached > step, {prefix}legit, 0)) AS {prefix}fp",
+            f"sum(if(reached > step, 0, {prefix}fraud)) AS {prefix}fn",
+            f"sum(if(reached > step, 0, {prefix}legit)) AS {prefix}tn",
+        ]
+        rates += [
+            f"try_divide({prefix}tp, {prefix}tp + {prefix}fn) AS {prefix}recall",
+            f"try_divide({prefix}fp, {prefix}fp + {prefix}tn) AS {prefix}fpr",
+        ]
+    histogram = scores.groupBy(*keys, reached).agg(*map(F.expr, class_counts))
+    by_model = histogram.repartition(*keys) if keys else histogram.repartition(1)
+    at_steps = by_model.select("*", F.posexplode(doubles(thresholds)).alias("step", "threshold"))
+    return at_steps.groupBy(*keys, "step", "threshold").agg(*map(F.expr, cells)).selectExpr("*", *rates)
