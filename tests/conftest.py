@@ -10,7 +10,7 @@ import pytest
 from tests.odd_tables import TABLE_TYPES, odd_tables, write_table
 from tests.support import session_settings
 from txrisk.jobs.training import TrainingJob, train
-from txrisk.operators.activity import BUSY_DAY_SETTING
+from txrisk.operators.activity import BUSY_ROWS_SETTING
 from txrisk.session import session_builder
 from txrisk.sources.tables import read_table, table_path
 from txrisk.sources.tracking import TrackingStore
@@ -58,7 +58,7 @@ def as_if_large(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        BUSY_DAY_SETTING: "4",
+        BUSY_ROWS_SETTING: "12",
     }
     with session_settings(spark, settings):
         yield

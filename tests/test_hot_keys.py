@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 from txrisk.operators.running import max_before, max_through, sum_overall, sum_through, with_running
 from txrisk.plans import evaluation, monitoring, tracking
 from txrisk.sources.tables import small_table

@@ -20,7 +20,7 @@ from txrisk.sources.tables import read_table
 
 @pytest.fixture(scope="module")
 def paths(spark, trained):
-    return inspection.ForestPaths.load(spark, trained.model_path)
+    return inspection.ForestPaths.of(spark, trained.model)
 
 
 def test_the_best_depth_is_refitted_and_saved(spark, data_dir, tmp_path):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import date_of
 from txrisk.operators.labels import with_corrected_label
-from txrisk.operators.lookup import Lookup
-from txrisk.operators.transactions import DERIVED_COLUMNS, FEED_COLUMNS, clean_transactions, with_features
+from txrisk.operators.joins import Lookup
+from txrisk.operators.transactions import DERIVED_COLUMNS, FEED_COLUMNS, is_usable, with_features
 from txrisk.sources.scratch import materialize
 from txrisk.sources.versioned import VersionedTable
 
@@ -20,8 +20,10 @@ def open_feature_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def rebuild(table: VersionedTable, feed: DataFrame, reports: DataFrame | None = None) -> None:
     """Replace the table by the features of the whole feed, with labels corrected by `reports` if given."""
-    transactions = clean_transactions(feed.select(*FEED_COLUMNS))
-    table.replace(with_features(transactions if reports is None else with_corrected_label(transactions, reports)))
+    transactions = feed.select(*FEED_COLUMNS).where(is_usable())
+    if reports is not None:
+        transactions = materialize(with_corrected_label(transactions, reports))
+    table.replace(with_features(transactions))
 
 
 def apply_load(table: VersionedTable, feed: DataFrame, load_number: int) -> None:
@@ -32,14 +34,14 @@ def apply_load(table: VersionedTable, feed: DataFrame, load_number: int) -> None
     """
     if table.has_load(load_number):
         return
-    new = table.unseen(clean_transactions(feed.select(*FEED_COLUMNS)), ["tx_id"]).withColumns(
-        {"load_number": F.lit(load_number), "count_today_when_loaded": F.lit(None).cast("bigint"), "revised": F.lit(True)}
-    )
+    marks = {"load_number": F.lit(load_number), "count_today_when_loaded": F.lit(None).cast("bigint")}
+    rows = feed.select(*FEED_COLUMNS).where(is_usable()).withColumns({**marks, "revised": F.lit(True)})
     if table.exists():
-        new = materialize(new)
-        new = new.unionByName(_stored_neighbours(table, new).drop(*DERIVED_COLUMNS), allowMissingColumns=True)
+        new = materialize(table.unseen(rows.distinct(), ["tx_id"]))
+        neighbours = _stored_neighbours(table, new).drop(*DERIVED_COLUMNS)
+        rows = materialize(new.unionByName(neighbours, allowMissingColumns=True))
     first_count = F.when(F.col("load_number") == load_number, F.col("customer_tx_count_today"))
-    revised = with_features(new).where("revised").drop("revised")
+    revised = with_features(rows).where("revised").drop("revised")
     revised = revised.withColumn("count_today_when_loaded", F.coalesce("count_today_when_loaded", first_count))
     table.upsert(revised, ["tx_id"], load_number)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from txrisk.operators.labels import apply_verdicts, deciding_reports, has_newer_verdict, with_label_history
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 from txrisk.sources.versioned import VersionedTable
 
 

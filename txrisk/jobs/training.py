@@ -83,15 +83,12 @@ def train(spark: SparkSession, job: TrainingJob, store: TrackingStore) -> Traine
         forest = selection.forest
         run.log_params(best_max_depth=selection.depth, num_trees=forest.getNumTrees, seed=forest.getSeed())
 
-        scores = score_held_out(selection.model, rows, split)
-        point, test_pr_auc = concurrently(
-            spark, [partial(OperatingPoint.of, scores, job.max_fpr), partial(pr_auc, scores, TEST)]
-        )
+        measure = partial(_measure, selection.model, rows, split, job.max_fpr)
+        (point, test_pr_auc), _ = concurrently(spark, [measure, partial(run.save_model, selection.model)])
         policy = DecisionPolicy(point.require_threshold(), max_validation_fpr=job.max_fpr)
         log.info("Depth %d reached a test PR-AUC of %s at %s", selection.depth, test_pr_auc, point)
         log_results(run, training, split, point, test_pr_auc)
         run.save_policy(policy.to_json())
-        run.save_model(selection.model)
     return TrainedModel(run.record.run_id, selection.model, run.record.model_path, policy, split, run.version)
 
 
@@ -135,3 +132,12 @@ def training_results(store: TrackingStore) -> DataFrame:
     versions = store.registry().select("run_id", "model_name", "model_version")
     runs = store.runs().select("run_id", "experiment", "run_name", "status", "started_at")
     return runs.join(versions, "run_id", "left").join(logged_values(store.entries(), wanted), "run_id", "left")
+
+
+def _measure(
+    model: PipelineModel, rows: DataFrame, split: TimeSplit, max_fpr: float
+) -> tuple[OperatingPoint, float | None]:
+    """The model's threshold with what it does on validation and test, and its test PR-AUC."""
+    scores = score_held_out(model, rows, split)
+    figures = [partial(OperatingPoint.of, scores, max_fpr), partial(pr_auc, scores, TEST)]
+    return tuple(concurrently(rows.sparkSession, figures))

@@ -9,21 +9,18 @@ from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import wall_clock
 from txrisk.functions.features import is_labelled
 from txrisk.models.evaluation import OperatingPoint, pr_auc, score_held_out
-from txrisk.models.fitting import SCALED_VECTOR, SEED, TrainingSet
+from txrisk.models.fitting import SEED, TrainingSet
 from txrisk.models.forest import CLASSIFIER_COLUMNS, ForestSettings
 from txrisk.operators.ratios import valid_rows
-from txrisk.operators.scaling import Scaler
 from txrisk.operators.splitting import TEST, TimeSplit
-from txrisk.operators.weights import WEIGHT_COLUMN, ClassWeights
-from txrisk.schema import FEATURES, INPUTS, LABEL_COLUMN, TIME_COLUMN
-from txrisk.session import concurrently, spread
+from txrisk.schema import FEATURES, INPUTS, TIME_COLUMN
+from txrisk.session import concurrently
 from txrisk.sources.tables import small_table
 
 FOREST_DEPTH = 7
@@ -124,18 +121,14 @@ def logistic_coefficients(train: DataFrame, penalty: float = 0.005) -> DataFrame
 
     It minimises the weighted mean log loss plus `penalty` times the sum of the squared coefficients.
     """
-    usable = valid_rows(train.where(is_labelled())).select(LABEL_COLUMN, *INPUTS)
-    weights, scaler = concurrently(train.sparkSession, [partial(ClassWeights.of, usable), partial(Scaler.fit, usable)])
-    vectors = spread(usable).select(
-        array_to_vector(scaler.values()).alias(SCALED_VECTOR), LABEL_COLUMN, weights.column().alias(WEIGHT_COLUMN)
-    )
+    training = TrainingSet.of(valid_rows(train.where(is_labelled())))
     # MLlib halves its ridge term.
-    learner = LogisticRegression(**CLASSIFIER_COLUMNS, regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=500)
-    model = learner.fit(vectors)
+    ridge = {"regParam": 2 * penalty, "standardization": False}
+    model = training.fit(LogisticRegression(**CLASSIFIER_COLUMNS, **ridge, tol=1e-10, maxIter=500)).stages[-1]
     terms = {**dict(zip(FEATURES, model.coefficients.toArray().tolist(), strict=True)), "intercept": model.intercept}
     objective = model.summary.objectiveHistory[-1]
     return small_table(
         train.sparkSession,
-        [(term, weights.n_rows, coefficient, objective) for term, coefficient in terms.items()],
+        [(term, training.n_rows, coefficient, objective) for term, coefficient in terms.items()],
         "term string, n_train bigint, coefficient double, objective double",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -49,10 +50,26 @@ class Selection:
 
 
 def select_forest(training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Selection:
-    """Fit every candidate depth side by side, and refit the one with the best PR-AUC; on a tie the shallower.
+    """Refit the depth with the best holdout PR-AUC on all training rows; on a tie the shallower.
 
-    The holdout is drawn inside the training slice, so validation and test play no part in the choice.
+    A forest leaves the cluster idle between its levels. The deepest candidate nearly always wins, so its
+    refit runs alongside the comparison and fills those gaps; it is thrown away if another depth wins.
     """
+    depths = sorted(set(settings.depths))
+
+    def refit(depth: int) -> PipelineModel:
+        return training.fit(settings.classifier(depth))
+
+    jobs = [partial(_compare_depths, training, settings, depths), partial(refit, depths[-1])]
+    (areas, n_holdout), deepest = concurrently(training.rows.sparkSession, jobs)
+    winner = max(depths, key=areas.get)
+    return Selection(deepest if winner == depths[-1] else refit(winner), areas, n_holdout)
+
+
+def _compare_depths(
+    training: TrainingSet, settings: ForestSettings, depths: Sequence[int]
+) -> tuple[dict[int, float], int]:
+    """Each depth's PR-AUC on a holdout drawn inside the training slice, and the holdout's size."""
     is_held_out = F.col(DRAW_COLUMN) < settings.holdout_share
     scaled = scaler(RAW_VECTOR).fit(training.rows.where(~is_held_out)).transform(training.rows)
     rest, holdout = scaled.where(~is_held_out), scaled.where(is_held_out)
@@ -60,8 +77,6 @@ def select_forest(training: TrainingSet, settings: ForestSettings = ForestSettin
     def holdout_area(depth: int) -> float:
         return pr_auc(with_fraud_score(settings.classifier(depth).fit(rest), holdout)) or 0.0
 
-    depths = sorted(set(settings.depths))
     candidates = [partial(holdout_area, depth) for depth in depths]
     *areas, n_holdout = concurrently(holdout.sparkSession, [*candidates, holdout.count])
-    by_depth = dict(zip(depths, areas, strict=True))
-    return Selection(training.fit(settings.classifier(max(depths, key=by_depth.get))), by_depth, n_holdout)
+    return dict(zip(depths, areas, strict=True)), n_holdout

@@ -21,7 +21,7 @@ from txrisk.operators.ratios import valid_rows
 from txrisk.operators.running import sum_through, with_running
 from txrisk.schema import FEATURES, LABEL_COLUMN
 from txrisk.session import spread
-from txrisk.sources.scratch import materialize
+from txrisk.sources.scratch import materialize, output_folder
 from txrisk.sources.tables import small_table
 
 _UNSHUFFLED = -1
@@ -41,9 +41,11 @@ class ForestPaths:
     leaf_credits: list[np.ndarray]
 
     @classmethod
-    def load(cls, spark: SparkSession, model_path: str) -> ForestPaths:
-        """Read the nodes of a saved model; MLlib's Python classes do not expose them."""
-        nodes = spark.read.parquet(f"{model_path}/stages/*_RandomForestClassifier_*/data").select("treeID", "nodeData.*")
+    def of(cls, spark: SparkSession, model: PipelineModel) -> ForestPaths:
+        """MLlib's Python classes do not expose a forest's nodes, so they are read from a saved copy."""
+        copy = output_folder(spark, None, "forest")
+        model.stages[-1].save(copy)
+        nodes = spark.read.parquet(f"{copy}/data").select("treeID", "nodeData.*")
         trees: dict[int, dict] = {}
         for node in nodes.collect():
             trees.setdefault(node.treeID, {})[node.id] = node

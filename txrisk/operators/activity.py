@@ -1,26 +1,30 @@
 """What a customer did around each transaction: counts, amounts and terminals in trailing windows.
 
-Most customers make a few payments a day, and plain window functions serve them in one shuffle. A
-pooled account can hold a large share of all rows; a window would give it to one task and rescan the
-frame for each row. Such busy customers are computed from a log of changes instead: a transaction adds
-to a measure when it happens and takes itself out again when it leaves the window, so the running sum
-of the changes is the measure. That is linear work and splits over any number of tasks. Both ways give
-the same values.
+A trailing measure is all that has entered the window so far, less all that has left it again. Both are
+running sums, so the work is linear however many transactions a window holds.
+
+Most customers have few transactions, and window functions give their sums in one shuffle. A pooled
+account can hold a large share of all rows, which a window would give to one task. For such busy
+customers the entries and exits are written out as a log of changes, which is summed range by range in
+many tasks. Both ways give the same values.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_to, micros_since_origin
 from txrisk.functions.numbers import money
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.exact_sums import summable_parts
+from txrisk.operators.joins import Lookup
 from txrisk.operators.running import max_before, sum_through, with_running
+from txrisk.session import concurrently
 from txrisk.sources.scratch import materialize
 
 COUNT, AMOUNT, TERMINALS, GAP = "count", "amount", "terminals", "gap"
@@ -32,153 +36,182 @@ class Measure:
 
     With a `width`, those in (t - width, t] microseconds, simultaneous ones included. Without, those
     up to this one in (time, tx_id) order: of the same date, or for the gap the nearest of any date.
+    `addend` is the SQL for what one transaction adds to a count or an amount.
     """
 
     kind: str
     width: int | None = None
+    addend: str = "1L"
+
 
+Measures = Mapping[str, Measure]
 
 MEASURES = {
-    "customer_amount_sum_today": Measure(AMOUNT),
+    "customer_amount_sum_today": Measure(AMOUNT, addend="tx_amount"),
     "customer_tx_count_today": Measure(COUNT),
     "customer_tx_count_5m": Measure(COUNT, 5 * MINUTE),
     "customer_tx_count_1h": Measure(COUNT, HOUR),
-    "customer_amount_sum_5m": Measure(AMOUNT, 5 * MINUTE),
-    "customer_amount_sum_1h": Measure(AMOUNT, HOUR),
+    "customer_amount_sum_5m": Measure(AMOUNT, 5 * MINUTE, "tx_amount"),
+    "customer_amount_sum_1h": Measure(AMOUNT, HOUR, "tx_amount"),
     "customer_unique_terminals_5m": Measure(TERMINALS, 5 * MINUTE),
     "customer_unique_terminals_1h": Measure(TERMINALS, HOUR),
     "customer_unique_terminals_24h": Measure(TERMINALS, DAY),
     "seconds_since_previous": Measure(GAP),
 }
 
-# A customer with more transactions than this on any one day is busy.
-BUSY_DAY_SETTING = "spark.txrisk.busyDayTransactions"
-DEFAULT_BUSY_DAY = 500
-
-# Amounts enter the change log as decimals, so that taking one out leaves no rounding residue.
-_EXACT_AMOUNT = "decimal(26,10)"
-_EXACT_AMOUNT_LIMIT = 1e15
+# A customer with more rows than this is busy.
+BUSY_ROWS_SETTING = "spark.txrisk.busyCustomerRows"
+DEFAULT_BUSY_ROWS = 20_000
 
 _AT = "_at"
+_DAY = "_day"
+_IS_READING = "_is_reading"
 
 
 def with_activity(transactions: DataFrame, names: Sequence[str] = tuple(MEASURES)) -> DataFrame:
-    """Add the named `MEASURES` to transactions that all have a customer, a time and, if summed, a finite amount."""
+    """Add the named `MEASURES` to transactions that all have a customer, a time and, if summed, a finite amount.
+
+    Copies of a row are one transaction and come out once. The input is read several times, so pass a
+    scan or materialized rows.
+    """
     measures = {name: MEASURES[name] for name in names}
-    timed = materialize(transactions.drop(*names).withColumn(_AT, micros_since_origin(F.col("tx_datetime"))))
-    busy = Lookup(_busy_customers(timed, measures), ["customer_id"])
+    addends = sorted({measure.addend for measure in _of_kind(measures, AMOUNT).values()})
+    busy, *parts = concurrently(
+        transactions.sparkSession,
+        [partial(_busy_customers, transactions), *[partial(summable_parts, transactions, name) for name in addends]],
+    )
+    parts_of = dict(zip(addends, parts, strict=True))
+    terms_of = {name: _terms(name, measure, parts_of) for name, measure in measures.items()}
+    terms = reduce(operator.or_, terms_of.values())
+
+    timed = transactions.drop(*names).withColumn(_AT, micros_since_origin(F.col("tx_datetime")))
     if busy.n_rows == 0:
-        return _by_windows(timed, measures)
-    ordinary = _by_windows(busy.join(timed, "left_anti"), measures)
-    return ordinary.unionByName(_by_change_log(materialize(busy.join(timed, "left_semi")), measures))
+        summed = _by_windows(timed, terms)
+    else:
+        crowded = materialize(busy.join(timed, "left_semi").distinct())
+        summed = _by_windows(busy.join(timed, "left_anti"), terms).unionByName(_by_change_log(crowded, terms))
+    values = {name: _final_value(measure, list(terms_of[name])) for name, measure in measures.items()}
+    return summed.withColumns(values).drop(_AT, *terms)
 
 
-def _busy_customers(timed: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    """Busy customers, except any with an amount beyond the decimal range; windows get those right."""
-    limit = int(timed.sparkSession.conf.get(BUSY_DAY_SETTING, str(DEFAULT_BUSY_DAY)))
-    summed = F.abs("tx_amount") if _of_kind(measures, AMOUNT) else F.lit(0.0)
-    days = timed.groupBy("customer_id", floor_to(F.col(_AT), DAY)).agg(
-        (F.count("*") > limit).alias("busy"), (F.max(summed) >= _EXACT_AMOUNT_LIMIT).alias("oversized")
-    )
-    customers = days.where("busy OR oversized").groupBy("customer_id").agg(F.bool_or("oversized").alias("oversized"))
-    return customers.where("NOT oversized").select("customer_id")
+def _busy_customers(transactions: DataFrame) -> Lookup:
+    limit = int(transactions.sparkSession.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
+    counts = transactions.groupBy("customer_id").count()
+    return Lookup(counts.where(F.col("count") > limit).select("customer_id"), ["customer_id"])
 
 
-def _by_windows(timed: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    customer = Window.partitionBy("customer_id")
-    today = Window.partitionBy("customer_id", "_day").orderBy(_AT, "tx_id").rowsBetween(Window.unboundedPreceding, 0)
+def _terms(name: str, measure: Measure, parts_of: Mapping[str, Sequence[str]]) -> dict[str, Measure]:
+    """The running values behind a measure, by working column: one, or for an amount one per summable part."""
+    addends = parts_of.get(measure.addend, [measure.addend])
+    return {f"_{name}_{index}": replace(measure, addend=addend) for index, addend in enumerate(addends)}
 
-    def windowed(measure: Measure) -> Column:
-        if measure.kind == GAP:
-            return F.lag(_AT).over(customer.orderBy(_AT, "tx_id"))
-        frame = today if measure.width is None else customer.orderBy(_AT).rangeBetween(1 - measure.width, 0)
-        if measure.kind == TERMINALS:
-            return F.size(F.collect_set("terminal_id").over(frame))
-        return (F.count("*") if measure.kind == COUNT else F.sum("tx_amount")).over(frame)
 
-    by_customer = timed.repartition("customer_id").withColumn("_day", floor_to(F.col(_AT), DAY))
-    measured = by_customer.withColumns({name: windowed(measure) for name, measure in measures.items()})
-    return _finish(measured.drop("_day"), measures)
+def _final_value(measure: Measure, terms: Sequence[str]) -> Column:
+    total = F.expr(" + ".join(terms))
+    if measure.kind == GAP:
+        return (F.col(_AT) - total) / SECOND
+    return money(total) if measure.kind == AMOUNT else F.coalesce(total, F.lit(0))
 
 
-def _by_change_log(timed: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+def _by_windows(timed: DataFrame, terms: Measures) -> DataFrame:
+    """Every step groups by the customer and more, so one shuffle also serves to drop the copies."""
+    at, start = F.col(_AT), Window.unboundedPreceding
+    customer = Window.partitionBy("customer_id")
+    today = Window.partitionBy("customer_id", _DAY).orderBy(_AT, "tx_id").rowsBetween(start, 0)
+    visits = Window.partitionBy("customer_id", "terminal_id").orderBy(_AT)
+
+    def running(term: Measure) -> Column:
+        if term.kind == GAP:
+            return F.lag(at).over(customer.orderBy(_DAY, _AT, "tx_id"))
+        if term.width is None:
+            return F.sum(_entering(term)).over(today)
+        entered = F.sum(_entering(term)).over(customer.orderBy(_AT).rangeBetween(start, 0))
+        left = F.sum(_leaving(term)).over(customer.orderBy(_AT).rangeBetween(start, -term.width))
+        return entered - F.coalesce(left, F.lit(0))
+
+    helpers = {
+        _DAY: floor_to(at, DAY),
+        "_pause_before": at - F.lag(at).over(visits),
+        "_pause_after": F.lead(at).over(visits) - at,
+    }
+    by_customer = timed.repartition("customer_id").distinct().withColumns(helpers)
+    return by_customer.withColumns({name: running(term) for name, term in terms.items()}).drop(*helpers)
+
+
+def _by_change_log(timed: DataFrame, terms: Measures) -> DataFrame:
     """Merge the transactions into the log after all changes of their instant, and read off running sums."""
-    additive = _of_kind(measures, COUNT, AMOUNT)
-    daily = {name: measure for name, measure in additive.items() if measure.width is None}
-    trailing = {name: measure for name, measure in additive.items() if measure.width is not None}
-    own = [_contribution(measure).alias(name) for name, measure in measures.items() if measure.width is None]
-    readings = timed.select("*", F.lit(True).alias("_is_reading"), *own)
-    sources = ((_entries_and_exits, trailing), (_midnight_resets, daily), (_terminal_changes, _of_kind(measures, TERMINALS)))
-    changes = [source(timed, chosen).withColumn("_is_reading", F.lit(False)) for source, chosen in sources if chosen]
-    log = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), changes, readings)
-    running = {name: (max_before if measure.kind == GAP else sum_through)(name) for name, measure in measures.items()}
-    accumulated = with_running(log, ["customer_id"], [_AT, "_is_reading", "tx_id"], **running)
-    return _finish(accumulated.where("_is_reading").drop("_is_reading"), measures)
-
-
-def _entries_and_exits(timed: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    """Each transaction enters its windows at its own time and leaves each one width later."""
-    amounts = {name: _contribution(measure) for name, measure in measures.items()}
-    changes = _changes(measures, F.col(_AT), amounts, F.col(_AT), amounts)
-    return timed.select("customer_id", "tx_id", F.inline(changes))
-
-
-def _midnight_resets(timed: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    additive, gaps = _of_kind(terms, COUNT, AMOUNT), _of_kind(terms, GAP)
+    daily = {name: term for name, term in additive.items() if term.width is None}
+    trailing = {name: term for name, term in additive.items() if term.width is not None}
+    own = {name: _entering(term) for name, term in daily.items()} | dict.fromkeys(gaps, F.col(_AT))
+    log = timed.withColumns({_IS_READING: F.lit(True), **own})
+    for changes_of, chosen in (
+        (_midnight_resets, daily),
+        (_entries_and_exits, trailing),
+        (_terminal_changes, _of_kind(terms, TERMINALS)),
+    ):
+        if chosen:
+            changes = changes_of(timed, chosen).withColumn(_IS_READING, F.lit(False))
+            log = log.unionByName(changes, allowMissingColumns=True)
+    running = {name: max_before(name) if name in gaps else sum_through(name) for name in terms}
+    accumulated = with_running(log, ["customer_id"], [_AT, _IS_READING, "tx_id"], **running)
+    return accumulated.where(_IS_READING).drop(_IS_READING)
+
+
+def _midnight_resets(timed: DataFrame, terms: Measures) -> DataFrame:
     """A day's totals are taken out again at the following midnight."""
     days = timed.groupBy("customer_id", (floor_to(F.col(_AT), DAY) + DAY).alias(_AT))
-    return days.agg(*[(-F.sum(_contribution(measure))).alias(name) for name, measure in measures.items()])
+    return days.agg(*[(-F.sum(_leaving(term))).alias(name) for name, term in terms.items()])
+
+
+def _entries_and_exits(timed: DataFrame, terms: Measures) -> DataFrame:
+    """Each transaction enters its windows at its own time and leaves each one width later."""
+    return timed.select("customer_id", "tx_id", F.inline(_changes(terms, _AT, _AT)))
 
 
-def _terminal_changes(timed: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    """A terminal counts from a visit until a whole width passes without another.
+def _terminal_changes(timed: DataFrame, terms: Measures) -> DataFrame:
+    """The moments at which a terminal begins and ceases to count.
 
     No window can close between visits in one period of the narrowest width. Reducing each period to
     its first and last visit bounds the rows per customer and terminal by the calendar.
     """
-    period = floor_to(F.col(_AT), min(measure.width for measure in measures.values()))
+    period = floor_to(F.col(_AT), min(term.width for term in terms.values()))
     in_order = Window.partitionBy("customer_id", "terminal_id").orderBy("first")
+    pauses = {
+        "_pause_before": F.col("first") - F.lag("last").over(in_order),
+        "_pause_after": F.lead("first").over(in_order) - F.col("last"),
+    }
     stays = (
         timed.where(F.col("terminal_id").isNotNull())
         .groupBy("customer_id", "terminal_id", period)
         .agg(F.min(_AT).alias("first"), F.max(_AT).alias("last"))
-        .withColumn("pause_before", F.col("first") - F.lag("last").over(in_order))
-        .withColumn("pause_after", F.lead("first").over(in_order) - F.col("last"))
+        .withColumns(pauses)
     )
+    changes = stays.select("customer_id", F.inline(_changes(terms, "first", "last")))
+    return changes.where(" OR ".join(f"{name} <> 0" for name in terms))
 
-    def unless_bridged(pause: str) -> dict[str, Column]:
-        return {name: F.when(F.col(pause) < measure.width, 0).otherwise(1) for name, measure in measures.items()}
 
-    changes = _changes(
-        measures, F.col("first"), unless_bridged("pause_before"), F.col("last"), unless_bridged("pause_after")
-    )
-    return stays.select("customer_id", F.inline(changes)).where(" OR ".join(f"{name} <> 0" for name in measures))
-
-
-def _changes(
-    measures: Mapping[str, Measure], start: Column, added: dict[str, Column], end: Column, removed: dict[str, Column]
-) -> Column:
-    """An array of log rows: one that adds at `start`, and for each width one that removes at `end` + width."""
-    rows = [F.struct(start.alias(_AT), *[added[name].alias(name) for name in measures])]
-    for width in sorted({measure.width for measure in measures.values()}):
-        leaving = [F.when(F.lit(measures[name].width == width), -removed[name]).alias(name) for name in measures]
-        rows.append(F.struct((end + width).alias(_AT), *leaving))
+def _changes(terms: Measures, first: str, last: str) -> Column:
+    """An array of log rows: one that adds at `first`, and for each width one that removes that long after `last`."""
+    rows = [F.struct(F.col(first).alias(_AT), *[_entering(term).alias(name) for name, term in terms.items()])]
+    for width in sorted({term.width for term in terms.values()}):
+        removed = [F.when(F.lit(term.width == width), -_leaving(term)).alias(name) for name, term in terms.items()]
+        rows.append(F.struct((F.col(last) + width).alias(_AT), *removed))
     return F.array(*rows)
 
 
-def _contribution(measure: Measure) -> Column:
-    if measure.kind == GAP:
-        return F.col(_AT)
-    return F.lit(1).cast("bigint") if measure.kind == COUNT else F.col("tx_amount").cast(_EXACT_AMOUNT)
+def _entering(term: Measure) -> Column:
+    return _unless_bridged("_pause_before", term.width) if term.kind == TERMINALS else F.expr(term.addend)
+
 
+def _leaving(term: Measure) -> Column:
+    return _unless_bridged("_pause_after", term.width) if term.kind == TERMINALS else F.expr(term.addend)
 
-def _finish(measured: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    def final(name: str, measure: Measure) -> Column:
-        if measure.kind == GAP:
-            return (F.col(_AT) - F.col(name)) / SECOND
-        return money(F.col(name)) if measure.kind == AMOUNT else F.coalesce(F.col(name), F.lit(0)).cast("bigint")
 
-    return measured.withColumns({name: final(name, measure) for name, measure in measures.items()}).drop(_AT)
+def _unless_bridged(pause: str, width: int) -> Column:
+    """A terminal counts from a visit until a whole width passes without another: shorter pauses change nothing."""
+    return F.expr(f"if(terminal_id IS NULL OR {pause} < {width}, 0, 1)")
 
 
-def _of_kind(measures: Mapping[str, Measure], *kinds: str) -> dict[str, Measure]:
+def _of_kind(measures: Measures, *kinds: str) -> dict[str, Measure]:
     return {name: measure for name, measure in measures.items() if measure.kind in kinds}

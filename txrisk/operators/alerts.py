@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import date_of, hour_of, seconds_between
 from txrisk.functions.features import is_fraud
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 from txrisk.sources.scratch import materialize
 
 QUEUE_LENGTH = 100

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import date_of
 from txrisk.operators.activity import with_activity
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 
 # Each rule: the columns it needs to be finite, and what must then hold.
 FEATURE_RULES = {
@@ -64,8 +64,7 @@ def recount_windows(rows: DataFrame) -> DataFrame:
     """Recompute the stored window counts from the export's own transactions and tally the disagreements."""
     moment = ["customer_id", "tx_datetime"]
     placed = rows.dropna(subset=moment)
-    transactions = placed.select("tx_id", "terminal_id", *moment).distinct()
-    recounted = with_activity(transactions, RECOUNTED_FEATURES).groupBy(*moment)
+    recounted = with_activity(placed.select("tx_id", "terminal_id", *moment), RECOUNTED_FEATURES).groupBy(*moment)
     expected = recounted.agg(*[F.max(name).alias(f"expected_{name}") for name in RECOUNTED_FEATURES])
     compared = Lookup(expected, moment).join(placed.select(*moment, *RECOUNTED_FEATURES))
     per_feature = ", ".join(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.features import is_fraud
 from txrisk.operators.curves import score_counts
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 from txrisk.operators.running import RANGE, OrderedRanges, max_through
 
 SCORE_BANDS = 10

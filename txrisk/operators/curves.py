@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import is_fraud, is_legit
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 from txrisk.operators.running import sum_overall, sum_through, with_running
 
 # A coarse curve has a point at and just above each of 2^9 - 1 fraud scores: about 1,000 in all.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import feature_array
@@ -20,11 +20,18 @@ def feature_values(rows: DataFrame, names: Sequence[str], *carried: str) -> Data
     return rows.select(*carried, F.posexplode(feature_array(names)).alias("feature", "value"))
 
 
-def by_every_feature(rows: DataFrame, names: Sequence[str]) -> GroupedData:
-    """Group by feature, with a row of nulls for each so that features without values are reported too."""
-    placeholders = small_table(rows.sparkSession, [(index,) for index in range(len(names))], "feature int")
-    return rows.unionByName(placeholders, allowMissingColumns=True).groupBy("feature")
+def for_every_feature(figures: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Name the features of a result with one row per feature, and add a row of nulls for those without values.
+
+    This comes after the aggregate, so that reading, unpivoting and aggregating stay one generated loop.
+    """
+    every = small_table(figures.sparkSession, [(index,) for index in range(len(names))], "feature int")
+    return with_feature_name(every.join(F.broadcast(figures), "feature", "left"), names)
 
 
 def with_feature_name(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return rows.withColumn("feature", F.expr(f"get(array({', '.join(map(repr, names))}), feature)"))
+    return rows.withColumn("feature", F.get(name_array(names), F.col("feature")))
+
+
+def name_array(names: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(map(repr, names))})")

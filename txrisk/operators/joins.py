@@ -1,4 +1,4 @@
-"""Joins to a table with one row per key that hold up when one key dominates the other side."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ from txrisk.sources.scratch import materialize
 # A key with more than this share of the rows is hot; there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
 
+# In a join with repeated keys on both sides, a task gets about this many of a key's rows from each side.
+ROWS_PER_SHARD = 10_000
+
 _SALT = "_salt"
 _WORD_BYTES = 8
 
@@ -54,6 +57,34 @@ class Lookup:
         return key_hash.isin(frequent)
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
+    """The inner join of two tables of distinct rows, in either or both of which a key may be frequent.
+
+    Each side of a frequent key is hashed into shards, and every shard of one side meets every shard of the
+    other under a join key of its own. All other rows are shuffled once, as in a plain join.
+    """
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    sizes = sides.groupBy(*keys).agg(
+        F.expr(f"count_if(is_left) div {rows_per_shard:d} + 1 AS _left_shards"),
+        F.expr(f"count_if(NOT is_left) div {rows_per_shard:d} + 1 AS _right_shards"),
+    )
+    frequent = Lookup(sizes.where("_left_shards > 1 OR _right_shards > 1"), keys)
+    if frequent.n_rows == 0:
+        return left.join(right, list(keys))
+
+    def sharded(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return frequent.join(rows, "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}s, 1)")).alias(own),
+            F.explode(F.expr(f"sequence(0L, coalesce({other}s, 1) - 1)")).alias(other),
+        )
+
+    shards = ["_left_shard", "_right_shard"]
+    return sharded(left, *shards).join(sharded(right, *reversed(shards)), [*keys, *shards]).drop(*shards)
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     """The size in memory of a row of numbers, strings and arrays of numbers."""
     size = F.lit(_WORD_BYTES * (len(schema) + 2)).cast("bigint")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import DAY, SECOND, seconds_between
 from txrisk.functions.numbers import sum_if
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 from txrisk.operators.running import sum_overall, sum_through, with_running
 
 _WEEK_SECONDS = 7 * DAY // SECOND

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.operators.activity import with_activity
 from txrisk.operators.transactions import TRANSACTION_IDENTITY, is_usable, rejection_reason, terminal_diversity
 from txrisk.schema import FEATURE_TABLE_TYPES
+from txrisk.sources.scratch import materialize
 
 # YYYY-MM-DD, a space or T, and a time from 00:00:00 to 23:59:59. A bare cast accepts far more.
 _EXPORT_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -29,7 +30,7 @@ def migrate(export: DataFrame) -> DataFrame:
     usable = export.withColumn("tx_datetime", parse_export_time(F.col("tx_datetime"))).where(is_usable())
     stored = [name for name in FEATURE_TABLE_TYPES if name in export.columns and name not in TRANSACTION_IDENTITY]
     distinct = usable.groupBy(*TRANSACTION_IDENTITY).agg(F.max(F.struct(*stored)).alias("stored"))
-    filled = with_activity(distinct.select(*TRANSACTION_IDENTITY, "stored.*"), _ABSENT_MEASURES)
+    filled = with_activity(materialize(distinct.select(*TRANSACTION_IDENTITY, "stored.*")), _ABSENT_MEASURES)
     complete = filled.withColumn("customer_terminal_diversity_5m", terminal_diversity("5m"))
     return complete.selectExpr(*[f"cast({name} AS {kind}) AS {name}" for name, kind in FEATURE_TABLE_TYPES.items()])
 

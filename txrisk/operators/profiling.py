@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.features import is_fraud, is_labelled, is_legit
 from txrisk.functions.numbers import doubles, finite, is_finite
-from txrisk.operators.feature_values import by_every_feature, feature_values, with_feature_name
+from txrisk.operators.feature_values import feature_values, for_every_feature, name_array, with_feature_name
 from txrisk.operators.running import sum_overall, sum_through, with_running
 from txrisk.operators.scaling import Scaler
 from txrisk.operators.splitting import TEST, TRAIN, VALIDATION
@@ -59,16 +59,13 @@ def population_stability(sliced: DataFrame) -> DataFrame:
 
     def drift(name: str) -> Column:
         before, after = bin_share(TRAIN), bin_share(name)
-        return F.struct(
-            F.lit(name).alias("split_name"),
-            F.coalesce(F.sum(TRAIN), F.lit(0)).alias("n_train"),
-            F.coalesce(F.sum(name), F.lit(0)).alias("n_slice"),
-            F.sum((after - before) * F.ln(after / before)).alias("psi"),
-        )
+        return F.sum((after - before) * F.ln(after / before)).alias(f"psi_{name}")
 
-    drifts = by_every_feature(bins, INPUTS).agg(F.array(drift(VALIDATION), drift(TEST)).alias("drifts"))
-    named = with_feature_name(drifts, INPUTS).select("feature", F.inline("drifts"))
-    return named.select("split_name", "feature", "n_train", "n_slice", "psi")
+    later = (VALIDATION, TEST)
+    drifts = bins.groupBy("feature").agg(*[F.sum(name).alias(f"n_{name}") for name in slices], *map(drift, later))
+    per_slice = [F.expr(f"struct('{name}' AS split_name, n_{name} AS n_slice, psi_{name} AS psi)") for name in later]
+    complete = for_every_feature(drifts, INPUTS).fillna(0, list(totals)).select("*", F.inline(F.array(*per_slice)))
+    return complete.select("split_name", "feature", "n_train", "n_slice", "psi")
 
 
 def label_separation(valid: DataFrame) -> DataFrame:
@@ -84,14 +81,14 @@ def label_separation(valid: DataFrame) -> DataFrame:
     def class_mean(name: str) -> Column:
         return F.try_divide(F.sum(F.when(F.col(name) > 0, F.col(name) * F.col("value"))), F.sum(name))
 
-    separation = by_every_feature(ranked, FEATURES).agg(
-        F.coalesce(F.sum("fraud"), F.lit(0)).alias("n_fraud"),
-        F.coalesce(F.sum("legit"), F.lit(0)).alias("n_legit"),
+    separation = ranked.groupBy("feature").agg(
+        F.sum("fraud").alias("n_fraud"),
+        F.sum("legit").alias("n_legit"),
         class_mean("fraud").alias("mean_fraud"),
         class_mean("legit").alias("mean_legit"),
         F.try_divide(pairs_won, F.sum("fraud").cast("double") * F.sum("legit")).alias("roc_auc"),
     )
-    return with_feature_name(separation, FEATURES)
+    return for_every_feature(separation, FEATURES).fillna(0, ["n_fraud", "n_legit"])
 
 
 def quantile_cuts(valid: DataFrame, bins: int = FOREST_BINS) -> DataFrame:
@@ -113,14 +110,22 @@ def pairwise_correlations(valid: DataFrame) -> DataFrame:
     seconds since the clock's origin, from cancelling the digits that matter.
     """
     scaler = Scaler.fit(valid)
-    standardised = valid.select(*scaler.columns()).select("*", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
+    standardised = valid.select(*scaler.columns())
     # A constant feature is 0 throughout, so its own sum of squares is 0 and the division gives null.
-    with_each = ", ".join(
-        f"'{name}', " + ("double(NULL)" if scaler.is_constant(name) else f"try_divide(sum(value * {name}), sum(value * value))")
+    with_each = [
+        "double(NULL)" if scaler.is_constant(name) else f"try_divide(sum(value * {name}), sum(value * value))"
         for name in FEATURES
+    ]
+    matrix = (
+        standardised.select("*", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
+        .groupBy("feature")
+        .agg(F.expr(f"array({', '.join(with_each)}) AS with_each"))
     )
-    matrix = by_every_feature(standardised, FEATURES).agg(F.expr(f"map({with_each}) AS with_each"))
-    cells = matrix.selectExpr("feature", "posexplode(with_each) AS (other, feature_b, r)").where("feature < other")
-    return with_feature_name(cells, FEATURES).selectExpr(
-        "feature AS feature_a", "feature_b", f"{scaler.n_rows}L AS n_rows", "if(abs(r) > 1, sign(r), r) AS correlation"
+    names, coefficient = name_array(FEATURES), F.expr("with_each[other]")
+    cells = for_every_feature(matrix, FEATURES).select("*", F.posexplode(names).alias("other", "feature_b"))
+    return cells.where(F.col("other") >= F.array_position(names, F.col("feature"))).select(
+        F.col("feature").alias("feature_a"),
+        "feature_b",
+        F.lit(scaler.n_rows).cast("bigint").alias("n_rows"),
+        F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient).alias("correlation"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.decisions import json_number, json_string, parse_policy
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 from txrisk.operators.running import sum_through, with_running
 from txrisk.runs import FINISHED, MODEL_NAME_SUFFIX
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import is_fraud
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 from txrisk.sources.scratch import materialize
 
 # How many Arrow batches of edges a task holds in memory at a time.

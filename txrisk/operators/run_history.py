@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import date_of, seconds_between
 from txrisk.functions.numbers import parse_number
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 from txrisk.operators.running import max_before, with_running
 from txrisk.runs import DEFAULT_RUN_NAME, FINISHED, METRIC, PARAM, RUN_METRICS, TAG
 

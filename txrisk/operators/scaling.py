@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import feature_sql
-from txrisk.operators.feature_values import by_every_feature, feature_values, with_feature_name
+from txrisk.operators.feature_values import feature_values, for_every_feature, name_array
 from txrisk.schema import FEATURES
 
 
@@ -17,13 +17,18 @@ def feature_statistics(valid: DataFrame) -> DataFrame:
 
     A constant feature gets a deviation of exactly 0, which merged partial sums can miss by a hair.
     """
-    statistics = by_every_feature(feature_values(valid, FEATURES), FEATURES).agg(
-        F.col("feature").alias("feature_index"),
-        F.count("value").alias("n_rows"),
-        F.avg("value").alias("mean_value"),
-        F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_samp("value")).alias("std_value"),
+    statistics = (
+        feature_values(valid, FEATURES)
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("value").alias("mean_value"),
+            F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_samp("value")).alias("std_value"),
+        )
     )
-    return with_feature_name(statistics, FEATURES)
+    index = (F.array_position(name_array(FEATURES), F.col("feature")) - 1).cast("int").alias("feature_index")
+    complete = for_every_feature(statistics, FEATURES).fillna(0, "n_rows")
+    return complete.select("feature", index, "n_rows", "mean_value", "std_value")
 
 
 @dataclass(frozen=True)

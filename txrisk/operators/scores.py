@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.decisions import fraud_score, json_number, parse_policy, prediction
 from txrisk.functions.features import is_fraud, is_labelled, is_legit
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 
 
 def scored(log: DataFrame) -> DataFrame:

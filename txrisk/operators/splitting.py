@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import date_of, days, wall_clock
 from txrisk.functions.features import is_fraud, is_labelled, is_valid
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 from txrisk.operators.running import sum_through, with_running
 from txrisk.schema import TIME_COLUMN
 from txrisk.sources.tables import small_table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import clock_features, days
 from txrisk.functions.numbers import is_finite
 from txrisk.operators.activity import with_activity
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import Lookup
 from txrisk.schema import FEATURE_TABLE_TYPES, INPUTS, TRANSACTION_TYPES
 from txrisk.sources.scratch import materialize
 
@@ -53,7 +53,10 @@ def terminal_diversity(window: str) -> Column:
 
 
 def with_features(transactions: DataFrame) -> DataFrame:
-    """Derive every model input for clean transactions. Columns beyond the feature table's follow at the end."""
+    """Derive every model input for usable transactions, given as `with_activity` takes them.
+
+    Columns beyond the feature table's follow at the end.
+    """
     active = with_activity(transactions.drop(*DERIVED_COLUMNS))
     gap = F.col("seconds_since_previous")
     derived = {
@@ -78,12 +81,11 @@ def with_features_after(history: DataFrame, transactions: DataFrame) -> DataFram
     earlier = history.select(*TRANSACTION_IDENTITY).where(is_usable())
     earlier = materialize(Lookup(new.select("tx_id"), ["tx_id"]).join(earlier, "left_anti"))
     in_reach = F.col("tx_datetime") >= new.agg(F.min("tx_datetime") - days(1)).scalar()
-    recent = earlier.where(in_reach).distinct()
     last_seen = (
         earlier.where(~in_reach)
         .groupBy("customer_id")
         .agg(F.max("tx_datetime").alias("tx_datetime"), F.lit(0.0).alias("tx_amount"))
     )
-    context = recent.unionByName(last_seen, allowMissingColumns=True)
+    context = earlier.where(in_reach).unionByName(last_seen, allowMissingColumns=True)
     combined = new.withColumn("_is_new", F.lit(True)).unionByName(context, allowMissingColumns=True)
-    return with_features(combined).where("_is_new").drop("_is_new")
+    return with_features(materialize(combined)).where("_is_new").drop("_is_new")

@@ -35,23 +35,23 @@ def forest_depth_selection(
     )
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the production model and rank the 23 features by how much its splits rely on them."""
-    trained = train_production_model(data_dir, open_store(spark, output_folder(spark, output_dir, "study")))
-    return inspection.impurity_importance(spark, trained.model, inspection.ForestPaths.load(spark, trained.model_path))
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select the production forest and rank the 23 features by how much its splits rely on them."""
+    model = select_forest(TrainingSet.of(train_slice(read_table(spark, data_dir, "tx_features")))).model
+    return inspection.impurity_importance(spark, model, inspection.ForestPaths.of(spark, model))
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the production model and measure the validation PR-AUC that it loses when each feature is shuffled."""
-    trained = train_production_model(data_dir, open_store(spark, output_folder(spark, output_dir, "study")))
-    validation = read_table(spark, data_dir, "tx_features").where(trained.split.is_validation())
-    return inspection.shuffle_importance(trained.model, validation)
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select the production forest and measure the validation PR-AUC that it loses when each feature is shuffled."""
+    rows = read_table(spark, data_dir, "tx_features")
+    train, validation, _ = TimeSplit.of(rows).require_rows().slices(rows)
+    return inspection.shuffle_importance(select_forest(TrainingSet.of(train)).model, validation)
 
 
 def explain_flagged_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the production model and give, for each transaction it flags, the three features that raised the score most."""
+    """Train the production model and name the three features that most raised each flagged transaction's score."""
     trained = train_production_model(data_dir, open_store(spark, output_folder(spark, output_dir, "study")))
-    paths = inspection.ForestPaths.load(spark, trained.model_path)
+    paths = inspection.ForestPaths.of(spark, trained.model)
     return inspection.explain_flagged(trained.model, trained.policy, paths, read_table(spark, data_dir, "tx_features"))
 
 

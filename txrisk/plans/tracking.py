@@ -9,6 +9,7 @@ from txrisk.functions.clock import date_of
 from txrisk.jobs.registration import register_due_runs
 from txrisk.operators import run_history
 from txrisk.operators.registry import version_policies
+from txrisk.session import spread
 from txrisk.sources.scratch import output_folder
 from txrisk.sources.tables import read_table
 from txrisk.sources.versioned import VersionedTable
@@ -43,7 +44,8 @@ def register_model_versions(spark: SparkSession, data_dir: str, output_dir: str
 
 def resolve_version_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and check the decision policy of every registered version, before anyone serves it."""
-    return version_policies(read_table(spark, data_dir, "model_registry"), read_table(spark, data_dir, "training_runs"))
+    runs = spread(read_table(spark, data_dir, "training_runs"))
+    return version_policies(read_table(spark, data_dir, "model_registry"), runs)
 
 
 def _runs_and_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -79,11 +79,13 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read files against a table's declared schema. Fail on absent columns, which Spark would fill with nulls."""
-    present = {name.lower() for name in spark.read.parquet(path).columns}
-    missing = [name for name in COLUMN_TYPES[table] if name not in present]
+    """Read a table against its declared schema. Fail on absent columns, which Spark would fill with nulls."""
+    stored = read_parquet(spark, path)
+    missing = [name for name in COLUMN_TYPES[table] if name not in map(str.lower, stored.columns)]
     if missing:
         raise SchemaError(missing)
+    if VersionedTable(spark, path).exists():
+        return stored.to(StructType.fromDDL(declared_schema(table)))
     return spark.read.schema(declared_schema(table)).parquet(path).select(*COLUMN_TYPES[table])
 
 

@@ -75,7 +75,8 @@ class TrackingStore:
     def start_run(self, experiment: str, run_name: str | None = None, auto_register: bool = False) -> Iterator[Run]:
         """Open a run. It ends FINISHED, or FAILED with the error, which is raised on.
 
-        The version is written last, so a run that is stopped at any point leaves none.
+        The version is written last, so a run that is stopped at any point leaves none. A failed run names
+        no model, even if it had written one.
         """
         with suppress(FileExistsError):
             created = {"experiment": experiment, "created_at": _now()}
@@ -89,7 +90,7 @@ class TrackingStore:
             if auto_register:
                 run.version = self.register(run.record)
         except BaseException:
-            self.end_run(run.record, FAILED, traceback.format_exc())
+            self.end_run(replace(run.record, model_path=None), FAILED, traceback.format_exc())
             raise
 
     def end_run(self, record: RunRecord, status: str, error_text: str | None = None) -> None:

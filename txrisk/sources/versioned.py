@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +15,31 @@ from pyspark.sql.types import StructType
 from txrisk.sources.files import Folder, numbered
 from txrisk.sources.scratch import materialize
 
+# A partition's appended folders are merged into one once there are this many.
+APPENDS_PER_MERGE = 32
+
 _PART = "part"
-_WHOLE_TABLE = "all"
+_WHOLE_TABLE = ""
 _NO_VALUE = "none"
+_MERGED = "merged"
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """A version of a table: the `folders` that hold its rows, and those `written` by its latest change."""
+
+    version: int = 0
+    load: int | None = None
+    schema: dict | None = None
+    folders: list[str] = field(default_factory=list)
+    written: list[str] = field(default_factory=list)
+
+    def covers(self, load: int | None) -> bool:
+        return load is not None and self.load is not None and load <= self.load
+
+    def folders_of(self, partitions: Collection[object] | None) -> list[str]:
+        names = None if partitions is None else {str(name) for name in partitions}
+        return [folder for folder in self.folders if names is None or _partition_of(folder) in names]
 
 
 class VersionedTable:
@@ -43,19 +67,22 @@ class VersionedTable:
         return self._commits.last_number()
 
     def has_load(self, load: int | None) -> bool:
-        last = self._head()["load"]
-        return load is not None and last is not None and load <= last
+        return self._head().covers(load)
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named."""
         head = self._head()
-        names = head["folders"] if partitions is None else {str(name) for name in partitions}
-        return self._scan(head, [folder for name in sorted(names) for folder in head["folders"].get(name, [])])
+        return self._scan(head, head.folders_of(partitions))
 
     def last_written(self) -> DataFrame:
         """The rows that the latest change wrote."""
         head = self._head()
-        return self._scan(head, head["written"])
+        return self._scan(head, head.written)
+
+    def folders_in_use(self) -> list[str]:
+        """The folders that a retention job must leave alone. All others hold earlier versions or failed writes."""
+        head = self._head()
+        return sorted({self._commits.path, *[f"{self.path}/{folder}" for folder in (*head.folders, *head.written)]})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` fall into."""
@@ -72,25 +99,17 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partitions: Collection[object] | None = None, load: int | None = None) -> None:
         """Put `rows` in the place of the named partitions, or of the whole table."""
-        if self.has_load(load):
-            return
         head = self._head()
-        dropped = head["folders"] if partitions is None else {str(name) for name in partitions}
-        folders = {name: kept for name, kept in head["folders"].items() if name not in dropped}
-        written = self._write(rows, f"v{head['version'] + 1}-{uuid.uuid4().hex[:8]}")
-        for name, folder in written.items():
-            folders[name] = [*folders.get(name, []), folder]
-        record = {
-            "version": head["version"] + 1,
-            "load": head["load"] if load is None else load,
-            "schema": rows.schema.jsonValue(),
-            "folders": folders,
-            "written": list(written.values()),
-        }
-        self._commits.create(numbered(record["version"]), json.dumps(record))
+        if head.covers(load):
+            return
+        written = self._write(rows, f"v{head.version + 1}")
+        folders = sorted({*head.folders, *written} - {*head.folders_of(partitions)})
+        last_load = head.load if load is None else load
+        self._publish(_Commit(head.version + 1, last_load, rows.schema.jsonValue(), folders, written))
 
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         self.replace(rows, partitions=(), load=load)
+        self._merge_appends()
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], load: int | None = None) -> DataFrame:
         """Append the `unseen` rows, and return them.
@@ -104,31 +123,47 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: int | None = None) -> None:
         """Insert `rows`, each in the place of any stored rows with its keys."""
-        if not self.exists() or self.has_load(load):
-            return self.append(rows, load)
-        rows = materialize(rows)
-        touched = self.partitions_of(rows)
-        others = self.read(touched).join(rows.select(*keys).distinct(), list(keys), "left_anti")
-        return self.replace(rows.unionByName(others, allowMissingColumns=True), touched, load)
-
-    def _head(self) -> dict:
+        if not self.exists():
+            self.replace(rows, load=load)
+        elif not self.has_load(load):
+            rows = materialize(rows)
+            touched = self.partitions_of(rows)
+            others = self.read(touched).join(rows.select(*keys).distinct(), list(keys), "left_anti")
+            self.replace(rows.unionByName(others, allowMissingColumns=True), touched, load)
+
+    def _merge_appends(self) -> None:
+        """Keep a stream's many small batches from slowing every read. A row is rewritten at most once."""
+        head = self._head()
+        appended = [folder for folder in head.folders if not folder.startswith(_MERGED)]
+        per_partition = Counter(map(_partition_of, appended))
+        crowded = [folder for folder in appended if per_partition[_partition_of(folder)] >= APPENDS_PER_MERGE]
+        if crowded:
+            folders = sorted({*head.folders, *self._write(self._scan(head, crowded), _MERGED)} - {*crowded})
+            self._publish(_Commit(head.version + 1, head.load, head.schema, folders, head.written))
+
+    def _head(self) -> _Commit:
         version = self.version()
-        if version == 0:
-            return {"version": 0, "load": None, "schema": None, "folders": {}, "written": []}
-        return json.loads(self._commits.read(numbered(version)))
+        return _Commit(**json.loads(self._commits.read(numbered(version)))) if version else _Commit()
+
+    def _publish(self, commit: _Commit) -> None:
+        self._commits.create(numbered(commit.version), json.dumps(asdict(commit)))
 
-    def _scan(self, head: dict, folders: Sequence[str]) -> DataFrame:
-        if head["schema"] is None:
+    def _scan(self, head: _Commit, folders: Sequence[str]) -> DataFrame:
+        if head.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(head["schema"]))
+        reader = self.spark.read.schema(StructType.fromJson(head.schema))
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        """Write a new folder; return the subfolder of each partition. Rebalancing splits large ones."""
+    def _write(self, rows: DataFrame, prefix: str) -> list[str]:
+        """Write a new folder; return it, or its subfolder for each partition. Rebalancing splits large ones."""
+        folder = f"{prefix}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/{folder}"
         if self._partition is None:
             rows.write.parquet(target)
-            return {_WHOLE_TABLE: folder}
+            return [folder]
         rows.withColumn(_PART, self._partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
-        subfolders = [name for name in Folder(self.spark, target).names() if name.startswith(f"{_PART}=")]
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in subfolders}
+        return [f"{folder}/{name}" for name in Folder(self.spark, target).names() if name.startswith(f"{_PART}=")]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition(f"/{_PART}=")[2]

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import date_of, days, hour_of, seconds_between
+from txrisk.functions.clock import DAY, date_of, days, floor_to, hour_of, micros_since_origin, seconds_between
 from txrisk.functions.features import is_fraud, is_legit, is_valid
-from txrisk.operators.lookup import Lookup
+from txrisk.operators.joins import join_many_to_many
 from txrisk.operators.ratios import with_ratios
 from txrisk.operators.scores import scored, served_scores
 from txrisk.operators.thresholds import MAX_FPR
@@ -142,9 +142,15 @@ def _near(ledger: VersionedTable, ledger_time: str, rows: DataFrame, row_time: s
 
 
 def _match(scores: DataFrame, reports: DataFrame) -> DataFrame:
+    """A report can only match scores of its own period of `MATCH_DAYS` and the one before, so no others meet it."""
     scored_at, reported_at = F.col("scored_at"), F.col("reported_at")
-    joined = Lookup(reports.select(*_REPORT_COLUMNS), ["tx_id"]).join(scores.select(*_SCORE_COLUMNS))
-    wait = seconds_between(scored_at, reported_at).alias("wait_seconds")
-    return joined.where(reported_at.between(scored_at, scored_at + days(MATCH_DAYS))).select(
-        "score_id", "report_id", "run_id", "tx_id", "fraud_score", "is_fraud", wait
+    width = MATCH_DAYS * DAY
+    reported_in = floor_to(micros_since_origin(reported_at), width)
+    joined = join_many_to_many(
+        scores.select(*_SCORE_COLUMNS, floor_to(micros_since_origin(scored_at), width).alias("period")),
+        reports.select(*_REPORT_COLUMNS, F.explode(F.array(reported_in - width, reported_in)).alias("period")),
+        ["tx_id", "period"],
     )
+    matches = joined.where(reported_at.between(scored_at, scored_at + days(MATCH_DAYS)))
+    wait = seconds_between(scored_at, reported_at).alias("wait_seconds")
+    return matches.select("score_id", "report_id", "run_id", "tx_id", "fraud_score", "is_fraud", wait)

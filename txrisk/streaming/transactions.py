@@ -12,8 +12,8 @@ from txrisk.functions.clock import date_of, days, hour_of
 from txrisk.functions.numbers import money_total
 from txrisk.jobs.ingestion import TransactionTables
 from txrisk.operators.activity import with_activity
-from txrisk.operators.lookup import Lookup
-from txrisk.operators.transactions import TRANSACTION_IDENTITY, clean_transactions
+from txrisk.operators.joins import Lookup
+from txrisk.operators.transactions import TRANSACTION_IDENTITY, clean_transactions, is_usable
 from txrisk.sources.scratch import materialize
 from txrisk.sources.versioned import VersionedTable
 from txrisk.streaming.runner import Pace, read_stream, start
@@ -51,10 +51,10 @@ def update_velocity(table: VersionedTable, batch: DataFrame, load: int) -> None:
     """Upsert a batch's unseen transactions, and the stored ones whose windows they may fall into."""
     if table.has_load(load):
         return
-    rows = table.unseen(clean_transactions(batch.select(*TRANSACTION_IDENTITY)), ["tx_id"]).withColumn("revised", F.lit(True))
+    rows = batch.select(*TRANSACTION_IDENTITY).where(is_usable()).withColumn("revised", F.lit(True))
     if table.exists():
-        rows = materialize(rows)
-        rows = rows.unionByName(_within_an_hour(table, rows))
+        new = materialize(table.unseen(rows.distinct(), ["tx_id"]))
+        rows = materialize(new.unionByName(_within_an_hour(table, new)))
     table.upsert(with_activity(rows, VELOCITY_FEATURES).where("revised").drop("revised"), ["tx_id"], load)
 
 
