@@ -71,7 +71,8 @@ POLICIES = [
     "",
     None,
 ]
-_ENTRY_VALUES = ["0.5", "0.5", "0.25", " 7e-1 ", "+.75", "1.", "-3", "1e999", "NaN", "inf", "1d", "0x10", "1_0", "0.5\n", "", None]
+_NUMBERS = ["0.5", "0.5", "0.25", " 7e-1 ", "+.75", "1.", "-3"]
+_ENTRY_VALUES = [*_NUMBERS, "1e999", "NaN", "inf", "1d", "0x10", "1_0", "0.5\n", "", None]
 _BROKEN_TIMES = [
     "2024-09-31 10:00:00",
     "2024-09-02 24:00:00",
@@ -150,7 +151,9 @@ def _feature_row(draw: Random, tx_id: int) -> dict:
     row = _transaction(draw, tx_id)
     for name, kind in INPUT_TYPES.items():
         if kind == "double":
-            row.setdefault(name, _sometimes(draw, draw.choice([0.0, 1.0, draw.uniform(-1, 2)]), None, math.nan, -1.0, chance=0.02))
+            row.setdefault(
+                name, _sometimes(draw, draw.choice([0.0, 1.0, draw.uniform(-1, 2)]), None, math.nan, -1.0, chance=0.02)
+            )
         else:
             row[name] = _sometimes(draw, draw.randint(0, 3), None, -1, chance=0.02)
     row["customer_terminal_diversity_1h"] = 0.1

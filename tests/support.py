@@ -45,7 +45,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     """The same column names, types and rows as the statement gives on the data folder."""
     expected = pa.table(connect(data_dir).sql(sql))
     actual = result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
@@ -98,4 +98,5 @@ def _same(a: object, b: object) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{round(value, 6) + 0.0:.8g}" for value in row if isinstance(value, float)], [v is None for v in row]
+    rounded = [f"{round(value, 6) + 0.0:.8g}" for value in row if isinstance(value, float)]
+    return exact, rounded, [value is None for value in row]

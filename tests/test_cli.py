@@ -26,15 +26,22 @@ def run(spark):
 
 def test_from_the_raw_feed_to_decisions(spark, run, data_dir, tmp_path, capsys):
     features, tracking = f"{tmp_path}/features", f"--tracking-uri {tmp_path}/tracking"
-    run(f"build-features --input {table_path(data_dir, 'card_transactions')} --output {features}")
+    run(f"ingest --input {table_path(data_dir, 'card_transactions')} --output {tmp_path}/clean")
+    run(f"build-features --input {tmp_path}/clean/transactions --output {features}")
     run(f"merge-labels --input {table_path(data_dir, 'fraud_reports')} --table {features}")
-    run(f"train --input {features} {tracking} --experiment-name cards --run-name trial --auto-register --depths 3 --num-trees 5")
+    recording = "--experiment-name cards --run-name trial --auto-register"
+    run(f"train --input {features} {tracking} {recording} --depths 3 --num-trees 5")
     run(f"score --input {features} {tracking} --model-name cards_model --output {tmp_path}/decisions")
     run(f"runs {tracking}")
+    run(f"export-runs {tracking} --output {tmp_path}/exported")
+    run(f"plan resolve_version_policies --data-dir {tmp_path}/exported --save-to {tmp_path}/policies")
+    policies = spark.read.parquet(f"{tmp_path}/policies")
+    assert rows_of(policies.select("model_name", "policy_status")) == [("cards_model", "ok")]
     printed = capsys.readouterr().out
     assert "registered as cards_model version 1" in printed and "FINISHED" in printed
-    assert rows_of(TrackingStore(spark, f"{tmp_path}/tracking").runs().select("experiment", "run_name")) == [("cards", "trial")]
-    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/decisions").select("prediction").distinct())) == [(0.0,), (1.0,)]
+    runs, decisions = TrackingStore(spark, f"{tmp_path}/tracking").runs(), spark.read.parquet(f"{tmp_path}/decisions")
+    assert rows_of(runs.select("experiment", "run_name")) == [("cards", "trial")]
+    assert sorted(rows_of(decisions.select("prediction").distinct())) == [(0.0,), (1.0,)]
 
 
 def test_a_plan_saves_its_result(spark, run, odd_dir, tmp_path):
@@ -44,7 +51,9 @@ def test_a_plan_saves_its_result(spark, run, odd_dir, tmp_path):
 
 def test_a_stream_catches_up_and_stops(spark, run, odd_dir, tmp_path):
     run(f"stream-statistics --input {table_path(odd_dir, 'tx_features')} --output {tmp_path}")
-    assert_matches_sql(read_parquet(spark, f"{tmp_path}/daily_statistics"), streams_sql.STREAM_TRAINING_STATISTICS, odd_dir)
+    assert_matches_sql(
+        read_parquet(spark, f"{tmp_path}/daily_statistics"), streams_sql.STREAM_TRAINING_STATISTICS, odd_dir
+    )
 
 
 def test_every_plan_is_described_in_the_help(capsys):
@@ -56,9 +65,8 @@ def test_every_plan_is_described_in_the_help(capsys):
 
 def test_a_failed_job_ends_the_process_with_an_error(spark, data_dir, tmp_path):
     arguments = ["train", "--input", table_path(data_dir, "tx_features_legacy"), "--tracking-uri", str(tmp_path)]
-    process = subprocess.run(
-        [sys.executable, "-m", "txrisk", *arguments], cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300
-    )
+    command = [sys.executable, "-m", "txrisk", *arguments]
+    process = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
     assert process.returncode != 0 and "customer_tx_count_5m" in process.stderr
     assert rows_of(TrackingStore(spark, str(tmp_path)).runs().select("status")) == [("FAILED",)]
 

@@ -20,7 +20,9 @@ from txrisk.sources.tables import small_table
 
 
 def score_table(spark, **models):
-    rows = [(name, int(label), float(score)) for name, pairs in models.items() for label, score in zip(*pairs, strict=True)]
+    rows = [
+        (name, int(label), float(score)) for name, pairs in models.items() for label, score in zip(*pairs, strict=True)
+    ]
     return small_table(spark, rows, "run_id string, tx_fraud int, fraud_score double")
 
 
@@ -34,6 +36,10 @@ def logged(data_dir, condition="true"):
     return connect(data_dir).sql(f"WITH {SCORED} FROM labelled WHERE {condition}").df().groupby("run_id")
 
 
+def exact_areas(runs):
+    return [(run, len(rows), rows.tx_fraud.sum(), area_under_pr(rows.tx_fraud, rows.fraud_score)) for run, rows in runs]
+
+
 def test_the_grid_holds_the_doubles_of_a_stepped_range():
     assert thresholds.THRESHOLD_GRID == tuple(np.arange(0.1, 0.91, 0.05))
     assert thresholds.THRESHOLD_GRID[1] > 0.15
@@ -97,15 +103,15 @@ def test_the_binned_area_is_close_however_the_scores_are_spread(spark):
         "only fraud": (labels[:50] | True, scores[:50]),
     }
     table = score_table(spark, **models)
-    assert max(size for _, size in rows_of(curves.coarse_score_counts(table, ["run_id"]).groupBy("run_id").count())) < 1024
+    points = curves.coarse_score_counts(table, ["run_id"]).groupBy("run_id").count()
+    assert max(size for _, size in rows_of(points)) < 1024
     areas = {name: figures for name, *figures in rows_of(curves.binned_pr_auc(table, ["run_id"]))}
     for name, model in models.items():
         assert areas[name] == [len(model[0]), model[0].sum(), pytest.approx(area_under_pr(*model), abs=0.002)]
 
 
 def test_the_binned_area_of_the_log(spark, odd_dir):
-    expected = [(run, len(rows), rows.tx_fraud.sum(), area_under_pr(rows.tx_fraud, rows.fraud_score)) for run, rows in logged(odd_dir)]
-    assert_same_rows(evaluation.pr_auc_binned(spark, odd_dir), expected)
+    assert_same_rows(evaluation.pr_auc_binned(spark, odd_dir), exact_areas(logged(odd_dir)))
 
 
 @pytest.mark.parametrize("n_rows", [700, 9000])
@@ -119,9 +125,7 @@ def test_the_interval_matches_a_bootstrap_of_the_rows(spark, n_rows):
 
 def test_intervals_of_the_log_are_ordered_probabilities(spark, odd_dir):
     intervals = rows_of(evaluation.pr_auc_confidence_interval(spark, odd_dir))
-    runs = logged(odd_dir, "split_name = 'test'")
-    expected = [(run, len(rows), rows.tx_fraud.sum(), area_under_pr(rows.tx_fraud, rows.fraud_score)) for run, rows in runs]
-    assert_same_rows([row[:4] for row in intervals], expected)
+    assert_same_rows([row[:4] for row in intervals], exact_areas(logged(odd_dir, "split_name = 'test'")))
     assert all(0 <= low <= high <= 1 for *_, low, high in intervals)
 
 
@@ -130,7 +134,9 @@ def least_squares_monotone(n_rows, n_fraud):
     fitted = []
     while len(fitted) < len(n_rows):
         start = len(fitted)
-        rates = [Fraction(int(f), int(n)) for f, n in zip(n_fraud[start:].cumsum(), n_rows[start:].cumsum(), strict=True)]
+        rates = [
+            Fraction(int(f), int(n)) for f, n in zip(n_fraud[start:].cumsum(), n_rows[start:].cumsum(), strict=True)
+        ]
         fitted += [float(min(rates))] * (rates.index(min(rates)) + 1)
     return fitted
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
-from txrisk.operators.joins import Lookup
+from txrisk.operators.joins import Lookup, join_many_to_many
 from txrisk.operators.running import max_before, max_through, sum_overall, sum_through, with_running
 from txrisk.plans import evaluation, monitoring, tracking
 from txrisk.sources.tables import small_table
@@ -21,7 +21,9 @@ def largest_task_share(rows):
 @pytest.mark.usefixtures("as_if_large")
 def test_running_values_equal_a_walk_through_each_group(spark):
     draw = Random(3)
-    rows = [(draw.choice(["hot", "hot", None, f"k{draw.randint(0, 40)}"]), at, draw.randint(-9, 9)) for at in range(600)]
+    rows = [
+        (draw.choice(["hot", "hot", None, f"k{draw.randint(0, 40)}"]), at, draw.randint(-9, 9)) for at in range(600)
+    ]
     expected = []
     for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), -row[1])), key=lambda row: row[0]):
         group = list(group)
@@ -43,7 +45,9 @@ def test_running_values_equal_a_walk_through_each_group(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_one_group_is_accumulated_by_many_tasks(spark):
-    numbered = with_running(spark.range(40_000).withColumn("key", F.lit("hot")), ["key"], ["id"], n=sum_through(F.lit(1)))
+    numbered = with_running(
+        spark.range(40_000).withColumn("key", F.lit("hot")), ["key"], ["id"], n=sum_through(F.lit(1))
+    )
     assert numbered.where("n <> id + 1").isEmpty()
     assert largest_task_share(numbered.where("n > 0")) < 0.25
 
@@ -51,7 +55,9 @@ def test_one_group_is_accumulated_by_many_tasks(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_a_lookup_equals_a_plain_join(spark, how, broadcast_limit):
-    facts = spark.range(0, 6000, 1, 8).selectExpr("int(CASE id % 4 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 8 END) AS key", "id")
+    facts = spark.range(0, 6000, 1, 8).selectExpr(
+        "int(CASE id % 4 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 8 END) AS key", "id"
+    )
     table = spark.range(0, 3000, 8).selectExpr("id AS key", "string(id) AS name")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         assert_same_rows(Lookup(table, ["key"]).join(facts, how), facts.join(table, "key", how))
@@ -76,9 +82,24 @@ def test_copies_of_one_row_are_joined_by_many_tasks(spark):
         assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("n_left", "n_right"), [(400, 2), (2, 400), (120, 120)])
+def test_a_key_that_is_frequent_on_either_side_is_joined_by_many_tasks(spark, n_left, n_right):
+    left, right = (
+        spark.range(-20, size).selectExpr("CASE WHEN id >= 0 THEN 0 WHEN id < -3 THEN id END AS key", f"id AS {name}")
+        for name, size in (("a", n_left), ("b", n_right))
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = join_many_to_many(left, right, ["key"], rows_per_shard=15)
+        assert_same_rows(joined, left.join(right, "key"))
+        assert largest_task_share(joined) < 0.25
+
+
 @pytest.mark.parametrize("plan", [monitoring.daily_review_queue, tracking.best_runs_per_experiment])
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, plan):
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in physical_plan(plan(spark, data_dir)).splitlines())
+    assert any(
+        "WindowGroupLimit" in line and "Partial" in line for line in physical_plan(plan(spark, data_dir)).splitlines()
+    )
 
 
 def test_all_thresholds_are_tried_in_one_scan(spark, data_dir):

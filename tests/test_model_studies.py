@@ -27,7 +27,8 @@ def test_the_best_depth_is_refitted_and_saved(spark, data_dir, tmp_path):
     candidates = model_studies.forest_depth_selection(spark, data_dir, str(tmp_path), depths=(5, 2)).collect()
     train = usable_rows(data_dir, "train")
     (winner,) = [row for row in candidates if row.selected]
-    assert [(row.max_depth, row.num_trees, row.n_train) for row in candidates] == [(2, 35, len(train)), (5, 35, len(train))]
+    settings = [(row.max_depth, row.num_trees, row.n_train) for row in candidates]
+    assert settings == [(2, 35, len(train)), (5, 35, len(train))]
     assert abs(winner.n_holdout - 0.2 * len(train)) < 4 * np.sqrt(0.16 * len(train))
     assert winner.holdout_pr_auc == max(row.holdout_pr_auc for row in candidates)
     assert min(row.holdout_pr_auc for row in candidates) >= 3 * train.tx_fraud.mean()
@@ -52,9 +53,12 @@ def test_importances_follow_the_forests_splits(spark, trained, paths):
     ranking = inspection.impurity_importance(spark, trained.model, paths).collect()
     printed = trained.model.stages[-1].toDebugString
     assert [row.n_splits for row in ranking] == [printed.count(f"If (feature {row.feature_index} ") for row in ranking]
-    assert all((row.importance == 0) == (row.n_splits == 0) and FEATURES[row.feature_index] == row.feature for row in ranking)
+    assert all(
+        (row.importance == 0) == (row.n_splits == 0) and FEATURES[row.feature_index] == row.feature for row in ranking
+    )
     assert sum(row.importance for row in ranking) == pytest.approx(1)
-    assert [row.place for row in sorted(ranking, key=lambda row: (-row.importance, row.feature_index))] == list(range(1, 24))
+    ranking.sort(key=lambda row: (-row.importance, row.feature_index))
+    assert [row.place for row in ranking] == list(range(1, 24))
     assert "tx_amount" in [row.feature for row in ranking if row.place <= 12]
 
 
@@ -67,7 +71,8 @@ def test_contributions_add_up_to_each_flagged_score(spark, trained, paths, odd_d
     totals = paths.base_score + explained.groupby("tx_id").contribution.sum()
     assert totals.to_dict() == pytest.approx(flagged.fraud_score.to_dict(), abs=1e-12)
     assert explained.sort_values("place").groupby("tx_id").contribution.is_monotonic_decreasing.all()
-    assert explained.query("feature == 'tx_amount'").set_index("tx_id").feature_value.to_dict() == flagged.tx_amount.to_dict()
+    amounts = explained.query("feature == 'tx_amount'").set_index("tx_id").feature_value
+    assert amounts.to_dict() == flagged.tx_amount.to_dict()
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -93,7 +98,11 @@ def test_shuffling_a_constant_feature_costs_nothing(trained, features):
 def test_every_feature_set_is_measured_on_the_same_rows(spark, data_dir):
     results = model_studies.feature_group_ablation(spark, data_dir).collect()
     train, validation = usable_rows(data_dir, "train"), usable_rows(data_dir, "validation")
-    assert [(row.feature_set, row.n_features) for row in results] == [("all", 23), ("no_ratios", 19), ("no_time_counters", 21)]
+    assert [(row.feature_set, row.n_features) for row in results] == [
+        ("all", 23),
+        ("no_ratios", 19),
+        ("no_time_counters", 21),
+    ]
     assert len({row.val_pr_auc for row in results}) == 3
     for row in results:
         assert (row.n_train, row.n_validation) == (len(train), len(validation))
@@ -119,10 +128,14 @@ def test_each_contender_is_recorded_and_validation_decides(spark, data_dir, tmp_
     results = model_studies.boosted_trees_challenger(spark, data_dir, str(tmp_path)).collect()
     test = usable_rows(data_dir, "test")
     assert [row.selected for row in results] == [row is max(results, key=lambda row: row.val_pr_auc) for row in results]
-    assert all(row.val_fpr <= 0.05 and row.n_test == len(test) and row.test_pr_auc >= 3 * test.tx_fraud.mean() for row in results)
+    assert all(row.val_fpr <= 0.05 and row.n_test == len(test) for row in results)
+    assert all(row.test_pr_auc >= 3 * test.tx_fraud.mean() for row in results)
     store = open_store(spark, str(tmp_path))
     tagged = store.runs().join(store.entries().where("entry_name = 'model_type'"), "run_id")
-    assert sorted(rows_of(tagged.select("entry_value", "status"))) == [("boosted_trees", "FINISHED"), ("random_forest", "FINISHED")]
+    assert sorted(rows_of(tagged.select("entry_value", "status"))) == [
+        ("boosted_trees", "FINISHED"),
+        ("random_forest", "FINISHED"),
+    ]
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])

@@ -76,7 +76,9 @@ def test_ratios_of_integers_are_doubles(spark, data_dir):
 
 
 def test_infinity_is_valid_but_null_nan_and_a_zero_divisor_are_not(spark):
-    rows = inputs(spark, {}, {"hour_sin": math.inf}, {"hour_cos": math.nan}, {"tx_amount": None}, {"customer_tx_count_5m": -1.0})
+    rows = inputs(
+        spark, {}, {"hour_sin": math.inf}, {"hour_cos": math.nan}, {"tx_amount": None}, {"customer_tx_count_5m": -1.0}
+    )
     assert valid_rows(rows).count() == 2
     assert rows_of(invalid_rows(rows).select("n_bad", "bad_features")) == [
         (1, "hour_cos"),
@@ -111,7 +113,8 @@ def test_a_row_on_a_bound_belongs_to_the_later_slice(spark):
 def test_time_column_and_slice_lengths_are_parameters(spark, time_type):
     days = small_table(spark, [(date(2024, 3, day),) for day in range(1, 13)], "booked date")
     rows = days.select(F.col("booked").cast(time_type))
-    assert [part.count() for part in TimeSplit.of(rows, "booked", validation_days=4, test_days=2).slices(rows)] == [5, 4, 3]
+    split = TimeSplit.of(rows, "booked", validation_days=4, test_days=2)
+    assert [part.count() for part in split.slices(rows)] == [5, 4, 3]
 
 
 def test_splitting_fails_without_a_dated_row(spark, empty_dir):
@@ -138,7 +141,8 @@ def test_each_class_carries_half_of_the_weight(spark):
 
 
 def test_the_fraud_label_is_a_parameter(spark):
-    assert rows_of(with_class_weight(labels(spark, 7.0, 1.0, 1.0), fraud_label=7)) == [(7.0, 1.5), (1.0, 0.75), (1.0, 0.75)]
+    other_label = with_class_weight(labels(spark, 7.0, 1.0, 1.0), fraud_label=7)
+    assert rows_of(other_label) == [(7.0, 1.5), (1.0, 0.75), (1.0, 0.75)]
 
 
 @pytest.mark.parametrize(("label", "absent"), [(0.0, "fraud"), (1.0, "legit")])
@@ -149,7 +153,8 @@ def test_weights_name_the_absent_class(spark, label, absent):
 
 def test_scaling_agrees_with_the_saved_models_stages(spark, odd_dir):
     rows = read_table(spark, odd_dir, "tx_features")
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="skip").transform(with_ratios(rows))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="skip")
+    assembled = assembler.transform(with_ratios(rows))
     stage = StandardScaler(inputCol="raw", withMean=True).fit(assembled)
     scaler = Scaler.fit(valid_rows(rows))
     assert scaler.n_rows == assembled.count()
@@ -167,7 +172,9 @@ def test_scaled_rows_are_written_as_vectors(spark, odd_dir, tmp_path):
     shown = preparation.scaled_feature_vectors(spark, odd_dir, f"{tmp_path}/vectors")
     written = spark.read.parquet(f"{tmp_path}/vectors")
     assert written.schema["features"].dataType == VectorUDT()
-    assert_same_rows([(row.tx_id, row.split_name, *row.features.toArray().tolist()) for row in written.collect()], shown)
+    assert_same_rows(
+        [(row.tx_id, row.split_name, *row.features.toArray().tolist()) for row in written.collect()], shown
+    )
 
 
 def test_a_date_range_is_written_unchanged(spark, odd_dir, tmp_path):

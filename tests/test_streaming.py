@@ -99,7 +99,8 @@ def test_a_running_scorer_moves_to_a_new_model_and_policy_together(spark, data_d
     finally:
         query.stop()
     before, after = (
-        served.decide(spark.read.parquet(f"{source}/part-{part}.parquet")) for part, served in enumerate((first, second))
+        served.decide(spark.read.parquet(f"{source}/part-{part}.parquet"))
+        for part, served in enumerate((first, second))
     )
     assert first.policy.threshold != second.policy.threshold
     assert_same_rows(scorer.decisions.read().drop("batch_id"), before.union(after))

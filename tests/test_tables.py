@@ -1,5 +1,6 @@
 """Stored tables, and the jobs that must leave them the same when repeated or resumed."""
 
+import shutil
 from datetime import datetime, timedelta
 from types import SimpleNamespace
 
@@ -45,6 +46,29 @@ def test_a_repeated_load_changes_nothing_and_returns_the_same_rows(spark, table)
     assert (table.version(), table.read().count()) == (2, 2)
 
 
+def test_small_appends_are_merged_once_and_the_last_load_can_still_be_repeated(spark, table, monkeypatch):
+    monkeypatch.setattr("txrisk.sources.versioned.APPENDS_PER_MERGE", 3)
+    table.append(pairs(spark, (0, "even")))
+    odd = [(2 * load + 1, "odd") for load in range(6)]
+    for load in range(3):
+        table.append(pairs(spark, odd[load]), load)
+    settled = set(table.read().inputFiles())
+    for load in range(3, 6):
+        table.append(pairs(spark, odd[load]), load)
+    assert rows_of(table.append_new(pairs(spark, odd[5]), ["key"], load=5)) == [odd[5]]
+    assert_same_rows(table.read(), [(0, "even"), *odd])
+    assert (len(settled), len(table.read().inputFiles())) == (2, 3) and settled < set(table.read().inputFiles())
+
+
+def test_the_folders_in_use_hold_the_whole_table(spark, table, tmp_path):
+    table.append(pairs(spark, (1, "old"), (2, "kept")))
+    table.upsert(pairs(spark, (1, "new")), ["key"])
+    for folder in table.folders_in_use():
+        shutil.copytree(folder, folder.replace(table.path, f"{tmp_path}/copy"))
+    assert_same_rows(read_parquet(spark, f"{tmp_path}/copy"), [(1, "new"), (2, "kept")])
+    assert len(list(tmp_path.glob("copy/**/*.parquet"))) == 2
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.append(pairs(spark, (1, "a")))
     with pytest.raises(Exception, match="lost"):
@@ -77,7 +101,9 @@ def test_plain_output_never_replaces_a_folder(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -85,7 +111,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_feed_without_a_declared_column_is_refused(spark, odd_dir, tmp_path):
-    read_table(spark, odd_dir, "card_transactions").drop("tx_amount").write.parquet(f"{tmp_path}/card_transactions.parquet")
+    read_table(spark, odd_dir, "card_transactions").drop("tx_amount").write.parquet(
+        f"{tmp_path}/card_transactions.parquet"
+    )
     with pytest.raises(SchemaError, match="tx_amount"):
         feeds.ingest_raw_transactions(spark, str(tmp_path))
 
@@ -119,7 +147,9 @@ def test_loads_resume_and_add_up_to_one_build(spark, odd_dir, tmp_path):
 def test_a_late_transaction_revises_the_next_one_however_far_off(spark, tmp_path):
     def load(*days):
         times = {day: datetime(2024, 6, 1) + timedelta(days=day) for day in days}
-        return small_table(spark, [(day, 1, 1, at, 0, 1.0, at) for day, at in times.items()], declared_schema("card_transactions"))
+        return small_table(
+            spark, [(day, 1, 1, at, 0, 1.0, at) for day, at in times.items()], declared_schema("card_transactions")
+        )
 
     stored = open_feature_table(spark, str(tmp_path))
     apply_load(stored, load(0, 50, 90), 1)
@@ -161,7 +191,9 @@ def test_registering_again_adds_nothing(spark, odd_dir, tmp_path):
 
 def test_a_rerun_updates_a_runs_record(spark, odd_dir, tmp_path):
     tables = odd_tables()
-    write_table(tmp_path / "earlier", "training_runs", [run | {"status": "RUNNING"} for run in tables["training_runs"][:40]])
+    write_table(
+        tmp_path / "earlier", "training_runs", [run | {"status": "RUNNING"} for run in tables["training_runs"][:40]]
+    )
     write_table(tmp_path / "earlier", "run_entries", tables["run_entries"][:500])
     tracking.run_records(spark, f"{tmp_path}/earlier", f"{tmp_path}/runs")
     assert_matches_sql(tracking.run_records(spark, odd_dir, f"{tmp_path}/runs"), tracking_sql.RUN_RECORDS, odd_dir)

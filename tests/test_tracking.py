@@ -27,7 +27,8 @@ def finish_run(store, experiment, auto_register=True):
 
 
 def test_a_new_store_is_empty(store):
-    assert [table.count() for table in (store.experiments(), store.runs(), store.entries(), store.registry())] == [0] * 4
+    tables = (store.experiments(), store.runs(), store.entries(), store.registry())
+    assert [table.count() for table in tables] == [0] * 4
     with pytest.raises(LookupError):
         store.find_version("fraud_detection_model")
 
@@ -67,7 +68,8 @@ def test_versions_count_per_experiment_and_only_when_asked(store):
     expected = [(*name, run.record.run_id) for name, run in zip(names, runs, strict=True)]
     assert_same_rows(store.registry().select("model_name", "model_version", "run_id"), expected)
     assert_same_rows(store.experiments().select("experiment"), [("cards",), (awkward,)])
-    assert (store.find_version("cards_model"), store.find_version("cards_model", 1)) == (runs[2].version, runs[0].version)
+    assert store.find_version("cards_model") == runs[2].version
+    assert store.find_version("cards_model", 1) == runs[0].version
 
 
 def test_one_run_of_an_experiment_holds_the_lease(store):
@@ -104,7 +106,15 @@ def test_a_policy_survives_its_document():
 # Broken documents, made up for the test.
 @pytest.mark.parametrize(
     "document",
-    ["{}", "[]", '{"threshold": "auto"}', '{"threshold": true}', '{"threshold": NaN}', '{"threshold": 0.5, "comparison": "<"}', '{"thr'],
+    [
+        "{}",
+        "[]",
+        '{"threshold": "auto"}',
+        '{"threshold": true}',
+        '{"threshold": NaN}',
+        '{"threshold": 0.5, "comparison": "<"}',
+        '{"thr',
+    ],
 )
 def test_an_unusable_policy_is_refused(document):
     with pytest.raises(ValueError):

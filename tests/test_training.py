@@ -44,11 +44,12 @@ def assert_slices_and_weights(record, data_dir):
 def test_the_run_is_recorded_and_registered(trained, production_store, data_dir):
     (record,) = training_results(production_store).collect()
     assert (record.run_id, record.status) == (trained.run_id, "FINISHED")
-    assert (record.model_name, record.model_version, record.best_max_depth in (3, 7)) == ("fraud_detection_model", 1, True)
+    assert (record.model_name, record.model_version) == ("fraud_detection_model", 1)
+    assert record.best_max_depth in (3, 7)
     assert_slices_and_weights(record, data_dir)
     entries = dict(rows_of(production_store.entries().select("entry_name", "entry_value")))
-    fixed = {"model_type": "random_forest", "max_fpr": "0.05", "selection_metric": "areaUnderPR", "num_trees": "35", "seed": "42"}
-    assert entries.items() >= fixed.items()
+    assert entries.items() >= {"model_type": "random_forest", "num_trees": "35", "seed": "42"}.items()
+    assert entries.items() >= {"max_fpr": "0.05", "selection_metric": "areaUnderPR"}.items()
     assert entries.keys() >= {"spark_application_id", "spark_version", "input_path"}
     resolved = version_policies(production_store.registry(), production_store.runs()).first()
     assert (resolved.policy_status, resolved.threshold) == ("ok", record.threshold)
@@ -60,7 +61,9 @@ def test_the_saved_model_reproduces_the_recorded_metrics(trained, served, produc
     validation, test = decided.query("split_name == 'validation'"), decided.query("split_name == 'test'")
     legit_scores = validation.fraud_score[validation.tx_fraud == 0]
     assert record.threshold == min(value for value in THRESHOLD_GRID if (legit_scores >= value).mean() <= 0.05)
-    assert [record.val_fpr, record.val_recall_at_fpr] == pytest.approx(validation.groupby("tx_fraud").prediction.mean().tolist())
+    assert [record.val_fpr, record.val_recall_at_fpr] == pytest.approx(
+        validation.groupby("tx_fraud").prediction.mean().tolist()
+    )
     assert [record.test_fpr_at_selected_threshold, record.test_recall_at_selected_threshold] == pytest.approx(
         test.groupby("tx_fraud").prediction.mean().tolist()
     )
@@ -180,4 +183,6 @@ def test_the_daily_job_recovers_from_being_killed(spark, data_dir, store, monkey
     assert daily.train_for_date(spark, job, store, day, stale_after=timedelta(0)) is None
     assert daily.train_for_date(spark, job, store, day - timedelta(days=1)) is None
     assert rows_of(store.registry().select("model_version", "run_id")) == [(1, unregistered.run_id)]
-    assert_same_rows(store.runs().select("run_name", "status"), [("daily_2024-11-28", "FINISHED"), ("daily_2024-11-29", "FAILED")])
+    assert_same_rows(
+        store.runs().select("run_name", "status"), [("daily_2024-11-28", "FINISHED"), ("daily_2024-11-29", "FAILED")]
+    )

@@ -76,9 +76,13 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="txrisk", description="Card-fraud model training, scoring and monitoring on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *option_groups: Callable[[ArgumentParser], None], about: str = "") -> ArgumentParser:
+    def add(
+        name: str, command: Command, *option_groups: Callable[[ArgumentParser], None], about: str = ""
+    ) -> ArgumentParser:
         summary = about or command.__doc__
-        subparser = subcommands.add_parser(name, help=summary, description=summary, formatter_class=RawDescriptionHelpFormatter)
+        subparser = subcommands.add_parser(
+            name, help=summary, description=summary, formatter_class=RawDescriptionHelpFormatter
+        )
         subparser.set_defaults(command=command)
         for add_options in (*option_groups, _session_options):
             add_options(subparser)
@@ -93,6 +97,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--stale-after-hours", type=float, default=daily.STALE_AFTER / timedelta(hours=1))
 
     add("runs", _runs, _tracking_option)
+    add("export-runs", _export_runs, _tracking_option, _output_option)
 
     options = add("score", _score, _input_option, _output_option, _tracking_option, _model_options)
     options.add_argument("--history", help="feature table that the input continues, if the input is a raw feed")
@@ -107,10 +112,10 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--table", required=True, help="table written by build-features")
 
     simple_streams = {
-        "stream-ingest": (stream_transactions.start_ingestion, "Stream the raw feed into a clean table and a quarantine."),
+        "stream-ingest": (stream_transactions.start_ingestion, "Stream the raw feed into a clean table."),
         "stream-velocity": (stream_transactions.start_velocity, "Maintain velocity features from the raw feed."),
         "stream-customer-state": (stream_transactions.start_customer_state, "Maintain each customer's latest state."),
-        "stream-statistics": (stream_monitoring.start_training_statistics, "Maintain daily statistics of feature files."),
+        "stream-statistics": (stream_monitoring.start_training_statistics, "Maintain daily feature statistics."),
     }
     for name, (start, about) in simple_streams.items():
         add(name, _stream, _stream_options, about=about).set_defaults(start=start)
@@ -122,16 +127,23 @@ def build_parser() -> ArgumentParser:
     options.epilog = "\n".join(f"{name}\n    {plan.__doc__.splitlines()[0]}" for name, plan in plans().items())
     options.add_argument("name", choices=plans(), metavar="NAME")
     options.add_argument("--data-dir", required=True, help="folder that holds each table as <name>.parquet")
-    options.add_argument("--output", help="folder for what the plan writes (default: a new one in spark.checkpoint.dir)")
-    options.add_argument("--save-to", help="write the result to this new Parquet folder instead of showing its first rows")
+    options.add_argument(
+        "--output", help="folder for what the plan writes (default: a new one in spark.checkpoint.dir)"
+    )
+    options.add_argument(
+        "--save-to", help="write the result to this new Parquet folder instead of showing its first rows"
+    )
 
-    add("environment", _environment, _output_option).add_argument("--libraries", nargs="+", default=environment.LIBRARIES)
+    options = add("environment", _environment, _output_option)
+    options.add_argument("--libraries", nargs="+", default=environment.LIBRARIES)
     return parser
 
 
 def _session_options(parser: ArgumentParser) -> None:
     parser.add_argument("--app-name", default=DEFAULT_APP_NAME)
-    parser.add_argument("--s3-endpoint-url", help="endpoint for s3a:// paths; keys come from Hadoop's credential providers")
+    parser.add_argument(
+        "--s3-endpoint-url", help="endpoint for s3a:// paths; keys come from Hadoop's credential providers"
+    )
 
 
 def _input_option(parser: ArgumentParser) -> None:
@@ -163,7 +175,9 @@ def _model_options(parser: ArgumentParser) -> None:
 def _stream_options(parser: ArgumentParser) -> None:
     _input_option(parser)
     _output_option(parser)
-    parser.add_argument("--interval", help="keep polling at this interval, such as '1 minute' (default: catch up and stop)")
+    parser.add_argument(
+        "--interval", help="keep polling at this interval, such as '1 minute' (default: catch up and stop)"
+    )
     parser.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
 
 
@@ -189,6 +203,11 @@ def _runs(spark: SparkSession, arguments: Namespace) -> None:
     results.select(*shown).orderBy("started_at", ascending=False).show(truncate=False)
 
 
+def _export_runs(spark: SparkSession, arguments: Namespace) -> None:
+    """Publish runs, entries and versions as tables of a data folder."""
+    TrackingStore(spark, arguments.tracking_uri).export(arguments.output)
+
+
 def _score(spark: SparkSession, arguments: Namespace) -> None:
     """Decide on transactions with a registered model."""
     store = TrackingStore(spark, arguments.tracking_uri)
@@ -226,7 +245,9 @@ def _stream(spark: SparkSession, arguments: Namespace) -> None:
 
 def _stream_alert_rates(spark: SparkSession, arguments: Namespace) -> None:
     """Maintain hourly alert rates from the serving log."""
-    query = stream_monitoring.start_alert_rates(spark, arguments.input, arguments.runs, arguments.output, _pace(arguments))
+    query = stream_monitoring.start_alert_rates(
+        spark, arguments.input, arguments.runs, arguments.output, _pace(arguments)
+    )
     query.awaitTermination()
 
 

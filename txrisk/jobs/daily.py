@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from txrisk.jobs.training import TrainedModel, TrainingJob, train
 from txrisk.operators.registry import due_runs
-from txrisk.runs import FAILED, FINISHED, RUNNING
+from txrisk.runs import FAILED, FINISHED, RUNNING, STALE_AFTER
 from txrisk.sources.tracking import RunRecord, TrackingStore
 
-STALE_AFTER = timedelta(hours=12)
-
 _RUN_NAME_PREFIX = "daily_"
 
 log = logging.getLogger(__name__)

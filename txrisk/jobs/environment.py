@@ -35,7 +35,8 @@ def installed_versions(spark: SparkSession, libraries: Sequence[str] = LIBRARIES
 
     n_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     on_executor = F.udf(probe, f"array<{_FINDING}>", useArrow=False).asNondeterministic()
-    executors = spark.range(n_tasks, numPartitions=n_tasks).select(F.lit("executor").alias("role"), F.inline(on_executor()))
+    tasks = spark.range(n_tasks, numPartitions=n_tasks)
+    executors = tasks.select(F.lit("executor").alias("role"), F.inline(on_executor()))
     application = spark.createDataFrame(probe(), _FINDING).select(F.lit("application").alias("role"), "*")
     return application.union(executors).distinct()
 
@@ -44,5 +45,6 @@ def write_environment_report(spark: SparkSession, reports_dir: str, libraries: S
     """Write the report as one text file in a new time-stamped folder, and return that folder."""
     path = f"{reports_dir.rstrip('/')}/environment_{datetime.now(UTC):%Y%m%d_%H%M%S}"
     line = F.format_string("%s %s (%s) %s: %s", "role", "host", "interpreter", "library", "version")
-    installed_versions(spark, libraries).select(line.alias("line")).coalesce(1).sortWithinPartitions("line").write.text(path)
+    lines = installed_versions(spark, libraries).select(line.alias("line"))
+    lines.coalesce(1).sortWithinPartitions("line").write.text(path)
     return path

@@ -83,5 +83,6 @@ def score_feed(feed: DataFrame, history: DataFrame, served: ServedModel, output_
     """
     features = materialize(with_features_after(history, clean_transactions(feed)).select(*TRANSACTION_TYPES, *INPUTS))
     decided = served.decide(spread(features), *INPUTS).withColumn("skipped", F.lit(False))
-    skipped = features.where(~is_valid()).withColumns({"threshold": F.lit(served.policy.threshold), "skipped": F.lit(True)})
+    undecided = {"threshold": F.lit(served.policy.threshold), "skipped": F.lit(True)}
+    skipped = features.where(~is_valid()).withColumns(undecided)
     return write_parquet(decided.unionByName(skipped, allowMissingColumns=True), output_path)

@@ -103,12 +103,16 @@ def read_input(spark: SparkSession, job: TrainingJob) -> tuple[DataFrame, TimeSp
 
 def describe_run(spark: SparkSession, run: Run, job: TrainingJob, model_type: str) -> None:
     """Log what is known before any data is read. The application id leads to the cluster's logs."""
-    run.log_tags(model_type=model_type, spark_application_id=spark.sparkContext.applicationId, spark_version=spark.version)
+    run.log_tags(
+        model_type=model_type, spark_application_id=spark.sparkContext.applicationId, spark_version=spark.version
+    )
     scheduled = {} if job.run_date is None else {"run_date": job.run_date}
     run.log_params(input_path=job.input_path, max_fpr=job.max_fpr, selection_metric="areaUnderPR", **scheduled)
 
 
-def log_results(run: Run, training: TrainingSet, split: TimeSplit, point: OperatingPoint, test_pr_auc: float | None) -> None:
+def log_results(
+    run: Run, training: TrainingSet, split: TimeSplit, point: OperatingPoint, test_pr_auc: float | None
+) -> None:
     run.log_params(
         threshold=point.threshold,
         weight_for_legit=training.weights.legit,

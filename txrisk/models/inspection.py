@@ -94,7 +94,8 @@ def shuffle_importance(model: PipelineModel, validation: DataFrame, seed: int =
     """
     used = model.stages[-1].featureImportances.toArray().nonzero()[0].tolist()
     rows = valid_rows(validation.where(is_labelled())).select(LABEL_COLUMN, feature_array().alias("own"))
-    variants = spread(with_random_donor(rows, "own", seed)).withColumn("variant", F.explode(F.lit([_UNSHUFFLED, *used])))
+    paired = spread(with_random_donor(rows, "own", seed))
+    variants = paired.withColumn("variant", F.explode(F.lit([_UNSHUFFLED, *used])))
     mixed = ", ".join(f"if(variant = {index}, donor[{index}], own[{index}])" for index in range(len(FEATURES)))
     vectors = variants.select("variant", LABEL_COLUMN, array_to_vector(F.expr(f"array({mixed})")).alias(RAW_VECTOR))
     scores = with_fraud_score(PipelineModel(model.stages[-2:]), vectors)
@@ -102,10 +103,10 @@ def shuffle_importance(model: PipelineModel, validation: DataFrame, seed: int =
     if not measured:
         raise ValueError("the validation slice holds no valid, labelled row")
     base = measured[_UNSHUFFLED]
-    areas = [measured.get(index, base).pr_auc for index in range(len(FEATURES))]
+    areas = {name: measured.get(index, base).pr_auc for index, name in enumerate(FEATURES)}
     return small_table(
         validation.sparkSession,
-        [(name, base.n_rows, base.pr_auc, area, base.pr_auc - area) for name, area in zip(FEATURES, areas, strict=True)],
+        [(name, base.n_rows, base.pr_auc, area, base.pr_auc - area) for name, area in areas.items()],
         "feature string, n_validation bigint, base_pr_auc double, shuffled_pr_auc double, auc_drop double",
     )
 

@@ -51,7 +51,7 @@ def isotonic_map(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _pool_ranges(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Within each model and range, merge adjacent blocks until their fraud rates rise. A block keeps its lowest score."""
+    """Per model and range, merge adjacent blocks until their fraud rates rise. A block keeps its lowest score."""
 
     def pool(group: pd.DataFrame) -> pd.DataFrame:
         ordered = group.sort_values("fraud_score", ignore_index=True)

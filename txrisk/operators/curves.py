@@ -68,7 +68,8 @@ def coarse_score_counts(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     cuts = Lookup(scores.where(is_fraud()).groupBy(*keys).agg(sketch.alias("cuts")), keys)
     placed = cuts.join(scores.select(*keys, "fraud_score", "tx_fraud"), "left").withColumn("below", F.lit(0))
     for step in reversed(range(_SEARCH_STEPS)):
-        placed = placed.withColumn("below", F.expr(f"below + if(get(cuts, below + {2**step - 1}) < fraud_score, {2**step}, 0)"))
+        stride = F.expr(f"if(get(cuts, below + {2**step - 1}) < fraud_score, {2**step}, 0)")
+        placed = placed.withColumn("below", F.col("below") + stride)
     rank = F.expr("2 * below + int(get(cuts, below) <=> fraud_score)")
     return score_counts(placed.withColumn("fraud_score", rank), keys)
 
@@ -93,7 +94,8 @@ def pr_auc_interval(
     curves = coarse_score_counts(scores, keys).groupBy(*keys).agg(cells.alias("cells"))
     batch = F.explode(F.sequence(F.lit(1), F.lit(-(-draws // _DRAWS_PER_BATCH))))
     batches = curves.withColumn("batch", batch).repartition(scores.sparkSession.sparkContext.defaultParallelism)
-    deviations = _area_deviations(F.col("cells.n_fraud"), F.col("cells.n_legit"), F.xxhash64(*keys, "batch", F.lit(seed)))
+    batch_seed = F.xxhash64(*keys, "batch", F.lit(seed))
+    deviations = _area_deviations(F.col("cells.n_fraud"), F.col("cells.n_legit"), batch_seed)
     tail = (1 - confidence) / 2
     margins = (
         batches.select(*keys, F.explode(deviations).alias("deviation"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import DAY, SECOND, seconds_between
+from txrisk.functions.clock import DAY, SECOND, date_of, days, seconds_between
+from txrisk.functions.features import is_fraud
 from txrisk.functions.numbers import sum_if
 from txrisk.operators.joins import Lookup
 from txrisk.operators.running import sum_overall, sum_through, with_running
+from txrisk.operators.splitting import TEST_DAYS, VALIDATION_DAYS
 
 _WEEK_SECONDS = 7 * DAY // SECOND
 
@@ -33,8 +35,8 @@ def with_corrected_label(rows: DataFrame, reports: DataFrame, column: str = "tx_
 def with_label_history(rows: DataFrame) -> DataFrame:
     """Add, where absent, the label as delivered (`old_label`) and the report that the current one rests on."""
     history = {"old_label": rows.schema["tx_fraud"].dataType, "report_id": "bigint", "reported_at": "timestamp_ntz"}
-    complete = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in history.items() if name not in rows.columns})
-    return complete.withColumn("old_label", F.expr("if(report_id IS NULL, tx_fraud, old_label)"))
+    absent = {name: F.lit(None).cast(kind) for name, kind in history.items() if name not in rows.columns}
+    return rows.withColumns(absent).withColumn("old_label", F.expr("if(report_id IS NULL, tx_fraud, old_label)"))
 
 
 def has_newer_verdict() -> Column:
@@ -50,6 +52,30 @@ def apply_verdicts(rows: DataFrame, verdicts: Lookup) -> DataFrame:
     return verdicts.join(rows, "left").withColumns(updates).select(rows.columns)
 
 
+def overturned_labels(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per date, the labels that reports overturned, and how many only after daily training had relied on them.
+
+    A row leaves the test slice after `TEST_DAYS` and then helps to set the threshold; `VALIDATION_DAYS`
+    later it is fitted.
+    """
+    dated = rows.select("tx_id", "tx_datetime", "tx_fraud").dropna(subset="tx_datetime")
+    judged = Lookup(deciding_reports(reports).drop("verdict_id"), ["tx_id"]).join(dated, "left")
+    final_label = F.coalesce("verdict", "tx_fraud")
+    overturned = ~final_label.eqNullSafe(F.col("tx_fraud"))
+
+    def overturned_after(n_days: int) -> Column:
+        return F.count_if(overturned & (F.col("verdict_at") > F.col("tx_datetime") + days(n_days)))
+
+    return judged.groupBy(date_of("tx_datetime").alias("tx_date")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_fraud()).alias("n_fraud_delivered"),
+        F.count_if(final_label == 1).alias("n_fraud_final"),
+        F.count_if(overturned).alias("n_overturned"),
+        overturned_after(TEST_DAYS).alias("n_wrong_in_validation"),
+        overturned_after(TEST_DAYS + VALIDATION_DAYS).alias("n_wrong_in_train"),
+    )
+
+
 def report_delays(reports: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per channel, how long after the transaction fraud is reported, with an exact median and 90th percentile."""
     channel = F.coalesce(F.nullif(F.lower(F.trim("channel")), F.lit("")), F.lit("unknown"))

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import date_of
+from txrisk.functions.clock import date_of, seconds_between
+from txrisk.functions.decisions import fraud_score
 from txrisk.functions.features import is_fraud, is_labelled, is_legit
-from txrisk.functions.numbers import is_finite, money_total, sum_if
+from txrisk.functions.numbers import finite, is_finite, money_total, sum_if
 from txrisk.operators.labels import with_corrected_label
 from txrisk.operators.running import sum_overall, sum_through, with_running
 from txrisk.operators.scores import flagged_share, outcomes
@@ -20,6 +21,9 @@ from txrisk.operators.thresholds import MAX_FPR
 # The parts of a day, six hours each from midnight.
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 
+# A score that takes longer than this comes too late to stop the payment.
+SLOW_SECONDS = 60
+
 
 def daily_performance(served: DataFrame) -> DataFrame:
     """Per run and date: fraud caught and missed and good business blocked, in counts and in money."""
@@ -151,3 +155,38 @@ def score_drift(held_out: DataFrame) -> DataFrame:
             F.expr("max(abs(validation_so_far / n_validation - test_so_far / n_test)) AS ks"),
         )
     )
+
+
+def serving_coverage(log: DataFrame, transactions: DataFrame, slow_seconds: float = SLOW_SECONDS) -> DataFrame:
+    """Per date, how many transactions got a usable score in time, and where the whole log disagrees with them.
+
+    Both tables are reduced to one row per transaction together, so nothing is joined and repeats collapse
+    before the shuffle. A transaction belongs to the earliest date that either table gives it.
+    """
+    shared = ["tx_id", "tx_datetime", finite(F.col("tx_amount")).alias("amount")]
+    usable_at = F.when(fraud_score(F.col("probability")).isNotNull(), F.col("scored_at"))
+    answers = log.select(*shared, F.lit(True).alias("logged"), usable_at.alias("scored_at"))
+    stored = transactions.select(*shared, F.lit(False).alias("logged"))
+    per_transaction = (
+        answers.unionByName(stored, allowMissingColumns=True)
+        .groupBy("tx_id")
+        .agg(
+            F.min("tx_datetime").alias("tx_datetime"),
+            F.min("scored_at").alias("scored_at"),
+            F.bool_or("logged").alias("logged"),
+            F.bool_or(~F.col("logged")).alias("stored"),
+            (F.min("amount") != F.max("amount")).alias("amounts_differ"),
+        )
+    )
+    is_slow = seconds_between(F.col("tx_datetime"), F.col("scored_at")) > slow_seconds
+    counted = {
+        "n_transactions": F.col("stored"),
+        "n_scored": F.expr("stored AND scored_at IS NOT NULL"),
+        "n_slow": F.col("stored") & is_slow,
+        "n_unusable": F.expr("stored AND logged AND scored_at IS NULL"),
+        "n_amounts_differ": F.expr("stored AND logged AND amounts_differ"),
+        "n_unknown": ~F.col("stored"),
+    }
+    by_date = per_transaction.dropna(subset="tx_datetime").groupBy(date_of("tx_datetime").alias("tx_date"))
+    counts = by_date.agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
+    return counts.withColumn("coverage", F.try_divide("n_scored", "n_transactions"))

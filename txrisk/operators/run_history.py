@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import date_of, seconds_between
+from txrisk.functions.clock import date_of, seconds_between, wall_clock
 from txrisk.functions.numbers import parse_number
 from txrisk.operators.joins import Lookup
 from txrisk.operators.running import max_before, with_running
-from txrisk.runs import DEFAULT_RUN_NAME, FINISHED, METRIC, PARAM, RUN_METRICS, TAG
+from txrisk.runs import DEFAULT_RUN_NAME, FAILED, FINISHED, METRIC, PARAM, RUN_METRICS, RUNNING, STALE_AFTER, TAG
 
 _RUN_HEADER = ("run_id", "experiment", "run_name", "status", "started_at", "ended_at")
 
@@ -51,7 +51,8 @@ def summarize_runs(values: DataFrame) -> DataFrame:
 
 def best_runs(runs: DataFrame, entries: DataFrame, registry: DataFrame, places: int = 3) -> DataFrame:
     """Each experiment's finished runs with the highest test PR-AUC; of equals, the newer run comes first."""
-    metrics = logged_values(entries, dict.fromkeys(("test_pr_auc", "test_fpr_at_selected_threshold"), (METRIC, "double")))
+    wanted = dict.fromkeys(("test_pr_auc", "test_fpr_at_selected_threshold"), (METRIC, "double"))
+    metrics = logged_values(entries, wanted)
     candidates = runs.where(F.col("status") == FINISHED).join(metrics.dropna(subset="test_pr_auc"), "run_id")
     by_merit = Window.partitionBy("experiment").orderBy(F.desc("test_pr_auc"), F.desc("started_at"), "run_id")
     shortlist = candidates.withColumn("place", F.row_number().over(by_merit)).where(F.col("place") <= places)
@@ -82,6 +83,34 @@ def run_to_run_changes(runs: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def experiment_health(runs: DataFrame) -> DataFrame:
+    """Per experiment, how its runs ended and how long it has gone without a finished one.
+
+    Ages count up to the newest start in the table, so the report does not depend on when it is made.
+    """
+    started_at, status = F.col("started_at"), F.col("status")
+    by_experiment = runs.groupBy("experiment").agg(
+        F.max(F.when(status == FINISHED, started_at)).alias("last_success_at"), F.max(started_at).alias("last_start")
+    )
+    latest = Lookup(by_experiment, ["experiment"])
+    now = wall_clock(latest.rows.agg(F.max("last_start")).first()[0])
+    since_success = F.coalesce(started_at > F.col("last_success_at"), F.lit(True))
+    health = (
+        latest.join(runs.select("experiment", "status", "started_at", "ended_at"))
+        .groupBy("experiment")
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.count_if(status == FINISHED).alias("n_finished"),
+            F.count_if(status == FAILED).alias("n_failed"),
+            F.count_if((status == RUNNING) & (started_at < now - F.lit(STALE_AFTER))).alias("n_stuck"),
+            F.avg(F.when(status == FINISHED, seconds_between(started_at, F.col("ended_at")))).alias("mean_seconds"),
+            F.max("last_success_at").alias("last_success_at"),
+            F.count_if((status == FAILED) & since_success).alias("n_failed_since"),
+        )
+    )
+    return health.withColumn("days_since_success", F.datediff(now.cast("date"), date_of("last_success_at")))
+
+
 def _logged(kind: str, name: str, sql_type: str = "double") -> Column:
     """Aggregate: a run's winning value of one entry, null if it was never logged or is not of that type."""
     text = F.expr(f"max(entry_value) FILTER (WHERE entry_kind = '{kind}' AND entry_name = '{name}')")

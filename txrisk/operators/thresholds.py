@@ -1,4 +1,4 @@
-"""Choosing the decision threshold under a cap on false positives.
+"""Choosing the decision threshold, under a cap on false positives or by what errors cost.
 
 Input rows have a `fraud_score` and a label of 0 or 1; `keys` name the columns that tell models apart.
 """
@@ -7,25 +7,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.numbers import doubles
+from txrisk.functions.numbers import doubles, finite, money
 from txrisk.operators.curves import operating_points
 from txrisk.operators.splitting import TEST, VALIDATION
 
 MAX_FPR = 0.05
 
-# The 17 candidate thresholds from 0.1 to 0.9. The step is the double that 0.15 - 0.1 gives after 0.15
-# was reached as 0.1 + 0.05; stored policies hold these exact values.
+# The 17 candidate thresholds from 0.1 to 0.9. The step is 0.05 with the rounding error of
+# (0.1 + 0.05) - 0.1, because stored policies hold exactly these doubles.
 THRESHOLD_GRID = tuple(0.1 + step * 0.05000000000000002 for step in range(17))
 
 CHOSEN, ONE_CLASS, OVER_CAP = "chosen", "one_class", "over_cap"
 
+# The prefix of each held-out slice's columns, and the condition for its rows.
+_HELD_OUT = {"val_": f"split_name = '{VALIDATION}'", "test_": f"split_name = '{TEST}'"}
+
+# SQL aggregates that add up, by the names of their flagged and their unflagged part.
+Totals = Mapping[tuple[str, str], str]
+
 
 def sweep(scores: DataFrame, keys: Sequence[str], grid: Sequence[float] = THRESHOLD_GRID) -> DataFrame:
     """Confusion counts, recall and false-positive rate at every threshold of the grid, from one scan."""
-    return _sweep_slices(scores, keys, grid, {"": "true"})
+    return _divide_at_thresholds(scores, keys, grid, _confusion("", "true")).withColumns(_rates(""))
 
 
 def choose_and_measure(held_out: DataFrame, keys: Sequence[str], max_fpr: float = MAX_FPR) -> DataFrame:
@@ -34,22 +40,50 @@ def choose_and_measure(held_out: DataFrame, keys: Sequence[str], max_fpr: float
     `split_name` tells the two apart. The lowest grid value within the cap has the best recall.
     `outcome` says whether there is one; if not, the threshold and all that depends on it are null.
     """
-    slices = {"val_": f"split_name = '{VALIDATION}'", "test_": f"split_name = '{TEST}'"}
-    steps = _sweep_slices(held_out, keys, THRESHOLD_GRID, slices).selectExpr(
-        "*",
-        "val_recall IS NOT NULL AND val_fpr IS NOT NULL AS has_both_classes",
+    candidate = F.expr(
         "struct(threshold, val_recall, val_fpr, test_tp AS tp, test_fp AS fp, test_fn AS fn, test_tn AS tn,"
-        " test_recall, test_fpr) AS candidate",
+        " test_recall, test_fpr)"
     )
-    chosen = steps.groupBy(*keys).agg(
-        F.expr(f"min(candidate) FILTER (WHERE has_both_classes AND val_fpr <= {float(max_fpr)!r}D) AS best"),
-        F.expr("bool_or(has_both_classes) AS has_both_classes"),
-        F.expr("zeroifnull(max(val_tp + val_fp + val_fn + val_tn)) AS n_validation"),
-        F.expr("zeroifnull(max(test_tp + test_fp + test_fn + test_tn)) AS n_test"),
-        F.expr("zeroifnull(max(test_tp + test_fn)) AS n_test_fraud"),
+    models = (
+        _sweep_held_out(held_out, keys, {})
+        .groupBy(*keys)
+        .agg(
+            F.min(F.when(F.col("has_both_classes") & (F.col("val_fpr") <= max_fpr), candidate)).alias("best"),
+            F.expr("bool_or(has_both_classes) AS has_both_classes"),
+            F.expr("zeroifnull(max(val_tp + val_fp + val_fn + val_tn)) AS n_validation"),
+            F.expr("zeroifnull(max(test_tp + test_fp + test_fn + test_tn)) AS n_test"),
+            F.expr("zeroifnull(max(test_tp + test_fn)) AS n_test_fraud"),
+        )
+    )
+    outcome = F.when(F.col("best").isNotNull(), CHOSEN).when(F.col("has_both_classes"), OVER_CAP).otherwise(ONE_CLASS)
+    return models.select(*keys, outcome.alias("outcome"), "n_validation", "n_test", "n_test_fraud", "best.*")
+
+
+def cheapest_thresholds(
+    held_out: DataFrame, keys: Sequence[str], review_cost: float, max_fpr: float = MAX_FPR
+) -> DataFrame:
+    """Each model's threshold with the lowest validation cost, and its test cost beside that of the capped threshold.
+
+    Missed fraud costs its `tx_amount`, if that is positive, and every alert costs `review_cost`. Models
+    that lack a class in validation are left out.
+    """
+    loss = F.when(F.col("tx_fraud") == 1, F.greatest(finite(F.col("tx_amount")), F.lit(0.0))).otherwise(0.0)
+    losses = {(f"{prefix}saved", f"{prefix}lost"): f"sum(if({rows}, loss, 0))" for prefix, rows in _HELD_OUT.items()}
+    costs = {
+        f"{prefix}cost": money(F.col(f"{prefix}lost") + F.expr(f"{prefix}tp + {prefix}fp") * review_cost)
+        for prefix in _HELD_OUT
+    }
+    capped = F.expr("struct(threshold AS capped_threshold, test_cost AS capped_test_cost)")
+    steps = _sweep_held_out(held_out.withColumn("loss", loss), keys, losses).where("has_both_classes")
+    models = (
+        steps.withColumns(costs)
+        .groupBy(*keys)
+        .agg(
+            F.expr("min_by(struct(threshold, val_cost, val_fpr, test_cost), struct(val_cost, step)) AS cheapest"),
+            F.min(F.when(F.col("val_fpr") <= max_fpr, capped)).alias("capped"),
+        )
     )
-    outcome = f"CASE WHEN best IS NOT NULL THEN '{CHOSEN}' WHEN has_both_classes THEN '{OVER_CAP}' ELSE '{ONE_CLASS}' END"
-    return chosen.selectExpr(*keys, f"{outcome} AS outcome", "n_validation", "n_test", "n_test_fraud", "best.*")
+    return models.select(*keys, "cheapest.*", "capped.*")
 
 
 def finest_thresholds(scores: DataFrame, keys: Sequence[str], caps_per_mille: Sequence[int]) -> DataFrame:
@@ -66,31 +100,45 @@ def finest_thresholds(scores: DataFrame, keys: Sequence[str], caps_per_mille: Se
     return operating_points(scores, keys).groupBy(*keys).agg(choices).select(*keys, F.inline("choices"))
 
 
-def _sweep_slices(scores: DataFrame, keys: Sequence[str], grid: Sequence[float], slices: Mapping[str, str]) -> DataFrame:
-    """The figures of `sweep` side by side for `slices`, which maps a prefix for the columns to a condition.
+def _sweep_held_out(held_out: DataFrame, keys: Sequence[str], further_totals: Totals) -> DataFrame:
+    """The figures of `sweep` for validation and test side by side."""
+    totals, rates = dict(further_totals), {}
+    for prefix, rows in _HELD_OUT.items():
+        totals |= _confusion(prefix, rows)
+        rates |= _rates(prefix)
+    has_both_classes = F.expr("val_tp + val_fn > 0 AND val_fp + val_tn > 0")
+    steps = _divide_at_thresholds(held_out, keys, THRESHOLD_GRID, totals)
+    return steps.withColumns({**rates, "has_both_classes": has_both_classes})
 
-    Rows are counted by how many thresholds they reach, which leaves one row more per model than there are
+
+def _confusion(prefix: str, rows: str) -> Totals:
+    return {
+        (f"{prefix}tp", f"{prefix}fn"): f"count_if({rows} AND tx_fraud = 1)",
+        (f"{prefix}fp", f"{prefix}tn"): f"count_if({rows} AND tx_fraud = 0)",
+    }
+
+
+def _rates(prefix: str) -> dict[str, Column]:
+    return {
+        f"{prefix}recall": F.expr(f"try_divide({prefix}tp, {prefix}tp + {prefix}fn)"),
+        f"{prefix}fpr": F.expr(f"try_divide({prefix}fp, {prefix}fp + {prefix}tn)"),
+    }
+
+
+def _divide_at_thresholds(scores: DataFrame, keys: Sequence[str], grid: Sequence[float], totals: Totals) -> DataFrame:
+    """Per model and threshold, the flagged and the unflagged part of each total.
+
+    Rows are totalled by how many thresholds they reach, which leaves one row more per model than there are
     thresholds. These few rows are brought together once, so that no later step needs a shuffle.
     """
     thresholds = sorted(map(float, grid))
-    reached = F.expr(" + ".join(f"int(fraud_score >= {threshold!r}D)" for threshold in thresholds) + " AS reached")
-    class_counts, cells, rates = [], [], []
-    for prefix, condition in slices.items():
-        class_counts += [
-            f"count_if({condition} AND tx_fraud = 1) AS {prefix}fraud",
-            f"count_if({condition} AND tx_fraud = 0) AS {prefix}legit",
-        ]
-        cells += [
-            f"sum(if(reached > step, {prefix}fraud, 0)) AS {prefix}tp",
-            f"sum(if(reached > step, {prefix}legit, 0)) AS {prefix}fp",
-            f"sum(if(reached > step, 0, {prefix}fraud)) AS {prefix}fn",
-            f"sum(if(reached > step, 0, {prefix}legit)) AS {prefix}tn",
-        ]
-        rates += [
-            f"try_divide({prefix}tp, {prefix}tp + {prefix}fn) AS {prefix}recall",
-            f"try_divide({prefix}fp, {prefix}fp + {prefix}tn) AS {prefix}fpr",
-        ]
-    histogram = scores.groupBy(*keys, reached).agg(*map(F.expr, class_counts))
+    reached = F.expr(" + ".join(f"int(fraud_score >= {threshold!r}D)" for threshold in thresholds))
+    histogram = scores.groupBy(*keys, reached.alias("reached")).agg(
+        *[F.expr(f"{total} AS _{name}") for (name, _), total in totals.items()]
+    )
     by_model = histogram.repartition(*keys) if keys else histogram.repartition(1)
     at_steps = by_model.select("*", F.posexplode(doubles(thresholds)).alias("step", "threshold"))
-    return at_steps.groupBy(*keys, "step", "threshold").agg(*map(F.expr, cells)).selectExpr("*", *rates)
+    return at_steps.groupBy(*keys, "step", "threshold").agg(
+        *[F.expr(f"sum(if(reached > step, _{flagged}, 0)) AS {flagged}") for flagged, _ in totals],
+        *[F.expr(f"sum(if(reached > step, 0, _{flagged})) AS {unflagged}") for flagged, unflagged in totals],
+    )

@@ -21,16 +21,19 @@ WITH {FEATURED},
 inputs AS (FROM feature_values WHERE isfinite(value)),
 deciles AS (
     SELECT feature, list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)]) AS cuts
-    FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM inputs WHERE split_name = 'train' GROUP BY feature)),
+    FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM inputs WHERE split_name = 'train'
+          GROUP BY feature)),
 binned AS (
-    SELECT feature, split_name, len([cut FOR cut IN cuts IF cut < value]) AS bin FROM inputs LEFT JOIN deciles USING (feature)),
+    SELECT feature, split_name, len([cut FOR cut IN cuts IF cut < value]) AS bin
+    FROM inputs LEFT JOIN deciles USING (feature)),
 wanted AS (SELECT feature, unnest(['validation', 'test']) AS compared FROM feature_names WHERE is_input),
 bins AS (
     SELECT compared, feature, count(*) FILTER (split_name = 'train') AS in_train,
            count(*) FILTER (split_name = compared) AS in_slice
     FROM wanted LEFT JOIN binned USING (feature) GROUP BY compared, feature, bin),
 shares AS (
-    SELECT *, greatest(in_train / sum(in_train) OVER whole, 0.0001) AS p, greatest(in_slice / sum(in_slice) OVER whole, 0.0001) AS q
+    SELECT *, greatest(in_train / sum(in_train) OVER whole, 0.0001) AS p,
+           greatest(in_slice / sum(in_slice) OVER whole, 0.0001) AS q
     FROM bins WINDOW whole AS (PARTITION BY compared, feature))
 SELECT compared AS split_name, feature, sum(in_train)::BIGINT AS n_train, sum(in_slice)::BIGINT AS n_slice,
        if(n_train > 0 AND n_slice > 0, sum((q - p) * ln(q / p)), NULL) AS psi
@@ -48,7 +51,8 @@ WITH {FEATURED} SELECT unnest([{_PAIRS}], recursive := true) FROM featured WHERE
 FEATURE_LABEL_SEPARATION = f"""
 WITH {FEATURED},
 ranked AS (
-    SELECT *, rank() OVER (PARTITION BY feature ORDER BY value) + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS midrank
+    SELECT *, rank() OVER (PARTITION BY feature ORDER BY value) + (count(*) OVER (PARTITION BY feature, value) - 1) / 2
+               AS midrank
     FROM feature_values WHERE valid AND split_name = 'train' AND tx_fraud IN (0, 1))
 SELECT feature, count(*) FILTER (tx_fraud = 1) AS n_fraud, count(*) FILTER (tx_fraud = 0) AS n_legit,
        avg(value) FILTER (tx_fraud = 1) AS mean_fraud, avg(value) FILTER (tx_fraud = 0) AS mean_legit,
@@ -96,7 +100,8 @@ WITH transactions AS (
     f"""
 SELECT '{name}' AS feature, count({name}) AS n_compared, count(*) FILTER ({name} < recount) AS n_stored_lower,
        count(*) FILTER ({name} > recount) AS n_stored_higher, max(abs({name} - recount)) AS largest_gap
-FROM tx_features JOIN (SELECT DISTINCT customer_id, tx_datetime, {recount} AS recount FROM transactions {CUSTOMER_WINDOWS})
+FROM tx_features
+JOIN (SELECT DISTINCT customer_id, tx_datetime, {recount} AS recount FROM transactions {CUSTOMER_WINDOWS})
      USING (customer_id, tx_datetime)"""
     for name, recount in _RECOUNTS.items()
 )

@@ -40,19 +40,25 @@ def choose_threshold(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def test_metrics_at_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each model on the test week at the threshold chosen on validation, where it may exceed the cap."""
-    log = read_table(spark, data_dir, "score_log")
-    measured = thresholds.choose_and_measure(TimeSplit.of(log).held_out(labelled_scores(log)), _MODEL)
+    measured = thresholds.choose_and_measure(_held_out_scores(spark, data_dir), _MODEL)
     over_cap = F.coalesce(F.col("test_fpr") > thresholds.MAX_FPR, F.lit(False)).alias("over_cap")
     return measured.where(F.col("outcome") == thresholds.CHOSEN).select(
         *_MODEL, "threshold", "tp", "fp", "fn", "tn", "test_recall", "test_fpr", over_cap
     )
 
 
-def finest_threshold_under_caps(spark: SparkSession, data_dir: str, caps_per_mille: Sequence[int] = (1, 10, 50)) -> DataFrame:
+def finest_threshold_under_caps(
+    spark: SparkSession, data_dir: str, caps_per_mille: Sequence[int] = (1, 10, 50)
+) -> DataFrame:
     """The best threshold among all of a model's validation scores, instead of the coarse grid, for each cap."""
     return thresholds.finest_thresholds(_validation_scores(spark, data_dir), _MODEL, caps_per_mille)
 
 
+def cheapest_threshold(spark: SparkSession, data_dir: str, review_cost: float = 5.0) -> DataFrame:
+    """Each model's threshold with the least cost in missed fraud and reviews, against the one that the cap picks."""
+    return thresholds.cheapest_thresholds(_held_out_scores(spark, data_dir), _MODEL, review_cost)
+
+
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operating point of each model: precision, recall and false-positive rate at each distinct score."""
     points = curves.operating_points(_all_scores(spark, data_dir), _MODEL)
@@ -94,3 +100,8 @@ def _validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week is counted back from the newest row of the whole log, usable or not."""
     log = read_table(spark, data_dir, "score_log")
     return labelled_scores(log).where(TimeSplit.of(log).is_validation())
+
+
+def _held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = read_table(spark, data_dir, "score_log")
+    return TimeSplit.of(log).held_out(labelled_scores(log))

@@ -35,7 +35,8 @@ policies AS (
            1 AS score_index, '>=' AS comparison, 0.05::DOUBLE AS max_validation_fpr
     FROM chosen),
 runs AS (SELECT run_id, count(DISTINCT tx_fraud) AS n_classes FROM tried GROUP BY run_id)
-SELECT run_id, CASE WHEN n_classes < 2 THEN 'one_class' WHEN threshold IS NULL THEN 'over_cap' ELSE 'chosen' END AS outcome,
+SELECT run_id, CASE WHEN n_classes < 2 THEN 'one_class' WHEN threshold IS NULL THEN 'over_cap' ELSE 'chosen' END
+           AS outcome,
        policies.* EXCLUDE (run_id)
 FROM runs LEFT JOIN policies USING (run_id)"""
 
@@ -55,6 +56,23 @@ best AS (
 SELECT run_id, cap_per_mille, fraud_score AS threshold, recall AS val_recall, fpr AS val_fpr
 FROM (SELECT DISTINCT run_id, cap_per_mille FROM tried) LEFT JOIN best USING (run_id, cap_per_mille)"""
 
+CHEAPEST_THRESHOLD = f"""
+WITH {_SWEEP},
+charges AS (
+    SELECT run_id, threshold, fpr, split_name,
+           CASE WHEN fraud_score >= threshold THEN 5
+                WHEN tx_fraud = 1 AND isfinite(tx_amount) AND tx_amount > 0 THEN tx_amount ELSE 0 END AS charge
+    FROM sweep JOIN labelled USING (run_id) WHERE recall IS NOT NULL AND fpr IS NOT NULL),
+costs AS (
+    SELECT run_id, threshold, round(sum(charge) FILTER (split_name = 'validation'), 4) AS val_cost, fpr AS val_fpr,
+           round(coalesce(sum(charge) FILTER (split_name = 'test'), 0), 4) AS test_cost
+    FROM charges GROUP BY ALL),
+capped AS (
+    SELECT run_id, threshold AS capped_threshold, test_cost AS capped_test_cost
+    FROM costs SEMI JOIN chosen USING (run_id, threshold))
+FROM costs LEFT JOIN capped USING (run_id)
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY val_cost, threshold) = 1"""
+
 PRECISION_RECALL_CURVE = f"WITH {SCORED} SELECT * EXCLUDE (frauds, legits) FROM ({_POINTS.format(keys='run_id')})"
 
 PR_AUC_EXACT = f"""
@@ -62,7 +80,8 @@ WITH {SCORED}, points AS ({_POINTS.format(keys="run_id, split_name")}),
 strips AS (
     SELECT *, (recall - lag(recall, 1, 0) OVER downwards)
               * (alert_precision + lag(alert_precision, 1, alert_precision) OVER downwards) / 2 AS area
-    FROM points WHERE split_name IS NOT NULL WINDOW downwards AS (PARTITION BY run_id, split_name ORDER BY fraud_score DESC))
+    FROM points WHERE split_name IS NOT NULL
+    WINDOW downwards AS (PARTITION BY run_id, split_name ORDER BY fraud_score DESC))
 SELECT run_id, split_name, frauds + legits AS n_rows, frauds AS n_fraud, coalesce(sum(area), 0) AS pr_auc
 FROM strips GROUP BY ALL"""
 

@@ -10,7 +10,7 @@ from txrisk.jobs.feature_table import apply_load, open_feature_table, rebuild
 from txrisk.jobs.ingestion import TransactionTables
 from txrisk.jobs.relabelling import merge_reports
 from txrisk.operators import legacy
-from txrisk.operators.labels import report_delays, with_label_history
+from txrisk.operators.labels import overturned_labels, report_delays, with_label_history
 from txrisk.operators.splitting import TimeSplit
 from txrisk.operators.transactions import TRANSACTION_IDENTITY
 from txrisk.sources.scratch import output_folder
@@ -80,7 +80,11 @@ def merge_late_labels(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def label_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late fraud is reported, by channel, to judge whether the seven-day test slice has mature labels."""
-    history, feed = (
-        read_table(spark, data_dir, table).select("tx_id", "tx_datetime") for table in ("tx_features", "card_transactions")
-    )
+    history = read_table(spark, data_dir, "tx_features").select("tx_id", "tx_datetime")
+    feed = read_table(spark, data_dir, "card_transactions").select(history.columns)
     return report_delays(read_table(spark, data_dir, "fraud_reports"), history.union(feed))
+
+
+def daily_label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's labels were overturned, and how many were still wrong when training came to use them."""
+    return overturned_labels(read_table(spark, data_dir, "tx_features"), read_table(spark, data_dir, "fraud_reports"))

@@ -27,7 +27,8 @@ SELECT tx_id, customer_id, terminal_id, tx_datetime, tx_fraud, tx_amount,
        customer_unique_terminals_5m / customer_tx_count_5m AS customer_terminal_diversity_5m,
        customer_unique_terminals_1h / customer_tx_count_1h AS customer_terminal_diversity_1h,
        (row_number() OVER in_order > 1)::INT AS customer_has_prev_tx,
-       coalesce((epoch_us(tx_datetime) - epoch_us(lag(tx_datetime) OVER in_order)) / 1e6, 0) AS customer_seconds_since_prev_tx,
+       coalesce((epoch_us(tx_datetime) - epoch_us(lag(tx_datetime) OVER in_order)) / 1e6, 0)
+           AS customer_seconds_since_prev_tx,
        round(sin(2 * pi() * hour(tx_datetime) / 24), 6) AS hour_sin,
        round(cos(2 * pi() * hour(tx_datetime) / 24), 6) AS hour_cos
 FROM clean {CUSTOMER_WINDOWS}"""
@@ -82,3 +83,16 @@ SELECT channel, count(*) AS n_reports, count(*) FILTER (delay < 0) AS n_early,
        list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_seconds,
        list(delay ORDER BY delay)[(9 * count(*) + 9) // 10] AS p90_seconds
 FROM delays GROUP BY channel"""
+
+DAILY_LABEL_MATURITY = f"""
+WITH {VERDICTS},
+judged AS (
+    SELECT *, is_fraud IS NOT NULL AND is_fraud IS DISTINCT FROM tx_fraud AS overturned,
+           (epoch_us(reported_at) - epoch_us(tx_datetime)) / 86400e6 AS days_later
+    FROM tx_features LEFT JOIN verdicts USING (tx_id) WHERE tx_datetime IS NOT NULL)
+SELECT tx_datetime::DATE AS tx_date, count(*) AS n_rows, count(*) FILTER (tx_fraud = 1) AS n_fraud_delivered,
+       count(*) FILTER (if(overturned, is_fraud, tx_fraud) = 1) AS n_fraud_final,
+       count(*) FILTER (overturned) AS n_overturned,
+       count(*) FILTER (overturned AND days_later > 7) AS n_wrong_in_validation,
+       count(*) FILTER (overturned AND days_later > 14) AS n_wrong_in_train
+FROM judged GROUP BY tx_date"""

@@ -49,6 +49,12 @@ def score_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.score_drift(TimeSplit.of(log).held_out(scored(log)))
 
 
+def daily_serving_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's transactions that got a usable score; an outage does not show in recall or alert rate."""
+    log, transactions = read_table(spark, data_dir, "score_log"), read_table(spark, data_dir, "tx_features")
+    return monitoring.serving_coverage(log, transactions)
+
+
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's 100 most suspicious customers per day, with the precision reached down the list."""
     return alerts.review_queue(scored(read_table(spark, data_dir, "score_log")))

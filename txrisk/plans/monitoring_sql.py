@@ -59,7 +59,8 @@ FROM judged GROUP BY run_id"""
 CHAMPION_CHALLENGER = f"""
 WITH {SERVED},
 kept AS (
-    FROM served WHERE tx_fraud IN (0, 1) QUALIFY row_number() OVER (PARTITION BY run_id, tx_id ORDER BY score_id DESC) = 1)
+    FROM served WHERE tx_fraud IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY run_id, tx_id ORDER BY score_id DESC) = 1)
 SELECT a.run_id AS run_a, b.run_id AS run_b,
        count(*) FILTER (tx_fraud = 1) AS n_fraud, count(*) FILTER (tx_fraud = 0) AS n_legit,
        count(*) FILTER (tx_fraud = 1 AND a.flagged AND b.flagged) AS fraud_both,
@@ -73,10 +74,13 @@ FROM kept AS a JOIN kept AS b USING (tx_id, tx_fraud) WHERE a.run_id < b.run_id
 SCORE_DRIFT_KS = f"""
 WITH {SCORED},
 shares AS (
-    SELECT *, count(*) FILTER (split_name = 'validation') OVER upwards / count(*) FILTER (split_name = 'validation') OVER whole
-            - count(*) FILTER (split_name = 'test') OVER upwards / count(*) FILTER (split_name = 'test') OVER whole AS gap
+    SELECT *, count(*) FILTER (split_name = 'validation') OVER upwards
+                  / count(*) FILTER (split_name = 'validation') OVER whole
+              - count(*) FILTER (split_name = 'test') OVER upwards
+                  / count(*) FILTER (split_name = 'test') OVER whole AS gap
     FROM scored WINDOW whole AS (PARTITION BY run_id), upwards AS (PARTITION BY run_id ORDER BY fraud_score))
-SELECT run_id, count(*) FILTER (split_name = 'validation') AS n_validation, count(*) FILTER (split_name = 'test') AS n_test,
+SELECT run_id, count(*) FILTER (split_name = 'validation') AS n_validation,
+       count(*) FILTER (split_name = 'test') AS n_test,
        avg(fraud_score) FILTER (split_name = 'validation') AS mean_validation,
        avg(fraud_score) FILTER (split_name = 'test') AS mean_test, max(abs(gap)) AS ks
 FROM shares GROUP BY run_id HAVING n_validation > 0 AND n_test > 0"""
@@ -89,7 +93,8 @@ customers AS (
     FROM scored WHERE customer_id IS NOT NULL AND tx_datetime IS NOT NULL GROUP BY ALL)
 SELECT run_id, tx_date, (row_number() OVER queue)::INT AS place, customer_id, top_score, had_fraud,
        avg(had_fraud::INT) OVER queue AS precision_so_far
-FROM customers WINDOW queue AS (PARTITION BY run_id, tx_date ORDER BY top_score DESC, customer_id) QUALIFY place <= 100"""
+FROM customers WINDOW queue AS (PARTITION BY run_id, tx_date ORDER BY top_score DESC, customer_id)
+QUALIFY place <= 100"""
 
 CUSTOMER_ALERT_CASES = f"""
 WITH {SERVED},
@@ -105,7 +110,8 @@ FROM cases GROUP BY ALL"""
 FRAUD_DETECTION_DELAY = f"""
 WITH {SERVED},
 frauds AS (
-    SELECT *, min(tx_datetime) OVER customer AS first_fraud_at, min(tx_datetime) FILTER (flagged) OVER customer AS first_caught_at
+    SELECT *, min(tx_datetime) OVER customer AS first_fraud_at,
+           min(tx_datetime) FILTER (flagged) OVER customer AS first_caught_at
     FROM served WHERE tx_fraud = 1 AND customer_id IS NOT NULL AND tx_datetime IS NOT NULL
     WINDOW customer AS (PARTITION BY run_id, customer_id))
 SELECT run_id, customer_id, first_fraud_at, first_caught_at,
@@ -125,9 +131,25 @@ reached AS (
     UNION SELECT origin, target FROM reached JOIN edges ON node = source),
 members AS (
     SELECT customer_id, min(origin) AS ring_id
-    FROM (SELECT DISTINCT customer_id FROM links) JOIN reached ON node = 'customer ' || customer_id GROUP BY customer_id),
+    FROM (SELECT DISTINCT customer_id FROM links) JOIN reached ON node = 'customer ' || customer_id
+    GROUP BY customer_id),
 rings AS (
     SELECT ring_id, count(DISTINCT customer_id) AS n_customers, count(DISTINCT terminal_id) AS n_terminals,
            count(DISTINCT tx_id) AS n_transactions
     FROM members JOIN links USING (customer_id) GROUP BY ring_id)
 FROM members JOIN rings USING (ring_id)"""
+
+DAILY_SERVING_COVERAGE = f"""
+WITH {SCORED},
+transactions AS (
+    SELECT tx_id, min(tx_datetime) AS happened_at, count(DISTINCT tx_amount) FILTER (isfinite(tx_amount)) AS n_amounts,
+           tx_id IN (SELECT tx_id FROM tx_features) AS stored, tx_id IN (SELECT tx_id FROM score_log) AS logged
+    FROM (FROM tx_features UNION ALL BY NAME FROM score_log) GROUP BY tx_id),
+first_scores AS (SELECT tx_id, min(scored_at) AS scored_at FROM scored GROUP BY tx_id)
+SELECT happened_at::DATE AS tx_date, count(*) FILTER (stored) AS n_transactions,
+       count(scored_at) FILTER (stored) AS n_scored,
+       count(*) FILTER (stored AND scored_at > happened_at + INTERVAL 60 SECOND) AS n_slow,
+       count(*) FILTER (stored AND logged) - n_scored AS n_unusable,
+       count(*) FILTER (stored AND logged AND n_amounts > 1) AS n_amounts_differ,
+       count(*) - n_transactions AS n_unknown, n_scored / nullif(n_transactions, 0) AS coverage
+FROM transactions LEFT JOIN first_scores USING (tx_id) WHERE happened_at IS NOT NULL GROUP BY tx_date"""

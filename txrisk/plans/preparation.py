@@ -34,7 +34,8 @@ def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in FEATURE_EXPORTS
         for column, verdict in column_verdicts(read_table(spark, data_dir, table).schema).items()
     ]
-    return small_table(spark, verdicts, "table_name string, column_name string, verdict string, needed_for_ratios boolean")
+    schema = "table_name string, column_name string, verdict string, needed_for_ratios boolean"
+    return small_table(spark, verdicts, schema)
 
 
 def relative_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def invalid_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
     rows = read_table(spark, data_dir, "tx_features")
     folder = output_folder(spark, output_dir, "quarantine")
     parts = {"valid": valid_rows(rows), "quarantine": invalid_rows(rows)}
-    _, quarantined = concurrently(spark, [partial(write_parquet, part, f"{folder}/{name}") for name, part in parts.items()])
+    writes = [partial(write_parquet, part, f"{folder}/{name}") for name, part in parts.items()]
+    _, quarantined = concurrently(spark, writes)
     return quarantined.select("tx_id", "tx_datetime", "tx_fraud", "n_bad", "bad_features")
 
 
@@ -96,7 +98,8 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str |
     matrix = split.with_name(valid).select("tx_id", "split_name", "tx_fraud", vector)
     written = write_parquet(matrix, output_folder(spark, output_dir, "vectors"))
     columns = [f"features[{index}] AS {name}" for index, name in enumerate(FEATURES)]
-    return written.withColumn("features", vector_to_array(F.col("features"))).selectExpr("tx_id", "split_name", *columns)
+    as_arrays = written.withColumn("features", vector_to_array(F.col("features")))
+    return as_arrays.selectExpr("tx_id", "split_name", *columns)
 
 
 def extract_date_range_sample(

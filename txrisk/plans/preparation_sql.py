@@ -45,7 +45,8 @@ FROM sizes"""
 
 CLASS_WEIGHTED_TRAIN_ROWS = f"""
 WITH {FEATURED}
-SELECT tx_id, tx_fraud, count(*) OVER () / (2 * count(*) OVER (PARTITION BY tx_fraud IS DISTINCT FROM 1)) AS class_weight
+SELECT tx_id, tx_fraud, count(*) OVER () / (2 * count(*) OVER (PARTITION BY tx_fraud IS DISTINCT FROM 1))
+           AS class_weight
 FROM featured WHERE split_name = 'train'"""
 
 SCALER_STATISTICS = f"""

@@ -34,7 +34,8 @@ labelled AS (SELECT * FROM scored WHERE tx_fraud IN (0, 1))"""
 
 # `policies`: every run with its policy as `document` if that is well-formed, and its `threshold`.
 POLICIES = """
-documents AS (SELECT run_id, policy_json, if(json_valid(policy_json), policy_json, NULL) AS document FROM training_runs),
+documents AS (
+    SELECT run_id, policy_json, if(json_valid(policy_json), policy_json, NULL) AS document FROM training_runs),
 policies AS (
     SELECT *, if(json_type(document, '$.threshold') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
                  try_cast(document ->> '$.threshold' AS DOUBLE), NULL) AS threshold
@@ -49,7 +50,7 @@ served AS (
 # `verdicts`: each transaction's deciding report.
 VERDICTS = """
 verdicts AS (
-    SELECT tx_id, report_id, is_fraud FROM fraud_reports WHERE is_fraud IN (0, 1)
+    SELECT tx_id, report_id, reported_at, is_fraud FROM fraud_reports WHERE is_fraud IN (0, 1)
     QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY reported_at DESC, report_id DESC) = 1)"""
 
 # `clean`: each usable transaction of the raw feed, once.

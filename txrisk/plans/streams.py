@@ -16,7 +16,7 @@ from txrisk.streaming.scoring import StreamScorer
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the raw feed into a clean table and a quarantine, each transaction exactly once; return the clean table."""
+    """Stream the raw feed into a clean table and a quarantine, each transaction once; return the clean table."""
     folder = output_folder(spark, output_dir, "stream")
     transactions.start_ingestion(spark, table_path(data_dir, "card_transactions"), folder).awaitTermination()
     return TransactionTables(spark, folder).accepted.read().drop("n_deliveries")
@@ -26,7 +26,8 @@ def stream_velocity_features(spark: SparkSession, data_dir: str, output_dir: str
     """Maintain each transaction's five-minute and one-hour features from the feed, correcting them for late rows."""
     folder = output_folder(spark, output_dir, "stream")
     transactions.start_velocity(spark, table_path(data_dir, "card_transactions"), folder).awaitTermination()
-    return transactions.velocity_table(spark, folder).read().select("tx_id", "customer_id", *transactions.VELOCITY_FEATURES)
+    velocity = transactions.velocity_table(spark, folder).read()
+    return velocity.select("tx_id", "customer_id", *transactions.VELOCITY_FEATURES)
 
 
 def stream_customer_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,8 @@ FROM ({BUILD_FEATURE_TABLE})"""
 
 STREAM_CUSTOMER_STATE = f"""
 SELECT customer_id, count(*) OVER (PARTITION BY customer_id) AS n_transactions, tx_id AS last_tx_id,
-       tx_datetime AS last_tx_datetime, customer_tx_count_today AS count_today, customer_amount_sum_today AS amount_today,
+       tx_datetime AS last_tx_datetime, customer_tx_count_today AS count_today,
+       customer_amount_sum_today AS amount_today,
        customer_unique_terminals_24h AS terminals_24h
 FROM ({BUILD_FEATURE_TABLE})
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY tx_datetime DESC, tx_id DESC) = 1"""
@@ -27,7 +28,8 @@ FROM featured WHERE tx_datetime IS NOT NULL GROUP BY tx_date"""
 
 STREAM_HOURLY_ALERT_RATES = f"""
 WITH {SERVED}
-SELECT run_id, date_trunc('hour', tx_datetime) AS hour_start, count(*) AS n_scored, count(*) FILTER (flagged) AS n_flagged,
+SELECT run_id, date_trunc('hour', tx_datetime) AS hour_start, count(*) AS n_scored,
+       count(*) FILTER (flagged) AS n_flagged,
        n_flagged / n_scored AS alert_rate, avg(flagged::INT) FILTER (tx_fraud = 0) AS fpr,
        20 * count(*) FILTER (flagged AND tx_fraud = 0) > count(*) FILTER (tx_fraud = 0) AS over_cap
 FROM (SELECT DISTINCT ON (score_id) * FROM served) WHERE tx_datetime IS NOT NULL GROUP BY run_id, hour_start"""

@@ -32,6 +32,11 @@ def best_runs_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history.best_runs(*_runs_and_entries(spark, data_dir), read_table(spark, data_dir, "model_registry"))
 
 
+def experiment_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which experiments' daily training keeps failing, hangs or has stopped, before their models grow stale."""
+    return run_history.experiment_health(read_table(spark, data_dir, "training_runs"))
+
+
 def register_model_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every finished run that asked for it the next version, in a stored copy of the registry."""
     registry = VersionedTable(spark, output_folder(spark, output_dir, "registry"))

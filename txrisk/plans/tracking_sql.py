@@ -3,7 +3,9 @@
 from txrisk.plans.shared_sql import POLICIES
 from txrisk.runs import RUN_METRICS
 
-_METRICS = ", ".join(f"max(number) FILTER (entry_kind = 'metric' AND entry_name = '{name}') AS {name}" for name in RUN_METRICS)
+_METRICS = ", ".join(
+    f"max(number) FILTER (entry_kind = 'metric' AND entry_name = '{name}') AS {name}" for name in RUN_METRICS
+)
 
 _RECORDS = rf"""
 winners AS (
@@ -28,12 +30,14 @@ WITH {_RECORDS}
 SELECT run_id, experiment, lag(run_id) OVER in_order AS previous_run_id,
        test_pr_auc, test_pr_auc - lag(test_pr_auc) OVER in_order AS pr_auc_change,
        threshold, threshold - lag(threshold) OVER in_order AS threshold_change,
-       if(previous_run_id IS NULL, NULL, greatest(started_at::DATE - lag(started_at::DATE) OVER in_order - 1, 0))::INT AS days_missed
+       if(previous_run_id IS NULL, NULL, greatest(started_at::DATE - lag(started_at::DATE) OVER in_order - 1, 0))::INT
+           AS days_missed
 FROM records WHERE status = 'FINISHED' WINDOW in_order AS (PARTITION BY experiment ORDER BY started_at, run_id)"""
 
 BEST_RUNS_PER_EXPERIMENT = f"""
 WITH {_RECORDS}
-SELECT experiment, (row_number() OVER (PARTITION BY experiment ORDER BY test_pr_auc DESC, started_at DESC, run_id))::INT AS place,
+SELECT experiment, (row_number() OVER (PARTITION BY experiment ORDER BY test_pr_auc DESC, started_at DESC,
+             run_id))::INT AS place,
        run_id, test_pr_auc, test_fpr_at_selected_threshold AS test_fpr,
        (SELECT max(model_version) FROM model_registry WHERE model_registry.run_id = records.run_id) AS model_version
 FROM records WHERE status = 'FINISHED' AND test_pr_auc IS NOT NULL QUALIFY place <= 3"""
@@ -54,7 +58,22 @@ SELECT model_name, model_version, model_version = max(model_version) OVER (PARTI
             WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
             WHEN threshold IS NULL THEN 'no_threshold' ELSE 'ok' END AS policy_status,
        threshold,
-       if(policy_status = 'ok' AND json_type(document, '$.comparison') = 'VARCHAR', document ->> '$.comparison', NULL) AS comparison,
+       if(policy_status = 'ok' AND json_type(document, '$.comparison') = 'VARCHAR', document ->> '$.comparison', NULL)
+           AS comparison,
        if(policy_status = 'ok' AND json_type(document, '$.max_validation_fpr') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
           try_cast(document ->> '$.max_validation_fpr' AS DOUBLE), NULL) AS max_validation_fpr
 FROM model_registry LEFT JOIN policies ON policies.run_id = model_registry.run_id"""
+
+EXPERIMENT_HEALTH = """
+WITH runs AS (
+    SELECT *, max(started_at) OVER () AS newest,
+           max(started_at) FILTER (status = 'FINISHED') OVER (PARTITION BY experiment) AS last_success_at
+    FROM training_runs)
+SELECT experiment, count(*) AS n_runs, count(*) FILTER (status = 'FINISHED') AS n_finished,
+       count(*) FILTER (status = 'FAILED') AS n_failed,
+       count(*) FILTER (status = 'RUNNING' AND started_at + INTERVAL 12 HOUR < newest) AS n_stuck,
+       avg((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) FILTER (status = 'FINISHED') AS mean_seconds,
+       last_success_at,
+       count(*) FILTER (status = 'FAILED' AND (started_at > last_success_at) IS NOT FALSE) AS n_failed_since,
+       (newest::DATE - last_success_at::DATE)::INT AS days_since_success
+FROM runs GROUP BY experiment, newest, last_success_at"""

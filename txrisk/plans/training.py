@@ -51,7 +51,8 @@ def retrain_daily_with_restart(spark: SparkSession, data_dir: str, output_dir: s
         train_for_date(spark, TrainingJob(table_path(data_dir, "tx_features")), open_store(spark, folder), run_date)
     results = training_results(open_store(spark, folder)).dropna(subset="run_date")
     slices = ("validation_start", "test_start", "n_train", "weight_for_fraud")
-    return results.select("run_date", "run_id", "status", "model_version", *slices, "threshold", "val_fpr", "test_pr_auc")
+    figures = ("threshold", "val_fpr", "test_pr_auc")
+    return results.select("run_date", "run_id", "status", "model_version", *slices, *figures)
 
 
 def retrain_failure_record(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,4 +130,5 @@ def _retrain(spark: SparkSession, input_path: str, folder: str, experiment: str
     trained = train(spark, TrainingJob(input_path, experiment, auto_register=True), store)
     record = training_results(store).where(F.col("run_id") == trained.run_id)
     slices = ("n_train", "n_validation", "n_test", "weight_for_legit", "weight_for_fraud")
-    return record.select("model_name", "model_version", "run_id", "status", *slices, "best_max_depth", "threshold", *RUN_METRICS)
+    figures = ("best_max_depth", "threshold", *RUN_METRICS)
+    return record.select("model_name", "model_version", "run_id", "status", *slices, *figures)

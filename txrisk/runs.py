@@ -1,8 +1,13 @@
 """The vocabulary of run tracking, shared by the job that writes runs and the reports that read them."""
 
+from datetime import timedelta
+
 # A run's status.
 RUNNING, FINISHED, FAILED = "RUNNING", "FINISHED", "FAILED"
 
+# A run that has not ended after this long is taken for dead.
+STALE_AFTER = timedelta(hours=12)
+
 # The kinds of entry that a run logs.
 TAG, PARAM, METRIC = "tag", "param", "metric"
 

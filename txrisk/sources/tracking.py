@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from txrisk.runs import DEFAULT_RUN_NAME, FAILED, FINISHED, METRIC, MODEL_NAME_SUFFIX, PARAM, RUNNING, TAG
 from txrisk.sources.files import Folder, numbered
-from txrisk.sources.tables import COLUMN_TYPES, declared_schema
+from txrisk.sources.tables import COLUMN_TYPES, declared_schema, table_path
+from txrisk.sources.versioned import VersionedTable
 
 POLICY_FILE = "decision_policy.json"
 
@@ -81,7 +82,8 @@ class TrackingStore:
         with suppress(FileExistsError):
             created = {"experiment": experiment, "created_at": _now()}
             (self.root / "experiments").create(f"{_file_name(experiment)}.json", _json_line(created))
-        record = RunRecord(uuid.uuid4().hex, experiment, run_name or DEFAULT_RUN_NAME, RUNNING, _now(), None, auto_register)
+        name = run_name or DEFAULT_RUN_NAME
+        record = RunRecord(uuid.uuid4().hex, experiment, name, RUNNING, _now(), auto_register=auto_register)
         self._save(record)
         run = Run(self.root, record)
         try:
@@ -103,9 +105,10 @@ class TrackingStore:
         name = record.experiment + MODEL_NAME_SUFFIX
         versions = self._versions(name)
         while True:
-            version = ModelVersion(name, versions.last_number() + 1, record.run_id, record.model_path, _now().isoformat())
+            number = versions.last_number() + 1
+            version = ModelVersion(name, number, record.run_id, record.model_path, _now().isoformat())
             with suppress(FileExistsError):
-                versions.create(numbered(version.model_version), _json_line(asdict(version)))
+                versions.create(numbered(number), _json_line(asdict(version)))
                 return version
 
     def find_version(self, model_name: str, version: int | None = None) -> ModelVersion:
@@ -152,9 +155,16 @@ class TrackingStore:
     def registry(self) -> DataFrame:
         return self._table("model_registry", declared_schema("model_registry"))
 
+    def export(self, data_dir: str) -> None:
+        """Publish the current runs, entries and versions in a data folder, where the reports over runs read them."""
+        tables = {"training_runs": self.runs(), "run_entries": self.entries(), "model_registry": self.registry()}
+        for name, rows in tables.items():
+            VersionedTable(self.spark, table_path(data_dir, name)).replace(rows.hint("rebalance"))
+
     def _save(self, record: RunRecord) -> None:
         stage = (RUNNING, FINISHED, FAILED).index(record.status)
-        (self.root / "training_runs").create(f"{record.run_id}-{stage}.json", _json_line({**asdict(record), "stage": stage}))
+        line = _json_line({**asdict(record), "stage": stage})
+        (self.root / "training_runs").create(f"{record.run_id}-{stage}.json", line)
 
     def _versions(self, model_name: str) -> Folder:
         return self.root / f"model_registry/{_file_name(model_name)}"

@@ -34,7 +34,7 @@ def daily_statistics_table(spark: SparkSession, output_dir: str) -> VersionedTab
 
 
 def start_training_statistics(spark: SparkSession, source: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep class counts, valid rows and ratio means per date in `daily_statistics_table`. The state is one row per date."""
+    """Keep class counts, valid rows and ratio means in `daily_statistics_table`. The state is one row per date."""
     rows = with_ratios(read_stream(spark, source, "tx_features", pace)).withColumn("valid", is_valid())
     daily = (
         rows.where(F.col("tx_datetime").isNotNull())
@@ -60,7 +60,9 @@ def hourly_rates_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/hourly_rates", F.trunc(date_of("hour_start"), "month"))
 
 
-def start_alert_rates(spark: SparkSession, source: str, runs_path: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
+def start_alert_rates(
+    spark: SparkSession, source: str, runs_path: str, output_dir: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep each served run's alert rate and false-positive rate per hour in `hourly_rates_table`.
 
     The runs are read again for every batch, so a model that starts serving later is picked up.
@@ -81,7 +83,12 @@ def update_alert_rates(ledger: VersionedTable, rates: VersionedTable, served: Da
     answers = served.select("score_id", "run_id", "tx_datetime", "tx_fraud", "flagged").dropna(subset="tx_datetime")
     new = ledger.append_new(answers.distinct(), ["score_id"], load)
     flagged = F.col("flagged")
-    counted = {"n_scored": F.lit(True), "n_flagged": flagged, "n_legit": is_legit(), "n_legit_flagged": is_legit() & flagged}
+    counted = {
+        "n_scored": F.lit(True),
+        "n_flagged": flagged,
+        "n_legit": is_legit(),
+        "n_legit_flagged": is_legit() & flagged,
+    }
     hours = new.groupBy("run_id", hour_of("tx_datetime").alias("hour_start")).agg(
         *[F.count_if(condition).alias(name) for name, condition in counted.items()]
     )
@@ -90,7 +97,8 @@ def update_alert_rates(ledger: VersionedTable, rates: VersionedTable, served: Da
         both = hours.union(before.select(hours.columns))
         hours = both.groupBy("run_id", "hour_start").agg(*[F.sum(name).alias(name) for name in counted])
     fpr = F.try_divide("n_legit_flagged", "n_legit")
-    figures = {"alert_rate": F.expr("n_flagged / n_scored"), "fpr": fpr, "over_cap": F.coalesce(fpr > MAX_FPR, F.lit(False))}
+    over_cap = F.coalesce(fpr > MAX_FPR, F.lit(False))
+    figures = {"alert_rate": F.expr("n_flagged / n_scored"), "fpr": fpr, "over_cap": over_cap}
     rates.upsert(hours.withColumns(figures), ["run_id", "hour_start"], load)
 
 

@@ -25,7 +25,9 @@ class StreamScorer:
     row names the version behind it.
     """
 
-    def __init__(self, spark: SparkSession, store: TrackingStore, model_name: str, output_dir: str, version: int | None = None):
+    def __init__(
+        self, spark: SparkSession, store: TrackingStore, model_name: str, output_dir: str, version: int | None = None
+    ):
         self.spark = spark
         self.output_dir = output_dir
         self.decisions = VersionedTable(spark, f"{output_dir}/decisions")

@@ -44,7 +44,8 @@ def velocity_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 def start_velocity(spark: SparkSession, source: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep every transaction's five-minute and one-hour features in `velocity_table`, correcting them for late rows."""
     feed = read_stream(spark, source, "card_transactions", pace)
-    return start(feed.writeStream.foreachBatch(partial(update_velocity, velocity_table(spark, output_dir))), output_dir, pace)
+    update = partial(update_velocity, velocity_table(spark, output_dir))
+    return start(feed.writeStream.foreachBatch(update), output_dir, pace)
 
 
 def update_velocity(table: VersionedTable, batch: DataFrame, load: int) -> None:
@@ -66,7 +67,8 @@ def start_customer_state(spark: SparkSession, source: str, output_dir: str, pace
     """Keep in `state_table` what online scoring needs to know about each customer's next transaction."""
     ledger = VersionedTable(spark, f"{output_dir}/transactions", date_of("tx_datetime"))
     update = partial(update_customer_state, ledger, state_table(spark, output_dir))
-    return start(read_stream(spark, source, "card_transactions", pace).writeStream.foreachBatch(update), output_dir, pace)
+    feed = read_stream(spark, source, "card_transactions", pace)
+    return start(feed.writeStream.foreachBatch(update), output_dir, pace)
 
 
 def update_customer_state(ledger: VersionedTable, state: VersionedTable, batch: DataFrame, load: int) -> None:
@@ -78,7 +80,9 @@ def update_customer_state(ledger: VersionedTable, state: VersionedTable, batch:
     if state.has_load(load):
         return
     new = ledger.append_new(clean_transactions(batch.select(*TRANSACTION_IDENTITY)), ["tx_id"], load)
-    seen = new.selectExpr("customer_id", "1L AS n_transactions", "tx_id AS last_tx_id", "tx_datetime AS last_tx_datetime")
+    seen = new.selectExpr(
+        "customer_id", "1L AS n_transactions", "tx_id AS last_tx_id", "tx_datetime AS last_tx_datetime"
+    )
     if state.exists():
         customers = new.select("customer_id").distinct()
         before = state.read(state.partitions_of(new)).join(customers, "customer_id", "left_semi")
