@@ -10,7 +10,7 @@ import pytest
 from tests.odd_tables import TABLE_TYPES, odd_tables, write_table
 from tests.support import session_settings
 from txrisk.jobs.training import TrainingJob, train
-from txrisk.operators.activity import BUSY_ROWS_SETTING
+from txrisk.operators.activity import BUSY_ROWS_SETTING, CROWDED_DATE_SETTING
 from txrisk.session import session_builder
 from txrisk.sources.tables import read_table, table_path
 from txrisk.sources.tracking import TrackingStore
@@ -23,6 +23,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # The tests are too short for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = session_builder("txrisk-tests").master("local[*]").config(map=settings).getOrCreate()
@@ -59,6 +61,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         BUSY_ROWS_SETTING: "12",
+        CROWDED_DATE_SETTING: "4",
     }
     with session_settings(spark, settings):
         yield

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import area_under_pr, featured_rows, rows_of, usable_rows
+from tests.support import area_under_pr, assert_same_rows, featured_rows, rows_of, usable_rows
 from txrisk.models import inspection
 from txrisk.models.evaluation import with_fraud_score
 from txrisk.models.fitting import TrainingSet
@@ -95,6 +95,21 @@ def test_shuffling_a_constant_feature_costs_nothing(trained, features):
         assert row.base_pr_auc == pytest.approx(area_under_pr(scored.tx_fraud, scored.fraud_score))
 
 
+def test_the_studies_select_the_production_forest(spark, data_dir, trained, paths, features):
+    ranking = model_studies.forest_feature_importance(spark, data_dir)
+    assert_same_rows(ranking, inspection.impurity_importance(spark, trained.model, paths))
+    validation = features.where(trained.split.is_validation())
+    losses = model_studies.permutation_importance(spark, data_dir)
+    assert_same_rows(losses, inspection.shuffle_importance(trained.model, validation))
+
+
+def test_every_flagged_transaction_gets_three_reasons(spark, data_dir, trained, features):
+    explained = model_studies.explain_flagged_transactions(spark, data_dir)
+    flagged = with_fraud_score(trained.model, features).where(F.col("fraud_score") >= trained.policy.threshold)
+    expected = flagged.selectExpr("tx_id", "fraud_score", "explode(array(1, 2, 3))")
+    assert_same_rows(explained.select("tx_id", "fraud_score", "place"), expected)
+
+
 def test_every_feature_set_is_measured_on_the_same_rows(spark, data_dir):
     results = model_studies.feature_group_ablation(spark, data_dir).collect()
     train, validation = usable_rows(data_dir, "train"), usable_rows(data_dir, "validation")

@@ -13,7 +13,7 @@ from txrisk.models.evaluation import with_fraud_score
 from txrisk.models.forest import ForestSettings
 from txrisk.operators.registry import version_policies
 from txrisk.operators.thresholds import THRESHOLD_GRID
-from txrisk.plans import feeds_sql, training
+from txrisk.plans import feeds_sql, streams, training
 from txrisk.plans.shared_sql import VERDICTS
 from txrisk.schema import INPUTS, SchemaError
 from txrisk.sources.tables import read_table, table_path
@@ -85,6 +85,11 @@ def test_scoring_decides_on_every_valid_row_and_reports_the_rest(spark, served,
     assert (report["n_scored"], report["n_skipped"]) == (rows.valid.sum(), (~rows.valid).sum())
 
 
+@pytest.mark.parametrize("plan", [training.score_with_registered_model, streams.stream_score_with_model])
+def test_training_again_gives_the_same_decisions(spark, served, data_dir, features, plan):
+    assert_same_rows(plan(spark, data_dir), served.decide(features).select(*training.DECISION_COLUMNS))
+
+
 def test_scoring_checks_the_columns_first(served, features, tmp_path):
     with pytest.raises(SchemaError, match="hour_sin"):
         score_table(features.drop("hour_sin"), served, f"{tmp_path}/decisions")
@@ -104,6 +109,8 @@ def test_the_model_carries_over_to_the_raw_feed(spark, served, data_dir, feature
     decided = score_feed(read_table(spark, data_dir, "card_transactions"), features, served, f"{tmp_path}/decisions")
     labelled = decided.where("tx_fraud IN (0, 1) AND NOT skipped").toPandas()
     assert area_under_pr(labelled.tx_fraud, labelled.fraud_score) >= 3 * labelled.tx_fraud.mean()
+    in_one_go = training.score_raw_transactions(spark, data_dir)
+    assert_same_rows(in_one_go, decided.select(in_one_go.columns))
 
 
 def test_the_development_extract_trains_despite_its_other_types(spark, data_dir, tmp_path):

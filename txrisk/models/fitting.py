@@ -22,7 +22,7 @@ SCALED_VECTOR = "features"
 DRAW_COLUMN = "draw"
 
 _MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 500_000
+_MAX_ROWS_PER_TASK = 2_000_000
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 

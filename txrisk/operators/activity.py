@@ -3,10 +3,13 @@
 A trailing measure is all that has entered the window so far, less all that has left it again. Both are
 running sums, so the work is linear however many transactions a window holds.
 
-Most customers have few transactions, and window functions give their sums in one shuffle. A pooled
-account can hold a large share of all rows, which a window would give to one task. For such busy
-customers the entries and exits are written out as a log of changes, which is summed range by range in
-many tasks. Both ways give the same values.
+A window gives all rows of a customer to one task, and a pooled account can hold a large share of all
+rows. The work is therefore divided by the customer's size, with the same values either way:
+
+- An ordinary customer is one group for window functions.
+- A busy customer is one group per date, which also gets the date before it to look back on.
+- Where even one date is too much for a task, the entries and exits are written out as a log of changes
+  and summed range by range. That costs several times as much, but splits over any number of tasks.
 """
 
 from __future__ import annotations
@@ -59,12 +62,13 @@ MEASURES = {
     "seconds_since_previous": Measure(GAP),
 }
 
-# A customer with more rows than this is busy.
-BUSY_ROWS_SETTING = "spark.txrisk.busyCustomerRows"
-DEFAULT_BUSY_ROWS = 20_000
+# A customer with more rows than this is busy, and goes to the change log with more than that on one date.
+BUSY_ROWS_SETTING, DEFAULT_BUSY_ROWS = "spark.txrisk.busyCustomerRows", 20_000
+CROWDED_DATE_SETTING, DEFAULT_CROWDED_DATE = "spark.txrisk.crowdedDateRows", 250_000
 
 _AT = "_at"
 _DAY = "_day"
+_GROUP = "_group"
 _IS_READING = "_is_reading"
 
 
@@ -84,14 +88,25 @@ def with_activity(transactions: DataFrame, names: Sequence[str] = tuple(MEASURES
     terms_of = {name: _terms(name, measure, parts_of) for name, measure in measures.items()}
     terms = reduce(operator.or_, terms_of.values())
 
-    timed = transactions.drop(*names).withColumn(_AT, micros_since_origin(F.col("tx_datetime")))
-    if busy.n_rows == 0:
-        summed = _by_windows(timed, terms)
-    else:
-        crowded = materialize(busy.join(timed, "left_semi").distinct())
-        summed = _by_windows(busy.join(timed, "left_anti"), terms).unionByName(_by_change_log(crowded, terms))
+    at = micros_since_origin(F.col("tx_datetime"))
+    timed = transactions.drop(*names).withColumns({_AT: at, _DAY: floor_to(at, DAY)})
     values = {name: _final_value(measure, list(terms_of[name])) for name, measure in measures.items()}
-    return summed.withColumns(values).drop(_AT, *terms)
+    return _by_customer_size(timed, terms, busy).withColumns(values).drop(_AT, _DAY, *terms)
+
+
+def _by_customer_size(timed: DataFrame, terms: Measures, busy: Lookup) -> DataFrame:
+    if busy.n_rows == 0:
+        return _by_windows(timed, terms, ["customer_id"])
+    dates = _busy_dates(busy.join(timed, "left_semi"))
+    placed = dates.join(timed, "left")
+    groups = F.explode_outer("groups").alias(_GROUP)
+    grouped = placed.where("crowded IS NOT TRUE").select(*timed.columns, groups)
+    own_rows = F.coalesce(F.col(_GROUP) == F.col(_DAY), F.lit(True))
+    summed = _by_windows(grouped, terms, ["customer_id", _GROUP]).where(own_rows).drop(_GROUP)
+    if dates.rows.where("crowded").isEmpty():
+        return summed
+    crowded = materialize(placed.where("crowded").select(timed.columns).distinct())
+    return summed.unionByName(_by_change_log(crowded, terms))
 
 
 def _busy_customers(transactions: DataFrame) -> Lookup:
@@ -100,6 +115,16 @@ def _busy_customers(transactions: DataFrame) -> Lookup:
     return Lookup(counts.where(F.col("count") > limit).select("customer_id"), ["customer_id"])
 
 
+def _busy_dates(timed: DataFrame) -> Lookup:
+    """Per customer and date, the `groups` that need its rows, and whether any date of the customer is `crowded`."""
+    limit = int(timed.sparkSession.conf.get(CROWDED_DATE_SETTING, str(DEFAULT_CROWDED_DATE)))
+    customer = Window.partitionBy("customer_id")
+    groups = F.array_compact(F.array(_DAY, F.lead(_DAY).over(customer.orderBy(_DAY)))).alias("groups")
+    crowded = (F.max("count").over(customer) > limit).alias("crowded")
+    keys = ["customer_id", _DAY]
+    return Lookup(timed.groupBy(*keys).count().select(*keys, groups, crowded), keys)
+
+
 def _terms(name: str, measure: Measure, parts_of: Mapping[str, Sequence[str]]) -> dict[str, Measure]:
     """The running values behind a measure, by working column: one, or for an amount one per summable part."""
     addends = parts_of.get(measure.addend, [measure.addend])
@@ -113,12 +138,12 @@ def _final_value(measure: Measure, terms: Sequence[str]) -> Column:
     return money(total) if measure.kind == AMOUNT else F.coalesce(total, F.lit(0))
 
 
-def _by_windows(timed: DataFrame, terms: Measures) -> DataFrame:
-    """Every step groups by the customer and more, so one shuffle also serves to drop the copies."""
+def _by_windows(timed: DataFrame, terms: Measures, group: Sequence[str]) -> DataFrame:
+    """Every step groups by `group` and more, so one shuffle serves them all, dropping the copies included."""
     at, start = F.col(_AT), Window.unboundedPreceding
-    customer = Window.partitionBy("customer_id")
-    today = Window.partitionBy("customer_id", _DAY).orderBy(_AT, "tx_id").rowsBetween(start, 0)
-    visits = Window.partitionBy("customer_id", "terminal_id").orderBy(_AT)
+    customer = Window.partitionBy(*group)
+    today = Window.partitionBy(*group, _DAY).orderBy(_AT, "tx_id").rowsBetween(start, 0)
+    visits = Window.partitionBy(*group, "terminal_id").orderBy(_AT)
 
     def running(term: Measure) -> Column:
         if term.kind == GAP:
@@ -129,13 +154,9 @@ def _by_windows(timed: DataFrame, terms: Measures) -> DataFrame:
         left = F.sum(_leaving(term)).over(customer.orderBy(_AT).rangeBetween(start, -term.width))
         return entered - F.coalesce(left, F.lit(0))
 
-    helpers = {
-        _DAY: floor_to(at, DAY),
-        "_pause_before": at - F.lag(at).over(visits),
-        "_pause_after": F.lead(at).over(visits) - at,
-    }
-    by_customer = timed.repartition("customer_id").distinct().withColumns(helpers)
-    return by_customer.withColumns({name: running(term) for name, term in terms.items()}).drop(*helpers)
+    pauses = {"_pause_before": at - F.lag(at).over(visits), "_pause_after": F.lead(at).over(visits) - at}
+    grouped = timed.repartition(*group).distinct().withColumns(pauses)
+    return grouped.withColumns({name: running(term) for name, term in terms.items()}).drop(*pauses)
 
 
 def _by_change_log(timed: DataFrame, terms: Measures) -> DataFrame:

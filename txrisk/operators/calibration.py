@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ from txrisk.operators.running import RANGE, OrderedRanges, max_through
 
 SCORE_BANDS = 10
 
-# The number of neighbouring ranges whose blocks one task pools at each level.
-_FAN_IN = 32
+# At each level, one task pools the blocks of 2^5 neighbouring ranges.
+_FAN_IN_BITS = 5
 
 
 def calibration_bands(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,32 +38,32 @@ def isotonic_map(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per model and distinct score, the never-falling fraud probability with the least squared error.
 
     Neighbouring scores whose fraud rates do not rise end up in one block, whatever the order in which
-    they are pooled. So each range of scores is pooled in its own task, and the few blocks that remain
-    are pooled again up a tree of ranges. The result is exact and no task sees all of a model's scores.
+    they are pooled. So each batch of consecutive scores is pooled on its own, and the few blocks that
+    remain are pooled again up a tree of ranges. The result is exact and no task holds a model's scores.
     """
     counts = score_counts(scores, keys).selectExpr(*keys, "fraud_score", "n_fraud + n_legit AS n_rows", "n_fraud")
     ranges = OrderedRanges(counts, keys, ["fraud_score"])
-    blocks, remaining = _pool_ranges(ranges.rows, keys), ranges.count
-    while remaining > 1:
-        blocks = _pool_ranges(blocks.withColumn(RANGE, (F.col(RANGE) / _FAN_IN).cast("int")), keys)
-        remaining = -(-remaining // _FAN_IN)
+    pool, schema = _pooling(keys), ranges.rows.schema
+    in_order = ranges.rows.sortWithinPartitions(*keys, "fraud_score")
+    blocks = in_order.mapInPandas(lambda batches: map(pool, batches), schema)
+    for _ in range(max(math.ceil(math.log2(ranges.count) / _FAN_IN_BITS), 1)):
+        widened = blocks.withColumn(RANGE, F.shiftright(RANGE, _FAN_IN_BITS)).groupBy(*keys, RANGE)
+        blocks = widened.applyInPandas(lambda group: pool(group.sort_values("fraud_score")), schema)
     starts = blocks.selectExpr(*keys, "fraud_score", "n_fraud / n_rows AS block_rate")
     marked = Lookup(starts, [*keys, "fraud_score"]).join(ranges.rows, "left")
     return ranges.accumulate(marked, calibrated=max_through("block_rate")).drop("block_rate")
 
 
-def _pool_ranges(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per model and range, merge adjacent blocks until their fraud rates rise. A block keeps its lowest score."""
+def _pooling(keys: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function that merges a model's sorted blocks until their fraud rates rise. A block keeps its lowest score."""
 
-    def pool(group: pd.DataFrame) -> pd.DataFrame:
-        ordered = group.sort_values("fraud_score", ignore_index=True)
-        pooled: list[tuple[int, int, int]] = []
-        for start, (rows, frauds) in enumerate(zip(ordered.n_rows.tolist(), ordered.n_fraud.tolist(), strict=True)):
-            while pooled and pooled[-1][2] * rows >= frauds * pooled[-1][1]:
-                start, earlier_rows, earlier_frauds = pooled.pop()
-                rows, frauds = rows + earlier_rows, frauds + earlier_frauds
-            pooled.append((start, rows, frauds))
-        starts, n_rows, n_fraud = map(list, zip(*pooled, strict=True))
-        return ordered.loc[starts].assign(n_rows=n_rows, n_fraud=n_fraud)
+    def pool(blocks: pd.DataFrame) -> pd.DataFrame:
+        starts, opens_model = np.arange(len(blocks)), ~blocks.duplicated([*keys, RANGE]).to_numpy()
+        n_rows, n_fraud = blocks.n_rows.to_numpy(), blocks.n_fraud.to_numpy()
+        while True:
+            kept = np.flatnonzero(opens_model[starts] | (np.diff(n_fraud / n_rows, prepend=0) > 0))
+            if len(kept) == len(starts):
+                return blocks.iloc[starts].assign(n_rows=n_rows, n_fraud=n_fraud)
+            starts, n_rows, n_fraud = starts[kept], np.add.reduceat(n_rows, kept), np.add.reduceat(n_fraud, kept)
 
-    return blocks.groupBy(*keys, RANGE).applyInPandas(pool, blocks.schema)
+    return pool

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,25 +31,28 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.rows = materialize(rows)
-        self.n_rows, n_bytes = self.rows.agg(F.count("*"), F.sum(_row_bytes(rows.schema))).first()
-        self._is_small = (n_bytes or 0) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        sizes = [F.sum(_row_bytes(schema)) for schema in (rows.schema, rows.select(*keys).schema)]
+        self.n_rows, self._n_bytes, self._n_key_bytes = self.rows.agg(F.count("*"), *sizes).first()
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join `facts` to the table by an inner, left, left_semi or left_anti join."""
-        if self._is_small:
-            joined = facts.join(F.broadcast(self.rows), self.keys, how)
+        table, n_bytes = self.rows, self._n_bytes
+        if how in ("left_semi", "left_anti"):
+            table, n_bytes = self.rows.select(*self.keys), self._n_key_bytes
+        if (n_bytes or 0) <= _broadcast_limit(facts.sparkSession):
+            joined = facts.join(F.broadcast(table), self.keys, how)
         else:
-            joined = self._salted_join(facts, how)
+            joined = self._salted_join(facts, table, how)
         added = [name for name in joined.columns if name not in facts.columns]
         return joined.select(*facts.columns, *added)
 
-    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
+    def _salted_join(self, facts: DataFrame, table: DataFrame, how: str) -> DataFrame:
         n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         is_hot = self._hot_keys(facts)
         # The partition id also separates identical copies of a row, and a retried task gets the same one.
         salted = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
         salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-        return salted.join(self.rows.withColumn(_SALT, F.explode(salts)), [*self.keys, _SALT], how).drop(_SALT)
+        return salted.join(table.withColumn(_SALT, F.explode(salts)), [*self.keys, _SALT], how).drop(_SALT)
 
     def _hot_keys(self, facts: DataFrame) -> Column:
         """A test that every hot key passes, from a fixed-size sketch. Salting a few others does no harm."""
@@ -85,12 +89,19 @@ def join_many_to_many(
     return sharded(left, *shards).join(sharded(right, *reversed(shards)), [*keys, *shards]).drop(*shards)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold`, a number with a unit such as 10m or 10MB, in bytes."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     """The size in memory of a row of numbers, strings and arrays of numbers."""
-    size = F.lit(_WORD_BYTES * (len(schema) + 2)).cast("bigint")
+    sizes = [f"{_WORD_BYTES * (len(schema) + 2)}L"]
     for field in schema:
         if isinstance(field.dataType, T.StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            sizes.append(f"zeroifnull(octet_length({field.name}))")
         elif isinstance(field.dataType, T.ArrayType):
-            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _WORD_BYTES
-    return size
+            sizes.append(f"zeroifnull(array_size({field.name})) * {_WORD_BYTES}")
+    return F.expr(" + ".join(sizes))

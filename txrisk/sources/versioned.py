@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txrisk.operators.joins import Lookup
 from txrisk.sources.files import Folder, numbered
 from txrisk.sources.scratch import materialize
 
@@ -91,11 +92,15 @@ class VersionedTable:
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys are not stored yet. Only the keys of their own partitions are read."""
+        """Of rows with distinct keys, those that are not stored yet.
+
+        Only the keys of their own partitions are read, and for a small batch none of them is shuffled.
+        """
         if not self.exists():
             return rows
-        rows = materialize(rows)
-        return rows.join(self.read(self.partitions_of(rows)), list(keys), "left_anti").select(rows.columns)
+        offered = Lookup(rows, keys)
+        seen = offered.join(self.read(self.partitions_of(offered.rows)).select(*keys), "left_semi")
+        return offered.rows.join(seen, list(keys), "left_anti").select(rows.columns)
 
     def replace(self, rows: DataFrame, partitions: Collection[object] | None = None, load: int | None = None) -> None:
         """Put `rows` in the place of the named partitions, or of the whole table."""
@@ -128,7 +133,7 @@ class VersionedTable:
         elif not self.has_load(load):
             rows = materialize(rows)
             touched = self.partitions_of(rows)
-            others = self.read(touched).join(rows.select(*keys).distinct(), list(keys), "left_anti")
+            others = Lookup(rows.select(*keys).distinct(), keys).join(self.read(touched), "left_anti")
             self.replace(rows.unionByName(others, allowMissingColumns=True), touched, load)
 
     def _merge_appends(self) -> None:
