@@ -73,6 +73,12 @@ def test_the_lowest_threshold_within_the_cap_is_chosen(spark, labels, scores, ou
             point.require_threshold()
 
 
+@pytest.mark.parametrize(("label", "threshold"), [(0, 0.15000000000000002), (1, None)])
+def test_a_study_may_choose_a_threshold_from_legit_rows_alone(spark, label, threshold):
+    scores = score_table(spark, model=([label] * 2, [0.0, 0.12])).withColumn("split_name", F.lit("validation"))
+    assert OperatingPoint.of(scores, needs_fraud=False).threshold == threshold
+
+
 def test_one_policy_is_written_per_chosen_run(spark, data_dir, tmp_path):
     choices = evaluation.choose_threshold(spark, data_dir, f"{tmp_path}/policies").collect()
     written = [(path.parent.name, path.read_text()) for path in Path(tmp_path).glob("policies/*/*.json")]

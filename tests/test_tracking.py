@@ -68,6 +68,8 @@ def test_versions_count_per_experiment_and_only_when_asked(store):
     expected = [(*name, run.record.run_id) for name, run in zip(names, runs, strict=True)]
     assert_same_rows(store.registry().select("model_name", "model_version", "run_id"), expected)
     assert_same_rows(store.experiments().select("experiment"), [("cards",), (awkward,)])
+    for table in (store.runs, store.registry):
+        assert rows_of(table(awkward).select("run_id")) == [(runs[1].record.run_id,)]
     assert store.find_version("cards_model") == runs[2].version
     assert store.find_version("cards_model", 1) == runs[0].version
 

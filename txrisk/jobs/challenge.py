@@ -38,7 +38,7 @@ def compare_model_types(
             point, val_pr_auc, test_pr_auc, _ = concurrently(
                 spark,
                 [
-                    partial(OperatingPoint.of, trial.scores, job.max_fpr),
+                    partial(OperatingPoint.of, trial.scores, job.max_fpr, needs_fraud=False),
                     partial(pr_auc, trial.scores, VALIDATION),
                     partial(pr_auc, trial.scores, TEST),
                     partial(run.save_model, trial.model),

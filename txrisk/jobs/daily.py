@@ -42,15 +42,16 @@ def _settle_last_run(store: TrackingStore, experiment: str) -> RunRecord | None:
     The caller holds the lease, so a run that still counts as running is dead. A run that finished just
     before the stop may lack its version.
     """
-    is_daily = (F.col("experiment") == experiment) & F.col("run_name").rlike(rf"^{_RUN_NAME_PREFIX}[0-9-]{{10}}$")
+    is_daily = F.col("run_name").rlike(rf"^{_RUN_NAME_PREFIX}[0-9-]{{10}}$")
     while True:
-        newest = store.runs().where(is_daily & (F.col("status") != FAILED)).orderBy(F.desc("started_at")).limit(1)
+        unfailed = store.runs(experiment).where(is_daily & (F.col("status") != FAILED))
+        newest = unfailed.orderBy(F.desc("started_at")).limit(1)
         row = newest.first()
         if row is None:
             return None
         record = RunRecord(**row.asDict())
         if record.status == FINISHED:
-            if not due_runs(newest, store.registry()).isEmpty():
+            if not due_runs(newest, store.registry(experiment)).isEmpty():
                 store.register(record)
             return record
         store.end_run(record, FAILED, f"The job was stopped while {RUNNING} and never ended this run.")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.features import is_valid
 from txrisk.models.policy import DecisionPolicy
-from txrisk.operators.transactions import clean_transactions, with_features_after
+from txrisk.operators.transactions import with_features_after
 from txrisk.schema import INPUTS, TRANSACTION_TYPES, require_columns
 from txrisk.session import spread
 from txrisk.sources.files import Folder
@@ -81,7 +81,7 @@ def score_feed(feed: DataFrame, history: DataFrame, served: ServedModel, output_
 
     A transaction that the model cannot take is kept, marked `skipped` and left undecided.
     """
-    features = materialize(with_features_after(history, clean_transactions(feed)).select(*TRANSACTION_TYPES, *INPUTS))
+    features = materialize(with_features_after(history, feed).select(*TRANSACTION_TYPES, *INPUTS))
     decided = served.decide(spread(features), *INPUTS).withColumn("skipped", F.lit(False))
     undecided = {"threshold": F.lit(served.policy.threshold), "skipped": F.lit(True)}
     skipped = features.where(~is_valid()).withColumns(undecided)

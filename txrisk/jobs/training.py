@@ -128,14 +128,13 @@ def log_results(
     run.log_metrics(**dict(zip(RUN_METRICS, figures, strict=True)))
 
 
-def training_results(store: TrackingStore) -> DataFrame:
-    """Every run in the store with its version, slices, weights, threshold and metrics as typed columns."""
-    wanted = {name: (PARAM, kind) for name, kind in _RESULT_PARAMS.items()} | {
-        name: (METRIC, "double") for name in RUN_METRICS
-    }
-    versions = store.registry().select("run_id", "model_name", "model_version")
-    runs = store.runs().select("run_id", "experiment", "run_name", "status", "started_at")
-    return runs.join(versions, "run_id", "left").join(logged_values(store.entries(), wanted), "run_id", "left")
+def training_results(store: TrackingStore, experiment: str | None = None) -> DataFrame:
+    """Every run, or one experiment's, with its version, slices, weights, threshold and metrics as typed columns."""
+    params = {name: (PARAM, kind) for name, kind in _RESULT_PARAMS.items()}
+    logged = logged_values(store.entries(experiment), params | dict.fromkeys(RUN_METRICS, (METRIC, "double")))
+    versions = store.registry(experiment).select("run_id", "model_name", "model_version")
+    runs = store.runs(experiment).select("run_id", "experiment", "run_name", "status", "started_at")
+    return runs.join(versions, "run_id", "left").join(logged, "run_id", "left")
 
 
 def _measure(

@@ -34,8 +34,8 @@ class OperatingPoint:
     test_fpr: float | None
 
     @classmethod
-    def of(cls, held_out_scores: DataFrame, max_fpr: float = MAX_FPR) -> OperatingPoint:
-        chosen = choose_and_measure(held_out_scores, [], max_fpr).first()
+    def of(cls, held_out_scores: DataFrame, max_fpr: float = MAX_FPR, needs_fraud: bool = True) -> OperatingPoint:
+        chosen = choose_and_measure(held_out_scores, [], max_fpr, needs_fraud).first()
         return cls(**{field.name: chosen[field.name] for field in fields(cls)})
 
     def require_threshold(self) -> float:

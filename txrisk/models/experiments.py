@@ -101,7 +101,7 @@ def walk_forward(rows: DataFrame, weeks: int = 3) -> DataFrame:
 
     def measure(back: int) -> tuple:
         split, trial, oldest = splits[back], trials[back], trials[-1]
-        point = OperatingPoint.of(trial.scores)
+        point = OperatingPoint.of(trial.scores, needs_fraud=False)
         fresh = stale = pr_auc(trial.scores, TEST)
         if trial is not oldest:
             stale = pr_auc(score_held_out(oldest.model, known_at(split).where(split.is_test()), split))

@@ -34,12 +34,16 @@ def sweep(scores: DataFrame, keys: Sequence[str], grid: Sequence[float] = THRESH
     return _divide_at_thresholds(scores, keys, grid, _confusion("", "true")).withColumns(_rates(""))
 
 
-def choose_and_measure(held_out: DataFrame, keys: Sequence[str], max_fpr: float = MAX_FPR) -> DataFrame:
+def choose_and_measure(
+    held_out: DataFrame, keys: Sequence[str], max_fpr: float = MAX_FPR, needs_fraud: bool = True
+) -> DataFrame:
     """Choose each model's threshold on its validation rows, and count its test rows at that threshold.
 
     `split_name` tells the two apart. The lowest grid value within the cap has the best recall.
     `outcome` says whether there is one; if not, the threshold and all that depends on it are null.
+    The cap concerns only legit rows, so without `needs_fraud` these alone suffice to choose.
     """
+    can_choose = F.col("has_both_classes") if needs_fraud else F.col("val_fpr").isNotNull()
     candidate = F.expr(
         "struct(threshold, val_recall, val_fpr, test_tp AS tp, test_fp AS fp, test_fn AS fn, test_tn AS tn,"
         " test_recall, test_fpr)"
@@ -48,14 +52,14 @@ def choose_and_measure(held_out: DataFrame, keys: Sequence[str], max_fpr: float
         _sweep_held_out(held_out, keys, {})
         .groupBy(*keys)
         .agg(
-            F.min(F.when(F.col("has_both_classes") & (F.col("val_fpr") <= max_fpr), candidate)).alias("best"),
-            F.expr("bool_or(has_both_classes) AS has_both_classes"),
+            F.min(F.when(can_choose & (F.col("val_fpr") <= max_fpr), candidate)).alias("best"),
+            F.bool_or(can_choose).alias("can_choose"),
             F.expr("zeroifnull(max(val_tp + val_fp + val_fn + val_tn)) AS n_validation"),
             F.expr("zeroifnull(max(test_tp + test_fp + test_fn + test_tn)) AS n_test"),
             F.expr("zeroifnull(max(test_tp + test_fn)) AS n_test_fraud"),
         )
     )
-    outcome = F.when(F.col("best").isNotNull(), CHOSEN).when(F.col("has_both_classes"), OVER_CAP).otherwise(ONE_CLASS)
+    outcome = F.when(F.col("best").isNotNull(), CHOSEN).when(F.col("can_choose"), OVER_CAP).otherwise(ONE_CLASS)
     return models.select(*keys, outcome.alias("outcome"), "n_validation", "n_test", "n_test_fraud", "best.*")
 
 

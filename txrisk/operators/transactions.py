@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import clock_features, days
+from txrisk.functions.clock import clock_features, days, wall_clock
 from txrisk.functions.numbers import is_finite
 from txrisk.operators.activity import with_activity
 from txrisk.operators.joins import Lookup
@@ -71,21 +71,23 @@ def with_features(transactions: DataFrame) -> DataFrame:
     return active.withColumns(derived).select(*FEATURE_TABLE_TYPES, *others)
 
 
-def with_features_after(history: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Derive the inputs of clean transactions whose windows reach back into an earlier export.
+def with_features_after(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Derive the inputs of a feed's usable transactions, whose windows reach back into an earlier export.
 
-    History more than a day older than every new transaction lies outside all windows and matters only
-    as the previous transaction, so it is reduced to one row per customer before anything is sorted.
+    Where both hold a tx_id, the feed's row stands, usable or not. History more than a day older than every
+    new transaction lies outside all windows and matters only as the previous transaction, so it is reduced
+    to one row per customer as it is read.
     """
-    new = materialize(transactions)
+    new = feed.where(is_usable())
+    (reach,) = new.agg(F.min("tx_datetime") - days(1)).first()
+    delivered = Lookup(feed.select("tx_id").distinct(), ["tx_id"])
     earlier = history.select(*TRANSACTION_IDENTITY).where(is_usable())
-    earlier = materialize(Lookup(new.select("tx_id"), ["tx_id"]).join(earlier, "left_anti"))
-    in_reach = F.col("tx_datetime") >= new.agg(F.min("tx_datetime") - days(1)).scalar()
+    in_reach = F.col("tx_datetime") >= wall_clock(reach)
     last_seen = (
-        earlier.where(~in_reach)
+        delivered.join(earlier.where(~in_reach), "left_anti")
         .groupBy("customer_id")
         .agg(F.max("tx_datetime").alias("tx_datetime"), F.lit(0.0).alias("tx_amount"))
     )
-    context = earlier.where(in_reach).unionByName(last_seen, allowMissingColumns=True)
-    combined = new.withColumn("_is_new", F.lit(True)).unionByName(context, allowMissingColumns=True)
-    return with_features(materialize(combined)).where("_is_new").drop("_is_new")
+    context = delivered.join(earlier.where(in_reach), "left_anti").unionByName(last_seen, allowMissingColumns=True)
+    combined = new.withColumn("_is_new", F.lit(True)).unionByName(materialize(context), allowMissingColumns=True)
+    return with_features(combined).where("_is_new").drop("_is_new")

@@ -128,7 +128,7 @@ def _retrain(spark: SparkSession, input_path: str, folder: str, experiment: str
     """Run the job with registration, and read its record back from the store."""
     store = open_store(spark, folder)
     trained = train(spark, TrainingJob(input_path, experiment, auto_register=True), store)
-    record = training_results(store).where(F.col("run_id") == trained.run_id)
+    record = training_results(store, experiment).where(F.col("run_id") == trained.run_id)
     slices = ("n_train", "n_validation", "n_test", "weight_for_legit", "weight_for_fraud")
     figures = ("best_max_depth", "threshold", *RUN_METRICS)
     return record.select("model_name", "model_version", "run_id", "status", *slices, *figures)

@@ -1,13 +1,14 @@
 """The lasting record of training: runs, their entries and artifacts, and registered model versions.
 
-    <root>/experiments/<name>.json
-    <root>/training_runs/<run id>-<n>.json          a run's state; its last record stands
-    <root>/run_entries/<run id>-<n>.json            tags, parameters and metrics
-    <root>/model_registry/<name>/<version>.json
-    <root>/artifacts/<run id>/                      decision_policy.json and model/
+    <root>/experiments/<experiment>.json
+    <root>/training_runs/<experiment>/<run id>-<n>.json     a run's state; its last record stands
+    <root>/run_entries/<experiment>/<run id>-<n>.json       tags, parameters and metrics
+    <root>/model_registry/<model>/<version>.json
+    <root>/artifacts/<run id>/                              decision_policy.json and model/
 
 Records are JSON lines that are written once and read as Spark tables. They are written without a Spark
-job, so a run is still marked as failed when the cluster can no longer run tasks.
+job, so a run is still marked as failed when the cluster can no longer run tasks. Reading one
+experiment touches none of the others' files.
 """
 
 from __future__ import annotations
@@ -143,17 +144,18 @@ class TrackingStore:
     def experiments(self) -> DataFrame:
         return self._table("experiments", "experiment string, created_at timestamp_ntz")
 
-    def runs(self) -> DataFrame:
-        """The `training_runs` table: the current state of every run."""
-        records = self._table("training_runs", f"{declared_schema('training_runs')}, stage int")
+    def runs(self, experiment: str | None = None) -> DataFrame:
+        """The `training_runs` table: the current state of every run, or of one experiment's."""
+        records = self._table(_subfolder("training_runs", experiment), f"{declared_schema('training_runs')}, stage int")
         current = F.max_by(F.struct(*COLUMN_TYPES["training_runs"]), "stage")
         return records.groupBy("run_id").agg(current.alias("current")).select("current.*")
 
-    def entries(self) -> DataFrame:
-        return self._table("run_entries", declared_schema("run_entries"))
+    def entries(self, experiment: str | None = None) -> DataFrame:
+        return self._table(_subfolder("run_entries", experiment), declared_schema("run_entries"))
 
-    def registry(self) -> DataFrame:
-        return self._table("model_registry", declared_schema("model_registry"))
+    def registry(self, experiment: str | None = None) -> DataFrame:
+        model_name = None if experiment is None else experiment + MODEL_NAME_SUFFIX
+        return self._table(_subfolder("model_registry", model_name), declared_schema("model_registry"))
 
     def export(self, data_dir: str) -> None:
         """Publish the current runs, entries and versions in a data folder, where the reports over runs read them."""
@@ -164,10 +166,10 @@ class TrackingStore:
     def _save(self, record: RunRecord) -> None:
         stage = (RUNNING, FINISHED, FAILED).index(record.status)
         line = _json_line({**asdict(record), "stage": stage})
-        (self.root / "training_runs").create(f"{record.run_id}-{stage}.json", line)
+        (self.root / _subfolder("training_runs", record.experiment)).create(f"{record.run_id}-{stage}.json", line)
 
     def _versions(self, model_name: str) -> Folder:
-        return self.root / f"model_registry/{_file_name(model_name)}"
+        return self.root / _subfolder("model_registry", model_name)
 
     def _table(self, name: str, schema: str) -> DataFrame:
         folder = self.root / name
@@ -181,7 +183,7 @@ class Run:
     def __init__(self, root: Folder, record: RunRecord):
         self.record = record
         self.version: ModelVersion | None = None
-        self._entries = root / "run_entries"
+        self._entries = root / _subfolder("run_entries", record.experiment)
         self._artifacts = root / f"artifacts/{record.run_id}"
 
     def log_tags(self, **tags: object) -> None:
@@ -223,6 +225,10 @@ def _json_line(record: Mapping[str, object]) -> str:
     return json.dumps(record, default=datetime.isoformat) + "\n"
 
 
+def _subfolder(table: str, name: str | None) -> str:
+    return table if name is None else f"{table}/{_file_name(name)}"
+
+
 def _file_name(name: str) -> str:
     """Any name as one path segment. The prefix keeps a leading dot or underscore from hiding it."""
     return f"name-{quote(name, safe='')}"
