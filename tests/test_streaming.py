@@ -1,5 +1,7 @@
 """Streams give the batch result however their rows are delivered, and wherever they are stopped."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,11 +11,13 @@ from txrisk.jobs.scoring import ServedModel
 from txrisk.jobs.training import TrainingJob, train
 from txrisk.models.forest import ForestSettings
 from txrisk.plans import streams, streams_sql
+from txrisk.schema import SchemaError
 from txrisk.sources.tables import table_path
 from txrisk.sources.tracking import TrackingStore
 from txrisk.sources.versioned import VersionedTable
 from txrisk.streaming.runner import Pace
 from txrisk.streaming.scoring import StreamScorer
+from txrisk.streaming.transactions import start_ingestion
 
 # Each stream, the tables it reads as streams, and the table after whose commit it is made to die.
 STREAMS = [
@@ -59,6 +63,24 @@ def test_three_deliveries_and_a_stop_in_the_middle_of_a_batch(spark, tmp_path, m
     assert_matches_sql(deliver_and_run(2), getattr(streams_sql, name.upper()), data_dir)
 
 
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    start_ingestion(spark, f"{tmp_path}/landing", f"{tmp_path}/output").awaitTermination()
+    assert [path.name for path in (tmp_path / "output").iterdir()] == ["progress"]
+
+
+def test_a_stream_refuses_files_that_lack_its_columns(spark, odd_dir, tmp_path):
+    with pytest.raises(SchemaError, match="received_at"):
+        start_ingestion(spark, table_path(odd_dir, "tx_features"), str(tmp_path))
+
+
+def test_a_stream_refuses_tables_whose_progress_is_gone(spark, odd_dir, tmp_path):
+    streams.stream_ingest_transactions(spark, odd_dir, f"{tmp_path}/output")
+    shutil.copytree(tmp_path / "output", tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(FileNotFoundError, match="progress"):
+        streams.stream_ingest_transactions(spark, odd_dir, f"{tmp_path}/restored")
+
+
 def test_a_stopped_scorer_resumes_and_decides_as_in_batch(spark, trained, production_store, tmp_path, monkeypatch):
     source = table_path(str(tmp_path), "tx_features")
     for part in range(3):

@@ -17,6 +17,7 @@ HOT_SHARE = 0.001
 # In a join with repeated keys on both sides, a task gets about this many of a key's rows from each side.
 ROWS_PER_SHARD = 10_000
 
+_PROBES_PER_SHARD = 100
 _SALT = "_salt"
 _WORD_BYTES = 8
 
@@ -67,12 +68,19 @@ def join_many_to_many(
     """The inner join of two tables of distinct rows, in either or both of which a key may be frequent.
 
     Each side of a frequent key is hashed into shards, and every shard of one side meets every shard of the
-    other under a join key of its own. All other rows are shuffled once, as in a plain join.
+    other under a join key of its own. All other rows are shuffled once, as in a plain join. The result is
+    the same for any numbers of shards, so these are only estimated.
     """
+    share = min(_PROBES_PER_SHARD / rows_per_shard, 1.0)
     sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-    sizes = sides.groupBy(*keys).agg(
-        F.expr(f"count_if(is_left) div {rows_per_shard:d} + 1 AS _left_shards"),
-        F.expr(f"count_if(NOT is_left) div {rows_per_shard:d} + 1 AS _right_shards"),
+
+    def n_shards(on_side: Column) -> Column:
+        return F.floor(F.count_if(on_side) / (share * rows_per_shard)) + 1
+
+    sizes = (
+        sides.sample(share, seed=0)
+        .groupBy(*keys)
+        .agg(n_shards(F.col("is_left")).alias("_left_shards"), n_shards(~F.col("is_left")).alias("_right_shards"))
     )
     frequent = Lookup(sizes.where("_left_shards > 1 OR _right_shards > 1"), keys)
     if frequent.n_rows == 0:

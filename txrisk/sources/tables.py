@@ -78,12 +78,17 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return versioned.read() if versioned.exists() else spark.read.parquet(path)
 
 
-def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a table against its declared schema. Fail on absent columns, which Spark would fill with nulls."""
-    stored = read_parquet(spark, path)
+def require_declared_columns(stored: DataFrame, table: str) -> None:
+    """Raise `SchemaError` for absent columns, which reading against the declared schema would fill with nulls."""
     missing = [name for name in COLUMN_TYPES[table] if name not in map(str.lower, stored.columns)]
     if missing:
         raise SchemaError(missing)
+
+
+def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a table against its declared schema, after checking that it has every column."""
+    stored = read_parquet(spark, path)
+    require_declared_columns(stored, table)
     if VersionedTable(spark, path).exists():
         return stored.to(StructType.fromDDL(declared_schema(table)))
     return spark.read.schema(declared_schema(table)).parquet(path).select(*COLUMN_TYPES[table])

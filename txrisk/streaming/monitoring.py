@@ -53,7 +53,7 @@ def start_training_statistics(spark: SparkSession, source: str, output_dir: str,
         # Computing the batch is what saves Spark's state, so a repeated batch is computed as well.
         table.upsert(materialize(changed), ["tx_date"], load)
 
-    return start(daily.writeStream.outputMode("update").foreachBatch(update), output_dir, pace)
+    return start(daily, update, output_dir, pace)
 
 
 def hourly_rates_table(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -73,7 +73,7 @@ def start_alert_rates(
     def update(batch: DataFrame, load: int) -> None:
         update_alert_rates(ledger, rates, served_scores(batch, read_declared(spark, runs_path, "training_runs")), load)
 
-    return start(read_stream(spark, source, "score_log", pace).writeStream.foreachBatch(update), output_dir, pace)
+    return start(read_stream(spark, source, "score_log", pace), update, output_dir, pace)
 
 
 def update_alert_rates(ledger: VersionedTable, rates: VersionedTable, served: DataFrame, load: int) -> None:
@@ -121,7 +121,7 @@ class ReportMatcher:
         answers = scored(read_stream(self.spark, score_source, "score_log", pace)).select(*_SCORE_COLUMNS)
         verdicts = read_stream(self.spark, report_source, "fraud_reports", pace).where("is_fraud IN (0, 1)")
         both = answers.unionByName(verdicts.select(*_REPORT_COLUMNS), allowMissingColumns=True)
-        return start(both.writeStream.foreachBatch(self.update), self.output_dir, pace)
+        return start(both, self.update, self.output_dir, pace)
 
     def update(self, batch: DataFrame, load: int) -> None:
         if self.pairs.has_load(load):

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.sources.files import Folder
-from txrisk.sources.tables import COLUMN_TYPES, declared_schema
+from txrisk.sources.tables import COLUMN_TYPES, declared_schema, require_declared_columns
+from txrisk.sources.versioned import VersionedTable
+
+_PROGRESS = "progress"
 
 
 @dataclass(frozen=True)
@@ -20,7 +25,15 @@ class Pace:
 
 
 def read_stream(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
-    """A Parquet folder, or a single file, as a stream with the declared schema of `table`."""
+    """A Parquet folder, or a single file, as a stream with the declared schema of `table`.
+
+    If files have arrived already, they must have the table's columns.
+    """
+    try:
+        require_declared_columns(spark.read.parquet(source), table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", pace.files_per_batch)
     # By default Spark ignores a file whose modification time is a week behind the newest, as after a copy.
     reader = reader.option("maxFileAge", "36500d")
@@ -31,7 +44,17 @@ def read_stream(spark: SparkSession, source: str, table: str, pace: Pace) -> Dat
     return reader.parquet(source).select(*COLUMN_TYPES[table])
 
 
-def start(writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQuery:
-    """Start, or resume, the query whose tables are in `output_dir`."""
+def start(rows: DataFrame, update: Callable[[DataFrame, int], None], output_dir: str, pace: Pace) -> StreamingQuery:
+    """Start, or resume, calling `update` with each batch of new or changed `rows` and its load number."""
+    _require_progress(Folder(rows.sparkSession, output_dir))
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
-    return writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger).start()
+    writer = rows.writeStream.outputMode("update").foreachBatch(update).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{output_dir}/{_PROGRESS}").start()
+
+
+def _require_progress(output: Folder) -> None:
+    """A query without its progress numbers batches from 0 again, and its tables would skip them as repeats."""
+    if output.exists() and not output.has(_PROGRESS):
+        for name in output.names():
+            if VersionedTable(output.spark, f"{output.path}/{name}").has_load(0):
+                raise FileNotFoundError(f"{output.path} holds a stream's table {name}, but not its {_PROGRESS} folder")

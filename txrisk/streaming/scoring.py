@@ -37,7 +37,7 @@ class StreamScorer:
 
     def start(self, source: str, pace: Pace = Pace()) -> StreamingQuery:
         rows = read_stream(self.spark, source, "tx_features", pace)
-        return start(rows.writeStream.foreachBatch(self.update), self.output_dir, pace)
+        return start(rows, self.update, self.output_dir, pace)
 
     def update(self, batch: DataFrame, load: int) -> None:
         if not self.decisions.has_load(load):

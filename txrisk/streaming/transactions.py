@@ -34,7 +34,7 @@ _STATE_BUCKETS = 32
 def start_ingestion(spark: SparkSession, source: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Load arriving transactions into the `TransactionTables` at `output_dir`."""
     feed = read_stream(spark, source, "card_transactions", pace)
-    return start(feed.writeStream.foreachBatch(TransactionTables(spark, output_dir).load), output_dir, pace)
+    return start(feed, TransactionTables(spark, output_dir).load, output_dir, pace)
 
 
 def velocity_table(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -45,7 +45,7 @@ def start_velocity(spark: SparkSession, source: str, output_dir: str, pace: Pace
     """Keep every transaction's five-minute and one-hour features in `velocity_table`, correcting them for late rows."""
     feed = read_stream(spark, source, "card_transactions", pace)
     update = partial(update_velocity, velocity_table(spark, output_dir))
-    return start(feed.writeStream.foreachBatch(update), output_dir, pace)
+    return start(feed, update, output_dir, pace)
 
 
 def update_velocity(table: VersionedTable, batch: DataFrame, load: int) -> None:
@@ -68,7 +68,7 @@ def start_customer_state(spark: SparkSession, source: str, output_dir: str, pace
     ledger = VersionedTable(spark, f"{output_dir}/transactions", date_of("tx_datetime"))
     update = partial(update_customer_state, ledger, state_table(spark, output_dir))
     feed = read_stream(spark, source, "card_transactions", pace)
-    return start(feed.writeStream.foreachBatch(update), output_dir, pace)
+    return start(feed, update, output_dir, pace)
 
 
 def update_customer_state(ledger: VersionedTable, state: VersionedTable, batch: DataFrame, load: int) -> None:
