@@ -8,10 +8,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import area_under_pr, assert_same_rows, featured_rows, rows_of, usable_rows
+from txrisk.functions.features import feature_array
 from txrisk.models import inspection
 from txrisk.models.evaluation import with_fraud_score
 from txrisk.models.fitting import TrainingSet
 from txrisk.models.forest import ForestSettings, select_forest
+from txrisk.operators.ratios import valid_rows
 from txrisk.plans import model_studies
 from txrisk.plans.training import open_store
 from txrisk.schema import FEATURES
@@ -95,6 +97,19 @@ def test_shuffling_a_constant_feature_costs_nothing(trained, features):
         assert row.base_pr_auc == pytest.approx(area_under_pr(scored.tx_fraud, scored.fraud_score))
 
 
+def test_a_shuffled_area_is_that_of_scoring_every_shuffled_row(trained, features):
+    validation = features.where(trained.split.is_validation()).where("tx_fraud IN (0, 1)")
+    losses = inspection.shuffle_importance(trained.model, validation, seed=5)
+    areas = dict(rows_of(losses.select("feature", "shuffled_pr_auc")))
+    rows = valid_rows(validation).select("tx_fraud", feature_array().alias("own"))
+    paired = inspection.with_random_donor(rows, "own", seed=5)
+    for shuffled in ("ratio_amount_to_avg_today", "customer_tx_count_1h"):
+        columns = [f"{'donor' if name == shuffled else 'own'}[{at}] AS {name}" for at, name in enumerate(FEATURES)]
+        without_ratio_stage = PipelineModel(trained.model.stages[1:])
+        scored = with_fraud_score(without_ratio_stage, paired.selectExpr("tx_fraud", *columns)).toPandas()
+        assert areas[shuffled] == pytest.approx(area_under_pr(scored.tx_fraud, scored.fraud_score), abs=1e-12)
+
+
 def test_the_studies_select_the_production_forest(spark, data_dir, trained, paths, features):
     ranking = model_studies.forest_feature_importance(spark, data_dir)
     assert_same_rows(ranking, inspection.impurity_importance(spark, trained.model, paths))

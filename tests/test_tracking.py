@@ -33,6 +33,11 @@ def test_a_new_store_is_empty(store):
         store.find_version("fraud_detection_model")
 
 
+def test_a_server_address_is_refused(spark):
+    with pytest.raises(ValueError, match="folder"):
+        TrackingStore(spark, "http://tracking.example")
+
+
 def test_a_run_is_visible_while_it_runs_and_its_last_value_stands(store):
     with store.start_run("cards") as run:
         run.log_tags(model_type='quoted "text"\non two lines')

@@ -1,6 +1,7 @@
 """The training job and scoring with what it saved."""
 
 import json
+import os
 from datetime import date, timedelta
 
 import pytest
@@ -77,6 +78,16 @@ def test_saving_and_labels_do_not_change_a_score(trained, served, features):
     assert sorted(rows_of(after)) == sorted(rows_of(before))
 
 
+def test_a_model_is_found_from_any_directory_and_in_a_moved_store(spark, trained, features, tmp_path):
+    store = TrackingStore(spark, os.path.relpath(tmp_path / "first"))
+    with store.start_run("cards", auto_register=True) as run:
+        run.save_model(trained.model)
+        run.save_policy(trained.policy.to_json())
+    assert run.version.model_path.startswith(f"file:{tmp_path}/first/")
+    moved = (tmp_path / "first").rename(tmp_path / "second")
+    assert not ServedModel.load(TrackingStore(spark, str(moved)), "cards_model").decide(features).isEmpty()
+
+
 def test_scoring_decides_on_every_valid_row_and_reports_the_rest(spark, served, odd_dir, tmp_path):
     rows = featured_rows(odd_dir)
     result = score_table(read_table(spark, odd_dir, "tx_features"), served, f"{tmp_path}/decisions")

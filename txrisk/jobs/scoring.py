@@ -38,7 +38,7 @@ class ServedModel:
         """Load a version, by default the latest."""
         found = store.find_version(model_name, version)
         policy = DecisionPolicy.from_json(store.policy_json(found.run_id))
-        return cls(found, PipelineModel.load(found.model_path), policy)
+        return cls(found, store.model(found.run_id), policy)
 
     def decide(self, rows: DataFrame, *shown: str) -> DataFrame:
         """Score, threshold and decision for the valid rows of a batch or a stream.

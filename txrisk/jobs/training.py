@@ -84,7 +84,8 @@ def train(spark: SparkSession, job: TrainingJob, store: TrackingStore) -> Traine
         run.log_params(best_max_depth=selection.depth, num_trees=forest.getNumTrees, seed=forest.getSeed())
 
         measure = partial(_measure, selection.model, rows, split, job.max_fpr)
-        (point, test_pr_auc), _ = concurrently(spark, [measure, partial(run.save_model, selection.model)])
+        # MLlib's models are not safe to use from two threads, so a copy is saved.
+        (point, test_pr_auc), _ = concurrently(spark, [measure, partial(run.save_model, selection.model.copy())])
         policy = DecisionPolicy(point.require_threshold(), max_validation_fpr=job.max_fpr)
         log.info("Depth %d reached a test PR-AUC of %s at %s", selection.depth, test_pr_auc, point)
         log_results(run, training, split, point, test_pr_auc)

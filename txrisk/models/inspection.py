@@ -19,7 +19,7 @@ from txrisk.models.policy import DecisionPolicy
 from txrisk.operators.curves import exact_pr_auc
 from txrisk.operators.ratios import valid_rows
 from txrisk.operators.running import sum_through, with_running
-from txrisk.schema import FEATURES, LABEL_COLUMN
+from txrisk.schema import FEATURES, INPUTS, LABEL_COLUMN
 from txrisk.session import spread
 from txrisk.sources.scratch import materialize, output_folder
 from txrisk.sources.tables import small_table
@@ -89,16 +89,22 @@ def impurity_importance(spark: SparkSession, model: PipelineModel, paths: Forest
 def shuffle_importance(model: PipelineModel, validation: DataFrame, seed: int = SEED) -> DataFrame:
     """How much PR-AUC the model loses when one feature's values are permuted over all rows.
 
-    One random pairing of the rows serves every feature, and all variants are scored in one pass.
-    Features that the forest never splits on cannot change a score and are not scored again.
+    One random pairing of the rows serves every feature, and all variants are scored in one pass. A row
+    keeps its score if the forest never splits on the feature, or if it drew the value that it had.
     """
     used = model.stages[-1].featureImportances.toArray().nonzero()[0].tolist()
-    rows = valid_rows(validation.where(is_labelled())).select(LABEL_COLUMN, feature_array().alias("own"))
-    paired = spread(with_random_donor(rows, "own", seed))
+    from_vector = PipelineModel(model.stages[-2:])
+
+    def score(rows: DataFrame, values: str) -> DataFrame:
+        vectors = rows.withColumn(RAW_VECTOR, array_to_vector(F.expr(values)))
+        return with_fraud_score(from_vector, vectors).drop(RAW_VECTOR)
+
+    usable = valid_rows(validation.where(is_labelled())).select(LABEL_COLUMN, feature_array().alias("own"))
+    paired = score(spread(with_random_donor(usable, "own", seed)), "own").withColumnRenamed("fraud_score", "own_score")
     variants = paired.withColumn("variant", F.explode(F.lit([_UNSHUFFLED, *used])))
     mixed = ", ".join(f"if(variant = {index}, donor[{index}], own[{index}])" for index in range(len(FEATURES)))
-    vectors = variants.select("variant", LABEL_COLUMN, array_to_vector(F.expr(f"array({mixed})")).alias(RAW_VECTOR))
-    scores = with_fraud_score(PipelineModel(model.stages[-2:]), vectors)
+    kept_or_new = "if(get(own, variant) <=> get(donor, variant), own_score, fraud_score) AS fraud_score"
+    scores = score(variants, f"array({mixed})").selectExpr("variant", LABEL_COLUMN, kept_or_new)
     measured = {row.variant: row for row in exact_pr_auc(scores, ["variant"]).collect()}
     if not measured:
         raise ValueError("the validation slice holds no valid, labelled row")
@@ -127,9 +133,10 @@ def explain_flagged(
     model: PipelineModel, policy: DecisionPolicy, paths: ForestPaths, rows: DataFrame, reasons: int = 3
 ) -> DataFrame:
     """For every flagged transaction, the `reasons` features that raised its score the most, one per row."""
-    shown = ["tx_id", "customer_id", "tx_datetime", "fraud_score", "threshold"]
-    decided = policy.apply(model.transform(spread(rows))).select(*shown, "prediction", RAW_VECTOR, SCALED_VECTOR)
-    flagged = decided.where("prediction = 1").drop("prediction")
+    identity = ["tx_id", "customer_id", "tx_datetime"]
+    shown = [*identity, "fraud_score", "threshold"]
+    decided = policy.apply(model.transform(spread(rows.select(*identity, *INPUTS))))
+    flagged = decided.where("prediction = 1").select(*shown, RAW_VECTOR, SCALED_VECTOR)
     at_leaves = model.stages[-1].copy().setLeafCol("leaves").transform(flagged)
     credited = at_leaves.select(
         *shown,

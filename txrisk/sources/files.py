@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same folder from any working directory."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path(self.path))
 

@@ -33,6 +33,7 @@ from txrisk.sources.tables import COLUMN_TYPES, declared_schema, table_path
 from txrisk.sources.versioned import VersionedTable
 
 POLICY_FILE = "decision_policy.json"
+MODEL_FOLDER = "model"
 
 
 class ActiveRunError(RuntimeError):
@@ -70,6 +71,8 @@ class TrackingStore:
     """Runs and versions under one folder, on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, root: str):
+        if root.startswith(("http://", "https://")):
+            raise ValueError(f"runs are kept in a folder, not on a tracking server such as {root}")
         self.spark = spark
         self.root = Folder(spark, root)
 
@@ -123,6 +126,10 @@ class TrackingStore:
     def policy_json(self, run_id: str) -> str:
         return (self.root / f"artifacts/{run_id}").read(POLICY_FILE)
 
+    def model(self, run_id: str) -> PipelineModel:
+        """A run's model, from this store even if it is a copy of the one that the run wrote to."""
+        return PipelineModel.load(f"{self.root.path}/artifacts/{run_id}/{MODEL_FOLDER}")
+
     @contextmanager
     def exclusive(self, experiment: str, stale_after: timedelta) -> Iterator[None]:
         """Hold the experiment's lease. One held for `stale_after` belongs to a dead job and is taken over."""
@@ -200,7 +207,7 @@ class Run:
         self.record = replace(self.record, policy_json=policy_json)
 
     def save_model(self, model: PipelineModel) -> None:
-        path = f"{self._artifacts.path}/model"
+        path = f"{self._artifacts.uri()}/{MODEL_FOLDER}"
         model.save(path)
         self.record = replace(self.record, model_path=path)
 
