@@ -63,6 +63,12 @@ def test_every_plan_is_described_in_the_help(capsys):
     assert all(name in printed for name in plans())
 
 
+def test_the_readme_gives_every_plans_purpose():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    rows = [f"| `{name}` | {plan.__doc__.splitlines()[0]} |" for name, plan in plans().items()]
+    assert [row for row in rows if row not in readme] == []
+
+
 def test_a_failed_job_ends_the_process_with_an_error(spark, data_dir, tmp_path):
     arguments = ["train", "--input", table_path(data_dir, "tx_features_legacy"), "--tracking-uri", str(tmp_path)]
     command = [sys.executable, "-m", "txrisk", *arguments]

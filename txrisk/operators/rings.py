@@ -72,18 +72,23 @@ def _proper(edges: DataFrame) -> DataFrame:
 def _first_met(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the first in hash order of the nodes that any one task found it connected to."""
 
+    def lowest_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+        """For numbered nodes and a 2-by-n array of edges, the lowest number that each node is connected to."""
+        root = np.arange(n_nodes)
+        while (root[ends[0]] != root[ends[1]]).any():
+            # Hang the higher root of each edge under the lower one, then point every node at its new root.
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
     def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in batched(batches, _BATCHES_PER_CHUNK):
             held = pd.concat(chunk)
-            nodes, seen_at, ends = np.unique(np.r_[held.a, held.b], return_index=True, return_inverse=True)
-            by_rank = np.r_[held.rank_a, held.rank_b][seen_at].argsort()
-            ends = by_rank.argsort()[ends].reshape(2, -1)
-            first = np.arange(len(nodes))
-            while (first[ends[0]] != first[ends[1]]).any():
-                np.minimum.at(first, first[ends].max(axis=0), first[ends].min(axis=0))
-                while (first[first] != first).any():
-                    first = first[first]
-            yield pd.DataFrame({"node": nodes[by_rank], "met": nodes[by_rank][first]})
+            ends, ranks = np.concatenate([held.a, held.b]), np.concatenate([held.rank_a, held.rank_b])
+            nodes = pd.Index(ends[ranks.argsort()]).unique()
+            first = lowest_connected(len(nodes), nodes.get_indexer(ends).reshape(2, -1))
+            yield pd.DataFrame({"node": nodes, "met": nodes[first]})
 
     def rank(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
