@@ -140,6 +140,19 @@ def test_every_feature_set_is_measured_on_the_same_rows(spark, data_dir):
         assert row.auc_change == row.val_pr_auc - results[0].val_pr_auc
 
 
+def test_a_shorter_history_holds_only_the_latest_days(spark, data_dir, trained, features):
+    whole, *shorter = model_studies.training_history_study(spark, data_dir).collect()
+    train = usable_rows(data_dir, "train")
+    scored = with_fraud_score(trained.model, features.where(trained.split.is_validation())).toPandas()
+    scored = scored[scored.tx_fraud.isin([0, 1])]
+    assert (whole.history_days, whole.n_train, whole.auc_change) == (None, len(train), 0)
+    assert whole.val_pr_auc == pytest.approx(area_under_pr(scored.tx_fraud, scored.fraud_score))
+    assert [row.history_days for row in shorter] == [7, 14]
+    for row in shorter:
+        assert row.n_train == (train.tx_datetime >= trained.split.validation_start - timedelta(row.history_days)).sum()
+        assert row.val_pr_auc >= 3 * scored.tx_fraud.mean() and row.auc_change == row.val_pr_auc - whole.val_pr_auc
+
+
 def test_each_backtest_sees_only_its_own_past(spark, data_dir):
     results = model_studies.walk_forward_backtest(spark, data_dir).collect()
     rows = featured_rows(data_dir)

@@ -86,7 +86,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, table):
 def test_documents_are_written_once_and_numbered(spark, tmp_path):
     folder = Folder(spark, f"{tmp_path}/documents")
     for number in range(1, 12):
-        assert folder.last_number() == number - 1
+        assert folder.last_number() == Folder(spark, folder.path).last_number() == number - 1
         folder.create(numbered(number), f"réseau {number}")
     with pytest.raises(FileExistsError):
         folder.create(numbered(3), "again")

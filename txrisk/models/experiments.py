@@ -1,4 +1,4 @@
-"""Experiments that test the production model's choices: other learners, fewer features, earlier dates."""
+"""Experiments that test the production model's choices: other learners, features, histories and dates."""
 
 from __future__ import annotations
 
@@ -85,6 +85,26 @@ def ablate_features(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] =
     )
 
 
+def shorten_history(rows: DataFrame, history_days: Sequence[int]) -> DataFrame:
+    """Validation PR-AUC of a forest fitted on the last so many days of train, against all of it (null days)."""
+    split = TimeSplit.of(rows).require_rows()
+    train, validation, _ = split.slices(rows)
+
+    def measure(n_days: int | None) -> tuple[int | None, int, float | None]:
+        start = None if n_days is None else split.validation_start - timedelta(days=n_days)
+        recent = train if start is None else train.where(F.col(TIME_COLUMN) >= wall_clock(start))
+        trial = Trial.run(TrainingSet.of(recent), random_forest(), validation, split)
+        return n_days, trial.n_train, pr_auc(trial.scores)
+
+    results = concurrently(rows.sparkSession, [partial(measure, n_days) for n_days in (None, *history_days)])
+    *_, base_area = results[0]
+    return small_table(
+        rows.sparkSession,
+        [(*sizes, area, None if area is None else area - base_area) for *sizes, area in results],
+        "history_days int, n_train bigint, val_pr_auc double, auc_change double",
+    )
+
+
 def walk_forward(rows: DataFrame, weeks: int = 3) -> DataFrame:
     """Train as if the table had ended 0, 1, ... weeks earlier, and test the oldest model on each later week too."""
     spark = rows.sparkSession

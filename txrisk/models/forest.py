@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txrisk.models.evaluation import pr_auc, with_fraud_score
@@ -31,6 +32,10 @@ class ForestSettings:
     def classifier(self, depth: int) -> RandomForestClassifier:
         return RandomForestClassifier(**CLASSIFIER_COLUMNS, numTrees=self.num_trees, maxDepth=depth, seed=self.seed)
 
+    def is_held_out(self) -> Column:
+        """Whether a row of a `TrainingSet` is kept back to compare the depths on."""
+        return F.col(DRAW_COLUMN) < self.holdout_share
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -38,7 +43,6 @@ class Selection:
 
     model: PipelineModel
     holdout_pr_auc: dict[int, float]
-    n_holdout: int
 
     @property
     def forest(self) -> RandomForestClassificationModel:
@@ -61,22 +65,19 @@ def select_forest(training: TrainingSet, settings: ForestSettings = ForestSettin
         return training.fit(settings.classifier(depth))
 
     jobs = [partial(_compare_depths, training, settings, depths), partial(refit, depths[-1])]
-    (areas, n_holdout), deepest = concurrently(training.rows.sparkSession, jobs)
+    areas, deepest = concurrently(training.rows.sparkSession, jobs)
     winner = max(depths, key=areas.get)
-    return Selection(deepest if winner == depths[-1] else refit(winner), areas, n_holdout)
+    return Selection(deepest if winner == depths[-1] else refit(winner), areas)
 
 
-def _compare_depths(
-    training: TrainingSet, settings: ForestSettings, depths: Sequence[int]
-) -> tuple[dict[int, float], int]:
-    """Each depth's PR-AUC on a holdout drawn inside the training slice, and the holdout's size."""
-    is_held_out = F.col(DRAW_COLUMN) < settings.holdout_share
+def _compare_depths(training: TrainingSet, settings: ForestSettings, depths: Sequence[int]) -> dict[int, float]:
+    """Each depth's PR-AUC on a holdout drawn inside the training slice, so validation and test play no part."""
+    is_held_out = settings.is_held_out()
     scaled = scaler(RAW_VECTOR).fit(training.rows.where(~is_held_out)).transform(training.rows)
     rest, holdout = scaled.where(~is_held_out), scaled.where(is_held_out)
 
     def holdout_area(depth: int) -> float:
         return pr_auc(with_fraud_score(settings.classifier(depth).fit(rest), holdout)) or 0.0
 
-    candidates = [partial(holdout_area, depth) for depth in depths]
-    *areas, n_holdout = concurrently(holdout.sparkSession, [*candidates, holdout.count])
-    return dict(zip(depths, areas, strict=True)), n_holdout
+    areas = concurrently(holdout.sparkSession, [partial(holdout_area, depth) for depth in depths])
+    return dict(zip(depths, areas, strict=True))

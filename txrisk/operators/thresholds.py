@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.functions.clock import date_of
 from txrisk.functions.numbers import doubles, finite, money
 from txrisk.operators.curves import operating_points
-from txrisk.operators.splitting import TEST, VALIDATION
+from txrisk.operators.splitting import TEST, VALIDATION, VALIDATION_DAYS
 
 MAX_FPR = 0.05
 
@@ -90,6 +91,26 @@ def cheapest_thresholds(
     return models.select(*keys, "cheapest.*", "capped.*")
 
 
+def rolling_thresholds(
+    scores: DataFrame, keys: Sequence[str], window_days: int = VALIDATION_DAYS, max_fpr: float = MAX_FPR
+) -> DataFrame:
+    """Per model and date, the threshold that the dates just before would have chosen, and what it does on this one.
+
+    The threshold and its rates are null if those dates hold no legit row or no candidate keeps to the cap.
+    """
+    by_date = [*keys, "tx_date"]
+    steps = sweep(scores.dropna(subset="tx_datetime").withColumn("tx_date", date_of("tx_datetime")), by_date)
+    before = Window.partitionBy(*keys, "step").orderBy(F.unix_date("tx_date")).rangeBetween(-window_days, -1)
+    earlier_fpr = F.try_divide(F.sum("fp").over(before), F.sum(F.expr("fp + tn")).over(before))
+    candidate = F.when(F.col("earlier_fpr") <= max_fpr, F.struct("threshold", "earlier_fpr", "recall", "fpr"))
+    return (
+        steps.withColumn("earlier_fpr", earlier_fpr)
+        .groupBy(*by_date)
+        .agg(F.expr("max(tp + fp + fn + tn) AS n_rows"), F.min(candidate).alias("best"))
+        .select(*by_date, "n_rows", "best.*")
+    )
+
+
 def finest_thresholds(scores: DataFrame, keys: Sequence[str], caps_per_mille: Sequence[int]) -> DataFrame:
     """For each cap, the lowest observed score that flags at most that many thousandths of the legit rows."""
 

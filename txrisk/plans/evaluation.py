@@ -59,6 +59,11 @@ def cheapest_threshold(spark: SparkSession, data_dir: str, review_cost: float =
     return thresholds.cheapest_thresholds(_held_out_scores(spark, data_dir), _MODEL, review_cost)
 
 
+def rolling_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a new threshold each day, chosen on the past week, would keep a model within the cap without a refit."""
+    return thresholds.rolling_thresholds(_all_scores(spark, data_dir), _MODEL)
+
+
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operating point of each model: precision, recall and false-positive rate at each distinct score."""
     points = curves.operating_points(_all_scores(spark, data_dir), _MODEL)

@@ -73,6 +73,21 @@ capped AS (
 FROM costs LEFT JOIN capped USING (run_id)
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY val_cost, threshold) = 1"""
 
+ROLLING_THRESHOLD_BACKTEST = f"""
+WITH {SCORED},
+dated AS (SELECT *, tx_datetime::DATE AS tx_date FROM labelled WHERE tx_datetime IS NOT NULL),
+dates AS (SELECT DISTINCT run_id, tx_date FROM dated),
+tried AS (SELECT *, 0.1::DOUBLE + unnest(range(17)) * '0.05000000000000002'::DOUBLE AS threshold FROM dates),
+within_cap AS (
+    SELECT run_id, tried.tx_date, threshold, count(*) FILTER (fraud_score >= threshold) / count(*) AS earlier_fpr
+    FROM tried JOIN dated USING (run_id) WHERE tx_fraud = 0 AND tried.tx_date - dated.tx_date BETWEEN 1 AND 7
+    GROUP BY ALL HAVING 20 * count(*) FILTER (fraud_score >= threshold) <= count(*)),
+chosen AS (FROM within_cap QUALIFY threshold = min(threshold) OVER (PARTITION BY run_id, tx_date))
+SELECT run_id, tx_date, count(*) AS n_rows, threshold, earlier_fpr,
+       avg((fraud_score >= threshold)::INT) FILTER (tx_fraud = 1) AS recall,
+       avg((fraud_score >= threshold)::INT) FILTER (tx_fraud = 0) AS fpr
+FROM dated LEFT JOIN chosen USING (run_id, tx_date) GROUP BY run_id, tx_date, threshold, earlier_fpr"""
+
 PRECISION_RECALL_CURVE = f"WITH {SCORED} SELECT * EXCLUDE (frauds, legits) FROM ({_POINTS.format(keys='run_id')})"
 
 PR_AUC_EXACT = f"""

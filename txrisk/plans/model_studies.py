@@ -23,12 +23,13 @@ def forest_depth_selection(
     """Compare forest depths on a random holdout inside train, then refit the winner on all of train and save it."""
     settings = ForestSettings(depths=tuple(depths))
     training = TrainingSet.of(train_slice(read_table(spark, data_dir, "tx_features")))
+    n_holdout = training.rows.where(settings.is_held_out()).count()
     selection = select_forest(training, settings)
     selection.model.save(f"{output_folder(spark, output_dir, 'selection')}/model")
     return small_table(
         spark,
         [
-            (depth, settings.num_trees, training.n_rows, selection.n_holdout, area, depth == selection.depth)
+            (depth, settings.num_trees, training.n_rows, n_holdout, area, depth == selection.depth)
             for depth, area in selection.holdout_pr_auc.items()
         ],
         "max_depth int, num_trees int, n_train bigint, n_holdout bigint, holdout_pr_auc double, selected boolean",
@@ -60,6 +61,11 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.ablate_features(read_table(spark, data_dir, "tx_features"))
 
 
+def training_history_study(spark: SparkSession, data_dir: str, history_days: Sequence[int] = (7, 14)) -> DataFrame:
+    """What a forest loses when it is fitted on only the latest days of train, which is far cheaper on a large table."""
+    return experiments.shorten_history(read_table(spark, data_dir, "tx_features"), history_days)
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay training at three weekly cut-offs, to see what a fresh model gains over keeping the oldest."""
     return experiments.walk_forward(read_table(spark, data_dir, "tx_features"))

@@ -15,6 +15,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._last_known = 0
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -35,14 +36,16 @@ class Folder:
     def last_number(self) -> int:
         """The highest n among the documents `numbered(1)` to `numbered(n)`, 0 if there are none.
 
-        Numbers have no gaps, so a few probes replace a listing that grows with every document.
+        Numbers have no gaps, so a few probes above the last known one replace a listing that grows with
+        every document.
         """
-        present, absent = 0, 1
-        while self.has(numbered(absent)):
-            present, absent = absent, 2 * absent
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self.has(numbered(middle)) else (present, middle)
+        present, stride = self._last_known, 1
+        while self.has(numbered(present + stride)):
+            present, stride = present + stride, 2 * stride
+        while stride := stride // 2:
+            if self.has(numbered(present + stride)):
+                present += stride
+        self._last_known = present
         return present
 
     def has(self, name: str) -> bool:
