@@ -74,6 +74,13 @@ def test_a_stream_refuses_files_that_lack_its_columns(spark, odd_dir, tmp_path):
         start_ingestion(spark, table_path(odd_dir, "tx_features"), str(tmp_path))
 
 
+def test_a_stream_refuses_a_table_that_is_updated_in_place(spark, odd_dir, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/feed")
+    table.replace(spark.read.parquet(table_path(odd_dir, "card_transactions")))
+    with pytest.raises(ValueError, match="cannot be streamed"):
+        start_ingestion(spark, table.path, f"{tmp_path}/output").awaitTermination()
+
+
 def test_a_stream_refuses_tables_whose_progress_is_gone(spark, odd_dir, tmp_path):
     streams.stream_ingest_transactions(spark, odd_dir, f"{tmp_path}/output")
     shutil.copytree(tmp_path / "output", tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables, write_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
-from txrisk.jobs.feature_table import apply_load, open_feature_table
+from txrisk.jobs.feature_table import apply_load, open_feature_table, rebuild
 from txrisk.jobs.ingestion import TransactionTables
 from txrisk.jobs.relabelling import merge_reports
 from txrisk.operators.splitting import TimeSplit
@@ -181,6 +181,15 @@ def test_reports_may_be_merged_in_any_order_and_again(spark, odd_dir, tmp_path):
     assert_same_rows(stored.read().select(source.columns).drop("tx_fraud"), source.drop("tx_fraud"))
 
 
+def test_older_reports_do_not_overturn_the_labels_of_a_build(spark, odd_dir, tmp_path):
+    stored, reports = open_feature_table(spark, str(tmp_path)), read_table(spark, odd_dir, "fraud_reports")
+    rebuild(stored, read_table(spark, odd_dir, "card_transactions"), reports)
+    built = stored.read().select("tx_id", "tx_fraud")
+    earlier = {"reported_at": F.expr("reported_at - INTERVAL 1 DAY"), "is_fraud": F.expr("1 - is_fraud")}
+    merge_reports(stored, reports.withColumns(earlier))
+    assert_same_rows(stored.read().select(built.columns), built)
+
+
 def test_registering_again_adds_nothing(spark, odd_dir, tmp_path):
     first = tracking.register_model_versions(spark, odd_dir, str(tmp_path))
     second = tracking.register_model_versions(spark, odd_dir, str(tmp_path))

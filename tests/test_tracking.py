@@ -96,6 +96,20 @@ def test_a_job_that_lost_its_lease_does_not_release_its_successors(store):
             pass
 
 
+def test_a_run_that_was_given_up_for_dead_registers_nothing(store):
+    with pytest.raises(RuntimeError, match="another job"), store.start_run("cards", auto_register=True) as run:
+        store.end_run(run.record, "FAILED", "taken for dead")
+        run.record = replace(run.record, model_path="models/made-up")
+    assert rows_of(store.runs().select("status", "error_text")) == [("FAILED", "taken for dead")]
+    assert store.registry().isEmpty()
+
+
+def test_a_run_that_was_given_up_for_dead_still_raises_its_own_error(store):
+    with pytest.raises(ValueError, match="no data"), store.start_run("cards") as run:
+        store.end_run(run.record, "FAILED", "taken for dead")
+        raise ValueError("no data")
+
+
 def test_a_policy_survives_its_document():
     policy = DecisionPolicy(0.15000000000000002)
     document = json.loads(policy.to_json())
