@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from txrisk.jobs.training import TrainedModel, TrainingJob, train
 from txrisk.operators.registry import due_runs
 from txrisk.runs import FAILED, FINISHED, RUNNING, STALE_AFTER
-from txrisk.sources.tracking import RunRecord, TrackingStore
+from txrisk.sources.tracking import RunEndedError, RunRecord, TrackingStore
 
 _RUN_NAME_PREFIX = "daily_"
 
@@ -54,4 +55,5 @@ def _settle_last_run(store: TrackingStore, experiment: str) -> RunRecord | None:
             if not due_runs(newest, store.registry(experiment)).isEmpty():
                 store.register(record)
             return record
-        store.end_run(record, FAILED, f"The job was stopped while {RUNNING} and never ended this run.")
+        with suppress(RunEndedError):
+            store.end_run(record, FAILED, f"The job was stopped while {RUNNING} and never ended this run.")

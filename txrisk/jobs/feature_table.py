@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import date_of
 from txrisk.operators.joins import Lookup
-from txrisk.operators.labels import with_corrected_label
+from txrisk.operators.labels import apply_verdicts, deciding_reports, with_label_history
 from txrisk.operators.transactions import DERIVED_COLUMNS, FEED_COLUMNS, is_usable, with_features
 from txrisk.sources.scratch import materialize
 from txrisk.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def open_feature_table(spark: SparkSession, path: str) -> VersionedTable:
     """The feature table at `path`, partitioned by date. The training job takes that path as its input."""
@@ -19,10 +23,14 @@ def open_feature_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def rebuild(table: VersionedTable, feed: DataFrame, reports: DataFrame | None = None) -> None:
-    """Replace the table by the features of the whole feed, with labels corrected by `reports` if given."""
+    """Replace the table by the features of the whole feed, with labels corrected by `reports` if given.
+
+    A corrected row remembers its report, so that merging older reports later does not overturn it.
+    """
     transactions = feed.select(*FEED_COLUMNS).where(is_usable())
     if reports is not None:
-        transactions = materialize(with_corrected_label(transactions, reports))
+        verdicts = Lookup(deciding_reports(reports), ["tx_id"])
+        transactions = materialize(apply_verdicts(with_label_history(transactions), verdicts))
     table.replace(with_features(transactions))
 
 
@@ -33,6 +41,7 @@ def apply_load(table: VersionedTable, feed: DataFrame, load_number: int) -> None
     `count_today_when_loaded`, the daily count that a model scoring it on arrival would have seen.
     """
     if table.has_load(load_number):
+        log.warning("Skipping load %d: %s already holds it or a later one", load_number, table.path)
         return
     marks = {"load_number": F.lit(load_number), "count_today_when_loaded": F.lit(None).cast("bigint")}
     rows = feed.select(*FEED_COLUMNS).where(is_usable()).withColumns({**marks, "revised": F.lit(True)})

@@ -26,7 +26,7 @@ def deciding_reports(reports: DataFrame) -> DataFrame:
     return last.select("tx_id", "last.*")
 
 
-def with_corrected_label(rows: DataFrame, reports: DataFrame, column: str = "tx_fraud") -> DataFrame:
+def with_corrected_label(rows: DataFrame, reports: DataFrame, column: str) -> DataFrame:
     """Put the deciding report's verdict, or else the stored label, into `column`."""
     judged = Lookup(deciding_reports(reports).select("tx_id", "verdict"), ["tx_id"]).join(rows, "left")
     return judged.withColumn(column, F.coalesce("verdict", "tx_fraud")).drop("verdict")

@@ -35,11 +35,18 @@ from txrisk.sources.versioned import VersionedTable
 POLICY_FILE = "decision_policy.json"
 MODEL_FOLDER = "model"
 
+# The records of a run in the order they are written. The last overrules a finished run that got no version.
+_STARTED, _ENDED, _REVOKED = range(3)
+
 
 class ActiveRunError(RuntimeError):
     """Another scheduled run of the experiment has not ended."""
 
 
+class RunEndedError(RuntimeError):
+    """Another job has ended the run, as the next scheduled one does with a run that it takes for dead."""
+
+
 @dataclass(frozen=True)
 class RunRecord:
     """A row of the `training_runs` table."""
@@ -81,26 +88,32 @@ class TrackingStore:
         """Open a run. It ends FINISHED, or FAILED with the error, which is raised on.
 
         The version is written last, so a run that is stopped at any point leaves none. A failed run names
-        no model, even if it had written one.
+        no model, even if it had written one. A run that another job has ended meanwhile cannot finish.
         """
         with suppress(FileExistsError):
             created = {"experiment": experiment, "created_at": _now()}
             (self.root / "experiments").create(f"{_file_name(experiment)}.json", _json_line(created))
         name = run_name or DEFAULT_RUN_NAME
         record = RunRecord(uuid.uuid4().hex, experiment, name, RUNNING, _now(), auto_register=auto_register)
-        self._save(record)
-        run = Run(self.root, record)
+        self._save(record, _STARTED)
+        run, stage = Run(self.root, record), _ENDED
         try:
             yield run
             self.end_run(run.record, FINISHED)
+            stage = _REVOKED
             if auto_register:
                 run.version = self.register(run.record)
         except BaseException:
-            self.end_run(replace(run.record, model_path=None), FAILED, traceback.format_exc())
+            with suppress(RunEndedError):
+                self.end_run(replace(run.record, model_path=None), FAILED, traceback.format_exc(), stage)
             raise
 
-    def end_run(self, record: RunRecord, status: str, error_text: str | None = None) -> None:
-        self._save(replace(record, status=status, ended_at=_now(), error_text=error_text))
+    def end_run(self, record: RunRecord, status: str, error_text: str | None = None, stage: int = _ENDED) -> None:
+        """Record how a run ended. Of two jobs that try, the second gets a `RunEndedError`."""
+        try:
+            self._save(replace(record, status=status, ended_at=_now(), error_text=error_text), stage)
+        except FileExistsError as taken:
+            raise RunEndedError(f"another job has ended run {record.run_id}") from taken
 
     def register(self, record: RunRecord) -> ModelVersion:
         """Make the run's model the next version of its experiment's model. Its metrics are not consulted."""
@@ -170,8 +183,7 @@ class TrackingStore:
         for name, rows in tables.items():
             VersionedTable(self.spark, table_path(data_dir, name)).replace(rows.hint("rebalance"))
 
-    def _save(self, record: RunRecord) -> None:
-        stage = (RUNNING, FINISHED, FAILED).index(record.status)
+    def _save(self, record: RunRecord, stage: int) -> None:
         line = _json_line({**asdict(record), "stage": stage})
         (self.root / _subfolder("training_runs", record.experiment)).create(f"{record.run_id}-{stage}.json", line)
 

@@ -29,6 +29,8 @@ def read_stream(spark: SparkSession, source: str, table: str, pace: Pace) -> Dat
 
     If files have arrived already, they must have the table's columns.
     """
+    if VersionedTable(spark, source).exists():
+        raise ValueError(f"{source} cannot be streamed: an updatable table also holds the files of earlier versions")
     try:
         require_declared_columns(spark.read.parquet(source), table)
     except AnalysisException as error:
