@@ -45,6 +45,23 @@ def test_equally_good_depths_go_to_the_shallower(features):
     assert (selection.holdout_pr_auc, selection.depth) == ({2: 1.0, 4: 1.0}, 2)
 
 
+def test_a_full_cluster_selects_the_same_forest_without_a_spare_refit(features, monkeypatch):
+    separable = features.withColumns({name: F.col("tx_fraud") for name in FEATURES[4:]})
+    training, settings = TrainingSet.of(separable), ForestSettings(depths=(4, 2), num_trees=3)
+    overlapped = select_forest(training, settings)
+    fit, refitted = TrainingSet.fit, []
+
+    def noting_fit(rows, classifier):
+        refitted.append(classifier.getMaxDepth())
+        return fit(rows, classifier)
+
+    monkeypatch.setattr(TrainingSet, "fills_cluster", True)
+    monkeypatch.setattr(TrainingSet, "fit", noting_fit)
+    in_turn = select_forest(training, settings)
+    assert refitted == [2] and in_turn.holdout_pr_auc == overlapped.holdout_pr_auc
+    assert in_turn.forest.featureImportances == overlapped.forest.featureImportances
+
+
 def test_the_training_set_does_not_depend_on_row_order(features, tmp_path):
     features.orderBy(F.desc("tx_amount")).coalesce(1).write.parquet(f"{tmp_path}/reordered")
     reordered = features.sparkSession.read.parquet(f"{tmp_path}/reordered")

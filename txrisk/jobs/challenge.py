@@ -52,7 +52,7 @@ def compare_model_types(
         on_test = (point.test_recall, point.test_fpr, test_pr_auc)
         return val_pr_auc, (model_type, *sizes, point.threshold, point.val_fpr, val_pr_auc, *on_test)
 
-    results = concurrently(spark, [partial(contend, model_type) for model_type in contenders])
+    results = training.run_fits([partial(contend, model_type) for model_type in contenders])
     _, winner = max(results, key=lambda result: result[0] or 0.0)
     return small_table(
         spark,

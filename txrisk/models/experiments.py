@@ -73,7 +73,7 @@ def ablate_features(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] =
         scores = Trial.run(training, random_forest(), validation, split, features).scores
         return scores.count(), pr_auc(scores)
 
-    results = concurrently(rows.sparkSession, [partial(measure, features) for features in feature_sets.values()])
+    results = training.run_fits([partial(measure, features) for features in feature_sets.values()])
     base_area = results[0][1]
     return small_table(
         rows.sparkSession,

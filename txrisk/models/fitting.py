@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.features import feature_columns, feature_sql, is_fraud, is_labelled, is_valid
 from txrisk.operators.weights import WEIGHT_COLUMN, ClassWeights
 from txrisk.schema import FEATURES, LABEL_COLUMN, RATIOS
+from txrisk.session import Result, concurrently
 from txrisk.sources.scratch import materialize
 
 SEED = 42
@@ -68,6 +69,15 @@ class TrainingSet:
     def n_skipped(self) -> int:
         return self.weights.n_rows - self.usable.n_rows
 
+    @property
+    def fills_cluster(self) -> bool:
+        """Whether one pass over the rows has more tasks than there are cores."""
+        return self.n_rows >= self.rows.sparkSession.sparkContext.defaultParallelism * _MAX_ROWS_PER_TASK
+
+    def run_fits(self, fits: Iterable[Callable[[], Result]]) -> list[Result]:
+        """Run fits side by side only while that uses idle cores, since each caches its own copy of the rows."""
+        return [fit() for fit in fits] if self.fills_cluster else concurrently(self.rows.sparkSession, fits)
+
     def fit(self, classifier: Estimator, features: Sequence[str] = FEATURES) -> PipelineModel:
         """Fit scaling and `classifier`. The result scores a feature table as it is: it derives the ratios itself."""
         stages: list[Estimator | Transformer] = [scaler(RAW_VECTOR), classifier]

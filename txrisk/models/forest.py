@@ -15,7 +15,6 @@ from txrisk.models.evaluation import pr_auc, with_fraud_score
 from txrisk.models.fitting import DRAW_COLUMN, RAW_VECTOR, SCALED_VECTOR, SEED, TrainingSet, scaler
 from txrisk.operators.weights import WEIGHT_COLUMN
 from txrisk.schema import LABEL_COLUMN
-from txrisk.session import concurrently
 
 CLASSIFIER_COLUMNS = {"featuresCol": SCALED_VECTOR, "labelCol": LABEL_COLUMN, "weightCol": WEIGHT_COLUMN}
 
@@ -56,18 +55,19 @@ class Selection:
 def select_forest(training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Selection:
     """Refit the depth with the best holdout PR-AUC on all training rows; on a tie the shallower.
 
-    A forest leaves the cluster idle between its levels. The deepest candidate nearly always wins, so its
-    refit runs alongside the comparison and fills those gaps; it is thrown away if another depth wins.
+    Unless the rows fill the cluster, a forest leaves it idle between its levels. The deepest candidate nearly
+    always wins, so its refit then runs alongside the comparison; it is thrown away if another depth wins.
     """
     depths = sorted(set(settings.depths))
 
     def refit(depth: int) -> PipelineModel:
         return training.fit(settings.classifier(depth))
 
-    jobs = [partial(_compare_depths, training, settings, depths), partial(refit, depths[-1])]
-    areas, deepest = concurrently(training.rows.sparkSession, jobs)
+    early = [] if training.fills_cluster else depths[-1:]
+    jobs = [partial(_compare_depths, training, settings, depths), *[partial(refit, depth) for depth in early]]
+    areas, *refitted = training.run_fits(jobs)
     winner = max(depths, key=areas.get)
-    return Selection(deepest if winner == depths[-1] else refit(winner), areas)
+    return Selection(refitted[0] if winner in early else refit(winner), areas)
 
 
 def _compare_depths(training: TrainingSet, settings: ForestSettings, depths: Sequence[int]) -> dict[int, float]:
@@ -79,5 +79,5 @@ def _compare_depths(training: TrainingSet, settings: ForestSettings, depths: Seq
     def holdout_area(depth: int) -> float:
         return pr_auc(with_fraud_score(settings.classifier(depth).fit(rest), holdout)) or 0.0
 
-    areas = concurrently(holdout.sparkSession, [partial(holdout_area, depth) for depth in depths])
+    areas = training.run_fits([partial(holdout_area, depth) for depth in depths])
     return dict(zip(depths, areas, strict=True))
