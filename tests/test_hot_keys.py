@@ -6,11 +6,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of, session_settings
+from txrisk.operators.comparison import compare_runs
 from txrisk.operators.joins import Lookup, join_many_to_many
 from txrisk.operators.running import max_before, max_through, sum_overall, sum_through, with_running
-from txrisk.plans import evaluation, monitoring, tracking
-from txrisk.sources.tables import small_table
+from txrisk.operators.scores import served_scores
+from txrisk.plans import evaluation, monitoring, monitoring_sql, tracking
+from txrisk.sources.tables import read_table, small_table
 
 
 def largest_task_share(rows):
@@ -95,6 +97,14 @@ def test_a_key_that_is_frequent_on_either_side_is_joined_by_many_tasks(spark, n_
         assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_transactions_that_many_runs_scored_are_compared_exactly(spark, odd_dir):
+    served = served_scores(read_table(spark, odd_dir, "score_log"), read_table(spark, odd_dir, "training_runs"))
+    runs_seen = served.where("tx_fraud = 0").groupBy("tx_id").agg(F.count_distinct("run_id").alias("n"))
+    assert {n for _, n in rows_of(runs_seen)} >= {2, 3}
+    assert_matches_sql(compare_runs(served, runs_per_pattern=2), monitoring_sql.CHAMPION_CHALLENGER, odd_dir)
+
+
 @pytest.mark.parametrize("plan", [monitoring.daily_review_queue, tracking.best_runs_per_experiment])
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, plan):
     assert any(

@@ -1,4 +1,4 @@
-"""How served models perform over time, across segments and against each other.
+"""How served models perform over time and across segments.
 
 Unless noted, input rows are `served_scores`: logged answers with `flagged` set by their run's policy.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import date_of, seconds_between
 from txrisk.functions.decisions import fraud_score
 from txrisk.functions.features import is_fraud, is_labelled, is_legit
-from txrisk.functions.numbers import finite, is_finite, money_total, sum_if
+from txrisk.functions.numbers import finite, is_finite, money_total
 from txrisk.operators.labels import with_corrected_label
 from txrisk.operators.running import sum_overall, sum_through, with_running
 from txrisk.operators.scores import flagged_share, outcomes
@@ -103,41 +103,6 @@ def restated_rates(served: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def compare_runs(served: DataFrame) -> DataFrame:
-    """For two runs that scored the same transactions: what both flagged, and what only one of them did.
-
-    A transaction is reduced to its pattern, one entry per serving run with that run's last decision.
-    Transactions are counted per pattern and only the few distinct patterns are expanded into pairs of
-    runs, so the log is never joined to itself.
-    """
-    last_answers = (
-        served.where(is_labelled())
-        .groupBy("tx_id", "run_id")
-        .agg(F.max_by("tx_fraud", "score_id").alias("tx_fraud"), F.max_by("flagged", "score_id").alias("flagged"))
-    )
-    patterns = (
-        last_answers.groupBy("tx_id", "tx_fraud")
-        .agg(F.sort_array(F.collect_list(F.struct("run_id", "flagged"))).alias("pattern"))
-        .where(F.size("pattern") > 1)
-        .groupBy("pattern", "tx_fraud")
-        .agg(F.count("*").alias("n"))
-    )
-    pairs = patterns.select("*", F.posexplode("pattern").alias("place", "a")).withColumn(
-        "b", F.explode(F.slice("pattern", F.col("place") + 2, F.size("pattern")))
-    )
-    classes = {"fraud": is_fraud(), "legit": is_legit()}
-    by_a, by_b = F.col("a.flagged"), F.col("b.flagged")
-    agreements = {"both": by_a & by_b, "only_a": by_a & ~by_b, "only_b": ~by_a & by_b}
-    return pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
-        *[sum_if(in_class, "n").alias(f"n_{label}") for label, in_class in classes.items()],
-        *[
-            sum_if(in_class & agreement, "n").alias(f"{label}_{name}")
-            for label, in_class in classes.items()
-            for name, agreement in agreements.items()
-        ],
-    )
-
-
 def score_drift(held_out: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each run's validation and test scores. Needs no labels."""
     slices = (VALIDATION, TEST)

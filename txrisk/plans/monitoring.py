@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import alerts, monitoring
+from txrisk.operators.comparison import compare_runs
 from txrisk.operators.rings import find_rings
 from txrisk.operators.scores import logged_decisions, scored, served_scores
 from txrisk.operators.splitting import TimeSplit
@@ -40,7 +41,7 @@ def metrics_after_label_corrections(spark: SparkSession, data_dir: str) -> DataF
 
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare models on the transactions that both scored, to decide whether a new one deserves promotion."""
-    return monitoring.compare_runs(_served(spark, data_dir))
+    return compare_runs(_served(spark, data_dir))
 
 
 def score_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
