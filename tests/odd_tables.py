@@ -71,6 +71,15 @@ POLICIES = [
     "",
     None,
 ]
+_ERRORS = [
+    "worker lost\n  at step_1, line 7\n  at step_2, line 14",
+    "worker lost\r\n\tat step_3, line 21\r\n",
+    'Traceback (most recent call last):\n  File "job.py", line 1\n    run()\nValueError: no rows\n',
+    "disque plein\n\n  at écriture\ncaused by:  quota",
+    "  at step_1, line 7",
+    "",
+    None,
+]
 _NUMBERS = ["0.5", "0.5", "0.25", " 7e-1 ", "+.75", "1.", "-3"]
 _ENTRY_VALUES = [*_NUMBERS, "1e999", "NaN", "inf", "1d", "0x10", "1_0", "0.5\n", "", None]
 _BROKEN_TIMES = [
@@ -202,6 +211,7 @@ def _run(draw: Random, number: int) -> dict:
         "auto_register": draw.random() < 0.8,
         "model_path": _sometimes(draw, f"models/{number}", None),
         "policy_json": POLICIES[number % len(POLICIES)],
+        "error_text": _ERRORS[number % len(_ERRORS)],
     }
 
 

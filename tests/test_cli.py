@@ -31,6 +31,8 @@ def test_from_the_raw_feed_to_decisions(spark, run, data_dir, tmp_path, capsys):
     run(f"merge-labels --input {table_path(data_dir, 'fraud_reports')} --table {features}")
     recording = "--experiment-name cards --run-name trial --auto-register"
     run(f"train --input {features} {tracking} {recording} --depths 3 --num-trees 5")
+    run(f"promote --input {features} {tracking} --model-name cards_model")
+    run(f"promote --model-version 1 {tracking} --model-name cards_model")
     run(f"score --input {features} {tracking} --model-name cards_model --output {tmp_path}/decisions")
     run(f"runs {tracking}")
     run(f"export-runs {tracking} --output {tmp_path}/exported")
@@ -39,6 +41,7 @@ def test_from_the_raw_feed_to_decisions(spark, run, data_dir, tmp_path, capsys):
     assert rows_of(policies.select("model_name", "policy_status")) == [("cards_model", "ok")]
     printed = capsys.readouterr().out
     assert "registered as cards_model version 1" in printed and "FINISHED" in printed
+    assert printed.count("Version 1 of cards_model is in service") == 2
     runs, decisions = TrackingStore(spark, f"{tmp_path}/tracking").runs(), spark.read.parquet(f"{tmp_path}/decisions")
     assert rows_of(runs.select("experiment", "run_name")) == [("cards", "trial")]
     assert sorted(rows_of(decisions.select("prediction").distinct())) == [(0.0,), (1.0,)]

@@ -6,17 +6,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables, write_table
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import area_under_pr, assert_matches_sql, assert_same_rows, connect
+from txrisk.jobs.feature_table import rebuild
 from txrisk.jobs.scoring import ServedModel
 from txrisk.jobs.training import TrainingJob, train
 from txrisk.models.forest import ForestSettings
-from txrisk.plans import streams, streams_sql
-from txrisk.schema import SchemaError
-from txrisk.sources.tables import table_path
+from txrisk.plans import feeds_sql, streams, streams_sql
+from txrisk.schema import FEATURE_TABLE_TYPES, SchemaError
+from txrisk.sources.tables import read_table, table_path
 from txrisk.sources.tracking import TrackingStore
 from txrisk.sources.versioned import VersionedTable
 from txrisk.streaming.runner import Pace
-from txrisk.streaming.scoring import StreamScorer
+from txrisk.streaming.scoring import FeedScorer, StreamScorer
 from txrisk.streaming.transactions import start_ingestion
 
 # Each stream, the tables it reads as streams, and the table after whose commit it is made to die.
@@ -133,3 +134,40 @@ def test_a_running_scorer_moves_to_a_new_model_and_policy_together(spark, data_d
     )
     assert first.policy.threshold != second.policy.threshold
     assert_same_rows(scorer.decisions.read().drop("batch_id"), before.union(after))
+
+
+def test_the_raw_feed_is_decided_once_on_what_was_known_on_arrival(
+    spark, trained, production_store, tmp_path, monkeypatch
+):
+    data_dir = tmp_path / "data"
+    scorer = FeedScorer(spark, production_store, trained.version.model_name, f"{tmp_path}/output")
+
+    def deliver_and_build(part):
+        deliver(data_dir, "card_transactions", part)
+        return {row[0]: row for row in connect(data_dir).sql(feeds_sql.BUILD_FEATURE_TABLE).fetchall()}
+
+    def run():
+        scorer.start(table_path(str(data_dir), "card_transactions")).awaitTermination()
+
+    history = deliver_and_build(0)
+    rebuild(scorer.features, read_table(spark, str(data_dir), "card_transactions"))
+    first_batch = deliver_and_build(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        die_after_commit(patch, "features")
+        run()
+    on_arrival = deliver_and_build(2) | first_batch
+    run()
+
+    decisions = scorer.decisions.read()
+    inputs = decisions.select(*FEATURE_TABLE_TYPES)
+    assert_same_rows(inputs, [row for tx_id, row in on_arrival.items() if tx_id not in history])
+    in_batch = ServedModel(trained.version, trained.model, trained.policy).decide(inputs)
+    assert_same_rows(decisions.where("NOT skipped").select(in_batch.columns), in_batch)
+    assert_matches_sql(scorer.features.read().select(*FEATURE_TABLE_TYPES), feeds_sql.BUILD_FEATURE_TABLE, data_dir)
+
+
+def test_the_model_finds_fraud_in_the_streamed_raw_feed(spark, data_dir):
+    decided = streams.stream_score_raw_transactions(spark, data_dir).toPandas()
+    assert sorted(decided.tx_id) == sorted(connect(data_dir).sql(streams_sql.STREAM_INGEST_TRANSACTIONS).df().tx_id)
+    labelled = decided[decided.tx_fraud.isin([0, 1]) & ~decided.skipped]
+    assert area_under_pr(labelled.tx_fraud, labelled.fraud_score) >= 3 * labelled.tx_fraud.mean()

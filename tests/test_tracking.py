@@ -59,6 +59,15 @@ def test_an_error_fails_the_run_and_reaches_the_caller(store, error):
     assert store.registry().isEmpty()
 
 
+def test_failures_are_grouped_by_their_message_and_made_good_by_a_retry(store):
+    for experiment in ("cards", "prepaid"):
+        with pytest.raises(ValueError), store.start_run(experiment):
+            raise ValueError("no data")
+    finish_run(store, "cards")
+    causes = run_history.failure_causes(store.runs()).select("cause", "n_runs", "n_experiments", "n_made_good")
+    assert rows_of(causes) == [("ValueError: no data", 2, 2, 1)]
+
+
 def test_a_run_that_cannot_be_registered_is_failed(store):
     with pytest.raises(ValueError, match="saved no model"), store.start_run("cards", auto_register=True):
         pass
@@ -79,6 +88,16 @@ def test_versions_count_per_experiment_and_only_when_asked(store):
     assert store.find_version("cards_model", 1) == runs[0].version
 
 
+def test_the_latest_version_serves_only_until_one_is_promoted(store):
+    first, second = (finish_run(store, "cards").version for _ in range(2))
+    assert store.serving_version("cards_model") == second
+    store.promote(second)
+    third = finish_run(store, "cards").version
+    assert (store.serving_version("cards_model"), store.serving_version("cards_model", 3)) == (second, third)
+    store.promote(first)
+    assert store.serving_version("cards_model") == first and store.promoted_number("prepaid_model") is None
+
+
 def test_one_run_of_an_experiment_holds_the_lease(store):
     with store.exclusive("cards", HOUR), store.exclusive("prepaid", HOUR):
         with pytest.raises(ActiveRunError), store.exclusive("cards", HOUR):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.jobs import daily, environment, feature_table, relabelling, scoring
 from txrisk.jobs.ingestion import TransactionTables
+from txrisk.jobs.promotion import Gate, promote_latest
 from txrisk.jobs.training import TrainedModel, TrainingJob, train, training_results
 from txrisk.models.forest import ForestSettings
 from txrisk.plans import (
@@ -32,7 +33,7 @@ from txrisk.sources.tracking import TrackingStore
 from txrisk.streaming import monitoring as stream_monitoring
 from txrisk.streaming import transactions as stream_transactions
 from txrisk.streaming.runner import Pace
-from txrisk.streaming.scoring import StreamScorer
+from txrisk.streaming.scoring import FeedScorer, StreamScorer
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -96,6 +97,13 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--date", type=date.fromisoformat, help="last date to see (default: today, UTC)")
     options.add_argument("--stale-after-hours", type=float, default=daily.STALE_AFTER / timedelta(hours=1))
 
+    options = add("promote", _promote, _tracking_option, _model_name_option)
+    modes = options.add_mutually_exclusive_group(required=True)
+    modes.add_argument("--input", help="feature table to compare the latest version and the one in service on")
+    modes.add_argument("--model-version", type=int, help="put this version into service unchecked, as for a rollback")
+    options.add_argument("--max-pr-auc-drop", type=float, default=Gate.max_pr_auc_drop)
+    options.add_argument("--max-fpr-rise", type=float, default=Gate.max_fpr_rise)
+
     add("runs", _runs, _tracking_option)
     add("export-runs", _export_runs, _tracking_option, _output_option)
 
@@ -121,7 +129,9 @@ def build_parser() -> ArgumentParser:
         add(name, _stream, _stream_options, about=about).set_defaults(start=start)
     add("stream-alert-rates", _stream_alert_rates, _stream_options).add_argument("--runs", required=True)
     add("stream-match-reports", _stream_match_reports, _stream_options).add_argument("--reports", required=True)
-    add("stream-score", _stream_score, _stream_options, _tracking_option, _model_options)
+
+    options = add("stream-score", _stream_score, _stream_options, _tracking_option, _model_options)
+    options.add_argument("--raw", action="store_true", help="the input is a raw feed; also maintain its feature table")
 
     options = add("plan", _plan)
     options.epilog = "\n".join(f"{name}\n    {plan.__doc__.splitlines()[0]}" for name, plan in plans().items())
@@ -167,9 +177,13 @@ def _training_options(parser: ArgumentParser) -> None:
     parser.add_argument("--num-trees", type=int, default=ForestSettings.num_trees)
 
 
-def _model_options(parser: ArgumentParser) -> None:
+def _model_name_option(parser: ArgumentParser) -> None:
     parser.add_argument("--model-name", default=DEFAULT_EXPERIMENT + MODEL_NAME_SUFFIX)
-    parser.add_argument("--model-version", type=int, help="default: the latest")
+
+
+def _model_options(parser: ArgumentParser) -> None:
+    _model_name_option(parser)
+    parser.add_argument("--model-version", type=int, help="default: the promoted version, or else the latest")
 
 
 def _stream_options(parser: ArgumentParser) -> None:
@@ -196,6 +210,17 @@ def _daily(spark: SparkSession, arguments: Namespace) -> None:
         _announce(trained)
 
 
+def _promote(spark: SparkSession, arguments: Namespace) -> None:
+    """Put the latest version into service if it holds up, or a named one regardless."""
+    store = TrackingStore(spark, arguments.tracking_uri)
+    if arguments.input is None:
+        store.promote(store.find_version(arguments.model_name, arguments.model_version))
+    else:
+        gate = Gate(arguments.max_pr_auc_drop, arguments.max_fpr_rise)
+        promote_latest(store, arguments.model_name, read_parquet(spark, arguments.input), gate).show(truncate=False)
+    print(f"Version {store.promoted_number(arguments.model_name)} of {arguments.model_name} is in service")
+
+
 def _runs(spark: SparkSession, arguments: Namespace) -> None:
     """Show the latest training runs."""
     results = training_results(TrackingStore(spark, arguments.tracking_uri))
@@ -258,9 +283,10 @@ def _stream_match_reports(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _stream_score(spark: SparkSession, arguments: Namespace) -> None:
-    """Score arriving feature files, moving to each new version unless one is named."""
+    """Score arriving files, following the version in service unless one is named."""
     store = TrackingStore(spark, arguments.tracking_uri)
-    scorer = StreamScorer(spark, store, arguments.model_name, arguments.output, arguments.model_version)
+    kind = FeedScorer if arguments.raw else StreamScorer
+    scorer = kind(spark, store, arguments.model_name, arguments.output, arguments.model_version)
     scorer.start(arguments.input, _pace(arguments)).awaitTermination()
 
 

@@ -35,8 +35,8 @@ class ServedModel:
 
     @classmethod
     def load(cls, store: TrackingStore, model_name: str, version: int | None = None) -> ServedModel:
-        """Load a version, by default the latest."""
-        found = store.find_version(model_name, version)
+        """Load a version, by default the promoted one or else the latest."""
+        found = store.serving_version(model_name, version)
         policy = DecisionPolicy.from_json(store.policy_json(found.run_id))
         return cls(found, store.model(found.run_id), policy)
 
@@ -52,6 +52,14 @@ class ServedModel:
         version = F.lit(self.version.model_version).cast("bigint").alias("model_version")
         return decided.select(*kept, "fraud_score", "threshold", "prediction", version)
 
+    def decide_or_skip(self, features: DataFrame) -> DataFrame:
+        """Every row of a stored feature table with its inputs and decision, or undecided and marked `skipped`."""
+        rows = features.select(*TRANSACTION_TYPES, *INPUTS)
+        decided = self.decide(spread(rows), *INPUTS).withColumn("skipped", F.lit(False))
+        undecided = {"threshold": self.policy.threshold, "model_version": self.version.model_version, "skipped": True}
+        skipped = rows.where(~is_valid()).withColumns({name: F.lit(value) for name, value in undecided.items()})
+        return decided.unionByName(skipped, allowMissingColumns=True)
+
 
 @dataclass(frozen=True)
 class ScoringResult:
@@ -82,7 +90,4 @@ def score_feed(feed: DataFrame, history: DataFrame, served: ServedModel, output_
     A transaction that the model cannot take is kept, marked `skipped` and left undecided.
     """
     features = materialize(with_features_after(history, feed).select(*TRANSACTION_TYPES, *INPUTS))
-    decided = served.decide(spread(features), *INPUTS).withColumn("skipped", F.lit(False))
-    undecided = {"threshold": F.lit(served.policy.threshold), "skipped": F.lit(True)}
-    skipped = features.where(~is_valid()).withColumns(undecided)
-    return write_parquet(decided.unionByName(skipped, allowMissingColumns=True), output_path)
+    return write_parquet(served.decide_or_skip(features), output_path)

@@ -1,13 +1,16 @@
-"""Checks on a delivered feature export that go beyond nulls and types."""
+"""Checks on delivered features and on the raw feed that go beyond nulls and types."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import date_of
+from txrisk.functions.clock import date_of, seconds_between
+from txrisk.functions.features import is_fraud
 from txrisk.operators.activity import with_activity
 from txrisk.operators.joins import Lookup
+from txrisk.operators.running import max_through, with_running
+from txrisk.operators.transactions import clean_transactions
 
 # Each rule: the columns it needs to be finite, and what must then hold.
 FEATURE_RULES = {
@@ -98,6 +101,26 @@ def daily_coverage(rows: DataFrame) -> DataFrame:
     return coverage.dropna(subset="n_rows")
 
 
+def incomplete_on_arrival(feed: DataFrame) -> DataFrame:
+    """Per date, the transactions that were received before an earlier one of their customer and date.
+
+    Scored on arrival, they get lower daily counts and sums than training later sees for them. The wait is
+    how much longer it took until the last of those earlier transactions was received.
+    """
+    keys, order = ["customer_id", "tx_date"], ["tx_datetime", "tx_id"]
+    dated = clean_transactions(feed).withColumn("tx_date", date_of("tx_datetime"))
+    arrivals = dated.select(*keys, *order, "tx_fraud", "received_at")
+    completed = with_running(arrivals, keys, order, complete_at=max_through("received_at"))
+    wait = seconds_between(F.col("received_at"), F.col("complete_at"))
+    return completed.groupBy("tx_date").agg(
+        F.count("*").alias("n_transactions"),
+        F.count_if(wait > 0).alias("n_incomplete"),
+        F.count_if(is_fraud()).alias("n_fraud"),
+        F.count_if(is_fraud() & (wait > 0)).alias("n_fraud_incomplete"),
+        F.max(wait).alias("longest_wait_seconds"),
+    )
+
+
 def _breaks(columns: tuple[str, ...], condition: str) -> str:
     checkable = " AND ".join(f"abs(double({name})) < double('Infinity')" for name in columns)
     return f"CASE WHEN {checkable} THEN NOT ({condition.format(*columns)}) END"

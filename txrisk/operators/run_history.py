@@ -15,6 +15,9 @@ from txrisk.runs import DEFAULT_RUN_NAME, FAILED, FINISHED, METRIC, PARAM, RUN_M
 
 _RUN_HEADER = ("run_id", "experiment", "run_name", "status", "started_at", "ended_at")
 
+# The lines of a stack trace: its heading and its indented frames.
+_TRACE_LINE = r"(?dm)^(Traceback |[ \t]).*"
+
 
 def winning_entries(entries: DataFrame) -> DataFrame:
     """The value that stands for each run, kind and name: the last one logged, by time and then id."""
@@ -111,6 +114,27 @@ def experiment_health(runs: DataFrame) -> DataFrame:
     return health.withColumn("days_since_success", F.datediff(now.cast("date"), date_of("last_success_at")))
 
 
+def failure_causes(runs: DataFrame) -> DataFrame:
+    """Failed runs by their error without its stack trace: how many, how costly, and how many a retry made good.
+
+    A failure is made good if a run of its experiment that started later on the same date finished.
+    """
+    day = ["experiment", "date"]
+    dated = runs.withColumn("date", date_of("started_at"))
+    successes = dated.where(F.col("status") == FINISHED).groupBy(*day).agg(F.max("started_at").alias("succeeded_at"))
+    message = F.trim(F.regexp_replace(F.regexp_replace("error_text", _TRACE_LINE, ""), r"[ \r\n]+", " "))
+    cause = F.coalesce(F.nullif(message, F.lit("")), F.lit("unknown")).alias("cause")
+    failures = dated.where(F.col("status") == FAILED).select(*day, "started_at", "ended_at", cause)
+    by_cause = Lookup(successes, day).join(failures, "left").groupBy("cause")
+    return by_cause.agg(
+        F.count("*").alias("n_runs"),
+        F.count_distinct("experiment").alias("n_experiments"),
+        F.count_if(F.col("succeeded_at") > F.col("started_at")).alias("n_made_good"),
+        F.sum(seconds_between(F.col("started_at"), F.col("ended_at"))).alias("seconds_lost"),
+        F.max("started_at").alias("last_seen_at"),
+    )
+
+
 def _logged(kind: str, name: str, sql_type: str = "double") -> Column:
     """Aggregate: a run's winning value of one entry, null if it was never logged or is not of that type."""
     text = F.expr(f"max(entry_value) FILTER (WHERE entry_kind = '{kind}' AND entry_name = '{name}')")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import date_of, days, wall_clock
 from txrisk.functions.features import is_fraud, is_labelled, is_valid
+from txrisk.functions.numbers import sum_if
 from txrisk.operators.joins import Lookup
 from txrisk.operators.running import sum_through, with_running
 from txrisk.schema import TIME_COLUMN
@@ -114,6 +115,38 @@ def summarize_slices(rows: DataFrame, split: TimeSplit) -> DataFrame:
     return summary.withColumn("fraud_share", F.try_divide("n_fraud", "n_rows"))
 
 
+def overlap_with_train(rows: DataFrame, split: TimeSplit) -> DataFrame:
+    """Per held-out slice and id column, how much of the slice is on ids that train holds as well.
+
+    A shared tx_id is a leak. `n_known_fraud` is fraud on an id with fraud in train: a card or terminal that
+    may be blocked by now, so that catching it flatters recall. The slices meet in one aggregate, not in a join.
+    """
+    id_columns = ["tx_id", "customer_id", "terminal_id"]
+    ids = split.with_name(rows).unpivot(["split_name", "tx_fraud"], id_columns, "id_column", "id")
+
+    def counts(name: str) -> Column:
+        inside = F.col("split_name") == name
+        sizes = F.count_if(inside).alias("n_rows"), F.count_if(inside & is_fraud()).alias("n_fraud")
+        return F.struct(F.lit(name).alias("split_name"), *sizes)
+
+    held_out = (
+        ids.dropna(subset="id")
+        .groupBy("id_column", "id")
+        .agg(counts(TRAIN).alias("train"), F.array(counts(VALIDATION), counts(TEST)).alias("later"))
+        .select("id_column", "train", F.inline("later"))
+        .where("n_rows > 0")
+    )
+    in_train = F.col("train.n_rows") > 0
+    return held_out.groupBy("split_name", "id_column").agg(
+        F.count("*").alias("n_ids"),
+        F.count_if(in_train).alias("n_known_ids"),
+        F.sum("n_rows").alias("n_rows"),
+        sum_if(in_train, "n_rows").alias("n_known_rows"),
+        F.sum("n_fraud").alias("n_fraud"),
+        sum_if(F.col("train.n_fraud") > 0, "n_fraud").alias("n_known_fraud"),
+    )
+
+
 def daily_split_plan(rows: DataFrame, validation_days: int = VALIDATION_DAYS, test_days: int = TEST_DAYS) -> DataFrame:
     """For each date in the table, the slice sizes and class weights of a training run made on that date.
 

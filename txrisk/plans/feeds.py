@@ -10,6 +10,7 @@ from txrisk.jobs.feature_table import apply_load, open_feature_table, rebuild
 from txrisk.jobs.ingestion import TransactionTables
 from txrisk.jobs.relabelling import merge_reports
 from txrisk.operators import legacy
+from txrisk.operators.audits import incomplete_on_arrival
 from txrisk.operators.labels import overturned_labels, report_delays, with_label_history
 from txrisk.operators.splitting import TimeSplit
 from txrisk.operators.transactions import TRANSACTION_IDENTITY
@@ -60,6 +61,11 @@ def feature_table_late_upsert(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
+def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's transactions would be scored on incomplete features because earlier ones came late."""
+    return incomplete_on_arrival(read_table(spark, data_dir, "card_transactions"))
+
+
 def legacy_export_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Migrate the old export to the training schema, quarantine the rest, and show the features filled in."""
     export = read_table(spark, data_dir, "tx_features_legacy")

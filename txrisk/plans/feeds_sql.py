@@ -50,6 +50,16 @@ SELECT when_loaded.*, customer_tx_count_today, customer_seconds_since_prev_tx, c
        customer_amount_sum_1h, customer_unique_terminals_24h
 FROM when_loaded JOIN ({BUILD_FEATURE_TABLE}) USING (tx_id)"""
 
+LATE_ARRIVAL_IMPACT = f"""
+WITH {CLEAN},
+waits AS (
+    SELECT *, (epoch_us(max(received_at) OVER today) - epoch_us(received_at)) / 1e6 AS wait
+    FROM clean {CUSTOMER_WINDOWS})
+SELECT tx_datetime::DATE AS tx_date, count(*) AS n_transactions, count(*) FILTER (wait > 0) AS n_incomplete,
+       count(*) FILTER (tx_fraud = 1) AS n_fraud, count(*) FILTER (tx_fraud = 1 AND wait > 0) AS n_fraud_incomplete,
+       max(wait) AS longest_wait_seconds
+FROM waits GROUP BY tx_date"""
+
 LEGACY_EXPORT_BACKFILL = f"""
 WITH spelled AS (SELECT *, replace(trim(tx_datetime, ' '), 'T', ' ') AS spelling FROM tx_features_legacy),
 parsed AS (SELECT * REPLACE (try_strptime(spelling, '%Y-%m-%d %H:%M:%S') AS tx_datetime) FROM spelled),

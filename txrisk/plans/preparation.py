@@ -17,6 +17,7 @@ from txrisk.operators.splitting import (
     VALIDATION_DAYS,
     TimeSplit,
     daily_split_plan,
+    overlap_with_train,
     summarize_slices,
     train_slice,
 )
@@ -74,6 +75,12 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_slices(rows, TimeSplit.of(rows))
 
 
+def held_out_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of validation and test is on transactions, customers and terminals that train knows already."""
+    rows = read_table(spark, data_dir, "tx_features")
+    return overlap_with_train(rows, TimeSplit.of(rows))
+
+
 def rolling_split_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slices and class weights that a daily training run would have had on each day of the history."""
     return daily_split_plan(read_table(spark, data_dir, "tx_features"))

@@ -71,3 +71,18 @@ SELECT tx_datetime::DATE AS tx_date, count(*) AS n_rows, count(DISTINCT tx_id) A
        count(DISTINCT customer_id) AS n_customers, count(*) FILTER (tx_fraud = 1) AS n_fraud,
        round(coalesce(sum(tx_amount) FILTER (isfinite(tx_amount)), 0), 4) AS amount
 FROM tx_features WHERE tx_datetime::DATE BETWEEN '2024-11-20' AND '2024-11-24' GROUP BY tx_date"""
+
+HELD_OUT_OVERLAP = f"""
+WITH {FEATURED},
+ids AS (
+    SELECT split_name, tx_fraud, unnest(['tx_id', 'customer_id', 'terminal_id']) AS id_column,
+           unnest([tx_id, customer_id, terminal_id]) AS id
+    FROM featured),
+train AS (
+    SELECT id_column, id, true AS known, bool_or(tx_fraud = 1) AS defrauded
+    FROM ids WHERE split_name = 'train' GROUP BY id_column, id)
+SELECT split_name, id_column, count(DISTINCT id) AS n_ids, count(DISTINCT id) FILTER (known) AS n_known_ids,
+       count(*) AS n_rows, count(*) FILTER (known) AS n_known_rows, count(*) FILTER (tx_fraud = 1) AS n_fraud,
+       count(*) FILTER (tx_fraud = 1 AND defrauded) AS n_known_fraud
+FROM ids LEFT JOIN train USING (id_column, id)
+WHERE split_name <> 'train' AND id IS NOT NULL GROUP BY split_name, id_column"""

@@ -12,7 +12,7 @@ from txrisk.plans.training import DECISION_COLUMNS, open_store, train_production
 from txrisk.sources.scratch import output_folder
 from txrisk.sources.tables import table_path
 from txrisk.streaming import monitoring, transactions
-from txrisk.streaming.scoring import StreamScorer
+from txrisk.streaming.scoring import FeedScorer, StreamScorer
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,3 +67,12 @@ def stream_score_with_model(spark: SparkSession, data_dir: str, output_dir: str
     scorer = StreamScorer(spark, store, version.model_name, folder, version.model_version)
     scorer.start(table_path(data_dir, "tx_features")).awaitTermination()
     return scorer.decisions.read().select(*DECISION_COLUMNS)
+
+
+def stream_score_raw_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train on the history, then derive features from the streamed raw feed and decide on each transaction once."""
+    folder = output_folder(spark, output_dir, "stream")
+    store = open_store(spark, folder)
+    scorer = FeedScorer(spark, store, train_production_model(data_dir, store).version.model_name, folder)
+    scorer.start(table_path(data_dir, "card_transactions")).awaitTermination()
+    return scorer.decisions.read().select(*DECISION_COLUMNS, "skipped", "model_version")

@@ -37,6 +37,11 @@ def experiment_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history.experiment_health(read_table(spark, data_dir, "training_runs"))
 
 
+def run_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why training runs fail, how much cluster time each cause wastes, and whether a retry the same day cures it."""
+    return run_history.failure_causes(read_table(spark, data_dir, "training_runs"))
+
+
 def register_model_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every finished run that asked for it the next version, in a stored copy of the registry."""
     registry = VersionedTable(spark, output_folder(spark, output_dir, "registry"))

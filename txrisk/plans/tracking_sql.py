@@ -77,3 +77,18 @@ SELECT experiment, count(*) AS n_runs, count(*) FILTER (status = 'FINISHED') AS
        count(*) FILTER (status = 'FAILED' AND (started_at > last_success_at) IS NOT FALSE) AS n_failed_since,
        (newest::DATE - last_success_at::DATE)::INT AS days_since_success
 FROM runs GROUP BY experiment, newest, last_success_at"""
+
+RUN_FAILURE_CAUSES = r"""
+WITH failures AS (
+    SELECT *, [line FOR line IN string_split(error_text, chr(10))
+               IF line[1] NOT IN (' ', chr(9)) AND NOT starts_with(line, 'Traceback ')] AS message,
+           EXISTS (FROM training_runs AS retry
+                   WHERE retry.experiment = failed.experiment AND retry.status = 'FINISHED'
+                     AND retry.started_at > failed.started_at AND retry.started_at::DATE = failed.started_at::DATE)
+               AS made_good
+    FROM training_runs AS failed WHERE status = 'FAILED')
+SELECT coalesce(nullif(trim(regexp_replace(array_to_string(message, ' '), '[ \r]+', ' ', 'g'), ' '), ''), 'unknown')
+           AS cause,
+       count(*) AS n_runs, count(DISTINCT experiment) AS n_experiments, count(*) FILTER (made_good) AS n_made_good,
+       sum((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) AS seconds_lost, max(started_at) AS last_seen_at
+FROM failures GROUP BY cause"""

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from txrisk.jobs.daily import train_for_date
 from txrisk.jobs.feature_table import open_feature_table, rebuild
+from txrisk.jobs.promotion import promote_latest
 from txrisk.jobs.scoring import ServedModel, score_feed, score_table
 from txrisk.jobs.training import TrainedModel, TrainingJob, train, training_results
 from txrisk.operators.splitting import TimeSplit
-from txrisk.runs import DEFAULT_EXPERIMENT, DEVELOPMENT_EXPERIMENT, METRIC, PARAM, RUN_METRICS, TAG
+from txrisk.runs import DEFAULT_EXPERIMENT, DEVELOPMENT_EXPERIMENT, METRIC, MODEL_NAME_SUFFIX, PARAM, RUN_METRICS, TAG
 from txrisk.schema import RATIO_INPUTS, SchemaError
 from txrisk.sources.scratch import output_folder
 from txrisk.sources.tables import read_table, table_path
@@ -55,6 +56,16 @@ def retrain_daily_with_restart(spark: SparkSession, data_dir: str, output_dir: s
     return results.select("run_date", "run_id", "status", "model_version", *slices, *figures)
 
 
+def promote_model_version(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train as of last week and as of today, and put today's version into service only if it holds up on new rows."""
+    store = open_store(spark, output_folder(spark, output_dir, "promotion"))
+    rows = read_table(spark, data_dir, "tx_features")
+    last_date = TimeSplit.of(rows).require_rows().latest.date()
+    for run_date in (last_date - timedelta(weeks=1), last_date):
+        train_for_date(spark, TrainingJob(table_path(data_dir, "tx_features")), store, run_date)
+    return promote_latest(store, DEFAULT_EXPERIMENT + MODEL_NAME_SUFFIX, rows)
+
+
 def retrain_failure_record(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start the job on the old export, which lacks columns, and show what the store holds about the failed run."""
     store = open_store(spark, output_folder(spark, output_dir, "training"))

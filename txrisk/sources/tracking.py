@@ -4,6 +4,7 @@
     <root>/training_runs/<experiment>/<run id>-<n>.json     a run's state; its last record stands
     <root>/run_entries/<experiment>/<run id>-<n>.json       tags, parameters and metrics
     <root>/model_registry/<model>/<version>.json
+    <root>/promotions/<model>/<n>.json                      a version put into service; the last stands
     <root>/artifacts/<run id>/                              decision_policy.json and model/
 
 Records are JSON lines that are written once and read as Spark tables. They are written without a Spark
@@ -136,6 +137,21 @@ class TrackingStore:
             raise LookupError(f"{model_name} has no version {version or 'yet'}")
         return ModelVersion(**json.loads(versions.read(document)))
 
+    def promote(self, version: ModelVersion) -> None:
+        """Put a version into service, where it stays until another is promoted. An older one is a rollback."""
+        promotions = self._promotions(version.model_name)
+        promotions.create(numbered(promotions.last_number() + 1), _json_line({**asdict(version), "created_at": _now()}))
+
+    def promoted_number(self, model_name: str) -> int | None:
+        """The number of the version promoted last, None if the model has never had one."""
+        promotions = self._promotions(model_name)
+        last = promotions.last_number()
+        return json.loads(promotions.read(numbered(last)))["model_version"] if last else None
+
+    def serving_version(self, model_name: str, version: int | None = None) -> ModelVersion:
+        """The version to score with: the one named, else the promoted one, else the latest."""
+        return self.find_version(model_name, self.promoted_number(model_name) if version is None else version)
+
     def policy_json(self, run_id: str) -> str:
         return (self.root / f"artifacts/{run_id}").read(POLICY_FILE)
 
@@ -190,6 +206,9 @@ class TrackingStore:
     def _versions(self, model_name: str) -> Folder:
         return self.root / _subfolder("model_registry", model_name)
 
+    def _promotions(self, model_name: str) -> Folder:
+        return self.root / _subfolder("promotions", model_name)
+
     def _table(self, name: str, schema: str) -> DataFrame:
         folder = self.root / name
         reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, mode="FAILFAST")

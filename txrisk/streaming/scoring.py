@@ -1,4 +1,4 @@
-"""Scoring feature files as they arrive."""
+"""Scoring feature files, or the raw feed, as they arrive."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txrisk.jobs.feature_table import apply_load, open_feature_table
 from txrisk.jobs.scoring import ServedModel
 from txrisk.session import spread
 from txrisk.sources.tracking import TrackingStore
@@ -20,11 +21,13 @@ log = logging.getLogger(__name__)
 class StreamScorer:
     """Appends a decision for every valid arriving row to the table `decisions`.
 
-    With a `version` it serves that one. Without, it checks the registry before each batch and moves to a
-    newer version without a stop. A batch is decided by one model and that model's own policy, and every
-    row names the version behind it.
+    With a `version` it serves that one. Without, it looks up the promoted version, or else the latest, before
+    each batch and moves to it without a stop. A batch is decided by one model and that model's own policy,
+    and every row names the version behind it.
     """
 
+    _source_table = "tx_features"
+
     def __init__(
         self, spark: SparkSession, store: TrackingStore, model_name: str, output_dir: str, version: int | None = None
     ):
@@ -36,17 +39,40 @@ class StreamScorer:
         self._served = ServedModel.load(store, model_name, version)
 
     def start(self, source: str, pace: Pace = Pace()) -> StreamingQuery:
-        rows = read_stream(self.spark, source, "tx_features", pace)
+        rows = read_stream(self.spark, source, self._source_table, pace)
         return start(rows, self.update, self.output_dir, pace)
 
     def update(self, batch: DataFrame, load: int) -> None:
         if not self.decisions.has_load(load):
-            decided = self._current().decide(spread(batch))
+            decided = self._decide(batch, load)
             self.decisions.append(decided.withColumn("batch_id", F.lit(load).cast("bigint")), load)
 
+    def _decide(self, batch: DataFrame, load: int) -> DataFrame:
+        return self._current().decide(spread(batch))
+
     def _current(self) -> ServedModel:
-        wanted = self._store.find_version(self._served.version.model_name, self._pinned_version)
+        wanted = self._store.serving_version(self._served.version.model_name, self._pinned_version)
         if wanted != self._served.version:
             log.info("Moving to version %d of %s", wanted.model_version, wanted.model_name)
             self._served = ServedModel.load(self._store, wanted.model_name, wanted.model_version)
         return self._served
+
+
+class FeedScorer(StreamScorer):
+    """Decides once on every usable transaction of the raw feed, and keeps the table `features` current for training.
+
+    A decision is stored with the inputs as they stood when its batch arrived. A late transaction revises the
+    features of the ones after it, but not what was decided about them.
+    """
+
+    _source_table = "card_transactions"
+
+    @property
+    def features(self) -> VersionedTable:
+        return open_feature_table(self.spark, f"{self.output_dir}/features")
+
+    def _decide(self, batch: DataFrame, load: int) -> DataFrame:
+        table = self.features
+        apply_load(table, batch, load)
+        arrived = table.read(table.partitions_of(batch)).where(F.col("load_number") == load)
+        return self._current().decide_or_skip(arrived)
