@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables, write_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from txrisk.jobs import feature_table
 from txrisk.jobs.feature_table import apply_load, open_feature_table, rebuild
 from txrisk.jobs.ingestion import TransactionTables
 from txrisk.jobs.relabelling import merge_reports
@@ -19,7 +20,7 @@ from txrisk.schema import FEATURE_TABLE_TYPES, SchemaError, require_columns
 from txrisk.sources.files import Folder, numbered
 from txrisk.sources.scratch import shared_folder
 from txrisk.sources.tables import declared_schema, read_parquet, read_table, small_table, write_parquet
-from txrisk.sources.versioned import VersionedTable
+from txrisk.sources.versioned import ConcurrentWriteError, VersionedTable
 
 
 @pytest.fixture
@@ -190,6 +191,25 @@ def test_older_reports_do_not_overturn_the_labels_of_a_build(spark, odd_dir, tmp
     assert_same_rows(stored.read().select(built.columns), built)
 
 
+def test_a_load_does_not_undo_labels_that_were_merged_while_it_ran(spark, tmp_path, monkeypatch):
+    def feed(tx_id):
+        at = datetime(2024, 12, 1, 10, tx_id)
+        return small_table(spark, [(tx_id, 1, 1, at, 0, 5.0, at)], declared_schema("card_transactions"))
+
+    def merge_meanwhile(rows):
+        report = small_table(spark, [(1, 1, datetime(2024, 12, 2), 1, None, None)], declared_schema("fraud_reports"))
+        merge_reports(open_feature_table(spark, str(tmp_path)), report)
+        return with_features(rows)
+
+    stored, with_features = open_feature_table(spark, str(tmp_path)), feature_table.with_features
+    apply_load(stored, feed(1), 1)
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
+        patch.setattr(feature_table, "with_features", merge_meanwhile)
+        apply_load(stored, feed(2), 2)
+    apply_load(stored, feed(2), 2)
+    assert_same_rows(stored.read().select("tx_id", "tx_fraud"), [(1, 1), (2, 0)])
+
+
 def test_registering_again_adds_nothing(spark, odd_dir, tmp_path):
     first = tracking.register_model_versions(spark, odd_dir, str(tmp_path))
     second = tracking.register_model_versions(spark, odd_dir, str(tmp_path))

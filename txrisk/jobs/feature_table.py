@@ -43,6 +43,11 @@ def apply_load(table: VersionedTable, feed: DataFrame, load_number: int) -> None
     if table.has_load(load_number):
         log.warning("Skipping load %d: %s already holds it or a later one", load_number, table.path)
         return
+    with table.revising():
+        table.upsert(_new_and_revised(table, feed, load_number), ["tx_id"], load_number)
+
+
+def _new_and_revised(table: VersionedTable, feed: DataFrame, load_number: int) -> DataFrame:
     marks = {"load_number": F.lit(load_number), "count_today_when_loaded": F.lit(None).cast("bigint")}
     rows = feed.select(*FEED_COLUMNS).where(is_usable()).withColumns({**marks, "revised": F.lit(True)})
     if table.exists():
@@ -51,8 +56,7 @@ def apply_load(table: VersionedTable, feed: DataFrame, load_number: int) -> None
         rows = materialize(new.unionByName(neighbours, allowMissingColumns=True))
     first_count = F.when(F.col("load_number") == load_number, F.col("customer_tx_count_today"))
     revised = with_features(rows).where("revised").drop("revised")
-    revised = revised.withColumn("count_today_when_loaded", F.coalesce("count_today_when_loaded", first_count))
-    table.upsert(revised, ["tx_id"], load_number)
+    return revised.withColumn("count_today_when_loaded", F.coalesce("count_today_when_loaded", first_count))
 
 
 def _stored_neighbours(table: VersionedTable, new: DataFrame) -> DataFrame:

@@ -14,5 +14,6 @@ from txrisk.sources.versioned import VersionedTable
 def register_due_runs(registry: VersionedTable, runs: DataFrame) -> DataFrame:
     """Append a version for every run that is due one, and return the new rows. A second call adds nothing."""
     now = wall_clock(datetime.now(UTC).replace(tzinfo=None))
-    registry.append(next_versions(runs, registry.read()).withColumn("created_at", now))
-    return registry.last_written()
+    with registry.revising():
+        registry.append(next_versions(runs, registry.read()).withColumn("created_at", now))
+        return registry.last_written()

@@ -19,6 +19,7 @@ def merge_reports(table: VersionedTable, reports: DataFrame, initial_rows: DataF
     if initial_rows is not None and not table.exists():
         table.replace(apply_verdicts(with_label_history(initial_rows), verdicts))
         return
-    outdated = table.partitions_of(verdicts.join(with_label_history(table.read())).where(has_newer_verdict()))
-    if outdated:
-        table.replace(apply_verdicts(with_label_history(table.read(outdated)), verdicts), outdated)
+    with table.revising():
+        outdated = table.partitions_of(verdicts.join(with_label_history(table.read())).where(has_newer_verdict()))
+        if outdated:
+            table.replace(apply_verdicts(with_label_history(table.read(outdated)), verdicts), outdated)

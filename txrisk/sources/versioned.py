@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,10 @@ _NO_VALUE = "none"
 _MERGED = "merged"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed the table first. This job's change was not applied, and it may be run again."""
+
+
 @dataclass(frozen=True)
 class _Commit:
     """A version of a table: the `folders` that hold its rows, and those `written` by its latest change."""
@@ -60,6 +65,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self._partition = None if partition is None else F.coalesce(partition.cast("string"), F.lit(_NO_VALUE))
         self._commits = Folder(spark, f"{self.path}/_commits")
+        self._pinned: _Commit | None = None
 
     def exists(self) -> bool:
         return self._commits.has(numbered(1))
@@ -102,6 +108,16 @@ class VersionedTable:
         seen = offered.join(self.read(self.partitions_of(offered.rows)).select(*keys), "left_semi")
         return offered.rows.join(seen, list(keys), "left_anti").select(rows.columns)
 
+    @contextmanager
+    def revising(self) -> Iterator[None]:
+        """Read and change one version: if another job commits meanwhile, the change fails instead of undoing it."""
+        outermost, self._pinned = self._pinned is None, self._head()
+        try:
+            yield
+        finally:
+            if outermost:
+                self._pinned = None
+
     def replace(self, rows: DataFrame, partitions: Collection[object] | None = None, load: int | None = None) -> None:
         """Put `rows` in the place of the named partitions, or of the whole table."""
         head = self._head()
@@ -128,13 +144,14 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: int | None = None) -> None:
         """Insert `rows`, each in the place of any stored rows with its keys."""
-        if not self.exists():
-            self.replace(rows, load=load)
-        elif not self.has_load(load):
-            rows = materialize(rows)
-            touched = self.partitions_of(rows)
-            others = Lookup(rows.select(*keys).distinct(), keys).join(self.read(touched), "left_anti")
-            self.replace(rows.unionByName(others, allowMissingColumns=True), touched, load)
+        with self.revising():
+            if not self.exists():
+                self.replace(rows, load=load)
+            elif not self.has_load(load):
+                rows = materialize(rows)
+                touched = self.partitions_of(rows)
+                others = Lookup(rows.select(*keys).distinct(), keys).join(self.read(touched), "left_anti")
+                self.replace(rows.unionByName(others, allowMissingColumns=True), touched, load)
 
     def _merge_appends(self) -> None:
         """Keep a stream's many small batches from slowing every read. A row is rewritten at most once."""
@@ -147,11 +164,17 @@ class VersionedTable:
             self._publish(_Commit(head.version + 1, head.load, head.schema, folders, head.written))
 
     def _head(self) -> _Commit:
+        if self._pinned is not None:
+            return self._pinned
         version = self.version()
         return _Commit(**json.loads(self._commits.read(numbered(version)))) if version else _Commit()
 
     def _publish(self, commit: _Commit) -> None:
-        self._commits.create(numbered(commit.version), json.dumps(asdict(commit)))
+        try:
+            self._commits.create(numbered(commit.version), json.dumps(asdict(commit)))
+        except FileExistsError as taken:
+            raise ConcurrentWriteError(f"another job wrote version {commit.version} of {self.path}") from taken
+        self._pinned = self._pinned and commit
 
     def _scan(self, head: _Commit, folders: Sequence[str]) -> DataFrame:
         if head.schema is None:
