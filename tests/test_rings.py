@@ -4,8 +4,9 @@ from random import Random
 
 import pytest
 
-from tests.support import rows_of
-from txrisk.operators.rings import connected_components, find_rings
+from tests.support import rows_of, session_settings
+from txrisk.operators.components import EDGES_PER_TASK_SETTING, smallest_reachable
+from txrisk.operators.rings import find_rings
 from txrisk.sources.tables import small_table
 
 
@@ -18,17 +19,19 @@ def by_merging_sets(edges):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_long_chain_a_star_and_scattered_edges(spark):
+@pytest.mark.parametrize("edges_per_task", ["400", "500000"])
+def test_a_long_chain_a_star_and_scattered_edges(spark, edges_per_task):
     draw = Random(2)
     chain = [(node, node + 1) for node in range(-1500, -1)]
     star = [(5000, node) for node in range(5000, 6500)]
     scattered = [(draw.randrange(1000), draw.randrange(1000)) for _ in range(500)]
     edges = chain + star + scattered + scattered[:50]
     found = {}
-    for node, component in rows_of(connected_components(small_table(spark, edges, "a bigint, b bigint"))):
-        found.setdefault(component, []).append(node)
+    with session_settings(spark, {EDGES_PER_TASK_SETTING: edges_per_task}):
+        for node, component in rows_of(smallest_reachable(small_table(spark, edges, "a bigint, b bigint"))):
+            found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == by_merging_sets(edges)
-    assert all(component in nodes for component, nodes in found.items())
+    assert all(component == min(nodes) for component, nodes in found.items())
 
 
 def test_a_customer_and_a_terminal_with_one_number_are_not_linked(spark):
