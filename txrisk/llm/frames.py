@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txrisk.operators.joins import Lookup
+
 # A list of ids is broadcast up to this length (16 MB of ids) and shuffled beyond it.
 MAX_BROADCAST_IDS = 2_000_000
 MAX_LABELS = 1_000
@@ -73,7 +75,7 @@ def rank_within(rows: DataFrame, group: Column, sizes: Mapping[int, int], order:
 def tiles(members: DataFrame, weight: Column, is_query: Column, block_weight: int) -> DataFrame:
     """Let each group's query rows meet all its rows, in tiles of bounded size.
 
-    `members` has the columns `group` and `id`, and is read three times. A group's queries are hashed into
+    `members` has the columns `group` and `id`, and should be stored. A group's queries are hashed into
     blocks of about `block_weight`, and so are all its rows. The result has each row once for each tile
     (`group`, `query_block`, `index_block`) and side (`is_query`) that it is on. Groups without queries vanish.
     """
@@ -81,7 +83,7 @@ def tiles(members: DataFrame, weight: Column, is_query: Column, block_weight: in
         F.ceil(F.sum(F.when(is_query, weight)) / block_weight).alias("query_blocks"),
         F.ceil(F.sum(weight) / block_weight).alias("index_blocks"),
     )
-    sized = members.join(blocks.where("query_blocks > 0"), "group")
+    sized = Lookup(blocks.where("query_blocks > 0"), ["group"]).join(members)
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(

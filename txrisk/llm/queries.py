@@ -6,18 +6,28 @@ shows how well the model does on documents it has not seen.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.llm.bpe import WordBpe, encode_documents
+from txrisk.llm.embeddings import near_duplicate_vectors
+from txrisk.llm.jaccard import JaccardJoin
 from txrisk.llm.language import fit_language_model, identify_language
 from txrisk.llm.licenses import labels_of, scan_licenses
+from txrisk.llm.packing import cut_pieces, pack_pieces
 from txrisk.llm.quality import fit_quality_model, score_quality
 from txrisk.llm.repetition import apply_repetition_rules
 from txrisk.llm.sharding import assign_shards
+from txrisk.llm.toxicity import fit_toxicity_model, score_toxicity
 from txrisk.session import spread
 from txrisk.sources.tables import table_path
 
 N_SHARDS = 8
+VOCABULARY_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT_ID = 1
 
 # The held-out folds, as (number of folds, fold).
 LANGUAGE_FOLD = (4, 2)
@@ -34,6 +44,17 @@ def training_labels(spark: SparkSession, data_dir: str, held_out: tuple[int, int
     return _read(spark, data_dir, "labels").where(~in_fold(*held_out))
 
 
+def production_vocabulary(tokenizer_dir: str | None = None) -> WordBpe:
+    """The vocabulary in the given folder, or else in the one that the variable `TOKENIZER_DIR` names."""
+    return WordBpe.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document goes, with a checksum in place of its ids."""
+    pieces = cut_pieces(docs, production_vocabulary(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the documents that state theirs."""
     held_out = in_fold(*LANGUAGE_FOLD)
@@ -57,6 +78,24 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from the labelled ones."""
+    model = fit_toxicity_model(_read(spark, data_dir, "documents"), training_labels(spark, data_dir, TOXICITY_FOLD))
+    scored = score_toxicity(_texts(spark, data_dir), model)
+    return scored.select("doc_id", in_fold(*TOXICITY_FOLD).alias("held_out"), "score", "predicted")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text that they decode to."""
+    encoded = encode_documents(_texts(spark, data_dir), production_vocabulary(), round_trip=True)
+    return encoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9, its component, and whether it is the one kept of that."""
+    return near_duplicate_vectors(_read(spark, data_dir, "embeddings"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of eight shards with equal row counts. A size counts the text's bytes and one separator."""
     text = F.coalesce("text", F.lit("")).cast("binary")
@@ -75,6 +114,16 @@ def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *judged.drop(*leading).columns)
 
 
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in training sequences of 4,096 tokens."""
+    return packing_manifest(_texts(spark, data_dir))
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.75 between sets of five-word shingles."""
+    return JaccardJoin(_texts(spark, data_dir)).components()
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned from the labelled ones."""
     model = fit_quality_model(_read(spark, data_dir, "documents"), training_labels(spark, data_dir, QUALITY_FOLD))

@@ -19,11 +19,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from txrisk.llm.arrays import from_bytes, utf8_of
-from txrisk.llm.text import Words, split_words
+from txrisk.llm.text import Words, fold_words
 
-# Lower-cases A to Z and turns every other ASCII character but the digits into a space.
-_FOLD = bytes(code if code >= 0x80 or bytes([code]).isalnum() else ord(" ") for code in range(256)).lower()
 _TAG = re.compile(r"<<(.*?)>>", re.DOTALL)
 
 # Edge labels that no word can equal.
@@ -109,14 +106,9 @@ def compile_template(markup: str) -> Automaton:
     return Automaton(tuple(sorted(edges)), last)
 
 
-def fold_words(texts: pa.StringArray) -> Words:
-    """The words that templates are matched against: runs of digits, letters and non-ASCII characters."""
-    data, offsets = utf8_of(texts)
-    return split_words(from_bytes(np.frombuffer(data.tobytes().translate(_FOLD), np.uint8), offsets, pa.string()))
-
-
 def _words_of(wording: str) -> list[str]:
-    return [word.decode() for word in wording.encode().translate(_FOLD).split()]
+    words = fold_words(pa.array([wording]))
+    return words.vocabulary.take(words.codes).to_pylist()
 
 
 def _advance(attempts: np.ndarray, reads: str, words: Words, code_of: Mapping[str, int]) -> np.ndarray:

@@ -8,18 +8,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from txrisk.llm.arrays import offsets_of, row_sums, utf8_of
+from txrisk.llm.arrays import from_bytes, offsets_of, row_sums, utf8_of
 from txrisk.llm.frames import column, unused_name
 
 # A task works on so much text at a time. A longer text is a slice of its own and is never cut.
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 10_000
 
+# Lower-cases A to Z and turns every other ASCII character but the digits into a space.
+_FOLD = bytes(code if code >= 0x80 or bytes([code]).isalnum() else ord(" ") for code in range(256)).lower()
+
 Measures = Mapping[str, np.ndarray | pa.Array]
 
 
@@ -34,6 +38,11 @@ class Words(NamedTuple):
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word, which unlike its code is the same in every batch."""
+        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+
     def total(self, per_word: np.ndarray | pa.Array) -> np.ndarray:
         """Add up over each text an integer or boolean that is given once per vocabulary entry."""
         return row_sums(np.asarray(per_word)[self.codes], self.offsets)
@@ -49,6 +58,12 @@ def split_words(texts: pa.StringArray) -> Words:
     return Words(encoded.dictionary, np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets))
 
 
+def fold_words(texts: pa.StringArray) -> Words:
+    """Split into runs of digits, letters and non-ASCII characters, with A to Z in lower case."""
+    data, offsets = utf8_of(texts)
+    return split_words(from_bytes(np.frombuffer(data.tobytes().translate(_FOLD), np.uint8), offsets, pa.string()))
+
+
 def count_bytes(texts: pa.StringArray, wanted: bytes) -> np.ndarray:
     """How many of each text's characters are among the ASCII characters `wanted`."""
     is_wanted = np.zeros(256, bool)
