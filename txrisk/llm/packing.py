@@ -58,7 +58,11 @@ def cut_pieces(
     texts = docs.select(column(id_col).alias("doc_id"), column(text_col).alias("text"))
     pieces = annotate(texts, text_of("text"), cut, "pieces array<binary>", BATCH_BYTES)
     return pieces.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).selectExpr(
-        "doc_id", "piece", f"piece * {max_tokens}L AS start", f"octet_length(ids) DIV {ID_TYPE.itemsize} AS length", "ids"
+        "doc_id",
+        "piece",
+        f"piece * {max_tokens}L AS start",
+        f"octet_length(ids) DIV {ID_TYPE.itemsize} AS length",
+        "ids",
     )
 
 
@@ -89,11 +93,16 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, key_cols: Sequence[str] = ("
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids`, `n_tokens`, and the `offsets` and `doc_ids` of its pieces for attention masks."""
-    parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
-    ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    sequences = parts.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"), F.col("parts.doc_id").alias("doc_ids"))
-    return sequences.withColumn("n_tokens", F.expr(f"octet_length(ids) DIV {ID_TYPE.itemsize}"))
+    """One row per sequence: its `ids`, `n_tokens`, and for attention masks its pieces' `offsets` and `doc_ids`."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    sequences = placed.groupBy("sequence_id").agg(in_order.alias("parts"), F.sum("length").alias("n_tokens"))
+    return sequences.selectExpr(
+        "sequence_id",
+        "aggregate(parts.ids, X'', (joined, more) -> concat(joined, more)) AS ids",
+        "n_tokens",
+        "parts.offset AS offsets",
+        "parts.doc_id AS doc_ids",
+    )
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -114,26 +123,28 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
 
 
 def fullest_combination(lengths: Sequence[int], stock: Mapping[int, int], room: int) -> Counter[int]:
-    """The pieces whose total comes closest to `room` from below, preferring long ones. `lengths` ascend.
+    """The pieces whose total comes closest to `room` from below. `lengths` ascend.
 
-    Bit n of `reachable` says that some of the pieces tried so far add up to n.
+    Bit n of `reachable[i]` says that some pieces of the i shortest lengths add up to n. Of equally full
+    combinations, the one with the longest pieces is taken, which saves the short ones for filling later gaps.
     """
-    reachable, within_room = 1, (2 << room) - 1
-    tried = []
-    for length in reversed(lengths[: bisect_right(lengths, room)]):
-        for _ in range(min(stock[length], room // length)):
-            grown = (reachable | reachable << length) & within_room
-            if grown == reachable:
-                break
-            tried.append((length, reachable))
-            reachable = grown
-        if reachable >> room:
+    reachable, within_room = [1], (2 << room) - 1
+    for length in lengths:
+        totals = reachable[-1]
+        if totals >> length == within_room >> length:
             break
-    total, chosen = reachable.bit_length() - 1, Counter()
-    for length, reachable_without in reversed(tried):
-        if not reachable_without >> total & 1:
-            chosen[length] += 1
-            total -= length
+        for _ in range(min(stock[length], room // length)):
+            totals = (totals | totals << length) & within_room
+        reachable.append(totals)
+
+    left, index, chosen = reachable[-1].bit_length() - 1, len(lengths), Counter()
+    while left:
+        index = min(index, bisect_right(lengths, left)) - 1
+        length, by_shorter = lengths[index], reachable[min(index, len(reachable) - 1)]
+        most_first = range(min(stock[length], left // length), 0, -1)
+        if count := next((count for count in most_first if by_shorter >> (left - count * length) & 1), 0):
+            chosen[length] = count
+            left -= count * length
     return chosen
 
 
