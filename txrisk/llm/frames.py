@@ -106,7 +106,7 @@ def labelled_sample(
     so only the sample's texts are shuffled. More than `MAX_LABELS` distinct labels are a `ValueError`.
     """
     known = labels.select(column(id_col).alias("id"), label.alias("label")).dropna()
-    counts = known.groupBy("label").count().limit(MAX_LABELS + 1).collect()
+    counts = known.groupBy("label").agg(F.approx_count_distinct("id")).limit(MAX_LABELS + 1).collect()
     if len(counts) > MAX_LABELS:
         raise ValueError(f"more than {MAX_LABELS} distinct labels")
     # Each label is thinned to about twice its quota, so that no task sorts all the rows of one.
