@@ -30,7 +30,9 @@ ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 16 << 20
 
 # The one pipeline that a supported file may declare around its merges.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
@@ -84,8 +86,8 @@ class WordBpe:
         """The tokens' spellings with a space between them, as the file declares no decoder. Unknown ids are skipped."""
         flat = ids.values.to_numpy()
         unknown = np.flatnonzero(flat >= len(self.spellings))
-        offsets = ids.offsets.to_numpy()
-        return pc.binary_join(lists(offsets - np.searchsorted(unknown, offsets), self.spellings.take(np.delete(flat, unknown))), " ")
+        offsets, spellings = ids.offsets.to_numpy(), self.spellings.take(np.delete(flat, unknown))
+        return pc.binary_join(lists(offsets - np.searchsorted(unknown, offsets), spellings), " ")
 
     @cached_property
     def _rules(self) -> MergeRules:
@@ -111,7 +113,9 @@ class WordBpe:
         return pc.replace_with_mask(plain, unusual, pa.array(separated, pa.string()))
 
 
-def encode_documents(docs: DataFrame, vocabulary: WordBpe, text_col: str = "text", round_trip: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: WordBpe, text_col: str = "text", round_trip: bool = False
+) -> DataFrame:
     """Add `ids` and `n_tokens` to every row, and with `round_trip` also `decoded`, in the same pass.
 
     A text of any length is encoded whole, without added special tokens; those spelt out in it become their

@@ -75,7 +75,9 @@ class InvertedIndex:
         """The wanted sets whose weight in these lists reaches `needed`, with that weight."""
         postings = self._postings
         heap: list[tuple[int, int, int, int]] = []
-        popped = np.column_stack([numbers, self._bounds[numbers], self._bounds[numbers + 1], self._weights[numbers]]).tolist()
+        # An entry is a list's current set, that set's position, the list's end and its weight.
+        starts, ends = self._bounds[numbers], self._bounds[numbers + 1]
+        popped = np.column_stack([np.zeros_like(numbers), starts, ends, self._weights[numbers]]).tolist()
         target = 0
         while wanted[target:].any():
             target += int(wanted[target:].argmax())

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.frames import column, tiles
@@ -51,7 +51,8 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold < 1 and 0 < recall < 1 and window > 0):
         raise ValueError("threshold and recall must lie between 0 and 1, and the window must be positive")
-    classes = _classes_of_equals(vectors.select(column(id_col).cast("bigint").alias("id"), column(vector_col).alias("vector")))
+    rows = vectors.select(column(id_col).cast("bigint").alias("id"), column(vector_col).alias("vector"))
+    classes = _classes_of_equals(rows)
     distinct = classes.where("id = node AND vector IS NOT NULL").select("id", "vector", "weight")
     n_passes = passes_needed(distinct.count(), threshold, recall, window)
     components = smallest_reachable(_window_links(distinct, threshold, window, n_passes))
@@ -85,9 +86,10 @@ def _classes_of_equals(rows: DataFrame) -> DataFrame:
     by_id = materialize(rows.groupBy("id").agg(F.min(F.when(usable, F.col("vector"))).alias("vector")))
     digest = {f"digest_{half}": F.xxhash64(F.lit(half), "vector") for half in range(2)}
     digested = by_id.withColumns(digest)
-    sizes = digested.where("vector IS NOT NULL").groupBy(*digest).agg(F.min("id").alias("node"), F.count("*").alias("weight"))
+    by_digest = digested.where("vector IS NOT NULL").groupBy(*digest)
+    sizes = by_digest.agg(F.min("id").alias("node"), F.count("*").alias("weight"))
     classes = Lookup(sizes.where("weight > 1"), list(digest)).join(digested, "left")
-    return materialize(classes.selectExpr("id", "vector", "coalesce(node, id) AS node", "coalesce(weight, 1) AS weight"))
+    return materialize(classes.selectExpr("id", "vector", "nvl(node, id) AS node", "nvl(weight, 1) AS weight"))
 
 
 def _window_links(distinct: DataFrame, threshold: float, window: int, n_passes: int) -> DataFrame:
@@ -153,7 +155,7 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
         return pa.table({"group": tile["group"], "id": ids, "n_links": n_links}).filter(n_links > 0)
 
     pivots = Lookup(members.where("id = group").selectExpr("group", "vector AS pivot"), ["group"])
-    closeness: Column = F.arrow_udf(cosine, "double")("vector", "pivot")
+    closeness = F.arrow_udf(cosine, "double")("vector", "pivot")
     in_core = closeness >= math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
     sorted_out = materialize(pivots.join(members).select(*members.columns, in_core.alias("in_core")))
 

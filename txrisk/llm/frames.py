@@ -32,10 +32,13 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
-def literal_table(spark: SparkSession, name: str, records: Sequence[Mapping[str, int]], fields: Sequence[str]) -> DataFrame:
+def literal_table(
+    spark: SparkSession, name: str, records: Sequence[Mapping[str, int]], fields: Sequence[str]
+) -> DataFrame:
     """Records of integers, bounded by the caller, as a broadcast table with the one struct column `name`."""
     kind = "array<struct<" + ", ".join(f"{field}: bigint" for field in fields) + ">>"
-    return F.broadcast(spark.range(0, 1, 1, 1).select(F.explode(F.from_json(F.lit(json.dumps(records)), kind)).alias(name)))
+    record = F.explode(F.from_json(F.lit(json.dumps(records)), kind))
+    return F.broadcast(spark.range(0, 1, 1, 1).select(record.alias(name)))
 
 
 def join_ids(rows: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
@@ -47,7 +50,9 @@ def join_ids(rows: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFram
     return rows.join(listed, column(id_col) == F.col(name), how)
 
 
-def rank_within(rows: DataFrame, group: Column, sizes: Mapping[int, int], order: Sequence[Column], name: str) -> DataFrame:
+def rank_within(
+    rows: DataFrame, group: Column, sizes: Mapping[int, int], order: Sequence[Column], name: str
+) -> DataFrame:
     """Number each group's rows from 0 in the column `name`, in a fixed pseudo-random order of the values `order`.
 
     `sizes` holds the row count of each of a bounded number of integer groups. A large group is cut into

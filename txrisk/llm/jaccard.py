@@ -72,7 +72,8 @@ class JaccardJoin:
 
         texts = texts.where("id IS NOT NULL")
         representatives = self._classes.where("id = representative AND size > 0")
-        self._members = self._with_blocks(find_neighbourhoods(texts, profiles, representatives, n_words, self._threshold))
+        neighbourhoods = find_neighbourhoods(texts, profiles, representatives, n_words, self._threshold)
+        self._members = self._with_blocks(neighbourhoods)
         involved = join_ids(texts, "id", self._members.select("id"), "left_semi")
         self._sets = materialize(annotate(involved, F.col("text"), pack, "shingles binary").drop("text"))
 
@@ -96,7 +97,8 @@ class JaccardJoin:
         components = smallest_reachable(copies.union(self._search(self._own_blocks(), spanning=True).select("a", "b")))
         if not (unsettled := self._unsettled(components)).where("is_stray").isEmpty():
             across = tiles(unsettled, _weight(), F.col("is_stray"), self._block_shingles)
-            components = smallest_reachable(components.toDF("a", "b").union(self._search(across, spanning=True).select("a", "b")))
+            missing = self._search(across, spanning=True).select("a", "b")
+            components = smallest_reachable(missing.union(components))
         placed = self._classes.join(components, F.col("id") == F.col("node"), "left")
         return placed.selectExpr("id AS doc_id", "size AS n_shingles", "coalesce(component, id) AS component_id")
 
@@ -119,7 +121,7 @@ class JaccardJoin:
         two = F.array_distinct(F.array(*[F.pmod(F.xxhash64(F.lit(deal), "id"), "n_blocks") for deal in range(2)]))
         blocks = F.when(F.col("id") == F.col("anchor"), F.expr("sequence(0L, n_blocks - 1)")).otherwise(two)
         placed = self._members.select("group", "id", F.explode(blocks).alias("index_block"))
-        return placed.selectExpr("*", "index_block AS query_block", "id AS component", "CAST(NULL AS boolean) AS is_query")
+        return placed.selectExpr("*", "index_block AS query_block", "id AS component", "boolean(NULL) AS is_query")
 
     def _unsettled(self, components: DataFrame) -> DataFrame:
         """The members of neighbourhoods of several blocks. One outside the largest component there `is_stray`.
@@ -128,7 +130,8 @@ class JaccardJoin:
         """
         split = self._members.where("n_blocks > 1").join(components, F.col("id") == F.col("node"), "left")
         members = materialize(split.selectExpr("group", "id", "size", "coalesce(component, id) AS component"))
-        largest = members.groupBy("group", "component").count().groupBy("group").agg(F.max_by("component", "count").alias("largest"))
+        sizes = members.groupBy("group", "component").count()
+        largest = sizes.groupBy("group").agg(F.max_by("component", "count").alias("largest"))
         return Lookup(largest, ["group"]).join(members).withColumn("is_stray", F.col("component") != F.col("largest"))
 
     def _search(self, placed: DataFrame, spanning: bool) -> DataFrame:

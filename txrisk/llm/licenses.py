@@ -19,7 +19,9 @@ _SCHEMA = """n_words bigint, score double,
     matches array<struct<label: string, base: boolean, start_word: bigint, end_word: bigint>>"""
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLATES, text_col: str = "text") -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLATES, text_col: str = "text"
+) -> DataFrame:
     """Match every template at every word of each whole text, without a shuffle.
 
     Adds `n_words`, `matches` (per template and starting word the longest match, as label, base, start_word

@@ -70,7 +70,9 @@ def repeats_in_batch(sets: ShingleSets) -> pa.ListArray:
     return lists(offsets_of(np.bincount(first_holder, None, len(sets.sizes))), entries)
 
 
-def find_neighbourhoods(texts: DataFrame, profiles: DataFrame, wanted: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
+def find_neighbourhoods(
+    texts: DataFrame, profiles: DataFrame, wanted: DataFrame, n_words: int, threshold: Fraction
+) -> DataFrame:
     """The neighbourhoods (`group`) of the `wanted` documents (`id`, `size`), with the largest overlap possible there.
 
     `texts` has `id` and `text`, and the stored `profiles` have each text's `id`, `size` and `repeats`.
@@ -118,7 +120,8 @@ def find_neighbourhoods(texts: DataFrame, profiles: DataFrame, wanted: DataFrame
         entries = pa.table({"group": hubs[first], "id": ids[first], "reach": reach[first]})
         entries = entries.join(documents.select(["id", "size"]), "id", join_type="inner", use_threads=False)
         enough = entries["reach"].to_numpy() * threshold.denominator >= entries["size"].to_numpy() * threshold.numerator
-        joined = entries.filter(enough).group_by(["group", "id"], use_threads=False).aggregate([("size", "min"), ("reach", "max")])
+        by_member = entries.filter(enough).group_by(["group", "id"], use_threads=False)
+        joined = by_member.aggregate([("size", "min"), ("reach", "max")])
         return joined.rename_columns({"size_min": "size", "reach_max": "reach"})
 
     def bucket_of(ids: pa.Array) -> pa.Array:

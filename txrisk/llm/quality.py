@@ -83,6 +83,7 @@ def _measure(texts: pa.StringArray) -> Measures:
     repetition = measure_repetition(texts, words, (2, 5, 10))
     n_words, n_chars = words.counts, repetition["word_chars"]
     n_distinct, n_top = _word_frequencies(words)
+    is_short = pc.utf8_length(words.vocabulary).to_numpy() <= _SHORT_WORD_CHARS
 
     def n_of(characters: str) -> np.ndarray:
         return words.total(count_bytes(words.vocabulary, characters.encode()))
@@ -97,7 +98,7 @@ def _measure(texts: pa.StringArray) -> Measures:
         "capitals_per_char": share(n_of(string.ascii_uppercase), n_chars),
         "sentence_ends_per_word": share(n_of(".!?"), n_words),
         "alphabetic_word_share": share(words.total(pc.utf8_is_alpha(words.vocabulary)), n_words),
-        "short_word_share": share(words.total(pc.utf8_length(words.vocabulary).to_numpy() <= _SHORT_WORD_CHARS), n_words),
+        "short_word_share": share(words.total(is_short), n_words),
         "distinct_word_share": share(n_distinct, n_words),
         "top_word_share": share(n_top, n_words),
     }

@@ -54,7 +54,11 @@ def apply_repetition_rules(docs: DataFrame, rules: RepetitionRules | None = None
         **{ngram_share_name(n): rules.max_ngram_share[n] for n in lengths},
     }
     schema = ", ".join([*(f"{name} bigint" for name in _COUNTS), *(f"{name} double" for name in limits)])
-    measured = annotate(docs, text_of(text_col), lambda texts: measure_repetition(texts, split_words(texts), lengths), schema)
+
+    def measure(texts: pa.StringArray) -> dict[str, np.ndarray]:
+        return measure_repetition(texts, split_words(texts), lengths)
+
+    measured = annotate(docs, text_of(text_col), measure, schema)
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     kept = ~failed

@@ -81,7 +81,9 @@ def ring_nodes(spark: SparkSession, n_shards: int, virtual_nodes: int) -> list[t
     return sorted(map(tuple, nodes.select(position, "shard").collect()))
 
 
-def walk_clockwise(owners: Sequence[int], arc_sizes: Mapping[int, int], capacities: Sequence[int]) -> list[dict[str, int]]:
+def walk_clockwise(
+    owners: Sequence[int], arc_sizes: Mapping[int, int], capacities: Sequence[int]
+) -> list[dict[str, int]]:
     """Which runs of each arc's ranks land in which shard, given the shard that owns each node.
 
     All arcs first offer their rows to their own node, then what is left to the next one, and so on, so that no
@@ -108,12 +110,12 @@ def _with_arc(rows: DataFrame, key_col: str, positions: Sequence[int], name: str
     sector_bits = _RING_BITS - len(positions).bit_length() + 1
     bounds = zip([-1, *positions], [*positions, _RING_SIZE - 1], strict=True)
     stretches = [
-        {"sector": sector, "after": after, "through": through, "arc": node % len(positions)}
+        {"sector": sector, "first": after + 1, "last": through, "arc": node % len(positions)}
         for node, (after, through) in enumerate(bounds)
         for sector in range((after + 1) >> sector_bits, (through >> sector_bits) + 1)
     ]
     position, stretch = F.pmod(F.xxhash64(column(key_col)), F.lit(_RING_SIZE)), F.col(name)
     return rows.join(
-        literal_table(rows.sparkSession, name, stretches, ["sector", "after", "through", "arc"]),
-        (F.shiftright(position, sector_bits) == stretch.sector) & (position > stretch.after) & (position <= stretch.through),
+        literal_table(rows.sparkSession, name, stretches, ["sector", "first", "last", "arc"]),
+        (F.shiftright(position, sector_bits) == stretch.sector) & position.between(stretch.first, stretch.last),
     ).withColumn(name, stretch.arc)

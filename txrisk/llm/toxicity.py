@@ -128,7 +128,7 @@ def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
 
     by_window = seen.groupBy("window").agg(F.array(*map(counts_without, range(_N_FOLDS + 1))).alias("pairs"))
     counts = materialize(by_window).select("window", F.inline("pairs"))
-    totals = {pair: (toxic, ordinary) for pair, toxic, ordinary in counts.groupBy("pair").sum("toxic", "ordinary").collect()}
+    totals = {pair: sums for pair, *sums in counts.groupBy("pair").sum("toxic", "ordinary").collect()}
     return [_select_windows(counts.where(F.col("pair") == n), *totals.get(n, (0, 0))) for n in range(_N_FOLDS + 1)]
 
 
@@ -146,7 +146,8 @@ def _select_windows(counts: DataFrame, n_toxic: int, n_ordinary: int) -> Diction
 
     evidence = surprise(toxic, expected) + surprise(ordinary, 1 - expected)
     typical = (toxic / expected >= _MIN_ENRICHMENT * ordinary / (1 - expected)) & (evidence >= _MIN_EVIDENCE)
-    return Dictionaries(content(counts.where(typical), evidence), content(counts.where(~typical & (ordinary > 0)), ordinary))
+    everyday = ~typical & (ordinary > 0)
+    return Dictionaries(content(counts.where(typical), evidence), content(counts.where(everyday), ordinary))
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
