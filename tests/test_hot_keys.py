@@ -84,6 +84,13 @@ def test_copies_of_one_row_are_joined_by_many_tasks(spark):
         assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_in_a_single_split_is_joined_by_many_tasks(spark):
+    facts = spark.range(0, 16_000, 1, 1).selectExpr("7L AS key", "id")
+    joined = Lookup(spark.range(100).withColumnRenamed("id", "key"), ["key"]).join(facts)
+    assert largest_task_share(joined) < 0.5
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("n_left", "n_right"), [(400, 2), (2, 400), (120, 120)])
 def test_a_key_that_is_frequent_on_either_side_is_joined_by_many_tasks(spark, n_left, n_right):

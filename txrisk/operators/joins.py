@@ -19,6 +19,8 @@ ROWS_PER_SHARD = 10_000
 
 _PROBES_PER_SHARD = 100
 _SALT = "_salt"
+_MARK_TYPES = (T.LongType(), T.TimestampNTZType(), T.TimestampType())
+_MAX_MARKS = 3
 _WORD_BYTES = 8
 
 
@@ -50,8 +52,11 @@ class Lookup:
     def _salted_join(self, facts: DataFrame, table: DataFrame, how: str) -> DataFrame:
         n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         is_hot = self._hot_keys(facts)
+        # A few ids and times tell a split's rows apart without keeping Spark from pruning the other columns.
         # The partition id also separates identical copies of a row, and a retried task gets the same one.
-        salted = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+        marks = [field.name for field in facts.schema if field.name not in self.keys and field.dataType in _MARK_TYPES]
+        row_hash = F.xxhash64(F.spark_partition_id(), *marks[:_MAX_MARKS])
+        salted = facts.withColumn(_SALT, F.when(is_hot, F.pmod(row_hash, F.lit(n_salts)).cast("int")).otherwise(0))
         salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
         return salted.join(table.withColumn(_SALT, F.explode(salts)), [*self.keys, _SALT], how).drop(_SALT)
 
