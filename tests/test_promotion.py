@@ -35,6 +35,11 @@ def test_the_gate_allows_noise_but_needs_evidence(changes, admitted):
     assert Gate().admits(replace(INCUMBENT, **changes), INCUMBENT) == admitted
 
 
+def test_small_rises_cannot_carry_the_false_positive_rate_over_the_ceiling():
+    assert Gate().admits(replace(INCUMBENT, fpr=0.1), replace(INCUMBENT, fpr=0.09))
+    assert not Gate().admits(replace(INCUMBENT, fpr=0.11), replace(INCUMBENT, fpr=0.1))
+
+
 def test_both_versions_are_measured_on_rows_that_neither_saw(spark, data_dir, features, tmp_path):
     older, newer = promote_model_version(spark, data_dir, str(tmp_path)).orderBy("model_version").collect()
     store, test = open_store(spark, str(tmp_path)), features.where(TimeSplit.of(features).is_test())

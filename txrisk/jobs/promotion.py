@@ -18,6 +18,7 @@ from txrisk.jobs.scoring import ServedModel
 from txrisk.models.evaluation import pr_auc
 from txrisk.operators.run_history import logged_values
 from txrisk.operators.scores import flagged_share
+from txrisk.operators.thresholds import MAX_FPR
 from txrisk.runs import MODEL_NAME_SUFFIX, PARAM
 from txrisk.schema import LABEL_COLUMN, TIME_COLUMN, require_columns
 from txrisk.session import concurrently, spread
@@ -42,17 +43,21 @@ class Standing:
 
 @dataclass(frozen=True)
 class Gate:
-    """By how much a candidate may trail the incumbent, so that noise in a week's figures does not hold it back."""
+    """By how much a candidate may trail the incumbent, so that noise in a week's figures does not hold it back.
+
+    Small rises would add up from day to day, so the false-positive rate also has the absolute ceiling `max_fpr`.
+    """
 
     max_pr_auc_drop: float = 0.02
     max_fpr_rise: float = 0.02
+    max_fpr: float = 2 * MAX_FPR
 
     def admits(self, candidate: Standing, incumbent: Standing) -> bool:
         """Rows that lack fraud or legit transactions prove nothing, so the incumbent stays."""
         return (
             None not in (candidate.recall, candidate.fpr)
             and candidate.pr_auc >= incumbent.pr_auc - self.max_pr_auc_drop
-            and candidate.fpr <= incumbent.fpr + self.max_fpr_rise
+            and candidate.fpr <= min(incumbent.fpr + self.max_fpr_rise, self.max_fpr)
         )
 
 
