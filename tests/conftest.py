@@ -35,6 +35,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the data sets")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import date_of, seconds_between
+from txrisk.functions.clock import DAY, SECOND, date_of, micros_since_origin
 from txrisk.functions.features import is_fraud
 from txrisk.operators.activity import with_activity
-from txrisk.operators.joins import Lookup
-from txrisk.operators.running import max_through, with_running
+from txrisk.operators.running import max_before, max_through, with_running
 from txrisk.operators.transactions import clean_transactions
 
 # Each rule: the columns it needs to be finite, and what must then hold.
@@ -69,10 +68,12 @@ def recount_windows(rows: DataFrame) -> DataFrame:
     placed = rows.dropna(subset=moment)
     recounted = with_activity(placed.select("tx_id", "terminal_id", *moment), RECOUNTED_FEATURES).groupBy(*moment)
     expected = recounted.agg(*[F.max(name).alias(f"expected_{name}") for name in RECOUNTED_FEATURES])
-    compared = Lookup(expected, moment).join(placed.select(*moment, *RECOUNTED_FEATURES))
+    # Counting equal rows first leaves a crowded moment few rows to join.
+    compared = placed.groupBy(*moment, *RECOUNTED_FEATURES).agg(F.count("*").alias("n")).join(expected, moment)
     per_feature = ", ".join(
-        f"struct('{name}' AS feature, count({name}) AS n_compared,"
-        f" count_if({name} < expected_{name}) AS n_stored_lower, count_if({name} > expected_{name}) AS n_stored_higher,"
+        f"struct('{name}' AS feature, zeroifnull(sum(n) FILTER (WHERE {name} IS NOT NULL)) AS n_compared,"
+        f" zeroifnull(sum(n) FILTER (WHERE {name} < expected_{name})) AS n_stored_lower,"
+        f" zeroifnull(sum(n) FILTER (WHERE {name} > expected_{name})) AS n_stored_higher,"
         f" max(abs({name} - expected_{name})) AS largest_gap)"
         for name in RECOUNTED_FEATURES
     )
@@ -102,17 +103,38 @@ def daily_coverage(rows: DataFrame) -> DataFrame:
 
 
 def incomplete_on_arrival(feed: DataFrame) -> DataFrame:
-    """Per date, the transactions that were received before an earlier one of their customer and date.
+    """Per date, the transactions that were received before another one that their features rest on.
 
-    Scored on arrival, they get lower daily counts and sums than training later sees for them. The wait is
-    how much longer it took until the last of those earlier transactions was received.
+    Those are the customer's transactions of the last 24 hours, simultaneous ones included, and the previous
+    one however old. Scored on arrival, such a transaction gets other features than training later sees for
+    it. The wait is how much longer it took until the last of them was received.
+
+    The last 24 hours are today so far, which a pass forwards covers, and yesterday from this time of day on.
+    For that a pass backwards meets each of yesterday's transactions as an echo one day later.
     """
-    keys, order = ["customer_id", "tx_date"], ["tx_datetime", "tx_id"]
-    dated = clean_transactions(feed).withColumn("tx_date", date_of("tx_datetime"))
-    arrivals = dated.select(*keys, *order, "tx_fraud", "received_at")
-    completed = with_running(arrivals, keys, order, complete_at=max_through("received_at"))
-    wait = seconds_between(F.col("received_at"), F.col("complete_at"))
-    return completed.groupBy("tx_date").agg(
+    at, received, is_echo = F.col("at"), F.col("received"), F.col("is_echo")
+    times = {"at": micros_since_origin(F.col("tx_datetime")), "received": micros_since_origin(F.col("received_at"))}
+    arrivals = clean_transactions(feed).withColumns(times).withColumn("tx_date", date_of("tx_datetime"))
+    forwards = with_running(
+        arrivals.select("customer_id", "tx_id", "tx_date", "tx_fraud", *times),
+        ["customer_id"],
+        ["at", "tx_id"],
+        today=max_through(F.struct("tx_date", "received")),
+        # Of several at the previous moment, the first to arrive already gives the right gap.
+        previous=max_before(F.struct(at, (-received).alias("promptness"))),
+    )
+    echoes = arrivals.select("customer_id", F.date_add("tx_date", 1).alias("tx_date"), (at + DAY).alias("at"), received)
+    backwards = with_running(
+        forwards.unionByName(echoes, allowMissingColumns=True).withColumn("is_echo", F.col("today").isNull()),
+        ["customer_id", "tx_date"],
+        [at.desc(), is_echo, F.desc("tx_id")],
+        yesterday=max_through(F.when(is_echo, received)),
+        same_moment=max_through(F.when(~is_echo, F.struct((-at).alias("age"), received))),
+    )
+    complete = F.greatest("today.received", "yesterday", "same_moment.received", -F.col("previous.promptness"))
+    wait = (complete - received) / SECOND
+    by_date = backwards.where(~is_echo).groupBy("tx_date")
+    return by_date.agg(
         F.count("*").alias("n_transactions"),
         F.count_if(wait > 0).alias("n_incomplete"),
         F.count_if(is_fraud()).alias("n_fraud"),

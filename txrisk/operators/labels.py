@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import DAY, SECOND, date_of, days, seconds_between
 from txrisk.functions.features import is_fraud
 from txrisk.functions.numbers import sum_if
-from txrisk.operators.joins import Lookup
+from txrisk.operators.joins import Lookup, join_many_to_many
 from txrisk.operators.running import sum_overall, sum_through, with_running
 from txrisk.operators.splitting import TEST_DAYS, VALIDATION_DAYS
 
 _WEEK_SECONDS = 7 * DAY // SECOND
 
 
+def verdicts_of(reports: DataFrame) -> DataFrame:
+    """The reports that are not open, as `tx_id` and a `report` that sorts by time and then id."""
+    report = F.expr("struct(reported_at AS verdict_at, report_id AS verdict_id, is_fraud AS verdict)")
+    return reports.where(F.col("is_fraud").isin(0, 1)).select("tx_id", report.alias("report"))
+
+
 def deciding_reports(reports: DataFrame) -> DataFrame:
     """Per tx_id the last report with a verdict, by time and then id, as `verdict`, `verdict_at` and `verdict_id`."""
-    report = F.struct(
-        F.col("reported_at").alias("verdict_at"),
-        F.col("report_id").alias("verdict_id"),
-        F.col("is_fraud").alias("verdict"),
-    )
-    last = reports.where(F.col("is_fraud").isin(0, 1)).groupBy("tx_id").agg(F.max(report).alias("last"))
-    return last.select("tx_id", "last.*")
+    return verdicts_of(reports).groupBy("tx_id").agg(F.max("report").alias("last")).select("tx_id", "last.*")
 
 
 def with_corrected_label(rows: DataFrame, reports: DataFrame, column: str) -> DataFrame:
@@ -53,26 +53,40 @@ def apply_verdicts(rows: DataFrame, verdicts: Lookup) -> DataFrame:
 
 
 def overturned_labels(rows: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per date, the labels that reports overturned, and how many only after daily training had relied on them.
+    """Per date, the labels that reports overturned, and how many were not yet final when daily training used them.
 
     A row leaves the test slice after `TEST_DAYS` and then helps to set the threshold; `VALIDATION_DAYS`
-    later it is fitted.
+    later it is fitted. Its label at either moment is the last verdict until then, or else the delivered one.
     """
-    dated = rows.select("tx_id", "tx_datetime", "tx_fraud").dropna(subset="tx_datetime")
-    judged = Lookup(deciding_reports(reports).drop("verdict_id"), ["tx_id"]).join(dated, "left")
-    final_label = F.coalesce("verdict", "tx_fraud")
-    overturned = ~final_label.eqNullSafe(F.col("tx_fraud"))
-
-    def overturned_after(n_days: int) -> Column:
-        return F.count_if(overturned & (F.col("verdict_at") > F.col("tx_datetime") + days(n_days)))
-
+    dated = rows.dropna(subset="tx_datetime")
+    labelled = dated.groupBy("tx_id", "tx_datetime", "tx_fraud").agg(F.count("*").alias("n"))
+    reported = join_many_to_many(labelled, verdicts_of(reports).distinct(), ["tx_id"])
+
+    def label_when(is_known: Column) -> Column:
+        return F.coalesce(F.max(F.when(is_known, F.col("report"))).verdict, F.col("tx_fraud"))
+
+    def label_after(n_days: int) -> Column:
+        return label_when(F.col("report.verdict_at") <= F.col("tx_datetime") + days(n_days))
+
+    def n_unlike_final(label: str) -> Column:
+        return sum_if(~F.col(label).eqNullSafe(F.col("final")), "n")
+
+    judged = (
+        reported.unionByName(labelled, allowMissingColumns=True)
+        .groupBy(*labelled.columns)
+        .agg(
+            label_when(F.lit(True)).alias("final"),
+            label_after(TEST_DAYS).alias("in_validation"),
+            label_after(TEST_DAYS + VALIDATION_DAYS).alias("in_train"),
+        )
+    )
     return judged.groupBy(date_of("tx_datetime").alias("tx_date")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_fraud()).alias("n_fraud_delivered"),
-        F.count_if(final_label == 1).alias("n_fraud_final"),
-        F.count_if(overturned).alias("n_overturned"),
-        overturned_after(TEST_DAYS).alias("n_wrong_in_validation"),
-        overturned_after(TEST_DAYS + VALIDATION_DAYS).alias("n_wrong_in_train"),
+        F.sum("n").alias("n_rows"),
+        sum_if(is_fraud(), "n").alias("n_fraud_delivered"),
+        sum_if(F.col("final") == 1, "n").alias("n_fraud_final"),
+        n_unlike_final("tx_fraud").alias("n_overturned"),
+        n_unlike_final("in_validation").alias("n_wrong_in_validation"),
+        n_unlike_final("in_train").alias("n_wrong_in_train"),
     )
 
 

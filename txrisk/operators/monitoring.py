@@ -126,7 +126,8 @@ def serving_coverage(log: DataFrame, transactions: DataFrame, slow_seconds: floa
     """Per date, how many transactions got a usable score in time, and where the whole log disagrees with them.
 
     Both tables are reduced to one row per transaction together, so nothing is joined and repeats collapse
-    before the shuffle. A transaction belongs to the earliest date that either table gives it.
+    before the shuffle. A transaction belongs to the earliest date that either table gives it. Before the
+    log's first date and after its last, coverage is unknown and so null, not an outage.
     """
     shared = ["tx_id", "tx_datetime", finite(F.col("tx_amount")).alias("amount")]
     usable_at = F.when(fraud_score(F.col("probability")).isNotNull(), F.col("scored_at"))
@@ -154,4 +155,6 @@ def serving_coverage(log: DataFrame, transactions: DataFrame, slow_seconds: floa
     }
     by_date = per_transaction.dropna(subset="tx_datetime").groupBy(date_of("tx_datetime").alias("tx_date"))
     counts = by_date.agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
-    return counts.withColumn("coverage", F.try_divide("n_scored", "n_transactions"))
+    first_date, last_date = map(F.lit, log.agg(F.min(date_of("tx_datetime")), F.max(date_of("tx_datetime"))).first())
+    in_span = F.col("tx_date").between(first_date, last_date)
+    return counts.withColumn("coverage", F.when(in_span, F.try_divide("n_scored", "n_transactions")))

@@ -52,9 +52,13 @@ FROM when_loaded JOIN ({BUILD_FEATURE_TABLE}) USING (tx_id)"""
 
 LATE_ARRIVAL_IMPACT = f"""
 WITH {CLEAN},
+moments AS (SELECT customer_id, tx_datetime AS previous_at, min(received_at) AS gap_known_at FROM clean GROUP BY ALL),
+needs AS (
+    SELECT *, max(received_at) OVER last_24h AS windows_known_at, lag(tx_datetime) OVER in_order AS previous_at
+    FROM clean {CUSTOMER_WINDOWS}),
 waits AS (
-    SELECT *, (epoch_us(max(received_at) OVER today) - epoch_us(received_at)) / 1e6 AS wait
-    FROM clean {CUSTOMER_WINDOWS})
+    SELECT *, (epoch_us(greatest(windows_known_at, gap_known_at)) - epoch_us(received_at)) / 1e6 AS wait
+    FROM needs LEFT JOIN moments USING (customer_id, previous_at))
 SELECT tx_datetime::DATE AS tx_date, count(*) AS n_transactions, count(*) FILTER (wait > 0) AS n_incomplete,
        count(*) FILTER (tx_fraud = 1) AS n_fraud, count(*) FILTER (tx_fraud = 1 AND wait > 0) AS n_fraud_incomplete,
        max(wait) AS longest_wait_seconds
@@ -94,15 +98,39 @@ SELECT channel, count(*) AS n_reports, count(*) FILTER (delay < 0) AS n_early,
        list(delay ORDER BY delay)[(9 * count(*) + 9) // 10] AS p90_seconds
 FROM delays GROUP BY channel"""
 
+_LABEL_AFTER = """coalesce((
+    SELECT report.is_fraud FROM fraud_reports AS report
+    WHERE report.tx_id = stored.tx_id AND report.is_fraud IN (0, 1)
+      AND report.reported_at <= stored.tx_datetime + INTERVAL {} DAY
+    ORDER BY report.reported_at DESC, report.report_id DESC LIMIT 1), tx_fraud)"""
+
 DAILY_LABEL_MATURITY = f"""
 WITH {VERDICTS},
 judged AS (
-    SELECT *, is_fraud IS NOT NULL AND is_fraud IS DISTINCT FROM tx_fraud AS overturned,
-           (epoch_us(reported_at) - epoch_us(tx_datetime)) / 86400e6 AS days_later
-    FROM tx_features LEFT JOIN verdicts USING (tx_id) WHERE tx_datetime IS NOT NULL)
+    SELECT stored.*, coalesce(is_fraud, tx_fraud) AS final,
+           {_LABEL_AFTER.format(7)} AS in_validation, {_LABEL_AFTER.format(14)} AS in_train
+    FROM tx_features AS stored LEFT JOIN verdicts USING (tx_id) WHERE tx_datetime IS NOT NULL)
 SELECT tx_datetime::DATE AS tx_date, count(*) AS n_rows, count(*) FILTER (tx_fraud = 1) AS n_fraud_delivered,
-       count(*) FILTER (if(overturned, is_fraud, tx_fraud) = 1) AS n_fraud_final,
-       count(*) FILTER (overturned) AS n_overturned,
-       count(*) FILTER (overturned AND days_later > 7) AS n_wrong_in_validation,
-       count(*) FILTER (overturned AND days_later > 14) AS n_wrong_in_train
+       count(*) FILTER (final = 1) AS n_fraud_final,
+       count(*) FILTER (tx_fraud IS DISTINCT FROM final) AS n_overturned,
+       count(*) FILTER (in_validation IS DISTINCT FROM final) AS n_wrong_in_validation,
+       count(*) FILTER (in_train IS DISTINCT FROM final) AS n_wrong_in_train
 FROM judged GROUP BY tx_date"""
+
+TERMINAL_RISK_FEATURES = """
+WITH placed AS (
+    SELECT DISTINCT tx_id, terminal_id, tx_datetime FROM (FROM tx_features UNION ALL BY NAME FROM card_transactions)
+    WHERE terminal_id IS NOT NULL AND tx_datetime IS NOT NULL),
+standing AS (
+    SELECT tx_id, is_fraud, reported_at,
+           lead(reported_at, 1, 'infinity') OVER (PARTITION BY tx_id ORDER BY reported_at, report_id) AS overruled_at
+    FROM fraud_reports WHERE is_fraud IN (0, 1))
+SELECT own.*, count(other.tx_id) AS terminal_tx_count_30d, count(*) FILTER (is_fraud = 1) AS terminal_fraud_count_30d,
+       terminal_fraud_count_30d / greatest(terminal_tx_count_30d, 1) AS terminal_risk_30d
+FROM placed AS own
+LEFT JOIN placed AS other
+  ON other.terminal_id = own.terminal_id
+ AND other.tx_datetime < own.tx_datetime AND other.tx_datetime >= own.tx_datetime - INTERVAL 30 DAY
+LEFT JOIN standing
+  ON standing.tx_id = other.tx_id AND reported_at < own.tx_datetime AND overruled_at >= own.tx_datetime
+GROUP BY own.tx_id, own.terminal_id, own.tx_datetime"""

@@ -151,5 +151,8 @@ SELECT happened_at::DATE AS tx_date, count(*) FILTER (stored) AS n_transactions,
        count(*) FILTER (stored AND scored_at > happened_at + INTERVAL 60 SECOND) AS n_slow,
        count(*) FILTER (stored AND logged) - n_scored AS n_unusable,
        count(*) FILTER (stored AND logged AND n_amounts > 1) AS n_amounts_differ,
-       count(*) - n_transactions AS n_unknown, n_scored / nullif(n_transactions, 0) AS coverage
+       count(*) - n_transactions AS n_unknown,
+       if(tx_date BETWEEN (SELECT min(tx_datetime)::DATE FROM score_log)
+                      AND (SELECT max(tx_datetime)::DATE FROM score_log),
+          n_scored / nullif(n_transactions, 0), NULL) AS coverage
 FROM transactions LEFT JOIN first_scores USING (tx_id) WHERE happened_at IS NOT NULL GROUP BY tx_date"""
