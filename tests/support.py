@@ -90,6 +90,15 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read(rows: DataFrame) -> int:
+    """Run a plan without adaptive execution and count the files that its scans opened."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [leaves.apply(index).metrics().get("numFiles") for index in range(leaves.size())]
+    return sum(metric.get().value() for metric in metrics if metric.isDefined())
+
+
 def _same(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))

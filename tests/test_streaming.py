@@ -1,21 +1,24 @@
 """Streams give the batch result however their rows are delivered, and wherever they are stopped."""
 
 import shutil
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables, write_table
-from tests.support import area_under_pr, assert_matches_sql, assert_same_rows, connect
-from txrisk.jobs.feature_table import rebuild
-from txrisk.jobs.scoring import ServedModel
+from tests.support import area_under_pr, assert_matches_sql, assert_same_rows, connect, rows_of
+from txrisk.jobs.feature_table import apply_load, open_feature_table
+from txrisk.jobs.scoring import ServedModel, score_feed
 from txrisk.jobs.training import TrainingJob, train
 from txrisk.models.forest import ForestSettings
 from txrisk.plans import feeds_sql, streams, streams_sql
+from txrisk.plans.training import open_store
 from txrisk.schema import FEATURE_TABLE_TYPES, SchemaError
-from txrisk.sources.tables import read_table, table_path
+from txrisk.sources.tables import DELIVERIES, declared_schema, read_table, small_table, table_path
 from txrisk.sources.tracking import TrackingStore
 from txrisk.sources.versioned import VersionedTable
+from txrisk.streaming import transactions
 from txrisk.streaming.runner import Pace
 from txrisk.streaming.scoring import FeedScorer, StreamScorer
 from txrisk.streaming.transactions import start_ingestion
@@ -37,14 +40,14 @@ def deliver(data_dir, table, part):
 
 
 def die_after_commit(monkeypatch, table_name):
-    commit = VersionedTable.replace
+    commit = VersionedTable._change
 
     def commit_and_die(table, *arguments, **options):
         commit(table, *arguments, **options)
         if table.path.endswith(table_name):
             raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(VersionedTable, "replace", commit_and_die)
+    monkeypatch.setattr(VersionedTable, "_change", commit_and_die)
 
 
 @pytest.mark.parametrize(("name", "tables", "fatal_table"), STREAMS, ids=[name for name, *_ in STREAMS])
@@ -150,7 +153,9 @@ def test_the_raw_feed_is_decided_once_on_what_was_known_on_arrival(
         scorer.start(table_path(str(data_dir), "card_transactions")).awaitTermination()
 
     history = deliver_and_build(0)
-    rebuild(scorer.features, read_table(spark, str(data_dir), "card_transactions"))
+    apply_load(
+        open_feature_table(spark, scorer.features.path), read_table(spark, str(data_dir), "card_transactions"), 0
+    )
     first_batch = deliver_and_build(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
         die_after_commit(patch, "features")
@@ -166,8 +171,76 @@ def test_the_raw_feed_is_decided_once_on_what_was_known_on_arrival(
     assert_matches_sql(scorer.features.read().select(*FEATURE_TABLE_TYPES), feeds_sql.BUILD_FEATURE_TABLE, data_dir)
 
 
-def test_the_model_finds_fraud_in_the_streamed_raw_feed(spark, data_dir):
-    decided = streams.stream_score_raw_transactions(spark, data_dir).toPandas()
+def test_one_delivery_is_decided_as_in_batch(spark, data_dir, features, trained, tmp_path):
+    streamed = streams.stream_score_raw_transactions(spark, data_dir)
+    served = ServedModel(trained.version, trained.model, trained.policy)
+    in_batch = score_feed(read_table(spark, data_dir, "card_transactions"), features, served, f"{tmp_path}/batch")
+    assert_same_rows(streamed, in_batch.select(streamed.columns))
+    decided = streamed.toPandas()
     assert sorted(decided.tx_id) == sorted(connect(data_dir).sql(streams_sql.STREAM_INGEST_TRANSACTIONS).df().tx_id)
     labelled = decided[decided.tx_fraud.isin([0, 1]) & ~decided.skipped]
     assert area_under_pr(labelled.tx_fraud, labelled.fraud_score) >= 3 * labelled.tx_fraud.mean()
+
+
+def test_a_history_with_repeated_and_shared_ids_gives_the_batch_features(
+    spark, odd_dir, trained, production_store, tmp_path
+):
+    feed, history = read_table(spark, odd_dir, "card_transactions"), read_table(spark, odd_dir, "tx_features")
+    scorer = FeedScorer(spark, production_store, trained.version.model_name, f"{tmp_path}/output", history=history)
+    scorer.start(table_path(odd_dir, "card_transactions")).awaitTermination()
+    in_batch = score_feed(
+        feed, history, ServedModel(trained.version, trained.model, trained.policy), f"{tmp_path}/batch"
+    )
+    assert_same_rows(scorer.decisions.read().select(in_batch.columns), in_batch)
+
+
+def payments(spark, *rows):
+    """A feed of (tx_id, customer_id, minutes after the first of June)."""
+    times = [datetime(2024, 6, 1) + timedelta(minutes=minutes) for *_, minutes in rows]
+    feed = [(tx_id, customer, 1, at, 0, 5.0, at) for (tx_id, customer, _), at in zip(rows, times, strict=True)]
+    return small_table(spark, feed, declared_schema("card_transactions"))
+
+
+def test_a_numbered_backfill_between_two_batches_loses_no_row(spark, trained, production_store, tmp_path):
+    scorer = FeedScorer(spark, production_store, trained.version.model_name, str(tmp_path))
+    scorer.update(payments(spark, (1, 7, 10)), 0)
+    apply_load(open_feature_table(spark, scorer.features.path), payments(spark, (2, 7, 0)), 1)
+    scorer.update(payments(spark, (3, 7, 20)), 1)
+    assert_same_rows(scorer.decisions.read().select("tx_id", "customer_tx_count_today"), [(1, 1), (3, 3)])
+    assert_same_rows(scorer.features.read().select("tx_id", "customer_tx_count_today"), [(2, 1), (1, 2), (3, 3)])
+
+
+def test_a_small_batch_writes_only_the_rows_it_changes(spark, tmp_path):
+    velocity, state = transactions.velocity_table(spark, str(tmp_path)), transactions.state_table(spark, str(tmp_path))
+    ledger = VersionedTable(spark, f"{tmp_path}/ledger")
+    first = payments(
+        spark, (1, 7, 0), (2, 7, 40), (3, 7, 100), *[(customer, customer, 30) for customer in range(10, 60)]
+    )
+    for load, batch in enumerate([first, payments(spark, (4, 7, 30))]):
+        transactions.update_velocity(velocity, batch, load)
+        transactions.update_customer_state(ledger, state, batch, load)
+    assert_same_rows(velocity.last_written().select("tx_id", "customer_tx_count_1h"), [(4, 2), (2, 3)])
+    assert rows_of(state.last_written().select("customer_id", "n_transactions", "last_tx_id")) == [(7, 4, 3)]
+    assert (velocity.read().count(), state.read().count()) == (54, 51)
+
+
+def test_answers_count_once_their_policy_arrives(spark, tmp_path):
+    data_dir, runs = tmp_path / "data", odd_tables()["training_runs"]
+    for part, known_runs in enumerate([[], runs[::2], runs]):
+        write_table(data_dir, "training_runs", known_runs)
+        deliver(data_dir, "score_log", part)
+        rates = streams.stream_hourly_alert_rates(spark, str(data_dir), f"{tmp_path}/output")
+    assert_matches_sql(rates, streams_sql.STREAM_HOURLY_ALERT_RATES, data_dir)
+
+
+def test_each_delivery_is_decided_by_the_version_that_served_when_it_was_read(spark, data_dir, tmp_path):
+    decided = streams.stream_model_rollover(spark, data_dir, str(tmp_path))
+    assert sorted(rows_of(decided.select("batch_id", "model_version").distinct())) == [(0, 1), (1, 2)]
+    delivered = spark.read.parquet(*[table_path(data_dir, name) for name in DELIVERIES])
+    for version in (1, 2):
+        in_batch = ServedModel.load(
+            open_store(spark, str(tmp_path)), "fraud_detection_model", version
+        ).decide(delivered)
+        own = decided.where(f"model_version = {version}").drop("batch_id")
+        assert own.exceptAll(in_batch.select(own.columns)).isEmpty()
+    assert_same_rows(decided.select("tx_id"), in_batch.select("tx_id"))

@@ -9,18 +9,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables, write_table
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, files_read, rows_of
 from txrisk.jobs import feature_table
 from txrisk.jobs.feature_table import apply_load, open_feature_table, rebuild
 from txrisk.jobs.ingestion import TransactionTables
-from txrisk.jobs.relabelling import merge_reports
+from txrisk.jobs.relabelling import merge_reports, relabel
 from txrisk.operators.splitting import TimeSplit
 from txrisk.plans import feeds, feeds_sql, tracking, tracking_sql
-from txrisk.schema import FEATURE_TABLE_TYPES, SchemaError, require_columns
+from txrisk.schema import DATE_COLUMN, FEATURE_TABLE_TYPES, SchemaError, require_columns
 from txrisk.sources.files import Folder, numbered
 from txrisk.sources.scratch import shared_folder
-from txrisk.sources.tables import declared_schema, read_parquet, read_table, small_table, write_parquet
-from txrisk.sources.versioned import ConcurrentWriteError, VersionedTable
+from txrisk.sources.tables import declared_schema, read_parquet, read_table, replace_parquet, small_table, write_parquet
+from txrisk.sources.versioned import ConcurrentWriteError, SkippedLoadError, VersionedTable
 
 
 @pytest.fixture
@@ -32,14 +32,33 @@ def pairs(spark, *rows):
     return small_table(spark, rows, "key int, value string")
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
+def test_an_upsert_writes_only_its_own_rows(spark, table):
     table.append(pairs(spark, (1, "a"), (2, "b"), (3, "c"), (None, "d")))
     even_files = table.read([0]).inputFiles()
     table.upsert(pairs(spark, (3, "new"), (5, "e")), ["key"])
     assert_same_rows(table.read(), [(1, "a"), (2, "b"), (3, "new"), (5, "e"), (None, "d")])
+    assert_same_rows(table.last_written(), [(3, "new"), (5, "e")])
     assert table.read([0]).inputFiles() == even_files
 
 
+def test_patches_are_merged_into_the_rows_they_stand_in_for(spark, table, monkeypatch):
+    monkeypatch.setattr("txrisk.sources.versioned.CHANGES_PER_MERGE", 3)
+    table.append(pairs(spark, (1, "first"), (3, "kept"), (None, "first")))
+    for turn in range(5):
+        table.upsert(pairs(spark, (1, str(turn)), (None, str(turn))), ["key"])
+        assert_same_rows(table.read(), [(1, str(turn)), (3, "kept"), (None, str(turn))])
+    assert len(table.read([1]).inputFiles()) == 1
+
+
+def test_each_writer_has_its_own_loads_and_none_is_skipped_silently(spark, table):
+    backfill = VersionedTable(spark, table.path, F.col("key") % 2, writer="backfill")
+    for writer, load in [(table, 0), (backfill, 1), (backfill, 3), (table, 1), (backfill, 1)]:
+        writer.append(pairs(spark, (load, writer.writer)), load)
+    with pytest.raises(SkippedLoadError):
+        backfill.append(pairs(spark, (2, "late")), 2)
+    assert_same_rows(table.read(), [(0, "stream"), (1, "stream"), (1, "backfill"), (3, "backfill")])
+
+
 def test_a_repeated_load_changes_nothing_and_returns_the_same_rows(spark, table):
     table.append(pairs(spark, (1, "a")), load=0)
     for _ in range(2):
@@ -48,7 +67,7 @@ def test_a_repeated_load_changes_nothing_and_returns_the_same_rows(spark, table)
 
 
 def test_small_appends_are_merged_once_and_the_last_load_can_still_be_repeated(spark, table, monkeypatch):
-    monkeypatch.setattr("txrisk.sources.versioned.APPENDS_PER_MERGE", 3)
+    monkeypatch.setattr("txrisk.sources.versioned.CHANGES_PER_MERGE", 3)
     table.append(pairs(spark, (0, "even")))
     odd = [(2 * load + 1, "odd") for load in range(6)]
     for load in range(3):
@@ -62,12 +81,13 @@ def test_small_appends_are_merged_once_and_the_last_load_can_still_be_repeated(s
 
 
 def test_the_folders_in_use_hold_the_whole_table(spark, table, tmp_path):
-    table.append(pairs(spark, (1, "old"), (2, "kept")))
+    table.append(pairs(spark, (1, "replaced")))
+    table.replace(pairs(spark, (1, "old"), (2, "kept")))
     table.upsert(pairs(spark, (1, "new")), ["key"])
     for folder in table.folders_in_use():
         shutil.copytree(folder, folder.replace(table.path, f"{tmp_path}/copy"))
     assert_same_rows(read_parquet(spark, f"{tmp_path}/copy"), [(1, "new"), (2, "kept")])
-    assert len(list(tmp_path.glob("copy/**/*.parquet"))) == 2
+    assert len(list(tmp_path.glob("copy/**/*.parquet"))) == len(list(tmp_path.glob("table/**/*.parquet"))) - 1
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -131,7 +151,35 @@ def test_a_rebuild_replaces_the_feature_table(spark, data_dir, odd_dir, tmp_path
     feeds.build_feature_table(spark, data_dir, str(tmp_path))
     feeds.build_feature_table(spark, odd_dir, str(tmp_path))
     require_columns(read_parquet(spark, str(tmp_path)))
-    assert_matches_sql(read_parquet(spark, str(tmp_path)), feeds_sql.BUILD_FEATURE_TABLE, odd_dir)
+    assert_matches_sql(spark.read.parquet(str(tmp_path)).drop(DATE_COLUMN), feeds_sql.BUILD_FEATURE_TABLE, odd_dir)
+    recursive = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path))
+    assert_matches_sql(recursive, feeds_sql.BUILD_FEATURE_TABLE, odd_dir)
+
+
+def test_a_build_replaces_only_a_build_and_only_when_it_is_complete(spark, tmp_path):
+    replace_parquet(pairs(spark, (1, "a")), f"{tmp_path}/built", ["key"])
+    with pytest.raises(Exception, match="lost"):
+        replace_parquet(spark.range(1).selectExpr("id", "string(raise_error('lost')) AS value"), f"{tmp_path}/built")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/built")) == [("a", 1)]
+    with pytest.raises(FileExistsError):
+        replace_parquet(pairs(spark, (1, "a")), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        open_feature_table(spark, f"{tmp_path}/built")
+
+
+@pytest.mark.parametrize("in_loads", [False, True])
+def test_a_slice_of_a_feature_table_reads_only_its_own_dates(spark, data_dir, tmp_path, in_loads):
+    feed = read_table(spark, data_dir, "card_transactions")
+    if in_loads:
+        apply_load(open_feature_table(spark, str(tmp_path)), feed, 1)
+    else:
+        rebuild(str(tmp_path), feed)
+    rows = read_parquet(spark, str(tmp_path))
+    split = TimeSplit.of(rows)
+    train, validation, test = split.slices(rows)
+    assert [files_read(part) for part in (train, validation, test)] == [len(rows.inputFiles()) - 14, 8, 8]
+    assert files_read(split.held_out(rows)) == 15
+    assert train.count() + validation.count() + test.count() == rows.count()
 
 
 def test_loads_resume_and_add_up_to_one_build(spark, odd_dir, tmp_path):
@@ -145,7 +193,7 @@ def test_loads_resume_and_add_up_to_one_build(spark, odd_dir, tmp_path):
     assert_matches_sql(stored.read().select(*FEATURE_TABLE_TYPES), feeds_sql.BUILD_FEATURE_TABLE, odd_dir)
 
 
-def test_a_late_transaction_revises_the_next_one_however_far_off(spark, tmp_path):
+def test_a_late_transaction_revises_the_next_one_however_far_off_and_reads_no_other_date(spark, tmp_path, monkeypatch):
     def load(*days):
         times = {day: datetime(2024, 6, 1) + timedelta(days=day) for day in days}
         return small_table(
@@ -154,7 +202,11 @@ def test_a_late_transaction_revises_the_next_one_however_far_off(spark, tmp_path
 
     stored = open_feature_table(spark, str(tmp_path))
     apply_load(stored, load(0, 50, 90), 1)
-    apply_load(stored, load(20), 2)
+    scan, scanned = stored._scan, []
+    with monkeypatch.context() as patch:
+        patch.setattr(stored, "_scan", lambda head, folders: scanned.extend(folders) or scan(head, folders))
+        apply_load(stored, load(20), 2)
+    assert {folder[-10:] for folder in scanned} == {"2024-06-01", "2024-06-21", "2024-07-21"}
     gaps = stored.read().select("tx_id", F.col("customer_seconds_since_prev_tx") / 86400)
     assert sorted(rows_of(gaps)) == [(0, 0), (20, 20), (50, 30), (90, 40)]
     assert sorted(rows_of(stored.last_written().select("tx_id"))) == [(20,), (50,)]
@@ -183,12 +235,11 @@ def test_reports_may_be_merged_in_any_order_and_again(spark, odd_dir, tmp_path):
 
 
 def test_older_reports_do_not_overturn_the_labels_of_a_build(spark, odd_dir, tmp_path):
-    stored, reports = open_feature_table(spark, str(tmp_path)), read_table(spark, odd_dir, "fraud_reports")
-    rebuild(stored, read_table(spark, odd_dir, "card_transactions"), reports)
-    built = stored.read().select("tx_id", "tx_fraud")
+    feed, reports = read_table(spark, odd_dir, "card_transactions"), read_table(spark, odd_dir, "fraud_reports")
+    built = rows_of(rebuild(str(tmp_path), feed, reports).select("tx_id", "tx_fraud"))
     earlier = {"reported_at": F.expr("reported_at - INTERVAL 1 DAY"), "is_fraud": F.expr("1 - is_fraud")}
-    merge_reports(stored, reports.withColumns(earlier))
-    assert_same_rows(stored.read().select(built.columns), built)
+    relabel(str(tmp_path), reports.withColumns(earlier))
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("tx_id", "tx_fraud"), built)
 
 
 def test_a_load_does_not_undo_labels_that_were_merged_while_it_ran(spark, tmp_path, monkeypatch):

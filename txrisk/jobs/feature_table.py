@@ -1,4 +1,7 @@
-"""Building the feature table from the raw feed, and keeping it current load by load."""
+"""Building the feature table from the raw feed: in one go as plain Parquet, or load by load as an updatable table.
+
+Either is partitioned by date, and the training job takes its path as input.
+"""
 
 from __future__ import annotations
 
@@ -10,20 +13,20 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import date_of
 from txrisk.operators.joins import Lookup
 from txrisk.operators.labels import apply_verdicts, deciding_reports, with_label_history
-from txrisk.operators.transactions import DERIVED_COLUMNS, FEED_COLUMNS, is_usable, with_features
+from txrisk.operators.transactions import DERIVED_COLUMNS, FEED_COLUMNS, TRANSACTION_IDENTITY, is_usable, with_features
+from txrisk.schema import DATE_COLUMN
+from txrisk.sources.files import Folder
 from txrisk.sources.scratch import materialize
+from txrisk.sources.tables import CURRENT_BUILD, replace_parquet
 from txrisk.sources.versioned import VersionedTable
 
-log = logging.getLogger(__name__)
-
+BATCH_WRITER = "batch"
 
-def open_feature_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The feature table at `path`, partitioned by date. The training job takes that path as its input."""
-    return VersionedTable(spark, path, date_of("tx_datetime"))
+log = logging.getLogger(__name__)
 
 
-def rebuild(table: VersionedTable, feed: DataFrame, reports: DataFrame | None = None) -> None:
-    """Replace the table by the features of the whole feed, with labels corrected by `reports` if given.
+def rebuild(path: str, feed: DataFrame, reports: DataFrame | None = None) -> DataFrame:
+    """Replace the Parquet folder at `path` by the features of the whole feed, with labels corrected by any `reports`.
 
     A corrected row remembers its report, so that merging older reports later does not overturn it.
     """
@@ -31,47 +34,83 @@ def rebuild(table: VersionedTable, feed: DataFrame, reports: DataFrame | None =
     if reports is not None:
         verdicts = Lookup(deciding_reports(reports), ["tx_id"])
         transactions = materialize(apply_verdicts(with_label_history(transactions), verdicts))
-    table.replace(with_features(transactions))
+    dated = with_features(transactions).withColumn(DATE_COLUMN, date_of("tx_datetime"))
+    return replace_parquet(dated, path, [DATE_COLUMN]).drop(DATE_COLUMN)
+
+
+def open_feature_table(spark: SparkSession, path: str, writer: str = BATCH_WRITER) -> VersionedTable:
+    """The updatable feature table at `path`. Each `writer` numbers its own loads."""
+    if Folder(spark, path).has(CURRENT_BUILD):
+        raise FileExistsError(f"{path} holds a plain build, which takes no loads; give them a folder of their own")
+    return VersionedTable(spark, path, date_of("tx_datetime"), writer, DATE_COLUMN)
+
+
+def start_from_export(table: VersionedTable, export: DataFrame) -> None:
+    """Begin a new table with the transactions of an earlier feature export, for later ones to look back on."""
+    if table.exists():
+        raise FileExistsError(f"{table.path} has begun already")
+    label = F.max("tx_fraud").cast("int").alias("tx_fraud")
+    table.replace(with_features(materialize(export.where(is_usable()).groupBy(*TRANSACTION_IDENTITY).agg(label))))
+    active_dates(table)
 
 
 def apply_load(table: VersionedTable, feed: DataFrame, load_number: int) -> None:
-    """Insert a load's unseen transactions and revise the stored rows whose features they change.
+    """Insert a load's unseen transactions and revise the stored rows whose features they change, and no others.
 
-    The table then equals one build over everything. Each row also records its `load_number` and, as
-    `count_today_when_loaded`, the daily count that a model scoring it on arrival would have seen.
+    The table then equals one build over everything. Each row also records its `load_number`, the writer it was
+    `loaded_by` and, as `count_today_when_loaded`, the daily count that a model scoring it on arrival would
+    have seen.
     """
-    if table.has_load(load_number):
-        log.warning("Skipping load %d: %s already holds it or a later one", load_number, table.path)
-        return
     with table.revising():
-        table.upsert(_new_and_revised(table, feed, load_number), ["tx_id"], load_number)
+        if table.has_load(load_number):
+            log.info("Skipping load %d: %s already holds it", load_number, table.path)
+            return
+        table.upsert(_new_and_revised(table, feed, load_number), TRANSACTION_IDENTITY, load_number)
+        active_dates(table)
+
+
+def active_dates(table: VersionedTable) -> VersionedTable:
+    """The small table of each customer's `dates` with a transaction, caught up with what `table` got since."""
+    index = VersionedTable(table.spark, f"{table.path}/_active_dates")
+    indexed, version = index.last_load() or 0, table.version()
+    if indexed < version:
+        days = table.written_after(indexed).select("customer_id", date_of("tx_datetime").alias("date")).dropna()
+        if index.exists():
+            known = index.read().join(days.select("customer_id").distinct(), "customer_id", "left_semi")
+            days = days.union(known.select("customer_id", F.explode("dates")))
+        index.upsert(days.groupBy("customer_id").agg(F.collect_set("date").alias("dates")), ["customer_id"], version)
+    return index
 
 
 def _new_and_revised(table: VersionedTable, feed: DataFrame, load_number: int) -> DataFrame:
-    marks = {"load_number": F.lit(load_number), "count_today_when_loaded": F.lit(None).cast("bigint")}
-    rows = feed.select(*FEED_COLUMNS).where(is_usable()).withColumns({**marks, "revised": F.lit(True)})
-    if table.exists():
-        new = materialize(table.unseen(rows.distinct(), ["tx_id"]))
-        neighbours = _stored_neighbours(table, new).drop(*DERIVED_COLUMNS)
-        rows = materialize(new.unionByName(neighbours, allowMissingColumns=True))
-    first_count = F.when(F.col("load_number") == load_number, F.col("customer_tx_count_today"))
-    revised = with_features(rows).where("revised").drop("revised")
-    return revised.withColumn("count_today_when_loaded", F.coalesce("count_today_when_loaded", first_count))
+    marks = {"load_number": F.lit(load_number), "loaded_by": F.lit(table.writer)}
+    arrived = feed.select(*FEED_COLUMNS).where(is_usable()).withColumns(marks)
+    if not table.exists():
+        return with_features(arrived).withColumn("count_today_when_loaded", F.col("customer_tx_count_today"))
+
+    pending = {"count_today_when_loaded": F.lit(None).cast("bigint"), "revised": F.lit(True)}
+    new = materialize(table.unseen(arrived.distinct(), ["tx_id"])).withColumns(pending)
+    features, stored = F.struct(*DERIVED_COLUMNS), F.col("stored")
+    neighbours = _stored_neighbours(table, new).withColumn("stored", features).drop(*DERIVED_COLUMNS)
+    rows = with_features(materialize(new.unionByName(neighbours, allowMissingColumns=True)))
+    first_count = F.when(stored.isNull(), F.col("customer_tx_count_today")).otherwise(F.col("count_today_when_loaded"))
+    changed = rows.where(F.col("revised") & ~features.eqNullSafe(stored))
+    return changed.withColumn("count_today_when_loaded", first_count).drop("revised", "stored")
 
 
 def _stored_neighbours(table: VersionedTable, new: DataFrame) -> DataFrame:
     """The stored rows that new transactions can change (`revised`), and those that such rows look back on.
 
     A transaction reaches the rest of its own date and the customer's next active date, however far off,
-    through the gap to the previous transaction. Finding those dates scans two columns of the table;
-    whole rows are read only from the dates found.
+    through the gap to the previous transaction. Only those dates are read.
     """
-    customer_day = ["customer_id", date_of("tx_datetime").alias("date")]
     customers = Lookup(new.select("customer_id").distinct(), ["customer_id"])
-    stored_days = customers.join(table.read().select(*customer_day, F.lit(False).alias("touched")), "left_semi")
+    stored_days = customers.join(active_dates(table).read(), "left_semi").select(
+        "customer_id", F.explode("dates").alias("date"), F.lit(False).alias("touched")
+    )
     by_date = Window.partitionBy("customer_id").orderBy("date")
     days = (
-        stored_days.union(new.select(*customer_day, F.lit(True)))
+        stored_days.union(new.select("customer_id", date_of("tx_datetime"), F.lit(True)))
         .groupBy("customer_id", "date")
         .agg(F.bool_or("touched").alias("touched"))
         .withColumn("revised", F.col("touched") | F.lag("touched", default=False).over(by_date))

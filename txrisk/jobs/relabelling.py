@@ -4,13 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from txrisk.jobs.feature_table import open_feature_table
 from txrisk.operators.joins import Lookup
 from txrisk.operators.labels import apply_verdicts, deciding_reports, has_newer_verdict, with_label_history
+from txrisk.operators.transactions import TRANSACTION_IDENTITY
+from txrisk.schema import DATE_COLUMN
+from txrisk.sources.scratch import materialize
+from txrisk.sources.tables import replace_parquet
 from txrisk.sources.versioned import VersionedTable
 
 
+def relabel(path: str, reports: DataFrame) -> None:
+    """Merge reports into the feature table at `path`. A plain build is written anew, an updatable table patched."""
+    spark = reports.sparkSession
+    if VersionedTable(spark, path).exists():
+        merge_reports(open_feature_table(spark, path), reports)
+    else:
+        verdicts = Lookup(deciding_reports(reports), ["tx_id"])
+        replace_parquet(apply_verdicts(with_label_history(spark.read.parquet(path)), verdicts), path, [DATE_COLUMN])
+
+
 def merge_reports(table: VersionedTable, reports: DataFrame, initial_rows: DataFrame | None = None) -> None:
-    """Relabel the stored rows that have a newer verdict, rewriting only the partitions that hold one.
+    """Relabel the stored rows that have a newer verdict, and write only those.
 
     Each row remembers the report that its label rests on, so reports may be merged in any order and
     any number of times. A table that does not exist yet starts as a copy of `initial_rows`.
@@ -20,6 +35,7 @@ def merge_reports(table: VersionedTable, reports: DataFrame, initial_rows: DataF
         table.replace(apply_verdicts(with_label_history(initial_rows), verdicts))
         return
     with table.revising():
-        outdated = table.partitions_of(verdicts.join(with_label_history(table.read())).where(has_newer_verdict()))
-        if outdated:
-            table.replace(apply_verdicts(with_label_history(table.read(outdated)), verdicts), outdated)
+        stored = with_label_history(table.read())
+        outdated = materialize(verdicts.join(stored).where(has_newer_verdict()).select(stored.columns))
+        if not outdated.isEmpty():
+            table.upsert(apply_verdicts(outdated, verdicts), TRANSACTION_IDENTITY)

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import date_of, wall_clock
 from txrisk.functions.features import is_fraud
 from txrisk.functions.numbers import money_total
-from txrisk.schema import TIME_COLUMN
+from txrisk.schema import DATE_COLUMN, TIME_COLUMN
 
 _HASH_SLOTS = 1_000_000
 
 
 def through_date(rows: DataFrame, last_date: date) -> DataFrame:
     """The rows dated up to and including `last_date`."""
+    if DATE_COLUMN in rows.columns:
+        rows = rows.where(F.col(DATE_COLUMN) <= F.lit(last_date))
     return rows.where(F.col(TIME_COLUMN) < wall_clock(datetime.combine(last_date + timedelta(days=1), time.min)))
 
 

@@ -13,7 +13,7 @@ from txrisk.functions.features import is_fraud, is_labelled, is_valid
 from txrisk.functions.numbers import sum_if
 from txrisk.operators.joins import Lookup
 from txrisk.operators.running import sum_through, with_running
-from txrisk.schema import TIME_COLUMN
+from txrisk.schema import DATE_COLUMN, TIME_COLUMN
 from txrisk.sources.tables import small_table
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -25,7 +25,8 @@ TEST_DAYS = 7
 class TimeSplit:
     """The bounds of the three slices. Each starts at its bound, inclusive; undated rows are in none.
 
-    The bounds enter plans as literals, so filters on them reach the Parquet scan.
+    The bounds enter plans as literals, so filters on them reach the Parquet scan. In a table that is
+    partitioned `by_date` they also skip the folders of other dates.
     """
 
     latest: datetime | None
@@ -33,6 +34,7 @@ class TimeSplit:
     test_days: int = TEST_DAYS
     time_column: str = TIME_COLUMN
     time_type: str = "timestamp_ntz"
+    by_date: bool = False
 
     @classmethod
     def of(
@@ -47,7 +49,8 @@ class TimeSplit:
             raise ValueError("slice lengths must not be negative")
         newest = rows.agg(F.max(time_column).alias("latest"))
         (latest,) = newest.select(F.col("latest").cast("timestamp_ntz")).first()
-        return cls(latest, validation_days, test_days, time_column, newest.schema[0].dataType.simpleString())
+        by_date = time_column == TIME_COLUMN and DATE_COLUMN in rows.columns
+        return cls(latest, validation_days, test_days, time_column, newest.schema[0].dataType.simpleString(), by_date)
 
     def require_rows(self) -> TimeSplit:
         if self.latest is None:
@@ -63,10 +66,10 @@ class TimeSplit:
         return self.latest and self.test_start - timedelta(days=self.validation_days)
 
     def is_train(self) -> Column:
-        return ~self._from(self.validation_start)
+        return self._before(self.validation_start)
 
     def is_validation(self) -> Column:
-        return self._from(self.validation_start) & ~self._from(self.test_start)
+        return self._from(self.validation_start) & self._before(self.test_start)
 
     def is_test(self) -> Column:
         return self._from(self.test_start)
@@ -78,13 +81,18 @@ class TimeSplit:
 
     def held_out(self, rows: DataFrame) -> DataFrame:
         """The validation and test rows, with their slice in `split_name`."""
-        return self.with_name(rows.where(~self.is_train()))
+        return self.with_name(rows.where(self._from(self.validation_start)))
 
     def slices(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         return rows.where(self.is_train()), rows.where(self.is_validation()), rows.where(self.is_test())
 
     def _from(self, bound: datetime | None) -> Column:
-        return F.col(self.time_column) >= wall_clock(bound).cast(self.time_type)
+        in_time = F.col(self.time_column) >= wall_clock(bound).cast(self.time_type)
+        return in_time & (F.col(DATE_COLUMN) >= wall_clock(bound).cast("date")) if self.by_date else in_time
+
+    def _before(self, bound: datetime | None) -> Column:
+        in_time = F.col(self.time_column) < wall_clock(bound).cast(self.time_type)
+        return in_time & (F.col(DATE_COLUMN) <= wall_clock(bound).cast("date")) if self.by_date else in_time
 
 
 def train_slice(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from txrisk.operators import legacy
 from txrisk.operators.audits import incomplete_on_arrival
 from txrisk.operators.labels import overturned_labels, report_delays, with_label_history
 from txrisk.operators.splitting import TimeSplit
+from txrisk.operators.terminals import terminal_risk
 from txrisk.operators.transactions import TRANSACTION_IDENTITY
 from txrisk.sources.scratch import output_folder
 from txrisk.sources.tables import read_table, write_parquet
@@ -34,9 +35,7 @@ def ingest_raw_transactions(spark: SparkSession, data_dir: str, output_dir: str
 
 def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the feed into the feature table that training reads. A rerun replaces the table."""
-    table = open_feature_table(spark, output_folder(spark, output_dir, "features"))
-    rebuild(table, read_table(spark, data_dir, "card_transactions"))
-    return table.read()
+    return rebuild(output_folder(spark, output_dir, "features"), read_table(spark, data_dir, "card_transactions"))
 
 
 def feature_table_late_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,6 +60,14 @@ def feature_table_late_upsert(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
+def terminal_risk_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each transaction's terminal traffic and fraud rate over 30 days, from the verdicts known at its time."""
+    history = read_table(spark, data_dir, "tx_features").select("tx_id", "terminal_id", "tx_datetime")
+    feed = read_table(spark, data_dir, "card_transactions").select(history.columns)
+    features = terminal_risk(history.union(feed), read_table(spark, data_dir, "fraud_reports"))
+    return write_parquet(features, output_folder(spark, output_dir, "terminals"))
+
+
 def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's transactions would be scored on incomplete features because earlier ones came late."""
     return incomplete_on_arrival(read_table(spark, data_dir, "card_transactions"))

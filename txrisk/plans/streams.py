@@ -5,13 +5,21 @@ Called again with the same `output_dir`, a plan resumes and reads only the files
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.jobs.daily import train_for_date
 from txrisk.jobs.ingestion import TransactionTables
+from txrisk.jobs.training import TrainingJob
+from txrisk.operators.splitting import TimeSplit
 from txrisk.plans.training import DECISION_COLUMNS, open_store, train_production_model
+from txrisk.runs import MODEL_NAME_SUFFIX
 from txrisk.sources.scratch import output_folder
-from txrisk.sources.tables import table_path
+from txrisk.sources.tables import DELIVERIES, read_table, table_path
 from txrisk.streaming import monitoring, transactions
+from txrisk.streaming.runner import Pace
 from txrisk.streaming.scoring import FeedScorer, StreamScorer
 
 
@@ -49,7 +57,7 @@ def stream_hourly_alert_rates(spark: SparkSession, data_dir: str, output_dir: st
     folder = output_folder(spark, output_dir, "stream")
     log, runs = table_path(data_dir, "score_log"), table_path(data_dir, "training_runs")
     monitoring.start_alert_rates(spark, log, runs, folder).awaitTermination()
-    return monitoring.hourly_rates_table(spark, folder).read().drop("n_legit", "n_legit_flagged")
+    return monitoring.hourly_rates_table(spark, folder).read().drop("n_legit", "n_legit_flagged", "load")
 
 
 def stream_match_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,6 +81,25 @@ def stream_score_raw_transactions(spark: SparkSession, data_dir: str, output_dir
     """Train on the history, then derive features from the streamed raw feed and decide on each transaction once."""
     folder = output_folder(spark, output_dir, "stream")
     store = open_store(spark, folder)
-    scorer = FeedScorer(spark, store, train_production_model(data_dir, store).version.model_name, folder)
+    model_name = train_production_model(data_dir, store).version.model_name
+    scorer = FeedScorer(spark, store, model_name, folder, history=read_table(spark, data_dir, "tx_features"))
     scorer.start(table_path(data_dir, "card_transactions")).awaitTermination()
     return scorer.decisions.read().select(*DECISION_COLUMNS, "skipped", "model_version")
+
+
+def stream_model_rollover(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the feature deliveries in one stream that starts on yesterday's model and moves to today's without a stop.
+
+    Scoring does not wait for the day's training, which runs once the first batch is committed. Every row
+    names the version whose model and threshold decided it.
+    """
+    folder = output_folder(spark, output_dir, "stream")
+    store, job = open_store(spark, folder), TrainingJob(table_path(data_dir, "tx_features"))
+    today = TimeSplit.of(read_table(spark, data_dir, "tx_features")).require_rows().latest.date()
+    train_for_date(spark, job, store, today - timedelta(days=1))
+
+    scorer = StreamScorer(spark, store, job.experiment + MODEL_NAME_SUFFIX, folder)
+    deliveries = table_path(data_dir, "{" + ",".join(DELIVERIES) + "}")
+    one_delivery = Pace(files_per_batch=len(spark.read.parquet(table_path(data_dir, DELIVERIES[0])).inputFiles()))
+    scorer.start(deliveries, one_delivery, partial(train_for_date, spark, job, store, today)).awaitTermination()
+    return scorer.decisions.read().select(*DECISION_COLUMNS, "model_version", "batch_id")

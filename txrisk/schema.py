@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 
 TIME_COLUMN = "tx_datetime"
 LABEL_COLUMN = "tx_fraud"
+# The date of the time column, by which stored feature tables are partitioned.
+DATE_COLUMN = "tx_datetime_date"
 
 # The columns that identify and label a transaction, with the types they are stored in.
 TRANSACTION_TYPES = {

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The file systems whose rename is one atomic step. Object stores copy instead, so two writers can both succeed.
+ATOMIC_SCHEMES_SETTING, DEFAULT_ATOMIC_SCHEMES = "spark.txrisk.atomicRenameSchemes", "file,hdfs,viewfs,webhdfs,swebhdfs"
+
 
 class Folder:
     """A folder of write-once text documents, such as decision policies and commit records."""
@@ -24,6 +27,13 @@ class Folder:
         """The path with its file system, so that it means the same folder from any working directory."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def scheme(self) -> str:
+        return self._fs.getUri().getScheme()
+
+    def renames_atomically(self) -> bool:
+        """Whether `create` can tell two writers of one name apart here."""
+        return self.scheme() in self.spark.conf.get(ATOMIC_SCHEMES_SETTING, DEFAULT_ATOMIC_SCHEMES).split(",")
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path(self.path))
 
@@ -68,9 +78,15 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._file(name)):
+        try:
+            self.rename(draft.getName(), name)
+        except FileExistsError:
             self._fs.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name}")
+            raise
+
+    def rename(self, name: str, new_name: str) -> None:
+        if self.has(new_name) or not self._fs.rename(self._file(name), self._file(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def _file(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -10,9 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txrisk.schema import FEATURE_TABLE_TYPES, TRANSACTION_TYPES, SchemaError
+from txrisk.sources.files import Folder
 from txrisk.sources.versioned import VersionedTable
 
 FEATURE_EXPORTS = ("tx_features", "tx_features_dev", "tx_features_legacy")
+# The exports that follow tx_features, with its columns, in order of arrival.
+DELIVERIES = ("tx_delivery_1", "tx_delivery_2")
+# Where `replace_parquet` keeps the rows that readers see.
+CURRENT_BUILD = "current"
 
 COLUMN_TYPES: Mapping[str, Mapping[str, str]] = {
     "tx_features": FEATURE_TABLE_TYPES,
@@ -73,9 +79,9 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file, a Parquet folder or a `VersionedTable`, with the columns and types it was written in."""
+    """A Parquet file, a Parquet folder or a `VersionedTable`, with the columns it was written and partitioned in."""
     versioned = VersionedTable(spark, path)
-    return versioned.read() if versioned.exists() else spark.read.parquet(path)
+    return versioned.read(with_date=True) if versioned.exists() else spark.read.parquet(path)
 
 
 def require_declared_columns(stored: DataFrame, table: str) -> None:
@@ -103,7 +109,24 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet folder and return what it holds. An existing folder is an error, never replaced."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+    return _read_back(rows, path)
+
+
+def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make `rows` all that a plain Parquet read of `path` sees, and return what it then holds.
+
+    The rows are written out of sight and swapped in whole, so a failed write changes nothing. The earlier build
+    is kept in a subfolder `_earlier-*`, which readers skip.
+    """
+    folder, build = Folder(rows.sparkSession, path), uuid.uuid4().hex[:12]
+    visible = [name for name in folder.names() if name[0] not in "_."] if folder.exists() else []
+    if visible not in ([], [CURRENT_BUILD]) or VersionedTable(rows.sparkSession, path).exists():
+        raise FileExistsError(f"{path} holds something other than an earlier build")
+    rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(f"{folder.path}/_next-{build}")
+    if visible:
+        folder.rename(CURRENT_BUILD, f"_earlier-{build}")
+    folder.rename(f"_next-{build}", CURRENT_BUILD)
+    return _read_back(rows, f"{folder.path}/{CURRENT_BUILD}")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -111,3 +134,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())

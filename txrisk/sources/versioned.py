@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,38 +16,59 @@ from pyspark.sql.types import StructType
 
 from txrisk.operators.joins import Lookup
 from txrisk.sources.files import Folder, numbered
-from txrisk.sources.scratch import materialize
 
-# A partition's appended folders are merged into one once there are this many.
-APPENDS_PER_MERGE = 32
+# A partition's small changes are merged into one folder once there are this many.
+CHANGES_PER_MERGE = 32
+STREAM_WRITER = "stream"
 
-_PART = "part"
+# The underscore hides the folders from a plain read, which would mix up their versions.
+_DATA = "_data"
+_CHANGE, _PART = "table_change", "table_part"
 _WHOLE_TABLE = ""
 _NO_VALUE = "none"
-_MERGED = "merged"
+_MERGED = "-merged"
+
+log = logging.getLogger(__name__)
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table first. This job's change was not applied, and it may be run again."""
 
 
+class SkippedLoadError(ValueError):
+    """A load was never applied, but a later one of its writer was. Give it a number after the last."""
+
+
 @dataclass(frozen=True)
 class _Commit:
-    """A version of a table: the `folders` that hold its rows, and those `written` by its latest change."""
+    """A version of a table: the `folders` that hold its rows, and those `written` by its latest change.
+
+    Rows in `patches` stand in for older rows with their `keys`. `loads` has, for each writer, the first and
+    last number of every run of loads that it applied.
+    """
 
     version: int = 0
-    load: int | None = None
     schema: dict | None = None
+    date_column: str | None = None
+    keys: list[str] = field(default_factory=list)
+    loads: dict[str, list[list[int]]] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
+    patches: list[str] = field(default_factory=list)
     written: list[str] = field(default_factory=list)
 
-    def covers(self, load: int | None) -> bool:
-        return load is not None and self.load is not None and load <= self.load
-
     def folders_of(self, partitions: Collection[object] | None) -> list[str]:
         names = None if partitions is None else {str(name) for name in partitions}
         return [folder for folder in self.folders if names is None or _partition_of(folder) in names]
 
+    def exchanging(self, old: Collection[str], new: Collection[str]) -> _Commit:
+        folders, patches = sorted({*self.folders, *new} - {*old}), sorted({*self.patches} - {*old})
+        return replace(self, version=self.version + 1, folders=folders, patches=patches)
+
+    def with_load(self, writer: str, load: int) -> _Commit:
+        runs = self.loads.get(writer, [])
+        runs = [*runs[:-1], [runs[-1][0], load]] if runs and runs[-1][1] == load - 1 else [*runs, [load, load]]
+        return replace(self, loads={**self.loads, writer: runs})
+
 
 class VersionedTable:
     """Write-once Parquet folders plus a numbered record of the folders that are current.
@@ -56,14 +78,23 @@ class VersionedTable:
     One job writes at a time.
 
     `partition` is an expression of few values, such as a date or a hash bucket, that never changes for
-    a row's key. Changes read and rewrite only the partitions they touch. A change may carry a rising
-    `load` number, such as a stream's batch id; repeating a load that was committed does nothing.
+    a row's key. If it is a date, `date_column` names it for readers. A change may carry a rising `load`
+    number of its `writer`, such as a stream's batch id; repeating a load that was committed does nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | None = None,
+        writer: str = STREAM_WRITER,
+        date_column: str | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.writer = writer
         self._partition = None if partition is None else F.coalesce(partition.cast("string"), F.lit(_NO_VALUE))
+        self._date_column = date_column
         self._commits = Folder(spark, f"{self.path}/_commits")
         self._pinned: _Commit | None = None
 
@@ -71,25 +102,43 @@ class VersionedTable:
         return self._commits.has(numbered(1))
 
     def version(self) -> int:
-        return self._commits.last_number()
+        return self._head().version
 
-    def has_load(self, load: int | None) -> bool:
-        return self._head().covers(load)
+    def last_load(self) -> int | None:
+        runs = self._head().loads.get(self.writer)
+        return runs[-1][1] if runs else None
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of those named."""
+    def has_load(self, load: int | None) -> bool:
+        """Whether this writer has applied the load. Raise `SkippedLoadError` if it has passed it by."""
+        runs = [] if load is None else self._head().loads.get(self.writer, [])
+        applied = any(first <= load <= last for first, last in runs)
+        if runs and not applied and load < runs[-1][1]:
+            raise SkippedLoadError(f"{self.path} never got load {load}, but already holds load {runs[-1][1]}")
+        return applied
+
+    def read(self, partitions: Collection[object] | None = None, with_date: bool = False) -> DataFrame:
+        """The current rows, of all partitions or of those named. A filter on the `date_column` skips whole folders."""
         head = self._head()
-        return self._scan(head, head.folders_of(partitions))
+        rows = self._current(head, head.folders_of(partitions))
+        if with_date and head.date_column:
+            rows = rows.withColumn(head.date_column, F.col(_PART).try_cast("date"))
+        return rows.drop(_CHANGE, _PART)
 
     def last_written(self) -> DataFrame:
         """The rows that the latest change wrote."""
         head = self._head()
-        return self._scan(head, head.written)
+        return self._scan(head, head.written).drop(_CHANGE, _PART)
+
+    def written_after(self, version: int) -> DataFrame:
+        """At least every row that a later version than this has added or changed."""
+        head = self._head()
+        newer = [folder for folder in head.folders if folder >= _change_prefix(version + 1)]
+        return self._scan(head, newer).drop(_CHANGE, _PART)
 
     def folders_in_use(self) -> list[str]:
-        """The folders that a retention job must leave alone. All others hold earlier versions or failed writes."""
+        """The folders that a retention job must leave alone. The rest of `_data` is outdated or unfinished."""
         head = self._head()
-        return sorted({self._commits.path, *[f"{self.path}/{folder}" for folder in (*head.folders, *head.written)]})
+        return sorted({self._commits.path, *map(self._location, (*head.folders, *head.written))})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` fall into."""
@@ -104,8 +153,9 @@ class VersionedTable:
         """
         if not self.exists():
             return rows
-        offered = Lookup(rows, keys)
-        seen = offered.join(self.read(self.partitions_of(offered.rows)).select(*keys), "left_semi")
+        offered, head = Lookup(rows, keys), self._head()
+        stored = self._scan(head, head.folders_of(self.partitions_of(offered.rows)))
+        seen = offered.join(stored.select(*keys), "left_semi")
         return offered.rows.join(seen, list(keys), "left_anti").select(rows.columns)
 
     @contextmanager
@@ -118,19 +168,13 @@ class VersionedTable:
             if outermost:
                 self._pinned = None
 
-    def replace(self, rows: DataFrame, partitions: Collection[object] | None = None, load: int | None = None) -> None:
-        """Put `rows` in the place of the named partitions, or of the whole table."""
-        head = self._head()
-        if head.covers(load):
-            return
-        written = self._write(rows, f"v{head.version + 1}")
-        folders = sorted({*head.folders, *written} - {*head.folders_of(partitions)})
-        last_load = head.load if load is None else load
-        self._publish(_Commit(head.version + 1, last_load, rows.schema.jsonValue(), folders, written))
+    def replace(self, rows: DataFrame) -> None:
+        """Put `rows` in the place of the whole table."""
+        with self.revising():
+            self._change(rows, replaced=self._head().folders)
 
     def append(self, rows: DataFrame, load: int | None = None) -> None:
-        self.replace(rows, partitions=(), load=load)
-        self._merge_appends()
+        self._change(rows, load=load)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], load: int | None = None) -> DataFrame:
         """Append the `unseen` rows, and return them.
@@ -143,55 +187,97 @@ class VersionedTable:
         return self.last_written()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: int | None = None) -> None:
-        """Insert `rows`, each in the place of any stored rows with its keys."""
+        """Insert `rows`, each in the place of any stored rows with its keys. Nothing but `rows` is written."""
+        self._change(rows, load=load, keys=keys)
+
+    def _change(
+        self, rows: DataFrame, load: int | None = None, keys: Sequence[str] = (), replaced: Sequence[str] = ()
+    ) -> None:
         with self.revising():
-            if not self.exists():
-                self.replace(rows, load=load)
-            elif not self.has_load(load):
-                rows = materialize(rows)
-                touched = self.partitions_of(rows)
-                others = Lookup(rows.select(*keys).distinct(), keys).join(self.read(touched), "left_anti")
-                self.replace(rows.unionByName(others, allowMissingColumns=True), touched, load)
-
-    def _merge_appends(self) -> None:
-        """Keep a stream's many small batches from slowing every read. A row is rewritten at most once."""
+            if self.has_load(load):
+                return
+            head = self._head()
+            if keys and head.keys not in ([], list(keys)):
+                raise ValueError(f"the keys of {self.path} are {head.keys}")
+            written = self._write(rows, _change_prefix(head.version + 1))
+            commit = replace(
+                head.exchanging(replaced, written),
+                schema=rows.schema.jsonValue(),
+                date_column=self._date_column,
+                written=written,
+            )
+            if keys and head.folders:
+                # Columns that only the stored rows have stay in the table.
+                both = rows.unionByName(self._scan(head, []).drop(_CHANGE, _PART), allowMissingColumns=True)
+                filled = set(map(_partition_of, head.folders))
+                patches = [*head.patches, *[folder for folder in written if _partition_of(folder) in filled]]
+                commit = replace(commit, schema=both.schema.jsonValue(), keys=list(keys), patches=patches)
+            self._publish(commit if load is None else commit.with_load(self.writer, load))
+            self._merge_changes()
+
+    def _merge_changes(self) -> None:
+        """Keep many small changes from slowing every read. Rows that are only appended are rewritten at most once."""
         head = self._head()
-        appended = [folder for folder in head.folders if not folder.startswith(_MERGED)]
-        per_partition = Counter(map(_partition_of, appended))
-        crowded = [folder for folder in appended if per_partition[_partition_of(folder)] >= APPENDS_PER_MERGE]
-        if crowded:
-            folders = sorted({*head.folders, *self._write(self._scan(head, crowded), _MERGED)} - {*crowded})
-            self._publish(_Commit(head.version + 1, head.load, head.schema, folders, head.written))
+        n_changes = Counter(_partition_of(folder) for folder in head.folders if _MERGED not in folder)
+        patched = set(map(_partition_of, head.patches))
+        crowded = head.folders_of([name for name, count in n_changes.items() if count >= CHANGES_PER_MERGE])
+        if merged := [folder for folder in crowded if _MERGED not in folder or _partition_of(folder) in patched]:
+            rows = self._current(head, merged).drop(_CHANGE, _PART)
+            self._publish(head.exchanging(merged, self._write(rows, _change_prefix(head.version + 1) + _MERGED)))
 
     def _head(self) -> _Commit:
         if self._pinned is not None:
             return self._pinned
-        version = self.version()
+        version = self._commits.last_number()
         return _Commit(**json.loads(self._commits.read(numbered(version)))) if version else _Commit()
 
     def _publish(self, commit: _Commit) -> None:
+        if not self._commits.renames_atomically():
+            log.warning("%s has no atomic rename: a second job writing it now would go unnoticed", self.path)
         try:
             self._commits.create(numbered(commit.version), json.dumps(asdict(commit)))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"another job wrote version {commit.version} of {self.path}") from taken
         self._pinned = self._pinned and commit
 
+    def _current(self, head: _Commit, folders: Sequence[str]) -> DataFrame:
+        """The rows of whole partitions that no later patch stands in for. Unpatched ones are only scanned."""
+        patches = sorted({*folders} & {*head.patches})
+        patched = head.folders_of(list(map(_partition_of, patches)))
+        settled = self._scan(head, sorted({*folders} - {*patched}))
+        if not patches:
+            return settled
+        later = self._scan(head, patches).select(F.struct(_CHANGE, _PART, *head.keys).alias("_later"))
+        same_row = [F.col(name).eqNullSafe(F.col("_later")[name]) for name in (_PART, *head.keys)]
+        is_outdated = [*same_row, F.col(_CHANGE) < F.col("_later")[_CHANGE]]
+        return settled.union(self._scan(head, patched).join(later, is_outdated, "left_anti"))
+
     def _scan(self, head: _Commit, folders: Sequence[str]) -> DataFrame:
+        """All rows in the folders, with the change and the partition that their paths name."""
         if head.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(head.schema))
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        schema = StructType.fromJson(head.schema).add(_CHANGE, "string").add(_PART, "string")
+        reader = self.spark.read.schema(schema).options(**{"basePath": self._location("")} if folders else {})
+        return reader.parquet(*map(self._location, folders)).select(*schema.names)
 
     def _write(self, rows: DataFrame, prefix: str) -> list[str]:
         """Write a new folder; return it, or its subfolder for each partition. Rebalancing splits large ones."""
         folder = f"{prefix}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.path}/{folder}"
+        target = self._location(folder)
         if self._partition is None:
             rows.write.parquet(target)
             return [folder]
         rows.withColumn(_PART, self._partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
         return [f"{folder}/{name}" for name in Folder(self.spark, target).names() if name.startswith(f"{_PART}=")]
 
+    def _location(self, folder: str) -> str:
+        return f"{self.path}/{_DATA}/{folder}"
+
+
+def _change_prefix(version: int) -> str:
+    """Folders sort by the version that wrote them."""
+    return f"{_CHANGE}={version:010d}"
+
 
 def _partition_of(folder: str) -> str:
     return folder.partition(f"/{_PART}=")[2]

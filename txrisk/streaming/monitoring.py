@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.clock import DAY, date_of, days, floor_to, hour_of, micros_since_origin, seconds_between
 from txrisk.functions.features import is_fraud, is_legit, is_valid
-from txrisk.operators.joins import join_many_to_many
+from txrisk.operators.joins import Lookup, join_many_to_many
 from txrisk.operators.ratios import with_ratios
-from txrisk.operators.scores import scored, served_scores
+from txrisk.operators.scores import run_thresholds, scored
 from txrisk.operators.thresholds import MAX_FPR
 from txrisk.schema import RATIOS
 from txrisk.session import concurrently
@@ -65,41 +65,75 @@ def start_alert_rates(
 ) -> StreamingQuery:
     """Keep each served run's alert rate and false-positive rate per hour in `hourly_rates_table`.
 
-    The runs are read again for every batch, so a model that starts serving later is picked up.
+    The runs are read again for every batch, so a model that starts serving later is picked up. Answers that
+    arrive before their run's policy wait, and count with the first batch after it.
     """
-    ledger = VersionedTable(spark, f"{output_dir}/answers", date_of("tx_datetime"))
-    rates = hourly_rates_table(spark, output_dir)
+    counter = _AlertCounter(spark, output_dir)
 
     def update(batch: DataFrame, load: int) -> None:
-        update_alert_rates(ledger, rates, served_scores(batch, read_declared(spark, runs_path, "training_runs")), load)
+        counter.update(batch, read_declared(spark, runs_path, "training_runs"), load)
 
     return start(read_stream(spark, source, "score_log", pace), update, output_dir, pace)
 
 
-def update_alert_rates(ledger: VersionedTable, rates: VersionedTable, served: DataFrame, load: int) -> None:
-    """Add the answers that the ledger has not seen to the counts of their hours."""
-    if rates.has_load(load):
-        return
-    answers = served.select("score_id", "run_id", "tx_datetime", "tx_fraud", "flagged").dropna(subset="tx_datetime")
-    new = ledger.append_new(answers.distinct(), ["score_id"], load)
-    flagged = F.col("flagged")
-    counted = {
-        "n_scored": F.lit(True),
-        "n_flagged": flagged,
-        "n_legit": is_legit(),
-        "n_legit_flagged": is_legit() & flagged,
-    }
-    hours = new.groupBy("run_id", hour_of("tx_datetime").alias("hour_start")).agg(
-        *[F.count_if(condition).alias(name) for name, condition in counted.items()]
-    )
-    if rates.exists():
-        before = rates.read(rates.partitions_of(hours)).join(hours, ["run_id", "hour_start"], "left_semi")
-        both = hours.union(before.select(hours.columns))
-        hours = both.groupBy("run_id", "hour_start").agg(*[F.sum(name).alias(name) for name in counted])
-    fpr = F.try_divide("n_legit_flagged", "n_legit")
-    over_cap = F.coalesce(fpr > MAX_FPR, F.lit(False))
-    figures = {"alert_rate": F.expr("n_flagged / n_scored"), "fpr": fpr, "over_cap": over_cap}
-    rates.upsert(hours.withColumns(figures), ["run_id", "hour_start"], load)
+class _AlertCounter:
+    """The ledger holds every answer once, and `waiting` tells where in it those without a policy lie."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.ledger = VersionedTable(spark, f"{output_dir}/answers", date_of("tx_datetime"))
+        self.waiting = VersionedTable(spark, f"{output_dir}/waiting")
+        self.rates = hourly_rates_table(spark, output_dir)
+
+    def update(self, batch: DataFrame, runs: DataFrame, load: int) -> None:
+        if self.rates.has_load(load):
+            return
+        answers = scored(batch).select("score_id", "run_id", "tx_datetime", "tx_fraud", "fraud_score")
+        numbered = answers.dropna(subset="tx_datetime").distinct().withColumn("load", F.lit(load).cast("bigint"))
+        new = self.ledger.append_new(numbered, ["score_id"], load)
+        places = new.select("run_id", "load", date_of("tx_datetime").alias("tx_datetime")).distinct()
+        policies = run_thresholds(places.union(self.waiting.read()) if self.waiting.exists() else places, runs)
+
+        due = new.unionByName(self._released(policies, load)) if self.waiting.exists() else new
+        if not (undecidable := policies.join(places, "left").where("threshold IS NULL")).isEmpty():
+            self.waiting.append(undecidable.drop("threshold"))
+        decided = policies.join(due).where("threshold IS NOT NULL")
+        self._count(decided.withColumn("flagged", F.expr("fraud_score >= threshold")), load)
+
+    def _released(self, policies: Lookup, load: int) -> DataFrame:
+        """The answers that have waited since their run was last counted, if it has a policy now."""
+        ready = policies.join(self.waiting.read()).where(f"threshold IS NOT NULL AND load < {load}")
+        if self.rates.exists():
+            counted = self.rates.read().groupBy("run_id").agg(F.max("load").alias("counted"))
+            ready = ready.join(counted, "run_id", "left").where("counted IS NULL OR load > counted")
+        ready = materialize(ready)
+        loads = Lookup(ready.select("run_id", "load").distinct(), ["run_id", "load"])
+        return loads.join(self.ledger.read(self.ledger.partitions_of(ready)), "left_semi")
+
+    def _count(self, decided: DataFrame, load: int) -> None:
+        """Add answers to the counts of their hours."""
+        keys, flagged = ["run_id", "hour_start"], F.col("flagged")
+        counted = {
+            "n_scored": F.lit(True),
+            "n_flagged": flagged,
+            "n_legit": is_legit(),
+            "n_legit_flagged": is_legit() & flagged,
+        }
+        hours = decided.groupBy("run_id", hour_of("tx_datetime").alias("hour_start")).agg(
+            *[F.count_if(condition).alias(name) for name, condition in counted.items()]
+        )
+        if self.rates.exists():
+            hours = materialize(hours)
+            before = self.rates.read(self.rates.partitions_of(hours)).join(hours, keys, "left_semi")
+            both = hours.union(before.select(hours.columns))
+            hours = both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counted])
+        fpr = F.try_divide("n_legit_flagged", "n_legit")
+        figures = {
+            "alert_rate": F.expr("n_flagged / n_scored"),
+            "fpr": fpr,
+            "over_cap": F.coalesce(fpr > MAX_FPR, F.lit(False)),
+            "load": F.lit(load).cast("bigint"),
+        }
+        self.rates.upsert(hours.withColumns(figures), keys, load)
 
 
 class ReportMatcher:

@@ -58,5 +58,5 @@ def _require_progress(output: Folder) -> None:
     """A query without its progress numbers batches from 0 again, and its tables would skip them as repeats."""
     if output.exists() and not output.has(_PROGRESS):
         for name in output.names():
-            if VersionedTable(output.spark, f"{output.path}/{name}").has_load(0):
+            if VersionedTable(output.spark, f"{output.path}/{name}").last_load() is not None:
                 raise FileNotFoundError(f"{output.path} holds a stream's table {name}, but not its {_PROGRESS} folder")

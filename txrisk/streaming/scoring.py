@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.jobs.feature_table import apply_load, open_feature_table
+from txrisk.jobs.feature_table import apply_load, open_feature_table, start_from_export
 from txrisk.jobs.scoring import ServedModel
+from txrisk.operators.joins import Lookup
 from txrisk.session import spread
 from txrisk.sources.tracking import TrackingStore
-from txrisk.sources.versioned import VersionedTable
+from txrisk.sources.versioned import STREAM_WRITER, VersionedTable
 from txrisk.streaming.runner import Pace, read_stream, start
 
 log = logging.getLogger(__name__)
@@ -38,9 +40,17 @@ class StreamScorer:
         self._pinned_version = version
         self._served = ServedModel.load(store, model_name, version)
 
-    def start(self, source: str, pace: Pace = Pace()) -> StreamingQuery:
-        rows = read_stream(self.spark, source, self._source_table, pace)
-        return start(rows, self.update, self.output_dir, pace)
+    def start(
+        self, source: str, pace: Pace = Pace(), after_batch: Callable[[], object] | None = None
+    ) -> StreamingQuery:
+        """Start or resume. `after_batch` runs once a batch's decisions are committed, and must be safe to repeat."""
+
+        def update(batch: DataFrame, load: int) -> None:
+            self.update(batch, load)
+            if after_batch is not None:
+                after_batch()
+
+        return start(read_stream(self.spark, source, self._source_table, pace), update, self.output_dir, pace)
 
     def update(self, batch: DataFrame, load: int) -> None:
         if not self.decisions.has_load(load):
@@ -63,16 +73,31 @@ class FeedScorer(StreamScorer):
 
     A decision is stored with the inputs as they stood when its batch arrived. A late transaction revises the
     features of the ones after it, but not what was decided about them.
+
+    `history` is the feature export that the feed continues. The table begins with its transactions, less those
+    that the first batch delivers too, so that customers do not look new to a model that knows them.
     """
 
     _source_table = "card_transactions"
 
-    @property
-    def features(self) -> VersionedTable:
-        return open_feature_table(self.spark, f"{self.output_dir}/features")
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: TrackingStore,
+        model_name: str,
+        output_dir: str,
+        version: int | None = None,
+        history: DataFrame | None = None,
+    ):
+        super().__init__(spark, store, model_name, output_dir, version)
+        self.features = open_feature_table(spark, f"{output_dir}/features", STREAM_WRITER)
+        self._history = history
 
     def _decide(self, batch: DataFrame, load: int) -> DataFrame:
         table = self.features
+        if self._history is not None and not table.exists():
+            delivered = Lookup(batch.select("tx_id").distinct(), ["tx_id"])
+            start_from_export(table, delivered.join(self._history, "left_anti"))
         apply_load(table, batch, load)
-        arrived = table.read(table.partitions_of(batch)).where(F.col("load_number") == load)
-        return self._current().decide_or_skip(arrived)
+        is_own = (F.col("loaded_by") == table.writer) & (F.col("load_number") == load)
+        return self._current().decide_or_skip(table.read(table.partitions_of(batch)).where(is_own))

@@ -27,9 +27,6 @@ VELOCITY_FEATURES = (
     "customer_unique_terminals_1h",
 )
 
-# Part of the state table's layout: changing it needs a new table.
-_STATE_BUCKETS = 32
-
 
 def start_ingestion(spark: SparkSession, source: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
     """Load arriving transactions into the `TransactionTables` at `output_dir`."""
@@ -49,18 +46,21 @@ def start_velocity(spark: SparkSession, source: str, output_dir: str, pace: Pace
 
 
 def update_velocity(table: VersionedTable, batch: DataFrame, load: int) -> None:
-    """Upsert a batch's unseen transactions, and the stored ones whose windows they may fall into."""
+    """Upsert a batch's unseen transactions, and the stored ones whose features they change."""
     if table.has_load(load):
         return
-    rows = batch.select(*TRANSACTION_IDENTITY).where(is_usable()).withColumn("revised", F.lit(True))
-    if table.exists():
-        new = materialize(table.unseen(rows.distinct(), ["tx_id"]))
-        rows = materialize(new.unionByName(_within_an_hour(table, new)))
-    table.upsert(with_activity(rows, VELOCITY_FEATURES).where("revised").drop("revised"), ["tx_id"], load)
+    arrived = batch.select(*TRANSACTION_IDENTITY).where(is_usable())
+    if not table.exists():
+        table.upsert(with_activity(arrived, VELOCITY_FEATURES), ["tx_id"], load)
+        return
+    new = materialize(table.unseen(arrived.distinct(), ["tx_id"])).withColumn("revised", F.lit(True))
+    rows = materialize(new.unionByName(_within_an_hour(table, new), allowMissingColumns=True))
+    is_changed = F.col("revised") & ~F.struct(*VELOCITY_FEATURES).eqNullSafe(F.col("stored"))
+    table.upsert(with_activity(rows, VELOCITY_FEATURES).where(is_changed).drop("revised", "stored"), ["tx_id"], load)
 
 
 def state_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/state", F.pmod(F.xxhash64("customer_id"), F.lit(_STATE_BUCKETS)))
+    return VersionedTable(spark, f"{output_dir}/state")
 
 
 def start_customer_state(spark: SparkSession, source: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -117,4 +117,5 @@ def _within_an_hour(table: VersionedTable, new: DataFrame) -> DataFrame:
     )
     near = Lookup(hours, ["customer_id", "hour"])
     stored = table.read(table.partitions_of(near.rows.withColumnRenamed("hour", "tx_datetime")))
-    return near.join(stored.select(*TRANSACTION_IDENTITY, hour_of("tx_datetime").alias("hour"))).drop("hour")
+    features, hour = F.struct(*VELOCITY_FEATURES).alias("stored"), hour_of("tx_datetime").alias("hour")
+    return near.join(stored.select(*TRANSACTION_IDENTITY, features, hour)).drop("hour")
