@@ -34,6 +34,8 @@ def test_from_the_raw_feed_to_decisions(spark, run, data_dir, tmp_path, capsys):
     run(f"promote --input {features} {tracking} --model-name cards_model")
     run(f"promote --model-version 1 {tracking} --model-name cards_model")
     run(f"score --input {features} {tracking} --model-name cards_model --output {tmp_path}/decisions")
+    run(f"export-forest --input {features} {tracking} --model-name cards_model --output {tmp_path}/forest")
+    assert spark.read.parquet(f"{tmp_path}/forest/nodes").count() == 5 * 255
     run(f"runs {tracking}")
     run(f"export-runs {tracking} --output {tmp_path}/exported")
     run(f"plan resolve_version_policies --data-dir {tmp_path}/exported --save-to {tmp_path}/policies")

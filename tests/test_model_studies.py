@@ -1,15 +1,18 @@
 """Depth selection, importances, explanations, backtests and challengers."""
 
+import threading
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import area_under_pr, assert_same_rows, featured_rows, rows_of, usable_rows
 from txrisk.functions.features import feature_array
-from txrisk.models import inspection
+from txrisk.models import experiments, inspection
 from txrisk.models.evaluation import with_fraud_score
 from txrisk.models.fitting import TrainingSet
 from txrisk.models.forest import ForestSettings, select_forest
@@ -22,7 +25,7 @@ from txrisk.sources.tables import read_table
 
 @pytest.fixture(scope="module")
 def paths(spark, trained):
-    return inspection.ForestPaths.of(spark, trained.model)
+    return inspection.ForestPaths.of(spark, trained.model_path)
 
 
 def test_the_best_depth_is_refitted_and_saved(spark, data_dir, tmp_path):
@@ -45,21 +48,51 @@ def test_equally_good_depths_go_to_the_shallower(features):
     assert (selection.holdout_pr_auc, selection.depth) == ({2: 1.0, 4: 1.0}, 2)
 
 
-def test_a_full_cluster_selects_the_same_forest_without_a_spare_refit(features, monkeypatch):
+def test_only_the_winner_is_refitted_however_many_fits_run_at_once(features, monkeypatch):
     separable = features.withColumns({name: F.col("tx_fraud") for name in FEATURES[4:]})
     training, settings = TrainingSet.of(separable), ForestSettings(depths=(4, 2), num_trees=3)
-    overlapped = select_forest(training, settings)
     fit, refitted = TrainingSet.fit, []
 
     def noting_fit(rows, classifier):
         refitted.append(classifier.getMaxDepth())
         return fit(rows, classifier)
 
-    monkeypatch.setattr(TrainingSet, "fills_cluster", True)
     monkeypatch.setattr(TrainingSet, "fit", noting_fit)
-    in_turn = select_forest(training, settings)
-    assert refitted == [2] and in_turn.holdout_pr_auc == overlapped.holdout_pr_auc
-    assert in_turn.forest.featureImportances == overlapped.forest.featureImportances
+    in_turn, at_once = select_forest(training, settings), select_forest(training, replace(settings, parallel_fits=2))
+    assert refitted == [2, 2] and in_turn.holdout_pr_auc == at_once.holdout_pr_auc
+    assert in_turn.forest.featureImportances == at_once.forest.featureImportances
+
+
+def test_neither_cores_nor_file_layout_change_the_model(spark, features, tmp_path, monkeypatch):
+    def holdout_and_scores(n_cores, n_files):
+        features.repartition(n_files, "terminal_id").write.parquet(path := f"{tmp_path}/{n_files}")
+        with monkeypatch.context() as patch:
+            patch.setattr(SparkContext, "defaultParallelism", n_cores)
+            training = TrainingSet.of(spark.read.parquet(path))
+            model = select_forest(training, settings).model
+        scores = with_fraud_score(model, features).select("tx_id", "fraud_score")
+        return training.rows.where(settings.is_held_out()).collect(), sorted(rows_of(scores))
+
+    settings = ForestSettings(depths=(6,), num_trees=5)
+    assert holdout_and_scores(n_cores=2, n_files=1) == holdout_and_scores(n_cores=4, n_files=7)
+
+
+@pytest.mark.parametrize("study", [experiments.walk_forward, lambda rows: experiments.shorten_history(rows, (7, 14))])
+def test_a_study_prepares_one_training_set_at_a_time(features, monkeypatch, study):
+    def note_thread_and_stop(rows):
+        threads.append(threading.current_thread())
+        raise InterruptedError
+
+    threads = []
+    monkeypatch.setattr(TrainingSet, "of", note_thread_and_stop)
+    with pytest.raises(InterruptedError):
+        study(features)
+    assert threads == [threading.current_thread()]
+
+
+def test_an_unconverged_logistic_fit_is_an_error(features):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        experiments.logistic_coefficients(features, max_iterations=2)
 
 
 def test_the_training_set_does_not_depend_on_row_order(features, tmp_path):

@@ -6,7 +6,15 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import area_under_pr, assert_same_rows, connect, featured_rows, rows_of, usable_rows
+from tests.support import (
+    area_under_pr,
+    assert_same_rows,
+    connect,
+    featured_rows,
+    rows_of,
+    session_settings,
+    usable_rows,
+)
 from txrisk.jobs import daily
 from txrisk.jobs.scoring import ServedModel, score_feed, score_table
 from txrisk.jobs.training import TrainingJob, train, training_results
@@ -17,8 +25,9 @@ from txrisk.operators.thresholds import THRESHOLD_GRID
 from txrisk.plans import feeds_sql, streams, training
 from txrisk.plans.shared_sql import VERDICTS
 from txrisk.schema import INPUTS, SchemaError
+from txrisk.sources.files import ATOMIC_SCHEMES_SETTING
 from txrisk.sources.tables import read_table, table_path
-from txrisk.sources.tracking import ActiveRunError, TrackingStore
+from txrisk.sources.tracking import ActiveRunError, TrackingStore, UnsafeStoreError
 
 QUICK = ForestSettings(depths=(3,), num_trees=5)
 
@@ -166,7 +175,35 @@ def test_a_run_without_a_usable_model_fails(spark, features, store, tmp_path, ke
     with pytest.raises(ValueError, match=message):
         train(spark, TrainingJob(f"{tmp_path}/input", auto_register=True, max_fpr=max_fpr, forest=QUICK), store)
     assert rows_of(store.runs().select("status", "model_path", "policy_json")) == [("FAILED", None, None)]
-    assert store.registry().isEmpty()
+    assert store.registry().isEmpty() and not (tmp_path / "tracking" / "artifacts").exists()
+
+
+@pytest.mark.parametrize("max_fpr", [-1.0, 0.05])
+def test_a_model_is_stored_only_if_a_threshold_meets_the_cap(spark, data_dir, trained, features, max_fpr):
+    (record,) = training.retrain_unmet_cap(spark, data_dir, max_fpr=max_fpr).collect()
+    legit = with_fraud_score(trained.model, features.where(trained.split.is_validation())).where("tx_fraud = 0")
+    assert record.lowest_val_fpr == (legit.toPandas().fraud_score >= THRESHOLD_GRID[-1]).mean()
+    assert [record.n_train, record.n_validation] == [
+        len(usable_rows(data_dir, name)) for name in ("train", "validation")
+    ]
+    stored = (record.n_metrics, record.n_policies, record.n_models, record.n_versions)
+    if max_fpr < 0:
+        assert (record.status, record.max_fpr, record.threshold, stored) == ("FAILED", max_fpr, None, (0, 0, 0, 0))
+        assert "cap of -1.0" in record.error_text
+    else:
+        assert (record.status, record.error_text, stored) == ("FINISHED", None, (5, 1, 1, 1))
+        assert record.threshold == trained.policy.threshold
+
+
+def test_a_store_without_atomic_rename_is_refused_unless_jobs_never_overlap(spark, data_dir, tmp_path, caplog):
+    with session_settings(spark, {ATOMIC_SCHEMES_SETTING: "hdfs"}):
+        with pytest.raises(UnsafeStoreError, match="no atomic rename"):
+            training.retrain_on_object_store(spark, data_dir, str(tmp_path))
+        assert list(tmp_path.iterdir()) == []
+        for _ in range(2):
+            result = training.retrain_on_object_store(spark, data_dir, str(tmp_path), single_writer=True)
+            assert rows_of(result.select("kept_apart_by", "status", "model_version")) == [("scheduler", "FINISHED", 1)]
+    assert "relying on the scheduler" in caplog.text
 
 
 def test_versions_continue_after_a_missed_day(spark, data_dir, tmp_path):

@@ -7,14 +7,16 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.jobs import daily, environment, feature_table, relabelling, scoring
+from txrisk.jobs import audit, daily, environment, export, feature_table, relabelling, scoring
 from txrisk.jobs.ingestion import TransactionTables
 from txrisk.jobs.promotion import Gate, promote_latest
 from txrisk.jobs.training import TrainedModel, TrainingJob, train, training_results
 from txrisk.models.forest import ForestSettings
+from txrisk.operators.splitting import TimeSplit
 from txrisk.plans import (
     data_quality,
     evaluation,
@@ -103,6 +105,10 @@ def build_parser() -> ArgumentParser:
     modes.add_argument("--model-version", type=int, help="put this version into service unchecked, as for a rollback")
     options.add_argument("--max-pr-auc-drop", type=float, default=Gate.max_pr_auc_drop)
     options.add_argument("--max-fpr-rise", type=float, default=Gate.max_fpr_rise)
+    options.add_argument("--max-fpr", type=float, default=Gate.max_fpr, help="ceiling on the false-positive rate")
+
+    add("audit", _audit, _input_option, _tracking_option, _model_options)
+    add("export-forest", _export_forest, _input_option, _output_option, _tracking_option, _model_options)
 
     add("runs", _runs, _tracking_option)
     add("export-runs", _export_runs, _tracking_option, _output_option)
@@ -114,7 +120,7 @@ def build_parser() -> ArgumentParser:
 
     modes = add("build-features", _build_features, _input_option, _output_option).add_mutually_exclusive_group()
     modes.add_argument("--reports", help="fraud reports that correct the labels")
-    modes.add_argument("--load-number", type=int, help="upsert the input as this load instead of rebuilding the table")
+    modes.add_argument("--load-number", type=int, help="upsert the input as this load of an updatable table")
 
     options = add("merge-labels", _merge_labels, _input_option)
     options.add_argument("--table", required=True, help="table written by build-features")
@@ -132,6 +138,7 @@ def build_parser() -> ArgumentParser:
 
     options = add("stream-score", _stream_score, _stream_options, _tracking_option, _model_options)
     options.add_argument("--raw", action="store_true", help="the input is a raw feed; also maintain its feature table")
+    options.add_argument("--history", help="feature table that the raw feed continues; implies --raw")
 
     options = add("plan", _plan)
     options.epilog = "\n".join(f"{name}\n    {plan.__doc__.splitlines()[0]}" for name, plan in plans().items())
@@ -166,6 +173,9 @@ def _output_option(parser: ArgumentParser) -> None:
 
 def _tracking_option(parser: ArgumentParser) -> None:
     parser.add_argument("--tracking-uri", required=True, help="folder that holds runs, models and versions")
+    parser.add_argument(
+        "--single-writer", action="store_true", help="jobs on this folder never overlap, so it may be an object store"
+    )
 
 
 def _training_options(parser: ArgumentParser) -> None:
@@ -175,6 +185,8 @@ def _training_options(parser: ArgumentParser) -> None:
     parser.add_argument("--test-days", type=int, default=TrainingJob.test_days)
     parser.add_argument("--depths", type=int, nargs="+", default=ForestSettings.depths, help="candidate tree depths")
     parser.add_argument("--num-trees", type=int, default=ForestSettings.num_trees)
+    parser.add_argument("--partitions", type=int, help="of the training rows; part of the model's identity")
+    parser.add_argument("--parallel-fits", type=int, default=ForestSettings.parallel_fits, help="depths fitted at once")
 
 
 def _model_name_option(parser: ArgumentParser) -> None:
@@ -198,12 +210,12 @@ def _stream_options(parser: ArgumentParser) -> None:
 def _train(spark: SparkSession, arguments: Namespace) -> None:
     """Train, measure, record and save a model."""
     job = _training_job(arguments, run_name=arguments.run_name, auto_register=arguments.auto_register)
-    _announce(train(spark, job, TrackingStore(spark, arguments.tracking_uri)))
+    _announce(train(spark, job, _store(spark, arguments)))
 
 
 def _daily(spark: SparkSession, arguments: Namespace) -> None:
     """Train and register the day's model, unless it exists."""
-    store = TrackingStore(spark, arguments.tracking_uri)
+    store = _store(spark, arguments)
     run_date, stale_after = arguments.date or datetime.now(UTC).date(), timedelta(hours=arguments.stale_after_hours)
     trained = daily.train_for_date(spark, _training_job(arguments), store, run_date, stale_after)
     if trained is not None:
@@ -212,30 +224,46 @@ def _daily(spark: SparkSession, arguments: Namespace) -> None:
 
 def _promote(spark: SparkSession, arguments: Namespace) -> None:
     """Put the latest version into service if it holds up, or a named one regardless."""
-    store = TrackingStore(spark, arguments.tracking_uri)
+    store = _store(spark, arguments)
     if arguments.input is None:
         store.promote(store.find_version(arguments.model_name, arguments.model_version))
     else:
-        gate = Gate(arguments.max_pr_auc_drop, arguments.max_fpr_rise)
+        gate = Gate(arguments.max_pr_auc_drop, arguments.max_fpr_rise, arguments.max_fpr)
         promote_latest(store, arguments.model_name, read_parquet(spark, arguments.input), gate).show(truncate=False)
     print(f"Version {store.promoted_number(arguments.model_name)} of {arguments.model_name} is in service")
 
 
+def _audit(spark: SparkSession, arguments: Namespace) -> None:
+    """Build a version again from its run's record, and compare the two models' decisions on the input."""
+    store = _store(spark, arguments)
+    version = store.serving_version(arguments.model_name, arguments.model_version)
+    repeat = audit.repeat_run(store, version.model_name, version.model_version)
+    rows = read_parquet(spark, arguments.input)
+    audit.compare_decisions(store, version.run_id, repeat.run_id, rows).show(truncate=False)
+
+
+def _export_forest(spark: SparkSession, arguments: Namespace) -> None:
+    """Export a version's nodes and policy, checked on the input's validation slice."""
+    store, rows = _store(spark, arguments), read_parquet(spark, arguments.input)
+    served = scoring.ServedModel.load(store, arguments.model_name, arguments.model_version)
+    export.export_forest(store, served, rows.where(TimeSplit.of(rows).is_validation()), arguments.output)
+
+
 def _runs(spark: SparkSession, arguments: Namespace) -> None:
     """Show the latest training runs."""
-    results = training_results(TrackingStore(spark, arguments.tracking_uri))
+    results = training_results(_store(spark, arguments))
     shown = ("started_at", "experiment", "run_id", "status", "model_version", "threshold", "val_fpr", "test_pr_auc")
     results.select(*shown).orderBy("started_at", ascending=False).show(truncate=False)
 
 
 def _export_runs(spark: SparkSession, arguments: Namespace) -> None:
     """Publish runs, entries and versions as tables of a data folder."""
-    TrackingStore(spark, arguments.tracking_uri).export(arguments.output)
+    _store(spark, arguments).export(arguments.output)
 
 
 def _score(spark: SparkSession, arguments: Namespace) -> None:
     """Decide on transactions with a registered model."""
-    store = TrackingStore(spark, arguments.tracking_uri)
+    store = _store(spark, arguments)
     served = scoring.ServedModel.load(store, arguments.model_name, arguments.model_version)
     if arguments.history is None:
         scoring.score_table(read_parquet(spark, arguments.input), served, arguments.output)
@@ -250,18 +278,17 @@ def _ingest(spark: SparkSession, arguments: Namespace) -> None:
 
 def _build_features(spark: SparkSession, arguments: Namespace) -> None:
     """Build or update the feature table from a raw feed."""
-    table = feature_table.open_feature_table(spark, arguments.output)
     if arguments.load_number is None:
         reports = arguments.reports and read_declared(spark, arguments.reports, "fraud_reports")
-        feature_table.rebuild(table, _feed(spark, arguments), reports)
+        feature_table.rebuild(arguments.output, _feed(spark, arguments), reports)
     else:
+        table = feature_table.open_feature_table(spark, arguments.output)
         feature_table.apply_load(table, _feed(spark, arguments), arguments.load_number)
 
 
 def _merge_labels(spark: SparkSession, arguments: Namespace) -> None:
     """Merge fraud reports into a feature table's labels."""
-    table = feature_table.open_feature_table(spark, arguments.table)
-    relabelling.merge_reports(table, read_declared(spark, arguments.input, "fraud_reports"))
+    relabelling.relabel(arguments.table, read_declared(spark, arguments.input, "fraud_reports"))
 
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
@@ -284,8 +311,9 @@ def _stream_match_reports(spark: SparkSession, arguments: Namespace) -> None:
 
 def _stream_score(spark: SparkSession, arguments: Namespace) -> None:
     """Score arriving files, following the version in service unless one is named."""
-    store = TrackingStore(spark, arguments.tracking_uri)
-    kind = FeedScorer if arguments.raw else StreamScorer
+    store = _store(spark, arguments)
+    history = arguments.history and read_parquet(spark, arguments.history)
+    kind = partial(FeedScorer, history=history) if arguments.raw or arguments.history else StreamScorer
     scorer = kind(spark, store, arguments.model_name, arguments.output, arguments.model_version)
     scorer.start(arguments.input, _pace(arguments)).awaitTermination()
 
@@ -313,7 +341,12 @@ def _training_job(arguments: Namespace, **recording: object) -> TrainingJob:
         max_fpr=arguments.max_fpr,
         validation_days=arguments.validation_days,
         test_days=arguments.test_days,
-        forest=ForestSettings(tuple(arguments.depths), arguments.num_trees),
+        forest=ForestSettings(
+            tuple(arguments.depths),
+            arguments.num_trees,
+            n_partitions=arguments.partitions,
+            parallel_fits=arguments.parallel_fits,
+        ),
         **recording,
     )
 
@@ -324,6 +357,10 @@ def _announce(trained: TrainedModel) -> None:
     print(f"Run {trained.run_id} saved its model to {trained.model_path}{registered}")
 
 
+def _store(spark: SparkSession, arguments: Namespace) -> TrackingStore:
+    return TrackingStore(spark, arguments.tracking_uri, arguments.single_writer)
+
+
 def _feed(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return read_declared(spark, arguments.input, "card_transactions")
 

@@ -35,24 +35,24 @@ def compare_model_types(
         with store.start_run(job.experiment, model_type) as run:
             describe_run(spark, run, job, model_type)
             trial = Trial.run(training, contenders[model_type](), rows, split)
-            point, val_pr_auc, test_pr_auc, _ = concurrently(
+            point, val_pr_auc, test_pr_auc = concurrently(
                 spark,
                 [
                     partial(OperatingPoint.of, trial.scores, job.max_fpr, needs_fraud=False),
                     partial(pr_auc, trial.scores, VALIDATION),
                     partial(pr_auc, trial.scores, TEST),
-                    partial(run.save_model, trial.model),
                 ],
             )
             log_results(run, training, split, point, test_pr_auc)
             run.log_metrics(val_pr_auc=val_pr_auc)
             if point.threshold is not None:
+                run.save_model(trial.model)
                 run.save_policy(DecisionPolicy(point.threshold, max_validation_fpr=job.max_fpr).to_json())
         sizes = (training.n_rows, point.n_validation, point.n_test)
         on_test = (point.test_recall, point.test_fpr, test_pr_auc)
         return val_pr_auc, (model_type, *sizes, point.threshold, point.val_fpr, val_pr_auc, *on_test)
 
-    results = training.run_fits([partial(contend, model_type) for model_type in contenders])
+    results = [contend(model_type) for model_type in contenders]
     _, winner = max(results, key=lambda result: result[0] or 0.0)
     return small_table(
         spark,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -17,9 +18,9 @@ from txrisk.models.policy import DecisionPolicy
 from txrisk.operators.extracts import through_date
 from txrisk.operators.run_history import logged_values
 from txrisk.operators.splitting import TEST, TEST_DAYS, VALIDATION_DAYS, TimeSplit
-from txrisk.operators.thresholds import MAX_FPR
+from txrisk.operators.thresholds import MAX_FPR, OVER_CAP
 from txrisk.runs import DEFAULT_EXPERIMENT, METRIC, PARAM, RUN_METRICS
-from txrisk.schema import require_columns
+from txrisk.schema import TRAINING_COLUMNS, require_columns
 from txrisk.session import concurrently
 from txrisk.sources.tables import read_parquet
 from txrisk.sources.tracking import ModelVersion, Run, TrackingStore
@@ -54,6 +55,7 @@ class TrainingJob:
     validation_days: int = VALIDATION_DAYS
     test_days: int = TEST_DAYS
     forest: ForestSettings = field(default_factory=ForestSettings)
+    tags: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -65,32 +67,78 @@ class TrainedModel:
     model_path: str
     policy: DecisionPolicy
     split: TimeSplit
+    n_train: int
+    point: OperatingPoint
     version: ModelVersion | None
 
 
+class UnmetCapError(ValueError):
+    """Even the highest candidate threshold flags too many legit validation rows."""
+
+    def __init__(self, max_fpr: float, n_train: int, point: OperatingPoint):
+        self.n_train, self.point = n_train, point
+        super().__init__(
+            f"every candidate threshold exceeds the cap of {max_fpr} on the validation false-positive rate;"
+            f" the lowest rate is {point.lowest_val_fpr}"
+        )
+
+
 def train(spark: SparkSession, job: TrainingJob, store: TrackingStore) -> TrainedModel:
     """Fit and select a forest on the past, set its threshold on the next week and measure it on the last.
 
     The run is opened before the input is touched, so an unusable input leaves a FAILED record as well.
+    Nothing more is stored until a threshold is found, so a run without one leaves no model to load.
     """
     with store.start_run(job.experiment, job.run_name, job.auto_register) as run:
         log.info("Run %s of %s reads %s", run.record.run_id, job.experiment, job.input_path)
         describe_run(spark, run, job, "random_forest")
         rows, split = read_input(spark, job)
-        training = TrainingSet.of(rows.where(split.is_train()), job.forest.seed)
+        prepare = partial(TrainingSet.of, rows.where(split.is_train()), job.forest.seed, job.forest.n_partitions)
+        training, digest = concurrently(spark, [prepare, partial(input_digest, rows)])
         log.info("Fitting on %d rows; %d are invalid or unlabelled", training.n_rows, training.n_skipped)
         selection = select_forest(training, job.forest)
-        forest = selection.forest
-        run.log_params(best_max_depth=selection.depth, num_trees=forest.getNumTrees, seed=forest.getSeed())
 
-        measure = partial(_measure, selection.model, rows, split, job.max_fpr)
-        # MLlib's models are not safe to use from two threads, so a copy is saved.
-        (point, test_pr_auc), _ = concurrently(spark, [measure, partial(run.save_model, selection.model.copy())])
+        scores = score_held_out(selection.model, rows, split)
+        point = OperatingPoint.of(scores, job.max_fpr)
+        if point.outcome == OVER_CAP:
+            raise UnmetCapError(job.max_fpr, training.n_rows, point)
         policy = DecisionPolicy(point.require_threshold(), max_validation_fpr=job.max_fpr)
+        test_pr_auc, _ = concurrently(spark, [partial(pr_auc, scores, TEST), partial(run.save_model, selection.model)])
         log.info("Depth %d reached a test PR-AUC of %s at %s", selection.depth, test_pr_auc, point)
+        run.log_params(best_max_depth=selection.depth, input_digest=digest, **_settings(job, training))
         log_results(run, training, split, point, test_pr_auc)
         run.save_policy(policy.to_json())
-    return TrainedModel(run.record.run_id, selection.model, run.record.model_path, policy, split, run.version)
+    record = run.record
+    return TrainedModel(
+        record.run_id, selection.model, record.model_path, policy, split, training.n_rows, point, run.version
+    )
+
+
+def recorded_job(experiment: str, params: Mapping[str, str]) -> TrainingJob:
+    """The job that a finished run's logged parameters describe, without registration."""
+    return TrainingJob(
+        params["input_path"],
+        experiment,
+        run_date=date.fromisoformat(params["run_date"]) if "run_date" in params else None,
+        max_fpr=float(params["max_fpr"]),
+        validation_days=int(params["validation_days"]),
+        test_days=int(params["test_days"]),
+        forest=ForestSettings(
+            depths=tuple(map(int, params["candidate_depths"].split(","))),
+            num_trees=int(params["num_trees"]),
+            seed=int(params["seed"]),
+            holdout_share=float(params["holdout_share"]),
+            n_partitions=int(params["training_partitions"]),
+        ),
+    )
+
+
+def input_digest(rows: DataFrame) -> str:
+    """The count and hash sum of the rows' training columns, which neither row order nor file layout changes."""
+    # A hash skips nulls, so where they stand is hashed too.
+    values = ", ".join(f"{name}, isnull({name})" for name in TRAINING_COLUMNS)
+    n_rows, total = rows.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS decimal(20, 0)))").first()
+    return f"{n_rows}:{int(total or 0) % 2**64:016x}"
 
 
 def read_input(spark: SparkSession, job: TrainingJob) -> tuple[DataFrame, TimeSplit]:
@@ -104,9 +152,8 @@ def read_input(spark: SparkSession, job: TrainingJob) -> tuple[DataFrame, TimeSp
 
 def describe_run(spark: SparkSession, run: Run, job: TrainingJob, model_type: str) -> None:
     """Log what is known before any data is read. The application id leads to the cluster's logs."""
-    run.log_tags(
-        model_type=model_type, spark_application_id=spark.sparkContext.applicationId, spark_version=spark.version
-    )
+    application = {"spark_application_id": spark.sparkContext.applicationId, "spark_version": spark.version}
+    run.log_tags(model_type=model_type, **application, **job.tags)
     scheduled = {} if job.run_date is None else {"run_date": job.run_date}
     run.log_params(input_path=job.input_path, max_fpr=job.max_fpr, selection_metric="areaUnderPR", **scheduled)
 
@@ -138,10 +185,14 @@ def training_results(store: TrackingStore, experiment: str | None = None) -> Dat
     return runs.join(versions, "run_id", "left").join(logged, "run_id", "left")
 
 
-def _measure(
-    model: PipelineModel, rows: DataFrame, split: TimeSplit, max_fpr: float
-) -> tuple[OperatingPoint, float | None]:
-    """The model's threshold with what it does on validation and test, and its test PR-AUC."""
-    scores = score_held_out(model, rows, split)
-    figures = [partial(OperatingPoint.of, scores, max_fpr), partial(pr_auc, scores, TEST)]
-    return tuple(concurrently(rows.sparkSession, figures))
+def _settings(job: TrainingJob, training: TrainingSet) -> dict[str, object]:
+    """What the model depends on beyond the first parameters, as `recorded_job` reads it back."""
+    return {
+        "validation_days": job.validation_days,
+        "test_days": job.test_days,
+        "candidate_depths": ",".join(map(str, job.forest.depths)),
+        "num_trees": job.forest.num_trees,
+        "seed": job.forest.seed,
+        "holdout_share": job.forest.holdout_share,
+        "training_partitions": training.n_partitions,
+    }

@@ -27,6 +27,7 @@ class OperatingPoint:
     n_validation: int
     n_test: int
     n_test_fraud: int
+    lowest_val_fpr: float | None
     threshold: float | None
     val_recall: float | None
     val_fpr: float | None

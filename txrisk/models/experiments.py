@@ -1,4 +1,7 @@
-"""Experiments that test the production model's choices: other learners, features, histories and dates."""
+"""Experiments that test the production model's choices: other learners, features, histories and dates.
+
+Models are fitted in turn, since each fit caches its own copy of its rows.
+"""
 
 from __future__ import annotations
 
@@ -19,6 +22,7 @@ from txrisk.models.fitting import SEED, TrainingSet
 from txrisk.models.forest import CLASSIFIER_COLUMNS, ForestSettings
 from txrisk.operators.ratios import valid_rows
 from txrisk.operators.splitting import TEST, TimeSplit
+from txrisk.operators.weights import WEIGHT_COLUMN
 from txrisk.schema import FEATURES, INPUTS, TIME_COLUMN
 from txrisk.session import concurrently
 from txrisk.sources.tables import small_table
@@ -73,7 +77,7 @@ def ablate_features(rows: DataFrame, feature_sets: Mapping[str, Sequence[str]] =
         scores = Trial.run(training, random_forest(), validation, split, features).scores
         return scores.count(), pr_auc(scores)
 
-    results = training.run_fits([partial(measure, features) for features in feature_sets.values()])
+    results = [measure(features) for features in feature_sets.values()]
     base_area = results[0][1]
     return small_table(
         rows.sparkSession,
@@ -96,7 +100,7 @@ def shorten_history(rows: DataFrame, history_days: Sequence[int]) -> DataFrame:
         trial = Trial.run(TrainingSet.of(recent), random_forest(), validation, split)
         return n_days, trial.n_train, pr_auc(trial.scores)
 
-    results = concurrently(rows.sparkSession, [partial(measure, n_days) for n_days in (None, *history_days)])
+    results = [measure(n_days) for n_days in (None, *history_days)]
     *_, base_area = results[0]
     return small_table(
         rows.sparkSession,
@@ -117,7 +121,7 @@ def walk_forward(rows: DataFrame, weeks: int = 3) -> DataFrame:
     def train_at(split: TimeSplit) -> Trial:
         return Trial.run(TrainingSet.of(rows.where(split.is_train())), random_forest(), known_at(split), split)
 
-    trials = concurrently(spark, [partial(train_at, split) for split in splits])
+    trials = [train_at(split) for split in splits]
 
     def measure(back: int) -> tuple:
         split, trial, oldest = splits[back], trials[back], trials[-1]
@@ -136,15 +140,19 @@ def walk_forward(rows: DataFrame, weeks: int = 3) -> DataFrame:
     )
 
 
-def logistic_coefficients(train: DataFrame, penalty: float = 0.005) -> DataFrame:
+def logistic_coefficients(train: DataFrame, penalty: float = 0.005, max_iterations: int = 500) -> DataFrame:
     """A class-balanced logistic model on standardised features, one row per term.
 
     It minimises the weighted mean log loss plus `penalty` times the sum of the squared coefficients.
+    A fit that has not converged within `max_iterations` is a `RuntimeError`.
     """
     training = TrainingSet.of(valid_rows(train.where(is_labelled())))
     # MLlib halves its ridge term.
     ridge = {"regParam": 2 * penalty, "standardization": False}
-    model = training.fit(LogisticRegression(**CLASSIFIER_COLUMNS, **ridge, tol=1e-10, maxIter=500)).stages[-1]
+    classifier = LogisticRegression(**CLASSIFIER_COLUMNS, **ridge, tol=1e-10, maxIter=max_iterations)
+    model = training.fit(classifier.setWeightCol(WEIGHT_COLUMN)).stages[-1]
+    if model.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"the logistic model did not converge in {max_iterations} iterations")
     terms = {**dict(zip(FEATURES, model.coefficients.toArray().tolist(), strict=True)), "intercept": model.intercept}
     objective = model.summary.objectiveHistory[-1]
     return small_table(

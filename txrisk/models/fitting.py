@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler, VectorSlicer
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, StandardScaler, StandardScalerModel, VectorAssembler, VectorSlicer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import feature_columns, feature_sql, is_fraud, is_labelled, is_valid
 from txrisk.operators.weights import WEIGHT_COLUMN, ClassWeights
 from txrisk.schema import FEATURES, LABEL_COLUMN, RATIOS
-from txrisk.session import Result, concurrently
 from txrisk.sources.scratch import materialize
+from txrisk.sources.tables import small_table
 
 SEED = 42
 
 RAW_VECTOR = "numeric_features"
 SCALED_VECTOR = "features"
 DRAW_COLUMN = "draw"
+# The class weight in whole steps, so that a tree's sums are exact in whatever order tasks report them.
+TREE_WEIGHT_COLUMN = "tree_weight"
 
-_MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 2_000_000
+MIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 2_000_000
+
+_WEIGHT_STEP = 2.0**-16
+_SCALER_DIGITS = 9
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -31,18 +38,23 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class TrainingSet:
     """The valid, labelled rows of a training slice as weighted vectors.
 
-    A fit passes over its rows dozens of times and draws its samples by position. The rows are therefore
-    dealt evenly to tasks, sorted and checkpointed once: every candidate, and every task retried after a
-    lost executor, sees the same rows in the same order. `DRAW_COLUMN` is uniform on [0, 1), for holdouts.
+    A fit passes over its rows dozens of times and draws its samples by partition and position. A hash of
+    its values therefore fixes each row's place, and the rows are checkpointed there. The same rows, seed and
+    `n_partitions` give the same model in any file layout, on any cluster, and after a lost executor.
+    `DRAW_COLUMN` is uniform on [0, 1), for holdouts.
     """
 
     rows: DataFrame
     weights: ClassWeights
     usable: ClassWeights
+    n_partitions: int
 
     @classmethod
-    def of(cls, train: DataFrame, seed: int = SEED) -> TrainingSet:
-        """`weights` balance the whole slice, skipped rows included; `usable` counts the rows that are fitted."""
+    def of(cls, train: DataFrame, seed: int = SEED, n_partitions: int | None = None) -> TrainingSet:
+        """`weights` balance the whole slice, skipped rows included; `usable` counts the rows that are fitted.
+
+        By default there is a partition for every `ROWS_PER_PARTITION` rows, and at least `MIN_PARTITIONS`.
+        """
         is_usable = is_labelled() & is_valid()
         n_rows, n_fraud, n_usable, n_usable_fraud = (
             train.select(is_fraud().alias("fraud"), is_usable.alias("usable"))
@@ -51,15 +63,18 @@ class TrainingSet:
         )
         weights = ClassWeights(n_rows - n_fraud, n_fraud)
         usable = ClassWeights(n_usable - n_usable_fraud, n_usable_fraud)
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(min(cores, n_usable // _MIN_ROWS_PER_TASK), n_usable // _MAX_ROWS_PER_TASK + 1)
+        n_partitions = n_partitions or max(math.ceil(n_usable / ROWS_PER_PARTITION), MIN_PARTITIONS)
         label = F.col(LABEL_COLUMN).cast("double").alias(LABEL_COLUMN, metadata=_BINARY_LABEL)
-        dealt = train.where(is_usable).select(label, *feature_columns()).repartition(n_tasks)
-        vectors = _assembler().transform(dealt.sortWithinPartitions(*FEATURES, LABEL_COLUMN))
-        rows = vectors.select(
-            RAW_VECTOR, LABEL_COLUMN, weights.column().alias(WEIGHT_COLUMN), F.rand(seed).alias(DRAW_COLUMN)
+        values = train.where(is_usable).select(label, *feature_columns())
+        placed = values.withColumns({"place": F.xxhash64("*"), "tie": F.hash("*")})
+        dealt = placed.repartition(n_partitions, "place").sortWithinPartitions("place", "tie")
+        rows = (
+            _assembler()
+            .transform(dealt)
+            .select(RAW_VECTOR, LABEL_COLUMN, weights.column().alias(WEIGHT_COLUMN), F.rand(seed).alias(DRAW_COLUMN))
+            .withColumn(TREE_WEIGHT_COLUMN, F.rint(F.col(WEIGHT_COLUMN) / _WEIGHT_STEP) * _WEIGHT_STEP)
         )
-        return cls(materialize(rows), weights, usable)
+        return cls(materialize(rows), weights, usable, n_partitions)
 
     @property
     def n_rows(self) -> int:
@@ -69,23 +84,28 @@ class TrainingSet:
     def n_skipped(self) -> int:
         return self.weights.n_rows - self.usable.n_rows
 
-    @property
-    def fills_cluster(self) -> bool:
-        """Whether one pass over the rows has more tasks than there are cores."""
-        return self.n_rows >= self.rows.sparkSession.sparkContext.defaultParallelism * _MAX_ROWS_PER_TASK
-
-    def run_fits(self, fits: Iterable[Callable[[], Result]]) -> list[Result]:
-        """Run fits side by side only while that uses idle cores, since each caches its own copy of the rows."""
-        return [fit() for fit in fits] if self.fills_cluster else concurrently(self.rows.sparkSession, fits)
-
     def fit(self, classifier: Estimator, features: Sequence[str] = FEATURES) -> PipelineModel:
         """Fit scaling and `classifier`. The result scores a feature table as it is: it derives the ratios itself."""
-        stages: list[Estimator | Transformer] = [scaler(RAW_VECTOR), classifier]
+        stages: list[Transformer] = [_ratio_stage(), _assembler()]
+        rows, vector = self.rows, RAW_VECTOR
         if tuple(features) != FEATURES:
-            indices = [FEATURES.index(name) for name in features]
-            slicer = VectorSlicer(inputCol=RAW_VECTOR, outputCol="chosen_features", indices=indices)
-            stages = [slicer, scaler(slicer.getOutputCol()), classifier]
-        return PipelineModel([_ratio_stage(), _assembler(), *Pipeline(stages=stages).fit(self.rows).stages])
+            vector, indices = "chosen_features", [FEATURES.index(name) for name in features]
+            stages.append(VectorSlicer(inputCol=RAW_VECTOR, outputCol=vector, indices=indices))
+            rows = stages[-1].transform(rows)
+        scaling = fit_scaler(rows, vector)
+        return PipelineModel([*stages, scaling, classifier.fit(scaling.transform(rows))])
+
+
+def fit_scaler(rows: DataFrame, input_column: str) -> StandardScalerModel:
+    """Standardise by means and deviations without their last digits, which depend on the order that tasks end in.
+
+    MLlib makes a scaler only by fitting one, so the rounded figures go in as three rows that have them.
+    """
+    measured = scaler(input_column).fit(rows)
+    figures = [[float(f"{value:.{_SCALER_DIGITS}g}") for value in vector] for vector in (measured.mean, measured.std)]
+    witnesses = [([mean + side * deviation for mean, deviation in zip(*figures, strict=True)],) for side in (-1, 0, 1)]
+    table = small_table(rows.sparkSession, witnesses, "values array<double>").coalesce(1)
+    return scaler(input_column).fit(table.select(array_to_vector(F.col("values")).alias(input_column)))
 
 
 def scaler(input_column: str) -> StandardScaler:

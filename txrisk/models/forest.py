@@ -12,21 +12,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txrisk.models.evaluation import pr_auc, with_fraud_score
-from txrisk.models.fitting import DRAW_COLUMN, RAW_VECTOR, SCALED_VECTOR, SEED, TrainingSet, scaler
-from txrisk.operators.weights import WEIGHT_COLUMN
+from txrisk.models.fitting import (
+    DRAW_COLUMN,
+    RAW_VECTOR,
+    SCALED_VECTOR,
+    SEED,
+    TREE_WEIGHT_COLUMN,
+    TrainingSet,
+    fit_scaler,
+)
 from txrisk.schema import LABEL_COLUMN
+from txrisk.session import concurrently
 
-CLASSIFIER_COLUMNS = {"featuresCol": SCALED_VECTOR, "labelCol": LABEL_COLUMN, "weightCol": WEIGHT_COLUMN}
+CLASSIFIER_COLUMNS = {"featuresCol": SCALED_VECTOR, "labelCol": LABEL_COLUMN, "weightCol": TREE_WEIGHT_COLUMN}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The production settings are the defaults."""
+    """The production settings are the defaults.
+
+    `n_partitions` is that of the `TrainingSet`. `parallel_fits` alone has no effect on the model: it is how
+    many depths are fitted at once, each with its own cached copy of the rows.
+    """
 
     depths: tuple[int, ...] = (3, 7)
     num_trees: int = 35
     seed: int = SEED
     holdout_share: float = 0.2
+    n_partitions: int | None = None
+    parallel_fits: int = 1
 
     def classifier(self, depth: int) -> RandomForestClassifier:
         return RandomForestClassifier(**CLASSIFIER_COLUMNS, numTrees=self.num_trees, maxDepth=depth, seed=self.seed)
@@ -53,31 +67,21 @@ class Selection:
 
 
 def select_forest(training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Selection:
-    """Refit the depth with the best holdout PR-AUC on all training rows; on a tie the shallower.
-
-    Unless the rows fill the cluster, a forest leaves it idle between its levels. The deepest candidate nearly
-    always wins, so its refit then runs alongside the comparison; it is thrown away if another depth wins.
-    """
+    """Refit the depth with the best holdout PR-AUC on all training rows; on a tie the shallower."""
     depths = sorted(set(settings.depths))
-
-    def refit(depth: int) -> PipelineModel:
-        return training.fit(settings.classifier(depth))
-
-    early = [] if training.fills_cluster else depths[-1:]
-    jobs = [partial(_compare_depths, training, settings, depths), *[partial(refit, depth) for depth in early]]
-    areas, *refitted = training.run_fits(jobs)
-    winner = max(depths, key=areas.get)
-    return Selection(refitted[0] if winner in early else refit(winner), areas)
+    areas = _compare_depths(training, settings, depths)
+    return Selection(training.fit(settings.classifier(max(depths, key=areas.get))), areas)
 
 
 def _compare_depths(training: TrainingSet, settings: ForestSettings, depths: Sequence[int]) -> dict[int, float]:
     """Each depth's PR-AUC on a holdout drawn inside the training slice, so validation and test play no part."""
     is_held_out = settings.is_held_out()
-    scaled = scaler(RAW_VECTOR).fit(training.rows.where(~is_held_out)).transform(training.rows)
+    scaled = fit_scaler(training.rows.where(~is_held_out), RAW_VECTOR).transform(training.rows)
     rest, holdout = scaled.where(~is_held_out), scaled.where(is_held_out)
 
     def holdout_area(depth: int) -> float:
         return pr_auc(with_fraud_score(settings.classifier(depth).fit(rest), holdout)) or 0.0
 
-    areas = training.run_fits([partial(holdout_area, depth) for depth in depths])
+    fits = [partial(holdout_area, depth) for depth in depths]
+    areas = concurrently(training.rows.sparkSession, fits, settings.parallel_fits)
     return dict(zip(depths, areas, strict=True))

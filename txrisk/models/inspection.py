@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.decisions import FRAUD_INDEX
@@ -21,7 +21,7 @@ from txrisk.operators.ratios import valid_rows
 from txrisk.operators.running import sum_through, with_running
 from txrisk.schema import FEATURES, INPUTS, LABEL_COLUMN
 from txrisk.session import spread
-from txrisk.sources.scratch import materialize, output_folder
+from txrisk.sources.scratch import materialize
 from txrisk.sources.tables import small_table
 
 _UNSHUFFLED = -1
@@ -41,21 +41,15 @@ class ForestPaths:
     leaf_credits: list[np.ndarray]
 
     @classmethod
-    def of(cls, spark: SparkSession, model: PipelineModel) -> ForestPaths:
-        """MLlib's Python classes do not expose a forest's nodes, so they are read from a saved copy."""
-        copy = output_folder(spark, None, "forest")
-        model.stages[-1].save(copy)
-        nodes = spark.read.parquet(f"{copy}/data").select("treeID", "nodeData.*")
-        trees: dict[int, dict] = {}
-        for node in nodes.collect():
-            trees.setdefault(node.treeID, {})[node.id] = node
-
-        def score_share(node) -> float:
-            return node.impurityStats[FRAUD_INDEX] / sum(node.impurityStats) / len(trees)
+    def of(cls, spark: SparkSession, model_folder: str) -> ForestPaths:
+        trees = saved_trees(spark, model_folder)
+
+        def score_share(node: Row) -> float:
+            return fraud_probability(node) / len(trees)
 
         n_splits = np.zeros(len(FEATURES), dtype=int)
         leaf_credits = []
-        for _, tree in sorted(trees.items()):
+        for tree in trees:
             # Leaves are visited from left to right, which is how MLlib numbers them.
             leaves, pending = [], [(tree[0], np.zeros(len(FEATURES)))]
             while pending:
@@ -69,7 +63,20 @@ class ForestPaths:
                     moved[node.split.featureIndex] += score_share(child) - score_share(node)
                     pending.append((child, moved))
             leaf_credits.append(np.array(leaves))
-        return cls(sum(score_share(tree[0]) for tree in trees.values()), n_splits, leaf_credits)
+        return cls(sum(score_share(tree[0]) for tree in trees), n_splits, leaf_credits)
+
+
+def saved_trees(spark: SparkSession, model_folder: str) -> list[dict[int, Row]]:
+    """Each tree's nodes by id, the root being 0. MLlib's Python classes do not expose them, but a saved model does."""
+    nodes = spark.read.parquet(f"{model_folder}/stages/*_RandomForestClassifier_*/data").select("treeID", "nodeData.*")
+    trees: dict[int, dict[int, Row]] = {}
+    for node in nodes.collect():
+        trees.setdefault(node.treeID, {})[node.id] = node
+    return [trees[number] for number in sorted(trees)]
+
+
+def fraud_probability(node: Row) -> float:
+    return node.impurityStats[FRAUD_INDEX] / sum(node.impurityStats)
 
 
 def impurity_importance(spark: SparkSession, model: PipelineModel, paths: ForestPaths) -> DataFrame:

@@ -58,10 +58,12 @@ def choose_and_measure(
             F.expr("zeroifnull(max(val_tp + val_fp + val_fn + val_tn)) AS n_validation"),
             F.expr("zeroifnull(max(test_tp + test_fp + test_fn + test_tn)) AS n_test"),
             F.expr("zeroifnull(max(test_tp + test_fn)) AS n_test_fraud"),
+            F.min("val_fpr").alias("lowest_val_fpr"),
         )
     )
     outcome = F.when(F.col("best").isNotNull(), CHOSEN).when(F.col("can_choose"), OVER_CAP).otherwise(ONE_CLASS)
-    return models.select(*keys, outcome.alias("outcome"), "n_validation", "n_test", "n_test_fraud", "best.*")
+    sizes = ("n_validation", "n_test", "n_test_fraud")
+    return models.select(*keys, outcome.alias("outcome"), *sizes, "lowest_val_fpr", "best.*")
 
 
 def cheapest_thresholds(

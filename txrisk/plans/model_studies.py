@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.jobs.challenge import compare_model_types
+from txrisk.jobs.export import export_forest
+from txrisk.jobs.scoring import ServedModel
 from txrisk.jobs.training import TrainingJob
 from txrisk.models import experiments, inspection
 from txrisk.models.fitting import TrainingSet
@@ -36,10 +38,22 @@ def forest_depth_selection(
     )
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Select the production forest and rank the 23 features by how much its splits rely on them."""
     model = select_forest(TrainingSet.of(train_slice(read_table(spark, data_dir, "tx_features")))).model
-    return inspection.impurity_importance(spark, model, inspection.ForestPaths.of(spark, model))
+    saved = f"{output_folder(spark, output_dir, 'selection')}/model"
+    model.save(saved)
+    return inspection.impurity_importance(spark, model, inspection.ForestPaths.of(spark, saved))
+
+
+def export_forest_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Register the production forest and export its nodes in original units, with the validation rows reaching each."""
+    folder = output_folder(spark, output_dir, "export")
+    store = open_store(spark, folder)
+    trained = train_production_model(data_dir, store)
+    served = ServedModel.load(store, trained.version.model_name, trained.version.model_version)
+    validation = read_table(spark, data_dir, "tx_features").where(trained.split.is_validation())
+    return export_forest(store, served, validation, f"{folder}/forest")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +66,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_flagged_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the production model and name the three features that most raised each flagged transaction's score."""
     trained = train_production_model(data_dir, open_store(spark, output_folder(spark, output_dir, "study")))
-    paths = inspection.ForestPaths.of(spark, trained.model)
+    paths = inspection.ForestPaths.of(spark, trained.model_path)
     return inspection.explain_flagged(trained.model, trained.policy, paths, read_table(spark, data_dir, "tx_features"))
 
 

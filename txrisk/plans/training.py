@@ -7,17 +7,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.jobs.audit import compare_decisions, repeat_run
 from txrisk.jobs.daily import train_for_date
-from txrisk.jobs.feature_table import open_feature_table, rebuild
+from txrisk.jobs.feature_table import rebuild
 from txrisk.jobs.promotion import promote_latest
 from txrisk.jobs.scoring import ServedModel, score_feed, score_table
-from txrisk.jobs.training import TrainedModel, TrainingJob, train, training_results
+from txrisk.jobs.training import TrainedModel, TrainingJob, UnmetCapError, train, training_results
+from txrisk.operators.run_history import logged_values
 from txrisk.operators.splitting import TimeSplit
 from txrisk.runs import DEFAULT_EXPERIMENT, DEVELOPMENT_EXPERIMENT, METRIC, MODEL_NAME_SUFFIX, PARAM, RUN_METRICS, TAG
 from txrisk.schema import RATIO_INPUTS, SchemaError
 from txrisk.sources.scratch import output_folder
 from txrisk.sources.tables import read_table, table_path
-from txrisk.sources.tracking import TrackingStore
+from txrisk.sources.tracking import MODEL_FOLDER, POLICY_FILE, TrackingStore
 
 DECISION_COLUMNS = ("tx_id", "tx_datetime", "tx_fraud", "fraud_score", "threshold", "prediction")
 
@@ -36,9 +38,9 @@ def retrain_dev_experiment(spark: SparkSession, data_dir: str, output_dir: str |
 def retrain_from_raw_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the feature table from the raw feed, correct its labels by the fraud reports, and train on it."""
     folder = output_folder(spark, output_dir, "training")
-    table = open_feature_table(spark, f"{folder}/features")
-    rebuild(table, read_table(spark, data_dir, "card_transactions"), read_table(spark, data_dir, "fraud_reports"))
-    return _retrain(spark, table.path, folder)
+    features = f"{folder}/features"
+    rebuild(features, read_table(spark, data_dir, "card_transactions"), read_table(spark, data_dir, "fraud_reports"))
+    return _retrain(spark, features, folder)
 
 
 def retrain_daily_with_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,6 +105,69 @@ def retrain_failure_record(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def retrain_unmet_cap(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_fpr: float = 0.0
+) -> DataFrame:
+    """Run the job under a cap that allows no false positive, and show that a run which misses it leaves no model."""
+    store = open_store(spark, output_folder(spark, output_dir, "training"))
+    job = TrainingJob(table_path(data_dir, "tx_features"), auto_register=True, max_fpr=max_fpr)
+    try:
+        outcome: TrainedModel | UnmetCapError = train(spark, job, store)
+    except UnmetCapError as error:
+        outcome = error
+    run = store.runs(job.experiment).orderBy(F.desc("started_at")).limit(1)
+    run_id = run.first().run_id
+    artifacts, entries = store.root / f"artifacts/{run_id}", store.entries().where(F.col("run_id") == run_id)
+    stored = {
+        "n_metrics": entries.where(F.col("entry_kind") == METRIC).count(),
+        "n_policies": artifacts.has(POLICY_FILE),
+        "n_models": artifacts.has(MODEL_FOLDER),
+        "n_versions": store.registry().where(F.col("run_id") == run_id).count(),
+    }
+    params = logged_values(entries, dict.fromkeys(["max_fpr", "threshold"], (PARAM, "double")))
+    return run.join(params, "run_id").select(
+        "experiment",
+        "run_id",
+        "status",
+        "max_fpr",
+        F.lit(outcome.n_train).cast("bigint").alias("n_train"),
+        F.lit(outcome.point.n_validation).cast("bigint").alias("n_validation"),
+        F.lit(outcome.point.lowest_val_fpr).alias("lowest_val_fpr"),
+        "threshold",
+        "error_text",
+        *[F.lit(count).cast("bigint").alias(name) for name, count in stored.items()],
+    )
+
+
+def retrain_on_object_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_writer: bool = False
+) -> DataFrame:
+    """Run the daily job only if the store or the scheduler keeps runs apart, and show each run's version.
+
+    An object store is refused without `single_writer` and used with a warning otherwise. Called again, the
+    job finds the day done and adds no version.
+    """
+    store = TrackingStore(spark, f"{output_folder(spark, output_dir, 'training')}/tracking", single_writer)
+    last_date = TimeSplit.of(read_table(spark, data_dir, "tx_features")).require_rows().latest.date()
+    train_for_date(spark, TrainingJob(table_path(data_dir, "tx_features")), store, last_date)
+    return training_results(store, DEFAULT_EXPERIMENT).select(
+        F.lit(store.root.scheme()).alias("file_system"),
+        F.lit("lease" if store.root.renames_atomically() else "scheduler").alias("kept_apart_by"),
+        *("run_date", "run_id", "status", "model_version", "threshold", "test_pr_auc"),
+    )
+
+
+def reproduce_training_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Register a model, build it again from its run's record alone, and count the decisions on which the two differ."""
+    store = open_store(spark, output_folder(spark, output_dir, "audit"))
+    version = train_production_model(data_dir, store).version
+    repeat = repeat_run(store, version.model_name, version.model_version)
+    decisions = compare_decisions(store, version.run_id, repeat.run_id, read_table(spark, data_dir, "tx_features"))
+    figures = ("n_train", "weight_for_fraud", "best_max_depth", "threshold", "val_fpr", "test_pr_auc")
+    counts = ("n_scored", "n_flagged", "n_changed")
+    return decisions.join(training_results(store), "run_id").select("attempt", "run_id", *figures, *counts)
+
+
 def score_with_registered_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and register a model, then decide on every valid transaction from the stored version and policy alone."""
     folder = output_folder(spark, output_dir, "scoring")

@@ -30,9 +30,11 @@ def session_builder(app_name: str = DEFAULT_APP_NAME) -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=_SETTINGS)
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = _MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
 

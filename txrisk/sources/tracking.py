@@ -15,6 +15,7 @@ experiment touches none of the others' files.
 from __future__ import annotations
 
 import json
+import logging
 import time
 import traceback
 import uuid
@@ -39,11 +40,17 @@ MODEL_FOLDER = "model"
 # The records of a run in the order they are written. The last overrules a finished run that got no version.
 _STARTED, _ENDED, _REVOKED = range(3)
 
+log = logging.getLogger(__name__)
+
 
 class ActiveRunError(RuntimeError):
     """Another scheduled run of the experiment has not ended."""
 
 
+class UnsafeStoreError(RuntimeError):
+    """The store's file system cannot keep two jobs from taking the same lease or version number."""
+
+
 class RunEndedError(RuntimeError):
     """Another job has ended the run, as the next scheduled one does with a run that it takes for dead."""
 
@@ -76,13 +83,18 @@ class ModelVersion:
 
 
 class TrackingStore:
-    """Runs and versions under one folder, on any file system that Spark can reach."""
+    """Runs and versions under one folder, on any file system that Spark can reach.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Leases, versions and promotions rest on an atomic rename. Where there is none, as on an object store, they
+    are refused unless the caller vouches with `single_writer` that its scheduler never lets two jobs overlap.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, single_writer: bool = False):
         if root.startswith(("http://", "https://")):
             raise ValueError(f"runs are kept in a folder, not on a tracking server such as {root}")
         self.spark = spark
         self.root = Folder(spark, root)
+        self.single_writer = single_writer
 
     @contextmanager
     def start_run(self, experiment: str, run_name: str | None = None, auto_register: bool = False) -> Iterator[Run]:
@@ -91,6 +103,8 @@ class TrackingStore:
         The version is written last, so a run that is stopped at any point leaves none. A failed run names
         no model, even if it had written one. A run that another job has ended meanwhile cannot finish.
         """
+        if auto_register:
+            self._require_one_writer()
         with suppress(FileExistsError):
             created = {"experiment": experiment, "created_at": _now()}
             (self.root / "experiments").create(f"{_file_name(experiment)}.json", _json_line(created))
@@ -120,6 +134,7 @@ class TrackingStore:
         """Make the run's model the next version of its experiment's model. Its metrics are not consulted."""
         if record.model_path is None:
             raise ValueError(f"run {record.run_id} saved no model to register")
+        self._require_one_writer()
         name = record.experiment + MODEL_NAME_SUFFIX
         versions = self._versions(name)
         while True:
@@ -139,6 +154,7 @@ class TrackingStore:
 
     def promote(self, version: ModelVersion) -> None:
         """Put a version into service, where it stays until another is promoted. An older one is a rollback."""
+        self._require_one_writer()
         promotions = self._promotions(version.model_name)
         promotions.create(numbered(promotions.last_number() + 1), _json_line({**asdict(version), "created_at": _now()}))
 
@@ -157,11 +173,15 @@ class TrackingStore:
 
     def model(self, run_id: str) -> PipelineModel:
         """A run's model, from this store even if it is a copy of the one that the run wrote to."""
-        return PipelineModel.load(f"{self.root.path}/artifacts/{run_id}/{MODEL_FOLDER}")
+        return PipelineModel.load(self.model_folder(run_id))
+
+    def model_folder(self, run_id: str) -> str:
+        return f"{self.root.path}/artifacts/{run_id}/{MODEL_FOLDER}"
 
     @contextmanager
     def exclusive(self, experiment: str, stale_after: timedelta) -> Iterator[None]:
         """Hold the experiment's lease. One held for `stale_after` belongs to a dead job and is taken over."""
+        self._require_one_writer()
         leases = self.root / f"leases/{_file_name(experiment)}"
         last = leases.last_number()
         held_since = json.loads(leases.read(numbered(last)))["held_since"] if last else None
@@ -199,6 +219,14 @@ class TrackingStore:
         for name, rows in tables.items():
             VersionedTable(self.spark, table_path(data_dir, name)).replace(rows.hint("rebalance"))
 
+    def _require_one_writer(self) -> None:
+        if self.root.renames_atomically():
+            return
+        risk = f"{self.root.uri()} has no atomic rename, so overlapping jobs could lose or double a version"
+        if not self.single_writer:
+            raise UnsafeStoreError(f"{risk}; if your scheduler runs one at a time, say so with --single-writer")
+        log.warning("%s; relying on the scheduler to run one at a time", risk)
+
     def _save(self, record: RunRecord, stage: int) -> None:
         line = _json_line({**asdict(record), "stage": stage})
         (self.root / _subfolder("training_runs", record.experiment)).create(f"{record.run_id}-{stage}.json", line)
