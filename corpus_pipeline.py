@@ -7,6 +7,7 @@ whatever their names and values; texts of any length are taken whole, and an emp
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from txrisk.llm.jaccard import drop_near_duplicates
 from txrisk.llm.language import UNDETERMINED, fit_language_model, identify_language
 from txrisk.llm.quality import fit_quality_model, score_quality
 from txrisk.llm.queries import packing_manifest
-from txrisk.session import spread
+from txrisk.session import session_builder, spread
 from txrisk.sources.scratch import output_folder
 from txrisk.sources.tables import table_path, write_parquet
 
@@ -66,7 +67,20 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the stages' results")
+    arguments = parser.parse_args()
+    with session_builder("CorpusPipeline").getOrCreate() as spark:
+        run(spark, arguments.data_dir, arguments.output)
+
+
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
     """Filter by the columns that `judge` adds. The given ones go by number meanwhile, so none is replaced."""
     numbered = ["text" if name.lower() == "text" else f"given_{number}" for number, name in enumerate(docs.columns)]
     return judge(spread(docs).toDF(*numbered)).where(verdict).select(*numbered).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
