@@ -29,10 +29,10 @@ REPEATS_TYPE = "array<struct<key: bigint, n_documents: bigint>>"
 
 # A list's key is the top of a shingle's hash. Shingles with one key share a list, which loses no pair.
 _KEY_BITS = 48
-_POSTINGS_PER_BUCKET = 1_500_000
+_POSTINGS_PER_BUCKET = 1_000_000
 # A key may be frequent if one batch holds it this often; at most so many keys are then treated as such.
 _MIN_REPEATS, _MAX_FREQUENT_KEYS = 4, 250_000
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _BLOCKS = "bucket bigint, block binary"
 
 

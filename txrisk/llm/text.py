@@ -18,7 +18,7 @@ from txrisk.llm.arrays import from_bytes, offsets_of, row_sums, utf8_of
 from txrisk.llm.frames import column, unused_name
 
 # A task works on so much text at a time. A longer text is a slice of its own and is never cut.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SLICE_ROWS = 10_000
 
 # Lower-cases A to Z and turns every other ASCII character but the digits into a space.
@@ -86,6 +86,8 @@ def slices(texts: pa.StringArray, max_bytes: int = SLICE_BYTES, max_rows: int =
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
+    # Workers outlive their tasks, and Arrow would otherwise keep the largest amount that any of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def annotate(
