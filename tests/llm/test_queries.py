@@ -101,6 +101,8 @@ def test_the_shard_manifest_and_the_repetition_counts(spark, data_dir, corpus):
     assert_balanced_and_gapless(manifest, 8)
     expected = [(doc_id, len(text) + 1, zlib.crc32(text), "rows") for doc_id, text in texts.items()]
     assert sorted(row[:4] for row in rows_of(manifest)) == expected
+    shards_per_text = manifest.toPandas().groupby("text_crc32").shard.agg(["size", "nunique"]).query("size > 1")
+    assert (shards_per_text["nunique"] == 1).mean() >= 0.8
     for row in queries.document_repetition(spark, data_dir).collect():
         counted = by_counting(corpus.text[row.doc_id])
         assert {name: row[name] for name in counted} == pytest.approx(counted)

@@ -99,13 +99,16 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of eight shards with equal row counts. A size counts the text's bytes and one separator."""
+    """The manifest of eight shards with equal row counts. A size counts the text's bytes and one separator.
+
+    The ring's key is the text, so copies stay in one shard as far as the balance allows.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = _read(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text).cast("bigint") + 1).alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    return assign_shards(manifest, N_SHARDS, tie_cols=["text_crc32", "size"]).select(
-        *manifest.columns,
+    measures = {"size": F.octet_length(text).cast("bigint") + 1, "text_crc32": F.crc32(text)}
+    keyed = _read(spark, data_dir, "documents").withColumns({**measures, "key": F.xxhash64(text)})
+    return assign_shards(keyed.select("doc_id", *measures, "key"), N_SHARDS, "key", ["doc_id"]).select(
+        "doc_id",
+        *measures,
         F.lit("rows").alias("law"),
         "shard",
         "slot",
