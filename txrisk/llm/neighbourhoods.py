@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from txrisk.llm.arrays import lists, offsets_of, row_numbers, run_offsets, scramble
@@ -33,7 +33,7 @@ _POSTINGS_PER_BUCKET = 1_000_000
 # A key may be frequent if one batch holds it this often; at most so many keys are then treated as such.
 _MIN_REPEATS, _MAX_FREQUENT_KEYS = 4, 250_000
 _SLICE_BYTES = 4 << 20
-_BLOCKS = "bucket bigint, block binary"
+_BLOCKS = "bucket int, block binary"
 
 
 class FrequentKeys(NamedTuple):
@@ -127,9 +127,12 @@ def find_neighbourhoods(
     def bucket_of(ids: pa.Array) -> pa.Array:
         return pa.array(_bucket_of_document(ids.to_numpy(), n_buckets))
 
-    answers = texts.mapInArrow(post, _BLOCKS).groupBy("bucket").applyInArrow(answer, _BLOCKS)
-    documents = wanted.select("id", "size", F.arrow_udf(bucket_of, "bigint")("id").alias("bucket"))
-    by_document = answers.groupBy("bucket").cogroup(documents.groupBy("bucket"))
+    def task_per_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_buckets, F.col("bucket")).groupBy("bucket")
+
+    answers = task_per_bucket(texts.mapInArrow(post, _BLOCKS)).applyInArrow(answer, _BLOCKS)
+    documents = wanted.select("id", "size", F.arrow_udf(bucket_of, "int")("id").alias("bucket"))
+    by_document = task_per_bucket(answers).cogroup(task_per_bucket(documents))
     return by_document.applyInArrow(choose_hubs, "group bigint, id bigint, size bigint, reach bigint")
 
 
@@ -138,7 +141,7 @@ def _keys(hashes: np.ndarray) -> np.ndarray:
 
 
 def _bucket_of_document(ids: np.ndarray, n_buckets: int) -> np.ndarray:
-    return (scramble(ids) % np.uint64(n_buckets)).view(np.int64)
+    return (scramble(ids) % np.uint64(n_buckets)).astype(np.int32)
 
 
 def _pack(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -152,7 +155,7 @@ def _pack(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         block = values[:, start:end].copy()
         block[0, 1:] = np.diff(block[0])
         blocks.append(compress(block.view(np.uint8).reshape(len(columns), -1, 8).swapaxes(1, 2).tobytes()))
-    return pa.record_batch({"bucket": buckets[runs[:-1]], "block": pa.array(blocks, pa.binary())})
+    return pa.record_batch({"bucket": buckets[runs[:-1]].astype(np.int32), "block": pa.array(blocks, pa.binary())})
 
 
 def _unpack(blocks: pa.Table, n_columns: int) -> np.ndarray:
