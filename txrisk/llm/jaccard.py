@@ -29,6 +29,8 @@ from txrisk.sources.scratch import materialize
 
 # A document takes up at least this much of a block, which bounds a block's rows as well as its shingles.
 _MIN_SHINGLES_PER_ROW = 128
+# A crowd is first searched in blocks of so many members, which is enough to connect it and occupies many tasks.
+_MEMBERS_PER_FIRST_BLOCK = 32
 _LINK_COLUMNS = ("a", "b", "n_shared", "n_either")
 
 
@@ -105,11 +107,12 @@ class JaccardJoin:
     def _with_blocks(self, neighbourhoods: DataFrame) -> DataFrame:
         """The members that could link with their neighbourhood's smallest set, with that `anchor` and `n_blocks`."""
         members = materialize(neighbourhoods)
+        by_weight, by_number = F.sum(_weight()) / self._block_shingles, F.count("*") / _MEMBERS_PER_FIRST_BLOCK
         groups = members.groupBy("group").agg(
             F.count("*").alias("n_members"),
             F.min("size").alias("smallest"),
             F.min_by("id", "size").alias("anchor"),
-            F.ceil(F.sum(_weight()) / self._block_shingles).alias("n_blocks"),
+            F.ceil(F.greatest(by_weight, by_number)).alias("n_blocks"),
         )
         sized = Lookup(groups.where("n_members > 1"), ["group"]).join(members)
         part, whole = self._threshold.as_integer_ratio()
