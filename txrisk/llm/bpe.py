@@ -27,7 +27,7 @@ from txrisk.llm.text import Measures, Words, annotate, split_words, text_of
 
 ID_TYPE = np.dtype("<u4")
 # The larger a batch, the more of its words repeat.
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 4 << 20
 
 # The one pipeline that a supported file may declare around its merges.
 _NORMALIZERS = [

@@ -20,7 +20,7 @@ from txrisk.llm.arrays import lists, offsets_of, utf8_of
 END_OF_WORD = 256
 
 _NO_TOKEN = -1
-_MAX_REMEMBERED_PAIRS = 500_000
+_MAX_REMEMBERED_PAIRS = 300_000
 
 
 class Trie(NamedTuple):
