@@ -79,9 +79,10 @@ def _compare_depths(training: TrainingSet, settings: ForestSettings, depths: Seq
     scaled = fit_scaler(training.rows.where(~is_held_out), RAW_VECTOR).transform(training.rows)
     rest, holdout = scaled.where(~is_held_out), scaled.where(is_held_out)
 
-    def holdout_area(depth: int) -> float:
-        return pr_auc(with_fraud_score(settings.classifier(depth).fit(rest), holdout)) or 0.0
+    def holdout_area(forest: RandomForestClassificationModel) -> float:
+        return pr_auc(with_fraud_score(forest, holdout)) or 0.0
 
-    fits = [partial(holdout_area, depth) for depth in depths]
-    areas = concurrently(training.rows.sparkSession, fits, settings.parallel_fits)
+    spark, fits = rest.sparkSession, [partial(settings.classifier(depth).fit, rest) for depth in depths]
+    forests = concurrently(spark, fits, settings.parallel_fits)
+    areas = concurrently(spark, [partial(holdout_area, forest) for forest in forests])
     return dict(zip(depths, areas, strict=True))
