@@ -47,6 +47,7 @@ def test_a_label_is_wrong_only_while_the_verdict_in_force_differs_from_the_final
         *[(3, 2, june(9) + TICK, 1)],
         *[(4, 3, june(10), 1)],
         *[(5, 4, june(5), 1), (6, 4, june(30), 0), (7, 4, june(31), None)],
+        *[(8, 5, june(6), 0), (9, 5, june(15), 1), (10, 5, june(25), 0)],
     )
     rows = table("tx_id tx_datetime tx_fraud", *[(day, june(day), 0) for day in (1, 2, 2, 3, 4)], (5, june(5), 1))
     assert_same_rows(
@@ -55,8 +56,8 @@ def test_a_label_is_wrong_only_while_the_verdict_in_force_differs_from_the_final
             (date(2024, 6, 1), 1, 0, 1, 1, 0, 0),  # corrected after a day, confirmed after twenty
             (date(2024, 6, 2), 2, 0, 2, 2, 2, 0),  # corrected just after the seventh day
             (date(2024, 6, 3), 1, 0, 1, 1, 0, 0),  # corrected exactly seven days later
-            (date(2024, 6, 4), 1, 0, 0, 0, 1, 1),  # wrongly reported, and cleared too late
-            (date(2024, 6, 5), 1, 1, 1, 0, 0, 0),
+            (date(2024, 6, 4), 1, 0, 0, 0, 0, 0),  # reported, but in the end not overturned
+            (date(2024, 6, 5), 1, 1, 0, 1, 0, 1),  # right on the seventh day, wrong again on the fourteenth
         ],
     )
 

@@ -53,7 +53,7 @@ def apply_verdicts(rows: DataFrame, verdicts: Lookup) -> DataFrame:
 
 
 def overturned_labels(rows: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per date, the labels that reports overturned, and how many were not yet final when daily training used them.
+    """Per date, the labels that reports overturned, and how many of those were still wrong when training used them.
 
     A row leaves the test slice after `TEST_DAYS` and then helps to set the threshold; `VALIDATION_DAYS`
     later it is fitted. Its label at either moment is the last verdict until then, or else the delivered one.
@@ -68,8 +68,8 @@ def overturned_labels(rows: DataFrame, reports: DataFrame) -> DataFrame:
     def label_after(n_days: int) -> Column:
         return label_when(F.col("report.verdict_at") <= F.col("tx_datetime") + days(n_days))
 
-    def n_unlike_final(label: str) -> Column:
-        return sum_if(~F.col(label).eqNullSafe(F.col("final")), "n")
+    def n_still_wrong(label: str) -> Column:
+        return sum_if(F.expr(f"NOT tx_fraud <=> final AND NOT {label} <=> final"), "n")
 
     judged = (
         reported.unionByName(labelled, allowMissingColumns=True)
@@ -84,9 +84,9 @@ def overturned_labels(rows: DataFrame, reports: DataFrame) -> DataFrame:
         F.sum("n").alias("n_rows"),
         sum_if(is_fraud(), "n").alias("n_fraud_delivered"),
         sum_if(F.col("final") == 1, "n").alias("n_fraud_final"),
-        n_unlike_final("tx_fraud").alias("n_overturned"),
-        n_unlike_final("in_validation").alias("n_wrong_in_validation"),
-        n_unlike_final("in_train").alias("n_wrong_in_train"),
+        n_still_wrong("tx_fraud").alias("n_overturned"),
+        n_still_wrong("in_validation").alias("n_wrong_in_validation"),
+        n_still_wrong("in_train").alias("n_wrong_in_train"),
     )
 
 

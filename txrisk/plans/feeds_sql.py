@@ -107,14 +107,14 @@ _LABEL_AFTER = """coalesce((
 DAILY_LABEL_MATURITY = f"""
 WITH {VERDICTS},
 judged AS (
-    SELECT stored.*, coalesce(is_fraud, tx_fraud) AS final,
+    SELECT stored.*, coalesce(is_fraud, tx_fraud) AS final, final IS DISTINCT FROM tx_fraud AS overturned,
            {_LABEL_AFTER.format(7)} AS in_validation, {_LABEL_AFTER.format(14)} AS in_train
     FROM tx_features AS stored LEFT JOIN verdicts USING (tx_id) WHERE tx_datetime IS NOT NULL)
 SELECT tx_datetime::DATE AS tx_date, count(*) AS n_rows, count(*) FILTER (tx_fraud = 1) AS n_fraud_delivered,
        count(*) FILTER (final = 1) AS n_fraud_final,
-       count(*) FILTER (tx_fraud IS DISTINCT FROM final) AS n_overturned,
-       count(*) FILTER (in_validation IS DISTINCT FROM final) AS n_wrong_in_validation,
-       count(*) FILTER (in_train IS DISTINCT FROM final) AS n_wrong_in_train
+       count(*) FILTER (overturned) AS n_overturned,
+       count(*) FILTER (overturned AND in_validation IS DISTINCT FROM final) AS n_wrong_in_validation,
+       count(*) FILTER (overturned AND in_train IS DISTINCT FROM final) AS n_wrong_in_train
 FROM judged GROUP BY tx_date"""
 
 TERMINAL_RISK_FEATURES = """
