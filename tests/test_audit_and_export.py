@@ -1,11 +1,14 @@
 """Repeating a registered run from its record, and exporting its forest."""
 
 import json
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import featured_rows, rows_of, usable_rows
@@ -94,3 +97,9 @@ def test_an_export_that_scores_differently_gets_no_policy(trained, production_st
     with pytest.raises(RuntimeError, match="unlike the saved model"):
         export.export_forest(production_store, served, features, str(tmp_path))
     assert not (tmp_path / "decision_policy.json").exists()
+
+
+def test_a_node_table_loads_where_the_library_is_not_installed():
+    load = "import pickle, sys; sys.modules['txrisk'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(export.NodeTable.blank(1, 1))
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=120)

@@ -1,3 +1,10 @@
 """Card-fraud model training, scoring and monitoring on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the code that they need with them, so executors need only the third-party libraries installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

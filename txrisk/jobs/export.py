@@ -6,13 +6,11 @@ feature, in the units of the feature table, is at most the cut. Its score is the
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +32,6 @@ _NODE = ["tree_index", "node_number"]
 _TOLERANCE = 1e-9
 _BISECTIONS = 64
 
-# Tasks carry this module's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 @dataclass(frozen=True)
 class NodeTable:

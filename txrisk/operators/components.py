@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ from txrisk.sources.scratch import materialize
 EDGES_PER_TASK_SETTING = "spark.txrisk.edgesPerTask"
 _DEFAULT_EDGES_PER_TASK = 500_000
 
-# Tasks carry this module's functions with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that shares an edge (a, b) with another, a `component` that is one node of its component.
