@@ -1,8 +1 @@
 """Operators that prepare a text corpus for language-model training: filter, deduplicate, tokenize, pack and shard."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need only its third-party libraries installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
