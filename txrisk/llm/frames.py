@@ -16,6 +16,7 @@ MAX_LABELS = 1_000
 
 _HASH_RANGE = 1 << 31
 _BANDS_PER_PARTITION = 4
+_SMALLEST_TILE = 1 / 32
 
 
 def column(name: str) -> Column:
@@ -80,13 +81,16 @@ def rank_within(
 def tiles(members: DataFrame, weight: Column, is_query: Column, block_weight: int) -> DataFrame:
     """Let each group's query rows meet all its rows, in tiles of bounded size.
 
-    `members` has the columns `group` and `id`, and should be stored. A group's queries are hashed into
-    blocks of about `block_weight`, and so are all its rows. The result has each row once for each tile
-    (`group`, `query_block`, `index_block`) and side (`is_query`) that it is on. Groups without queries vanish.
+    `members` has the columns `group` and `id`, and should be stored. A group's queries are hashed into blocks
+    of at most about `block_weight`, and all its rows into blocks of the same size, so that even a few queries
+    spread a large group over many tasks. The result has each row once for each tile (`group`, `query_block`,
+    `index_block`) and side (`is_query`) that it is on. Groups without queries vanish.
     """
+    query_weight = F.sum(F.when(is_query, weight))
+    side_weight = F.least(F.greatest(query_weight, F.lit(block_weight * _SMALLEST_TILE)), F.lit(block_weight))
     blocks = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(is_query, weight)) / block_weight).alias("query_blocks"),
-        F.ceil(F.sum(weight) / block_weight).alias("index_blocks"),
+        F.ceil(query_weight / side_weight).alias("query_blocks"),
+        F.ceil(F.sum(weight) / side_weight).alias("index_blocks"),
     )
     sized = Lookup(blocks.where("query_blocks > 0"), ["group"]).join(members)
 
