@@ -22,6 +22,7 @@ _SALT = "_salt"
 _MARK_TYPES = (T.LongType(), T.TimestampNTZType(), T.TimestampType())
 _MAX_MARKS = 3
 _WORD_BYTES = 8
+_VARYING_TYPES = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 class Lookup:
@@ -47,7 +48,7 @@ class Lookup:
         else:
             joined = self._salted_join(facts, table, how)
         added = [name for name in joined.columns if name not in facts.columns]
-        return joined.select(*facts.columns, *added)
+        return joined.select(*map(_named, [*facts.columns, *added]))
 
     def _salted_join(self, facts: DataFrame, table: DataFrame, how: str) -> DataFrame:
         n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -109,12 +110,31 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or spaces."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _row_bytes(schema: T.StructType) -> Column:
-    """The size in memory of a row of numbers, strings and arrays of numbers."""
-    sizes = [f"{_WORD_BYTES * (len(schema) + 2)}L"]
-    for field in schema:
-        if isinstance(field.dataType, T.StringType):
-            sizes.append(f"zeroifnull(octet_length({field.name}))")
-        elif isinstance(field.dataType, T.ArrayType):
-            sizes.append(f"zeroifnull(array_size({field.name})) * {_WORD_BYTES}")
-    return F.expr(" + ".join(sizes))
+    """The size in memory of a row: a word for each field and two for the row, plus what its values point to."""
+    return _record_bytes([(_named(field.name), field.dataType) for field in schema])
+
+
+def _record_bytes(values: Sequence[tuple[Column, T.DataType]]) -> Column:
+    extras = [F.zeroifnull(_extra_bytes(value, kind)) for value, kind in values if isinstance(kind, _VARYING_TYPES)]
+    return sum(extras, F.lit(_WORD_BYTES * (len(values) + 2)).cast("bigint"))
+
+
+def _extra_bytes(value: Column, kind: T.DataType) -> Column:
+    """What a value of one of the `_VARYING_TYPES` takes beyond its own word, however deeply it is nested."""
+    if isinstance(kind, T.StructType):
+        return _record_bytes([(value[field.name], field.dataType) for field in kind])
+    if isinstance(kind, T.MapType):
+        keys, values = T.ArrayType(kind.keyType), T.ArrayType(kind.valueType)
+        return _record_bytes([(F.map_keys(value), keys), (F.map_values(value), values)])
+    if not isinstance(kind, T.ArrayType):
+        return F.octet_length(value)
+    words = F.array_size(value).cast("bigint") * _WORD_BYTES
+    if not isinstance(kind.elementType, _VARYING_TYPES):
+        return words
+    return F.aggregate(value, words, lambda n, item: n + F.coalesce(_extra_bytes(item, kind.elementType), F.lit(0)))
