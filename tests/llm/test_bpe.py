@@ -12,11 +12,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import awkward_texts, by_id, documents
-from txrisk.llm.bpe import WordBpe, decode_documents, encode_documents
+from txrisk.llm.bpe import ByteBpe, WordBpe, decode_documents, encode_documents
 from txrisk.llm.bpe_trie import END_OF_WORD, MergeRules, build_trie, encode_words
 from txrisk.llm.queries import VOCABULARY_FILE
 from txrisk.sources.tables import small_table
 
+LOSSLESS_FILE = "byte_bpe_50k.json"
 PIECES = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "'", " ", " ", "\x85", "é", "Σ", "a", "1"]
 
 
@@ -25,6 +26,13 @@ def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+@pytest.fixture(scope="module")
+def lossless():
+    """The vocabulary that keeps case and white space, and the library's tokenizer for it."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], LOSSLESS_FILE)
+    return ByteBpe.load(path), Tokenizer.from_file(path)
+
+
 def assert_as_library(texts, vocabulary, library):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     ids = vocabulary.encode(pa.array(texts, pa.string()))
@@ -44,6 +52,25 @@ def test_every_character_up_to_the_punctuation_blocks_in_every_company(vocabular
     assert_as_library([f"{c} a{c}b 1{c}2 .{c}'s {c}{c}{c}" for c in map(chr, range(0x2100))], vocabulary, library)
 
 
+def test_a_lossless_vocabulary_splits_white_space_and_special_tokens_as_the_library_does(lossless):
+    draw, pieces = Random(8), [*PIECES, " ", " ", "\n", "\t", "\u3000", "à", "Word", "🙂"]
+    assert_as_library(["".join(draw.choices(pieces, k=draw.randint(0, 12))) for _ in range(5_000)], *lossless)
+    assert_as_library([f"{c} a{c}b {c}  1{c}'s {c}{c} " for c in map(chr, range(0x3100))], *lossless)
+    assert_as_library(["", ""], *lossless)
+
+
+def test_a_table_comes_back_unchanged_through_a_lossless_vocabulary(spark, lossless):
+    texts, (vocabulary, _) = awkward_texts(), lossless
+    decoded = decode_documents(encode_documents(documents(spark, texts), vocabulary), vocabulary)
+    assert [row.decoded for row in by_id(decoded)] == [text or "" for text in texts]
+
+
+def test_ids_that_stop_within_a_character_decode_as_by_the_library(lossless):
+    vocabulary, library = lossless
+    cut_off = library.encode("a 𝔘").ids[:-1]
+    assert vocabulary.decode(pa.array([cut_off])).to_pylist() == [library.decode(cut_off)] == ["a \ufffd"]
+
+
 def test_the_walk_equals_merging_the_best_pair_again_and_again():
     draw = Random(6)
     words = ["".join(letters) for length in range(1, 9) for letters in product("ab", repeat=length)]
@@ -89,4 +116,6 @@ def test_null_ids_decode_to_nothing_and_unknown_ones_are_skipped(spark, vocabula
 
 def test_a_vocabulary_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="word ends"):
-        WordBpe.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        WordBpe.load(os.path.join(os.environ["TOKENIZER_DIR"], LOSSLESS_FILE))
+    with pytest.raises(ValueError, match="lossless"):
+        ByteBpe.load(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))

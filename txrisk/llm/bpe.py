@@ -1,4 +1,4 @@
-"""Encoding and decoding a corpus with a word-level byte-pair vocabulary, with the ids of the `tokenizers` library.
+"""Encoding and decoding a corpus with a byte-pair vocabulary, with the ids of the `tokenizers` library.
 
 A batch is reduced to its distinct words, `txrisk.llm.bpe_trie` encodes those, and Arrow gathers the ids of
 each text. Ids are stored as a training job reads them: little-endian unsigned 32-bit integers in a
@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import json
 import re
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
+from typing import Any, ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ ID_TYPE = np.dtype("<u4")
 # The larger a batch, the more of its words repeat.
 BATCH_BYTES = 4 << 20
 
-# The one pipeline that a supported file may declare around its merges.
+# The pipeline that a file with word ends must declare around its merges.
 _NORMALIZERS = [
     {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
 ]
@@ -41,64 +43,138 @@ _PRE_TOKENIZERS = [
 # Anything but the Latin, Cyrillic and punctuation characters that every Unicode version normalises alike.
 _UNUSUAL_CHARACTER = r"[^\x21-\x7e\x{a1}-\x{12f}\x{131}-\x{17f}\x{400}-\x{45f}\x{2010}-\x{2027}]"
 
+# The pre-tokenizer that a lossless file must declare, and the pattern that it splits by.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+_SPACED_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The bytes that a white-space character can end in. U+3000 is the last such character.
+_WHITE_SPACE_ENDINGS = sorted({space.encode()[-1] for space in filter(str.isspace, map(chr, range(0x3001)))})
+
 
 @dataclass(frozen=True)
-class WordBpe:
-    """A lower-casing byte-level vocabulary that marks word ends and drops white space."""
+class Vocabulary(ABC):
+    """The tokens and merges of a byte-level vocabulary. Its kinds differ in how they cut a text into words."""
 
     spellings: pa.StringArray
     symbol_tokens: list[int]
     merges: np.ndarray
     special_ids: dict[str, int]
 
+    KIND: ClassVar[str]
+
     @classmethod
-    def load(cls, path: str) -> WordBpe:
+    def load(cls, path: str) -> Self:
         """Read a `tokenizers` JSON file. One of another kind is a `ValueError`, never encoded wrongly."""
         declared = json.loads(Path(path).read_text(encoding="utf-8"))
         model = declared["model"]
-        if not (
-            (declared["normalizer"] or {}).get("normalizers") == _NORMALIZERS
-            and (declared["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS
-            and declared["decoder"] is None
-            and model.get("end_of_word_suffix")
-            and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        ):
-            raise ValueError(f"{path} is not a lower-casing byte-level BPE vocabulary with word ends")
+        has_options = any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        if has_options or not cls._is_declared_by(declared):
+            raise ValueError(f"{path} is not {cls.KIND}")
         special_ids = {token["content"]: token["id"] for token in declared["added_tokens"]}
         ids = model["vocab"] | special_ids
         merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]], np.int32)
         _require_ordered(merges, len(ids))
-        symbols = [letter + suffix for suffix in ("", model["end_of_word_suffix"]) for letter in _byte_letters()]
+        symbols = [letter + suffix for suffix in ("", model["end_of_word_suffix"] or "") for letter in _byte_letters()]
         return cls(pa.array(sorted(ids, key=ids.get)), [ids[symbol] for symbol in symbols], merges, special_ids)
 
+    @abstractmethod
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        chunks = split_words(texts)
-        words = split_words(self._separate_words(chunks.vocabulary))
+        """The ids of each text."""
+
+    @abstractmethod
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids. Unknown ids are skipped."""
+
+    @staticmethod
+    @abstractmethod
+    def _is_declared_by(declared: dict[str, Any]) -> bool:
+        """Whether a file declares the steps that this kind takes around its merges."""
+
+    @cached_property
+    def _rules(self) -> MergeRules:
+        return MergeRules(len(self.spellings), self.symbol_tokens, self.merges)
+
+    @cached_property
+    def _special(self) -> re.Pattern[str]:
+        return re.compile("(" + "|".join([*map(re.escape, self.special_ids), r"\b\B"]) + ")")
+
+    def _ids_of(self, words: Words) -> pa.ListArray:
+        """The ids of each run of words. A word that spells a special token is that token."""
         fixed = {"": [], **{spelling: [token] for spelling, token in self.special_ids.items()}}
         source = pc.index_in(words.vocabulary, pa.array(fixed)).fill_null(-1).to_numpy().copy()
         ordinary = np.flatnonzero(source < 0)
         source[ordinary] = len(fixed) + np.arange(len(ordinary))
         encoded = encode_words(words.vocabulary.take(ordinary), self._rules)
-        by_word = pa.concat_arrays([pa.array(fixed.values(), encoded.type), encoded]).take(source)
-        return _gather(_gather(by_word, words), chunks)
+        return _gather(pa.concat_arrays([pa.array(fixed.values(), encoded.type), encoded]).take(source), words)
+
+
+class ByteBpe(Vocabulary):
+    """A byte-level vocabulary that keeps case and white space, so that every text decodes to itself."""
+
+    KIND = "a lossless byte-level BPE vocabulary"
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(_SPACED_WORD_PATTERN), "isolated")
+
+        def words_of(part: str) -> list[str]:
+            return [part] if part in self.special_ids else [word for word, _ in splitter.pre_tokenize_str(part)]
+
+        chunks = _cut_before_spaces(texts)
+        parts = map(self._special.split, chunks.vocabulary.to_pylist())
+        words = pa.array([[word for part in own for word in words_of(part)] for own in parts], pa.list_(pa.string()))
+        return _gather(self._ids_of(_as_words(words.flatten(), words.offsets.to_numpy())), chunks)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """The tokens' spellings with a space between them, as the file declares no decoder. Unknown ids are skipped."""
-        flat = ids.values.to_numpy()
-        unknown = np.flatnonzero(flat >= len(self.spellings))
-        offsets, spellings = ids.offsets.to_numpy(), self.spellings.take(np.delete(flat, unknown))
-        return pc.binary_join(lists(offsets - np.searchsorted(unknown, offsets), spellings), " ")
+        """Ids that stop within a character give U+FFFD for it. Unknown ids are skipped."""
+        joined = pc.binary_join(_spell(ids, self._token_bytes), pa.scalar(b""))
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+    @staticmethod
+    def _is_declared_by(declared: dict[str, Any]) -> bool:
+        added = declared["added_tokens"]
+        return (
+            declared["normalizer"] is None
+            and _BYTE_LEVEL.items() <= (declared["pre_tokenizer"] or {}).items()
+            and (declared["decoder"] or {}).get("type") == "ByteLevel"
+            and not declared["model"].get("end_of_word_suffix")
+            and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+            and not any(" " in token["content"] for token in added)
+        )
 
     @cached_property
-    def _rules(self) -> MergeRules:
-        return MergeRules(len(self.spellings), self.symbol_tokens, self.merges)
+    def _token_bytes(self) -> pa.BinaryArray:
+        byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
+        tokens = self.spellings.to_pylist()
+        return pa.array([own.encode() if own in self.special_ids else bytes(map(byte_of.get, own)) for own in tokens])
+
+
+class WordBpe(Vocabulary):
+    """A lower-casing byte-level vocabulary that marks word ends and drops white space."""
+
+    KIND = "a lower-casing byte-level BPE vocabulary with word ends"
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        chunks = split_words(texts)
+        return _gather(self._ids_of(split_words(self._separate_words(chunks.vocabulary))), chunks)
+
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The tokens' spellings with a space between them, as the file declares no decoder. Unknown ids are skipped."""
+        return pc.binary_join(_spell(ids, self.spellings), " ")
+
+    @staticmethod
+    def _is_declared_by(declared: dict[str, Any]) -> bool:
+        return (
+            (declared["normalizer"] or {}).get("normalizers") == _NORMALIZERS
+            and (declared["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS
+            and declared["decoder"] is None
+            and bool(declared["model"].get("end_of_word_suffix"))
+        )
 
     def _separate_words(self, chunks: pa.StringArray) -> pa.StringArray:
         """Normalise runs of characters without ASCII white space, and put a space after each of their words.
 
         Chunks with a special token or an unusual character take the Unicode tables of `tokenizers` itself.
         """
-        special = re.compile("(" + "|".join([*map(re.escape, self.special_ids), r"\b\B"]) + ")")
+        special = self._special
         normalizer = tokenizers.normalizers.Sequence([tokenizers.normalizers.NFC(), tokenizers.normalizers.Lowercase()])
         splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(_WORD_PATTERN), "removed", invert=True)
 
@@ -114,7 +190,7 @@ class WordBpe:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: WordBpe, text_col: str = "text", round_trip: bool = False
+    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", round_trip: bool = False
 ) -> DataFrame:
     """Add `ids` and `n_tokens` to every row, and with `round_trip` also `decoded`, in the same pass.
 
@@ -132,7 +208,7 @@ def encode_documents(
     return annotate(docs, text_of(text_col), encode, schema, BATCH_BYTES)
 
 
-def decode_documents(docs: DataFrame, vocabulary: WordBpe, ids_col: str = "ids") -> DataFrame:
+def decode_documents(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> DataFrame:
     """Add `decoded` to every row, replacing a column of that name. Null or empty ids give the empty text."""
 
     def decode(packed: pa.BinaryArray) -> Measures:
@@ -148,6 +224,26 @@ def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return from_bytes(ids.astype(ID_TYPE, copy=False), offsets * ID_TYPE.itemsize, pa.binary())
 
 
+def _cut_before_spaces(texts: pa.StringArray) -> Words:
+    """Cut where a run of white space begins with a space. No word spans such a cut, and most chunks repeat."""
+    data, offsets = utf8_of(texts)
+    spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
+    cuts = np.union1d(spaces[~np.isin(data[spaces - 1], _WHITE_SPACE_ENDINGS)], offsets)
+    return _as_words(from_bytes(data, cuts, pa.string()), np.searchsorted(cuts, offsets))
+
+
+def _as_words(flat: pa.StringArray, offsets: np.ndarray) -> Words:
+    encoded = flat.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+
+
+def _spell(ids: pa.ListArray, spellings: pa.Array) -> pa.ListArray:
+    """The spelling of each id that has one."""
+    flat, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
+    unknown = np.flatnonzero(flat >= len(spellings))
+    return lists(offsets - np.searchsorted(unknown, offsets), spellings.take(np.delete(flat, unknown)))
+
+
 def _gather(ids_by_entry: pa.ListArray, words: Words) -> pa.ListArray:
     """The ids of each text, given those of each vocabulary entry."""
     by_word = ids_by_entry.take(words.codes)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.arrays import lists, offsets_of, ranges
-from txrisk.llm.bpe import BATCH_BYTES, ID_TYPE, WordBpe, pack_ids
+from txrisk.llm.bpe import BATCH_BYTES, ID_TYPE, Vocabulary, pack_ids
 from txrisk.llm.frames import column, rank_within, unused_name
 from txrisk.llm.text import Measures, annotate, text_of
 from txrisk.sources.scratch import materialize
@@ -38,7 +38,12 @@ class Pattern(NamedTuple):
 
 
 def cut_pieces(
-    docs: DataFrame, vocabulary: WordBpe, max_tokens: int, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    max_tokens: int,
+    end_id: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Encode each text, append `end_id`, and cut it after every `max_tokens` ids.
 
