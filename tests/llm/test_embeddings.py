@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 from txrisk.llm import embeddings
 from txrisk.llm.embeddings import near_duplicate_vectors
+from txrisk.llm.projection_passes import window_links
 from txrisk.sources.tables import small_table
 
 
@@ -55,6 +56,17 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_links(spa
     assert expected.sum() == 2_000 and (n_links <= expected).all() and n_links.sum() >= 0.98 * expected.sum()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_windows_reach_across_ranges_and_batches_shorter_than_themselves(spark):
+    draw = np.random.default_rng(5)
+    firsts = draw.normal(size=(60, 64))
+    vectors = np.vstack([firsts, turned(draw, firsts[:30], 0.9 + 1e-9), turned(draw, firsts[30:], 0.95)])
+    table = vector_table(spark, list(enumerate(vectors.tolist()))).toDF("id", "vector")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        links = rows_of(window_links(table, threshold=0.9, window=len(vectors), n_passes=1))
+    assert {tuple(sorted(link)) for link in links} == {(first, first + 60) for first in range(60)}
+
+
 def test_unusable_vectors_repeated_ids_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 0.0]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0]), (21, None)]

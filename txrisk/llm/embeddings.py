@@ -10,7 +10,6 @@ cap a vector's partners.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.frames import column, tiles
-from txrisk.operators.components import lowest_connected, smallest_reachable
+from txrisk.llm.projection_passes import cosine, unit_vectors, window_links
+from txrisk.operators.components import smallest_reachable
 from txrisk.operators.joins import Lookup
-from txrisk.operators.running import sum_through, with_running
 from txrisk.sources.scratch import materialize
 
-_SIGNATURE_BITS = 62
-_WINDOWS_PER_BLOCK = 8
 _TILE_ROWS = 2_000
 # Keeps rounding from putting a vector into a core that it only touches.
 _CORE_MARGIN = 1e-9
@@ -55,7 +52,7 @@ def near_duplicate_vectors(
     classes = _classes_of_equals(rows)
     distinct = classes.where("id = node AND vector IS NOT NULL").select("id", "vector", "weight")
     n_passes = passes_needed(distinct.count(), threshold, recall, window)
-    components = smallest_reachable(_window_links(distinct, threshold, window, n_passes))
+    components = smallest_reachable(window_links(distinct, threshold, window, n_passes))
     counted = _count_links(distinct.join(components.toDF("id", "group"), "id"), threshold)
 
     component = F.coalesce("group", "node")
@@ -92,44 +89,6 @@ def _classes_of_equals(rows: DataFrame) -> DataFrame:
     return materialize(classes.selectExpr("id", "vector", "nvl(node, id) AS node", "nvl(weight, 1) AS weight"))
 
 
-def _window_links(distinct: DataFrame, threshold: float, window: int, n_passes: int) -> DataFrame:
-    """Edges (a, b) that connect what the verified pairs of all passes connect.
-
-    Only signatures are sorted. The vectors then go straight to equal blocks of consecutive ranks, which
-    overlap by a window, so a crowd of equal signatures is shared out like any other stretch.
-    """
-    block_rows = _WINDOWS_PER_BLOCK * window
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch["vector"].value_lengths().to_numpy()
-            for length in np.unique(lengths).tolist():
-                rows = batch.filter(pa.array(lengths == length))
-                units = _unit_vectors(rows["vector"])
-                for number in range(n_passes):
-                    directions = np.random.default_rng(number).standard_normal((length, _SIGNATURE_BITS))
-                    signatures = (units @ directions > 0) @ (1 << np.arange(_SIGNATURE_BITS))
-                    sweep = np.full(len(rows), length * n_passes + number)
-                    yield pa.record_batch({"id": rows["id"], "sweep": sweep, "signature": signatures})
-
-    def compare(block: pa.Table) -> pa.Table:
-        block = block.sort_by("rank")
-        units, ids = _unit_vectors(block["vector"].combine_chunks()), block["id"].to_numpy()
-        pairs = []
-        for start in range(0, len(units), window):
-            first, second = np.nonzero(units[start : start + window] @ units[start : start + 2 * window].T >= threshold)
-            pairs.append(start + np.stack([first, second])[:, (first < second) & (second - first <= window)])
-        roots = lowest_connected(len(units), np.hstack(pairs))
-        linked = np.flatnonzero(roots != np.arange(len(units)))
-        return pa.table({"a": ids[linked], "b": ids[roots[linked]]})
-
-    signed = distinct.select("id", "vector").mapInArrow(sign, "id bigint, sweep bigint, signature bigint")
-    ranked = with_running(signed, ["sweep"], ["signature", "id"], rank=sum_through(F.lit(1)))
-    blocks = F.explode(F.expr(f"sequence(greatest(rank - {window}, 0) DIV {block_rows}, rank DIV {block_rows})"))
-    placed = ranked.join(distinct, "id").select("id", "vector", "sweep", "rank", blocks.alias("block"))
-    return placed.groupBy("sweep", "block").applyInArrow(compare, "a bigint, b bigint")
-
-
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """For each distinct vector of a component (`group`), the total `weight` of the others that it links with.
 
@@ -138,16 +97,8 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     outside the core are compared with their component, in tiles that return counts and no pairs.
     """
 
-    def cosine(vectors: pa.Array, others: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        cosines = np.zeros(len(vectors))
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            cosines[rows] = (_unit_vectors(vectors.take(rows)) * _unit_vectors(others.take(rows))).sum(axis=1)
-        return pa.array(cosines)
-
     def count(tile: pa.Table) -> pa.Table:
-        units = _unit_vectors(tile["vector"].combine_chunks())
+        units = unit_vectors(tile["vector"].combine_chunks())
         ids, weights, in_core, asks = (tile[name].to_numpy() for name in ("id", "weight", "in_core", "is_query"))
         linked = (units[asks] @ units[~asks].T >= threshold) & (ids[asks, None] != ids[~asks])
         n_links = np.zeros(len(tile), np.int64)
@@ -155,8 +106,7 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
         return pa.table({"group": tile["group"], "id": ids, "n_links": n_links}).filter(n_links > 0)
 
     pivots = Lookup(members.where("id = group").selectExpr("group", "vector AS pivot"), ["group"])
-    closeness = F.arrow_udf(cosine, "double")("vector", "pivot")
-    in_core = closeness >= math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
+    in_core = cosine("vector", "pivot") >= math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
     sorted_out = materialize(pivots.join(members).select(*members.columns, in_core.alias("in_core")))
 
     core = sorted_out.where("in_core").drop("vector")
@@ -165,10 +115,3 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     tiled = tiles(sorted_out, F.lit(1), ~F.col("in_core"), _TILE_ROWS).groupBy("group", "query_block", "index_block")
     compared = tiled.applyInArrow(count, "group bigint, id bigint, n_links bigint")
     return within_core.union(compared).groupBy("group", "id").agg(F.sum("n_links").alias("n_links"))
-
-
-def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    """Usable vectors of one length as unit rows. Scaling by the largest component first keeps squares finite."""
-    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
