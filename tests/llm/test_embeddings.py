@@ -67,6 +67,19 @@ def test_windows_reach_across_ranges_and_batches_shorter_than_themselves(spark):
     assert {tuple(sorted(link)) for link in links} == {(first, first + 60) for first in range(60)}
 
 
+def test_a_stray_with_the_smallest_id_does_not_make_its_crowd_compare_all_pairs(spark, monkeypatch):
+    def noting_queries(members, weight, is_query, block_weight):
+        compared.extend(row.id for row in members.where(is_query).collect())
+        return tiles(members, weight, is_query, block_weight)
+
+    draw, compared, tiles = np.random.default_rng(6), [], embeddings.tiles
+    centre = np.tile(draw.normal(size=64), (200, 1))
+    vectors = np.vstack([turned(draw, centre[:1], 0.92), turned(draw, centre, 0.98)])
+    monkeypatch.setattr(embeddings, "tiles", noting_queries)
+    found = near_duplicate_vectors(vector_table(spark, list(enumerate(vectors.tolist()))))
+    assert sorted(rows_of(found)) == by_all_pairs(vectors) and compared == [0]
+
+
 def test_unusable_vectors_repeated_ids_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 0.0]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0]), (21, None)]

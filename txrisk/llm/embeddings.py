@@ -13,6 +13,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,10 +92,19 @@ def _classes_of_equals(rows: DataFrame) -> DataFrame:
     return materialize(classes.selectExpr("id", "vector", "nvl(node, id) AS node", "nvl(weight, 1) AS weight"))
 
 
+def _centres(members: DataFrame) -> Lookup:
+    """Each component's mean direction, which strays cannot pull out of a crowd. Any other gives the same counts."""
+    vectors = members.select("group", array_to_vector(F.col("vector").cast("array<double>")).alias("vector"))
+    units = Normalizer(inputCol="vector", outputCol="unit").transform(vectors)
+    totals = units.groupBy("group").agg(vector_to_array(Summarizer.sum(F.col("unit"))).alias("total"))
+    centre = "if(exists(total, x -> x <> 0), total, array_repeat(1D, size(total))) AS centre"
+    return Lookup(totals.selectExpr("group", centre), ["group"])
+
+
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """For each distinct vector of a component (`group`), the total `weight` of the others that it links with.
 
-    The vectors within half the threshold's angle of the component's first one are its core. By the triangle
+    The vectors within half the threshold's angle of the component's centre are its core. By the triangle
     inequality they all link, so a crowd of near copies is counted without comparing it. Only the vectors
     outside the core are compared with their component, in tiles that return counts and no pairs.
     """
@@ -105,9 +117,8 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
         n_links[asks], n_links[~asks] = linked @ weights[~asks], weights[asks] @ linked * in_core[~asks]
         return pa.table({"group": tile["group"], "id": ids, "n_links": n_links}).filter(n_links > 0)
 
-    pivots = Lookup(members.where("id = group").selectExpr("group", "vector AS pivot"), ["group"])
-    in_core = cosine("vector", "pivot") >= math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
-    sorted_out = materialize(pivots.join(members).select(*members.columns, in_core.alias("in_core")))
+    in_core = cosine("vector", "centre") >= math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
+    sorted_out = materialize(_centres(members).join(members).select(*members.columns, in_core.alias("in_core")))
 
     core = sorted_out.where("in_core").drop("vector")
     core_weights = Lookup(core.groupBy("group").agg(F.sum("weight").alias("core_weight")), ["group"])
