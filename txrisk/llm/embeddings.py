@@ -19,7 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.frames import column, tiles
+from txrisk.llm.frames import column, join_ids, tiles
 from txrisk.llm.projection_passes import cosine, unit_vectors, window_links
 from txrisk.operators.components import smallest_reachable
 from txrisk.operators.joins import Lookup
@@ -56,7 +56,8 @@ def near_duplicate_vectors(
     distinct = classes.where("id = node AND vector IS NOT NULL").select("id", "vector", "weight")
     n_passes = passes_needed(distinct.count(), threshold, recall, window)
     components = smallest_reachable(window_links(distinct, threshold, window, n_passes))
-    counted = _count_links(distinct.join(components.toDF("id", "group"), "id"), threshold)
+    linked = join_ids(distinct, "id", components.select("node"), "left_semi")
+    counted = _count_links(linked.join(components.toDF("id", "group"), "id"), threshold)
 
     component = F.coalesce("group", "node")
     return (

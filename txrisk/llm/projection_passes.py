@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.arrays import from_bytes, run_offsets, utf8_of
+from txrisk.llm.frames import join_ids
 from txrisk.operators.components import lowest_connected
 from txrisk.sources.scratch import materialize
 
@@ -51,9 +52,10 @@ def window_links(vectors: DataFrame, threshold: float, window: int, n_passes: in
     across = compared(within.where("rim IS NOT NULL").select("rim.*").repartition("sweep"))
     links = within.union(across).where("link IS NOT NULL").select("link.*")
 
-    doubtful = links.where("NOT is_sure").distinct()
+    doubtful = materialize(links.where("NOT is_sure").distinct())
+    involved = join_ids(vectors, "id", doubtful.selectExpr("explode(array(a, b))"), "left_semi")
     for end in ("a", "b"):
-        doubtful = doubtful.join(vectors.selectExpr(f"id AS {end}", f"vector AS vector_{end}"), end)
+        doubtful = doubtful.join(involved.selectExpr(f"id AS {end}", f"vector AS vector_{end}"), end)
     confirmed = doubtful.where(cosine("vector_a", "vector_b") >= threshold)
     return links.where("is_sure").select("a", "b").union(confirmed.select("a", "b"))
 
