@@ -13,9 +13,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,10 +91,14 @@ def _classes_of_equals(rows: DataFrame) -> DataFrame:
 
 
 def _centres(members: DataFrame) -> Lookup:
-    """Each component's mean direction, which strays cannot pull out of a crowd. Any other gives the same counts."""
-    vectors = members.select("group", array_to_vector(F.col("vector").cast("array<double>")).alias("vector"))
-    units = Normalizer(inputCol="vector", outputCol="unit").transform(vectors)
-    totals = units.groupBy("group").agg(vector_to_array(Summarizer.sum(F.col("unit"))).alias("total"))
+    """Each component's mean direction, which strays cannot pull out of a crowd. Any other gives the same counts.
+
+    Every axis is summed under a key of its own, so that no single task gathers the partial sums of a crowd.
+    """
+    sized = members.selectExpr("group", "vector", "double(greatest(array_max(vector), -array_min(vector))) AS largest")
+    parts = sized.select("group", "largest", F.posexplode("vector").alias("axis", "value"))
+    by_axis = parts.groupBy("group", "axis").agg(F.expr("sum(value / largest) AS total"))
+    totals = by_axis.groupBy("group").agg(F.expr("sort_array(collect_list(struct(axis, total))).total AS total"))
     centre = "if(exists(total, x -> x <> 0), total, array_repeat(1D, size(total))) AS centre"
     return Lookup(totals.selectExpr("group", centre), ["group"])
 
