@@ -5,10 +5,13 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import assert_same_rows, rows_of, session_settings
+from tests.test_lost_executors import lose_executors
 from txrisk.llm import embeddings
 from txrisk.llm.embeddings import near_duplicate_vectors
+from txrisk.llm.frames import store_and_release
 from txrisk.llm.projection_passes import window_links
 from txrisk.sources.tables import small_table
 
@@ -67,6 +70,38 @@ def test_windows_reach_across_ranges_and_batches_shorter_than_themselves(spark):
     assert {tuple(sorted(link)) for link in links} == {(first, first + 60) for first in range(60)}
 
 
+def test_neither_the_passes_per_sort_nor_lost_executors_change_the_links(spark, monkeypatch):
+    def checkpoint_and_lose(rows):
+        saved = checkpoint(rows)
+        lose_executors(spark)
+        return saved
+
+    def links(passes_per_sort):
+        monkeypatch.setattr("txrisk.llm.projection_passes._PASSES_PER_SORT", passes_per_sort)
+        return {tuple(sorted(link)) for link in rows_of(window_links(table, threshold=0.9, window=4, n_passes=5))}
+
+    draw, checkpoint = np.random.default_rng(7), DataFrame.checkpoint
+    firsts = draw.normal(size=(300, 64))
+    vectors = np.vstack([firsts, turned(draw, firsts, 0.91)])
+    table = vector_table(spark, list(enumerate(vectors.tolist()))).toDF("id", "vector")
+    in_one_sort = links(5)
+    monkeypatch.setattr(DataFrame, "checkpoint", checkpoint_and_lose)
+    # So few passes miss some pairs, so a pass that was left out or repeated would show.
+    assert 150 < len(in_one_sort) < 300 and links(2) == in_one_sort
+
+
+def test_stored_rows_leave_no_shuffle_behind_and_their_source_usable(spark):
+    def shuffles():
+        tracker = spark.sparkContext._jsc.env().mapOutputTracker()
+        return set(tracker.shuffleStatuses().keys().mkString(" ").split())
+
+    source = spark.range(100).repartitionByRange(3, "id").groupBy(F.col("id") % 2).count()
+    expected, before = sorted(rows_of(source)), shuffles()
+    stored = store_and_release(source)
+    assert before and shuffles() <= before
+    assert sorted(rows_of(stored)) == sorted(rows_of(source)) == expected
+
+
 def test_a_stray_with_the_smallest_id_does_not_make_its_crowd_compare_all_pairs(spark, monkeypatch):
     def noting_queries(members, weight, is_query, block_weight):
         compared.extend(row.id for row in members.where(is_query).collect())

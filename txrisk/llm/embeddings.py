@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.frames import column, join_ids, tiles
+from txrisk.llm.frames import column, join_ids, store_and_release, tiles
 from txrisk.llm.projection_passes import cosine, unit_vectors, window_links
 from txrisk.operators.components import smallest_reachable
 from txrisk.operators.joins import Lookup
@@ -81,13 +81,13 @@ def _classes_of_equals(rows: DataFrame) -> DataFrame:
     """Each id with its usable `vector` or null, the smallest id that has this vector (`node`), and how many have it."""
     usable = F.expr("""id IS NOT NULL AND exists(vector, x -> x <> 0)
         AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))""")
-    by_id = materialize(rows.groupBy("id").agg(F.min(F.when(usable, F.col("vector"))).alias("vector")))
+    by_id = store_and_release(rows.groupBy("id").agg(F.min(F.when(usable, F.col("vector"))).alias("vector")))
     digest = {f"digest_{half}": F.xxhash64(F.lit(half), "vector") for half in range(2)}
     digested = by_id.withColumns(digest)
     by_digest = digested.where("vector IS NOT NULL").groupBy(*digest)
     sizes = by_digest.agg(F.min("id").alias("node"), F.count("*").alias("weight"))
     classes = Lookup(sizes.where("weight > 1"), list(digest)).join(digested, "left")
-    return materialize(classes.selectExpr("id", "vector", "nvl(node, id) AS node", "nvl(weight, 1) AS weight"))
+    return store_and_release(classes.selectExpr("id", "vector", "nvl(node, id) AS node", "nvl(weight, 1) AS weight"))
 
 
 def _centres(members: DataFrame) -> Lookup:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.operators.joins import Lookup
+from txrisk.sources.scratch import materialize
 
 # A list of ids is broadcast up to this length (16 MB of ids) and shuffled beyond it.
 MAX_BROADCAST_IDS = 2_000_000
@@ -42,6 +43,17 @@ def literal_table(
     return F.broadcast(spark.range(0, 1, 1, 1).select(record.alias(name)))
 
 
+def store_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows` and free the shuffle files behind them, which Spark would keep until a garbage collection."""
+    # A new DataFrame runs shuffles of its own, so `rows` stays usable.
+    own = rows.select("*")
+    stored = materialize(own)
+    # The cleaner follows only the part of a lineage that has been walked before.
+    own.rdd.toDebugString()
+    own.rdd.cleanShuffleDependencies()
+    return stored
+
+
 def join_ids(rows: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
     """A left_semi or left_anti join with a one-column table, which is counted and so should be stored."""
     name = unused_name(rows, "id")

@@ -1,15 +1,18 @@
 """Sorted projection passes: which vectors meet within a window of some random order, and link.
 
-All passes share one range sort, which carries a vector as one byte per component. Rounding turns a vector by
+A few passes share one range sort, which carries a vector as one byte per component. Rounding turns a vector by
 a known small angle, its blur, so the triangle inequality decides nearly every pair from the bytes alone. Only
 pairs within their blur of the threshold fetch their vectors, which makes the links those of exact arithmetic.
+
+A sort's links are stored and its shuffle is freed before the next one starts. A larger table needs more passes,
+but neither the shuffle files held per vector nor the work that a lost executor undoes grows with their number.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,12 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.arrays import from_bytes, run_offsets, utf8_of
-from txrisk.llm.frames import join_ids
+from txrisk.llm.frames import join_ids, store_and_release
 from txrisk.operators.components import lowest_connected
 from txrisk.sources.scratch import materialize
 
 _SIGNATURE_BITS = 62
 _WINDOWS_PER_BLOCK = 8
+# At a byte per component, so many passes weigh about as much as the vectors do in single precision.
+_PASSES_PER_SORT = 4
 _LARGEST_CODE = 127
 # Added to every blur, to cover its single precision and the rounding of the angles that it is compared with.
 _BLUR_MARGIN = 1e-6
@@ -45,10 +50,13 @@ def window_links(vectors: DataFrame, threshold: float, window: int, n_passes: in
     slide = partial(_slide, max_angle=math.acos(threshold), window=window)
 
     def compared(ranges: DataFrame) -> DataFrame:
-        return materialize(ranges.sortWithinPartitions(*_ORDER).mapInArrow(slide, _FOUND))
+        return store_and_release(ranges.sortWithinPartitions(*_ORDER).mapInArrow(slide, _FOUND))
+
+    def sort_from(first: int) -> DataFrame:
+        sign = partial(_sign, passes=range(first, min(first + _PASSES_PER_SORT, n_passes)), n_passes=n_passes)
+        return compared(vectors.select("id", "vector").mapInArrow(sign, _SIGNED).repartitionByRange(*_ORDER))
 
-    signed = vectors.select("id", "vector").mapInArrow(partial(_sign, n_passes=n_passes), _SIGNED)
-    within = compared(signed.repartitionByRange(*_ORDER))
+    within = reduce(DataFrame.union, map(sort_from, range(0, n_passes, _PASSES_PER_SORT)))
     across = compared(within.where("rim IS NOT NULL").select("rim.*").repartition("sweep"))
     links = within.union(across).where("link IS NOT NULL").select("link.*")
 
@@ -84,7 +92,7 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _sign(batches: Iterator[pa.RecordBatch], n_passes: int) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], passes: range, n_passes: int) -> Iterator[pa.RecordBatch]:
     """Each vector once per pass: the signs of its projections there, its rounded components and their blur."""
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
@@ -98,7 +106,7 @@ def _sign(batches: Iterator[pa.RecordBatch], n_passes: int) -> Iterator[pa.Recor
                 "code": from_bytes(codes.astype(np.int8), np.arange(len(rows) + 1) * length, pa.binary()),
                 "blur": blur.astype(np.float32),
             }
-            for number in range(n_passes):
+            for number in passes:
                 directions = np.random.default_rng(number).standard_normal((length, _SIGNATURE_BITS))
                 signatures = (units @ directions > 0) @ (1 << np.arange(_SIGNATURE_BITS))
                 sweep = np.full(len(rows), length * n_passes + number)
