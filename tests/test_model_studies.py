@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.support import area_under_pr, assert_same_rows, featured_rows, rows_of, usable_rows
@@ -63,6 +64,23 @@ def test_only_the_winner_is_refitted_however_many_fits_run_at_once(features, mon
     assert in_turn.forest.featureImportances == at_once.forest.featureImportances
 
 
+def test_depths_are_fitted_one_at_a_time_by_default(features, monkeypatch):
+    training, settings = TrainingSet.of(features), ForestSettings(depths=(1, 2), num_trees=2)
+    fit, alone = RandomForestClassifier.fit, threading.Lock()
+
+    def exclusive_fit(classifier, rows):
+        assert alone.acquire(blocking=False)
+        try:
+            return fit(classifier, rows)
+        finally:
+            alone.release()
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", exclusive_fit)
+    assert list(select_forest(training, settings).holdout_pr_auc) == [1, 2]
+    with pytest.raises(ValueError, match="at least one depth"):
+        select_forest(training, replace(settings, parallel_fits=0))
+
+
 def test_neither_cores_nor_file_layout_change_the_model(spark, features, tmp_path, monkeypatch):
     def holdout_and_scores(n_cores, n_files):
         features.repartition(n_files, "terminal_id").write.parquet(path := f"{tmp_path}/{n_files}")

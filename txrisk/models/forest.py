@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Semaphore
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -74,15 +75,21 @@ def select_forest(training: TrainingSet, settings: ForestSettings = ForestSettin
 
 
 def _compare_depths(training: TrainingSet, settings: ForestSettings, depths: Sequence[int]) -> dict[int, float]:
-    """Each depth's PR-AUC on a holdout drawn inside the training slice, so validation and test play no part."""
+    """Each depth's PR-AUC on a holdout drawn inside the training slice, so validation and test play no part.
+
+    Only the fits cache the training rows and take turns, so one depth is measured while the next is fitted.
+    """
+    if settings.parallel_fits < 1:
+        raise ValueError("at least one depth must be fitted at a time")
     is_held_out = settings.is_held_out()
     scaled = fit_scaler(training.rows.where(~is_held_out), RAW_VECTOR).transform(training.rows)
     rest, holdout = scaled.where(~is_held_out), scaled.where(is_held_out)
+    turn_to_fit = Semaphore(settings.parallel_fits)
 
-    def holdout_area(forest: RandomForestClassificationModel) -> float:
+    def holdout_area(depth: int) -> float:
+        with turn_to_fit:
+            forest = settings.classifier(depth).fit(rest)
         return pr_auc(with_fraud_score(forest, holdout)) or 0.0
 
-    spark, fits = rest.sparkSession, [partial(settings.classifier(depth).fit, rest) for depth in depths]
-    forests = concurrently(spark, fits, settings.parallel_fits)
-    areas = concurrently(spark, [partial(holdout_area, forest) for forest in forests])
-    return dict(zip(depths, areas, strict=True))
+    trials = [partial(holdout_area, depth) for depth in depths]
+    return dict(zip(depths, concurrently(rest.sparkSession, trials, settings.parallel_fits + 1), strict=True))
