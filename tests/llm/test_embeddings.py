@@ -59,6 +59,28 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_links(spa
     assert expected.sum() == 2_000 and (n_links <= expected).all() and n_links.sum() >= 0.98 * expected.sum()
 
 
+def test_pairs_inside_a_dense_cluster_of_a_third_of_the_rows_are_recalled(spark):
+    draw = np.random.default_rng(8)
+    firsts = turned(draw, np.tile(draw.normal(size=64), (1_000, 1)), math.sqrt(0.75))
+    vectors = np.vstack([firsts, turned(draw, firsts, 0.9 + 1e-9), draw.normal(size=(4_000, 64))])
+    found = sorted(rows_of(near_duplicate_vectors(vector_table(spark, list(enumerate(vectors.tolist()))), window=8)))
+    n_links, expected = (np.array([row[1] for row in rows]) for rows in (found, by_all_pairs(vectors)))
+    assert expected.sum() >= 2_000 and (n_links <= expected).all()
+    assert n_links.sum() >= 0.98 * expected.sum()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_stray_finds_its_only_partner_in_a_crowd_of_near_copies(spark):
+    draw = np.random.default_rng(9)
+    centre = np.eye(64)[:1]
+    crowd = turned(draw, np.tile(centre, (600, 1)), math.cos(0.1))
+    outwards, angle = (crowd[:20] - math.cos(0.1) * centre) / math.sin(0.1), 0.1 + math.acos(0.901)
+    vectors = np.vstack([crowd, math.cos(angle) * centre + math.sin(angle) * outwards])
+    found = near_duplicate_vectors(vector_table(spark, list(enumerate(vectors.tolist()))), recall=0.9999, window=16)
+    expected = by_all_pairs(vectors)
+    assert {row[1:] for row in expected[600:]} == {(1, 0, False)} and sorted(rows_of(found)) == expected
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_windows_reach_across_ranges_and_batches_shorter_than_themselves(spark):
     draw = np.random.default_rng(5)

@@ -2,9 +2,9 @@
 
 Each pass gives every vector the signs of its projections on fresh random directions, sorts all vectors by
 these bits, and compares each with the next few (Charikar, 2002; Ravichandran, Pantel and Hovy, 2005).
-Similar vectors share leading bits and so meet in some pass. The verified pairs of all passes are united
-into components, and the links within each component are then counted exactly, so that a window does not
-cap a vector's partners.
+Similar vectors share leading bits and so meet in some pass; where more vectors share them than a window
+holds, these are compared in full. The verified pairs of all passes are united into components, and the
+links within each component are then counted exactly, so that a window does not cap a vector's partners.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.llm.crowded_buckets import cheapest_bits, crowded_links, passes_needed
 from txrisk.llm.frames import column, join_ids, store_and_release, tiles
 from txrisk.llm.projection_passes import cosine, unit_vectors, window_links
 from txrisk.operators.components import smallest_reachable
@@ -38,8 +39,8 @@ def near_duplicate_vectors(
     """One row per integer id: `vec_id`, `n_links`, `component_id` (the smallest id reachable) and `kept` (it is that).
 
     Two vectors link if their cosine in double precision is at least `threshold`, ties included. There are
-    enough passes to find a pair right at the threshold with probability `recall`; closer pairs are surer, and
-    equal vectors always link.
+    enough passes to find a pair right at the threshold with probability `recall`, also inside a dense cluster;
+    closer pairs are surer, and equal vectors always link.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing; nor do
     vectors of different lengths link. Rows that repeat an id count once, with their smallest usable vector.
@@ -51,8 +52,7 @@ def near_duplicate_vectors(
     rows = vectors.select(column(id_col).cast("bigint").alias("id"), column(vector_col).alias("vector"))
     classes = _classes_of_equals(rows)
     distinct = classes.where("id = node AND vector IS NOT NULL").select("id", "vector", "weight")
-    n_passes = passes_needed(distinct.count(), threshold, recall, window)
-    components = smallest_reachable(window_links(distinct, threshold, window, n_passes))
+    components = _components(distinct, threshold, recall, window)
     linked = join_ids(distinct, "id", components.select("node"), "left_semi")
     counted = _count_links(linked.join(components.toDF("id", "group"), "id"), threshold)
 
@@ -69,12 +69,15 @@ def near_duplicate_vectors(
     )
 
 
-def passes_needed(n_vectors: int, threshold: float, recall: float, window: int) -> int:
-    """A pair meets if it agrees on enough leading bits to narrow evenly spread vectors down to one window."""
-    if n_vectors <= window:
-        return 1
-    meeting = (1 - math.acos(threshold) / math.pi) ** (math.log2(n_vectors / window) + 1)
-    return math.ceil(math.log(1 - recall) / math.log(1 - meeting))
+def _components(distinct: DataFrame, threshold: float, recall: float, window: int) -> DataFrame:
+    """The `component` of each linked `node`. The windows go first, so that crowds of near copies are known."""
+    n_bits = cheapest_bits(distinct, distinct.count(), threshold, recall, window)
+    n_passes = passes_needed(n_bits, threshold, recall)
+    components = smallest_reachable(window_links(distinct, threshold, window, n_passes))
+    if n_bits == 0:
+        return components
+    further = crowded_links(distinct, components, threshold, window, n_bits, n_passes)
+    return components if further.isEmpty() else smallest_reachable(further.union(components.toDF("a", "b")))
 
 
 def _classes_of_equals(rows: DataFrame) -> DataFrame:

@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.arrays import from_bytes, run_offsets, utf8_of
+from txrisk.llm.arrays import from_bytes, lists, run_offsets, utf8_of
 from txrisk.llm.frames import join_ids, store_and_release
 from txrisk.operators.components import lowest_connected
 from txrisk.sources.scratch import materialize
 
-_SIGNATURE_BITS = 62
+SIGNATURE_BITS = 62
+
 _WINDOWS_PER_BLOCK = 8
 # At a byte per component, so many passes weigh about as much as the vectors do in single precision.
 _PASSES_PER_SORT = 4
@@ -82,6 +83,21 @@ def cosine(vector_col: str, other_col: str) -> Column:
     return F.arrow_udf(row_by_row, "double")(vector_col, other_col)
 
 
+def leading_bits(vector_col: str, passes: range, n_bits: int) -> Column:
+    """For each of the passes, the first `n_bits` of the signature that it sorts a usable vector by."""
+
+    def pass_by_pass(vectors: pa.Array) -> pa.Array:
+        lengths = vectors.value_lengths().to_numpy()
+        signatures = np.zeros((len(vectors), len(passes)), np.int64)
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            units = unit_vectors(vectors.take(rows))
+            signatures[rows] = np.column_stack([_signatures(units, number) for number in passes])
+        return lists(np.arange(len(vectors) + 1) * len(passes), signatures.ravel() >> (SIGNATURE_BITS - n_bits))
+
+    return F.arrow_udf(pass_by_pass, "array<bigint>")(vector_col)
+
+
 def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     """Usable vectors of one length as unit rows. Scaling by the largest component first keeps squares finite."""
     rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -92,6 +108,11 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _signatures(units: np.ndarray, number: int) -> np.ndarray:
+    directions = np.random.default_rng(number).standard_normal((units.shape[1], SIGNATURE_BITS))
+    return (units @ directions > 0) @ (1 << np.arange(SIGNATURE_BITS))
+
+
 def _sign(batches: Iterator[pa.RecordBatch], passes: range, n_passes: int) -> Iterator[pa.RecordBatch]:
     """Each vector once per pass: the signs of its projections there, its rounded components and their blur."""
     for batch in batches:
@@ -107,10 +128,8 @@ def _sign(batches: Iterator[pa.RecordBatch], passes: range, n_passes: int) -> It
                 "blur": blur.astype(np.float32),
             }
             for number in passes:
-                directions = np.random.default_rng(number).standard_normal((length, _SIGNATURE_BITS))
-                signatures = (units @ directions > 0) @ (1 << np.arange(_SIGNATURE_BITS))
                 sweep = np.full(len(rows), length * n_passes + number)
-                yield pa.record_batch({"sweep": sweep, "signature": signatures, **rounded})
+                yield pa.record_batch({"sweep": sweep, "signature": _signatures(units, number), **rounded})
 
 
 def _slide(batches: Iterator[pa.RecordBatch], max_angle: float, window: int) -> Iterator[pa.RecordBatch]:
