@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.plans.shared_sql import FEATURED
+from txrisk.schema import INPUTS
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -59,6 +60,13 @@ def usable_rows(data_dir: str | Path, split_name: str) -> pd.DataFrame:
     return rows[rows.valid & rows.tx_fraud.isin([0, 1]) & (rows.split_name == split_name)]
 
 
+def made_up_training_rows(spark: SparkSession, n_rows: int) -> DataFrame:
+    """Random inputs, made up for the tests, with a label that two of them partly decide."""
+    inputs = [f"rand({seed}) AS {name}" for seed, name in enumerate(INPUTS)]
+    label = "int(tx_amount * hour_sin + 0.5 * rand(99) > 0.7) AS tx_fraud"
+    return spark.range(n_rows, numPartitions=2).selectExpr(*inputs).selectExpr("*", label)
+
+
 def area_under_pr(labels: Sequence[float], scores: Sequence[float]) -> float:
     """The exact area by its definition: trapezoids between the points of all distinct scores."""
     labels, scores = np.asarray(labels, dtype=float), np.asarray(scores, dtype=float)

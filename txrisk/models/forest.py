@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +23,7 @@ from txrisk.models.fitting import (
     TrainingSet,
     fit_scaler,
 )
+from txrisk.models.tree_tops import is_small_top, with_top_score
 from txrisk.schema import LABEL_COLUMN
 from txrisk.session import concurrently
 
@@ -77,7 +79,8 @@ def select_forest(training: TrainingSet, settings: ForestSettings = ForestSettin
 def _compare_depths(training: TrainingSet, settings: ForestSettings, depths: Sequence[int]) -> dict[int, float]:
     """Each depth's PR-AUC on a holdout drawn inside the training slice, so validation and test play no part.
 
-    Only the fits cache the training rows and take turns, so one depth is measured while the next is fitted.
+    The fit of the deepest forest yields the shallow ones too. Any other depth has a fit of its own. Only the fits
+    cache the training rows and take turns, so one depth is measured while the next is fitted.
     """
     if settings.parallel_fits < 1:
         raise ValueError("at least one depth must be fitted at a time")
@@ -85,11 +88,17 @@ def _compare_depths(training: TrainingSet, settings: ForestSettings, depths: Seq
     scaled = fit_scaler(training.rows.where(~is_held_out), RAW_VECTOR).transform(training.rows)
     rest, holdout = scaled.where(~is_held_out), scaled.where(is_held_out)
     turn_to_fit = Semaphore(settings.parallel_fits)
+    spark, deepest = rest.sparkSession, max(depths)
+    tops = [depth for depth in depths if depth < deepest and is_small_top(settings.num_trees, depth)]
 
-    def holdout_area(depth: int) -> float:
+    def holdout_areas(depth: int) -> dict[int, float | None]:
         with turn_to_fit:
             forest = settings.classifier(depth).fit(rest)
-        return pr_auc(with_fraud_score(forest, holdout)) or 0.0
-
-    trials = [partial(holdout_area, depth) for depth in depths]
-    return dict(zip(depths, concurrently(rest.sparkSession, trials, settings.parallel_fits + 1), strict=True))
+        scores = {depth: with_fraud_score(forest, holdout)}
+        if depth == deepest:
+            scores |= {top: with_top_score(forest, top, holdout) for top in tops}
+        return dict(zip(scores, concurrently(spark, [partial(pr_auc, rows) for rows in scores.values()]), strict=True))
+
+    trials = [partial(holdout_areas, depth) for depth in depths if depth not in tops]
+    areas = ChainMap(*concurrently(spark, trials, settings.parallel_fits + 1))
+    return {depth: areas[depth] or 0.0 for depth in depths}
