@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from tests.support import made_up_training_rows, rows_of
+from tests.support import made_up_training_rows, physical_plan, rows_of, session_settings
 from txrisk.models import forest
 from txrisk.models.evaluation import with_fraud_score
 from txrisk.models.fitting import RAW_VECTOR, TrainingSet, fit_scaler
@@ -38,6 +38,16 @@ def test_the_top_of_a_forest_scores_as_the_shallow_forest_to_the_last_digit(trai
         with_top_score(deep, -1, rows)
 
 
+def test_a_top_is_scored_in_batches_whose_size_changes_no_score(spark, training):
+    rows = fit_scaler(training.rows, RAW_VECTOR).transform(training.rows)
+    shallow = ForestSettings(num_trees=5).classifier(3).fit(rows)
+    scores = with_top_score(shallow, 3, rows).select("fraud_score")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert rows_of(scores) == rows_of(with_fraud_score(shallow, rows).select("fraud_score"))
+    assert "ArrowEvalPython" in physical_plan(scores) and "lambdafunction" not in physical_plan(scores)
+    assert rows_of(with_top_score(shallow, 3, rows.where("draw < 0"))) == []
+
+
 def test_one_fit_compares_the_production_depths(training, fitted_depths, monkeypatch):
     shared = select_forest(training)
     assert fitted_depths == [7, shared.depth]

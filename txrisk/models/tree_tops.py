@@ -6,6 +6,8 @@ levels follow. The deeper fit has therefore already made every split of the shal
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -14,9 +16,12 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.decisions import FRAUD_INDEX
 
-# Keeps the expression small, and every level far below the size at which MLlib would grow it in several steps.
+# Keeps the work per row small, and every level far below the size at which MLlib would grow it in several steps.
 _MAX_LEAVES = 1024
 
+# A leaf's class shares as a column, or a split's feature, threshold, left side and right side.
+_Top = np.ndarray | tuple[int, float, "_Top", "_Top"]
+
 
 def is_small_top(num_trees: int, depth: int) -> bool:
     """Whether a forest of this shape can be read off a deeper one. A larger one needs a fit of its own."""
@@ -24,29 +29,38 @@ def is_small_top(num_trees: int, depth: int) -> bool:
 
 
 def with_top_score(forest: RandomForestClassificationModel, depth: int, rows: DataFrame) -> DataFrame:
-    """Add to scaled rows the `fraud_score` that `forest` would give had its fit stopped at `depth`."""
+    """Add to scaled rows the `fraud_score` that `forest` would give had its fit stopped at `depth`.
+
+    Rows are scored a batch at a time: as one SQL expression, the tops cost more than the whole forest does.
+    """
     if depth < 0:
         raise ValueError("a forest's depth must not be negative")
-    votes = ", ".join(_votes(tree._java_obj.rootNode(), depth)[0] for tree in forest.trees)
-    score = F.expr(
-        f"aggregate(array({votes}), array(0D, 0D), (total, vote) -> array(total[0] + vote[0], total[1] + vote[1]),"
-        f" total -> total[{FRAUD_INDEX}] / (total[0] + total[1]))"
-    )
-    with_values = rows.withColumn("_values", vector_to_array(F.col(forest.getFeaturesCol())))
-    return with_values.select(*rows.columns, score.alias("fraud_score"))
+    tops, n_features = [_top(tree._java_obj.rootNode(), depth)[0] for tree in forest.trees], forest.numFeatures
+
+    def votes(top: _Top, features: np.ndarray) -> np.ndarray:
+        if isinstance(top, np.ndarray):
+            return top
+        feature, threshold, left, right = top
+        return np.where(features[feature] <= threshold, votes(left, features), votes(right, features))
+
+    def score(vectors: pa.Array) -> pa.Array:
+        features = np.ascontiguousarray(vectors.flatten().to_numpy().reshape(-1, n_features).T)
+        total = sum((votes(top, features) for top in tops), np.zeros((2, len(vectors))))
+        return pa.array(total[FRAUD_INDEX] / total.sum(axis=0))
+
+    return rows.withColumn("fraud_score", F.arrow_udf(score, "double")(vector_to_array(F.col(forest.getFeaturesCol()))))
 
 
-def _votes(node: JavaObject, levels: int) -> tuple[str, set[float]]:
-    """SQL for the class shares that a row reaches within `levels` of `node`, and the classes predicted there.
+def _top(node: JavaObject, levels: int) -> tuple[_Top, set[float]]:
+    """The part of a tree within `levels` of `node`, and the classes that its leaves predict.
 
     As in a fitted tree, a split whose leaves all predict one class is a leaf itself.
     """
     if levels > 0 and node.numDescendants() > 0:
-        left, left_classes = _votes(node.leftChild(), levels - 1)
-        right, right_classes = _votes(node.rightChild(), levels - 1)
+        left, left_classes = _top(node.leftChild(), levels - 1)
+        right, right_classes = _top(node.rightChild(), levels - 1)
         if len(classes := left_classes | right_classes) > 1:
             split = node.split()
-            return f"if(_values[{split.featureIndex()}] <= {split.threshold()!r}D, {left}, {right})", classes
+            return (split.featureIndex(), split.threshold(), left, right), classes
     weights = list(node.impurityStats().stats())
-    shares = ", ".join(f"{weight / (sum(weights) or 1.0)!r}D" for weight in weights)
-    return f"array({shares})", {node.prediction()}
+    return np.array(weights)[:, np.newaxis] / (sum(weights) or 1.0), {node.prediction()}
