@@ -11,10 +11,13 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.plans.shared_sql import FEATURED
 from txrisk.schema import INPUTS
+from txrisk.sources.tables import write_parquet
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -67,6 +70,29 @@ def made_up_training_rows(spark: SparkSession, n_rows: int) -> DataFrame:
     return spark.range(n_rows, numPartitions=2).selectExpr(*inputs).selectExpr("*", label)
 
 
+def made_up_history(spark: SparkSession, n_rows: int, path: str) -> DataFrame:
+    """`made_up_training_rows` stored as five weeks of a table in which some lack a time, a label or an input."""
+    gaps = {
+        "tx_datetime": "if(rand(40) < 0.05, NULL, timestampadd(HOUR, int(840 * rand(50)), timestamp_ntz'2024-10-01'))",
+        "tx_fraud": "if(rand(60) < 0.05, NULL, tx_fraud)",
+        "hour_cos": "if(rand(70) < 0.05, double('NaN'), hour_cos)",
+    }
+    rows = made_up_training_rows(spark, n_rows).withColumns({name: F.expr(sql) for name, sql in gaps.items()})
+    return write_parquet(rows, path)
+
+
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all scans together have read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
 def area_under_pr(labels: Sequence[float], scores: Sequence[float]) -> float:
     """The exact area by its definition: trapezoids between the points of all distinct scores."""
     labels, scores = np.asarray(labels, dtype=float), np.asarray(scores, dtype=float)

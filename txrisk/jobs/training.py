@@ -6,13 +6,15 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from decimal import Decimal
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.models.evaluation import OperatingPoint, pr_auc, score_held_out
-from txrisk.models.fitting import TrainingSet
+from txrisk.models.fitting import TrainingSet, count_classes
 from txrisk.models.forest import ForestSettings, select_forest
 from txrisk.models.policy import DecisionPolicy
 from txrisk.operators.extracts import through_date
@@ -93,8 +95,9 @@ def train(spark: SparkSession, job: TrainingJob, store: TrackingStore) -> Traine
         log.info("Run %s of %s reads %s", run.record.run_id, job.experiment, job.input_path)
         describe_run(spark, run, job, "random_forest")
         rows, split = read_input(spark, job)
-        prepare = partial(TrainingSet.of, rows.where(split.is_train()), job.forest.seed, job.forest.n_partitions)
-        training, digest = concurrently(spark, [prepare, partial(input_digest, rows)])
+        counts = count_classes(rows, split.is_train(), _digest_totals().alias("digest"))
+        digest = _digest_text(*counts.digest)
+        training = TrainingSet.of(rows.where(split.is_train()), job.forest.seed, job.forest.n_partitions, counts)
         log.info("Fitting on %d rows; %d are invalid or unlabelled", training.n_rows, training.n_skipped)
         selection = select_forest(training, job.forest)
 
@@ -135,10 +138,7 @@ def recorded_job(experiment: str, params: Mapping[str, str]) -> TrainingJob:
 
 def input_digest(rows: DataFrame) -> str:
     """The count and hash sum of the rows' training columns, which neither row order nor file layout changes."""
-    # A hash skips nulls, so where they stand is hashed too.
-    values = ", ".join(f"{name}, isnull({name})" for name in TRAINING_COLUMNS)
-    n_rows, total = rows.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS decimal(20, 0)))").first()
-    return f"{n_rows}:{int(total or 0) % 2**64:016x}"
+    return _digest_text(*rows.agg(_digest_totals()).first()[0])
 
 
 def read_input(spark: SparkSession, job: TrainingJob) -> tuple[DataFrame, TimeSplit]:
@@ -185,6 +185,16 @@ def training_results(store: TrackingStore, experiment: str | None = None) -> Dat
     return runs.join(versions, "run_id", "left").join(logged, "run_id", "left")
 
 
+def _digest_totals() -> Column:
+    # A hash skips nulls, so where they stand is hashed too.
+    values = ", ".join(f"{name}, isnull({name})" for name in TRAINING_COLUMNS)
+    return F.expr(f"struct(count(*), sum(CAST(xxhash64({values}) AS decimal(20, 0))))")
+
+
+def _digest_text(n_rows: int, total: Decimal | None) -> str:
+    return f"{n_rows}:{int(total or 0) % 2**64:016x}"
+
+
 def _settings(job: TrainingJob, training: TrainingSet) -> dict[str, object]:
     """What the model depends on beyond the first parameters, as `recorded_job` reads it back."""
     return {

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StandardScaler, StandardScalerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txrisk.functions.features import feature_columns, feature_sql, is_fraud, is_labelled, is_valid
@@ -50,27 +50,24 @@ class TrainingSet:
     n_partitions: int
 
     @classmethod
-    def of(cls, train: DataFrame, seed: int = SEED, n_partitions: int | None = None) -> TrainingSet:
+    def of(
+        cls, train: DataFrame, seed: int = SEED, n_partitions: int | None = None, counts: Row | None = None
+    ) -> TrainingSet:
         """`weights` balance the whole slice, skipped rows included; `usable` counts the rows that are fitted.
 
         By default there is a partition for every `ROWS_PER_PARTITION` rows, and at least `MIN_PARTITIONS`.
+        A caller that already has the slice's `counts` from `count_classes` saves a scan by passing them.
         """
-        is_usable = is_labelled() & is_valid()
-        n_rows, n_fraud, n_usable, n_usable_fraud = (
-            train.select(is_fraud().alias("fraud"), is_usable.alias("usable"))
-            .selectExpr("count(*)", "count_if(fraud)", "count_if(usable)", "count_if(usable AND fraud)")
-            .first()
-        )
-        weights = ClassWeights(n_rows - n_fraud, n_fraud)
-        usable = ClassWeights(n_usable - n_usable_fraud, n_usable_fraud)
-        n_partitions = n_partitions or max(math.ceil(n_usable / ROWS_PER_PARTITION), MIN_PARTITIONS)
+        counts = counts or count_classes(train, F.lit(True))
+        weights = ClassWeights(counts.n_rows - counts.n_fraud, counts.n_fraud)
+        usable = ClassWeights(counts.n_usable - counts.n_usable_fraud, counts.n_usable_fraud)
+        n_partitions = n_partitions or max(math.ceil(counts.n_usable / ROWS_PER_PARTITION), MIN_PARTITIONS)
         label = F.col(LABEL_COLUMN).cast("double").alias(LABEL_COLUMN, metadata=_BINARY_LABEL)
-        values = train.where(is_usable).select(label, *feature_columns())
+        values = train.where(_is_usable()).select(label, *feature_columns())
         placed = values.withColumns({"place": F.xxhash64("*"), "tie": F.hash("*")})
         dealt = placed.repartition(n_partitions, "place").sortWithinPartitions("place", "tie")
         rows = (
-            _assembler()
-            .transform(dealt)
+            dealt.withColumn(RAW_VECTOR, _dense_vector())
             .select(RAW_VECTOR, LABEL_COLUMN, weights.column().alias(WEIGHT_COLUMN), F.rand(seed).alias(DRAW_COLUMN))
             .withColumn(TREE_WEIGHT_COLUMN, F.rint(F.col(WEIGHT_COLUMN) / _WEIGHT_STEP) * _WEIGHT_STEP)
         )
@@ -96,6 +93,18 @@ class TrainingSet:
         return PipelineModel([*stages, scaling, classifier.fit(scaling.transform(rows))])
 
 
+def count_classes(rows: DataFrame, is_train: Column, *further: Column) -> Row:
+    """The counts of a `TrainingSet` of the rows where `is_train` holds, and `further` aggregates over all rows."""
+    marked = rows.withColumns({"_train": is_train, "_usable": is_train & _is_usable()})
+    return marked.agg(
+        F.count_if("_train").alias("n_rows"),
+        F.count_if(F.col("_train") & is_fraud()).alias("n_fraud"),
+        F.count_if("_usable").alias("n_usable"),
+        F.count_if(F.col("_usable") & is_fraud()).alias("n_usable_fraud"),
+        *further,
+    ).first()
+
+
 def fit_scaler(rows: DataFrame, input_column: str) -> StandardScalerModel:
     """Standardise by means and deviations without their last digits, which depend on the order that tasks end in.
 
@@ -112,6 +121,18 @@ def scaler(input_column: str) -> StandardScaler:
     return StandardScaler(inputCol=input_column, outputCol=SCALED_VECTOR, withMean=True, withStd=True)
 
 
+def _is_usable() -> Column:
+    return is_labelled() & is_valid()
+
+
+def _dense_vector() -> Column:
+    """The values that `_assembler` gives a valid row, without its detour through a sparse vector.
+
+    Adding 0 turns a negative zero into a plain one, as that detour does.
+    """
+    return array_to_vector(F.expr(f"array({', '.join(f'{name} + 0.0D' for name in FEATURES)})"))
+
+
 def _ratio_stage() -> SQLTransformer:
     ratios = ", ".join(f"{feature_sql(name)} AS {name}" for name in RATIOS)
     return SQLTransformer(statement=f"SELECT *, {ratios} FROM __THIS__")
