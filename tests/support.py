@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -133,6 +133,20 @@ def files_read(rows: DataFrame) -> int:
     return sum(metric.get().value() for metric in metrics if metric.isDefined())
 
 
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job in the local session and add up what its shuffles wrote, those behind checkpoints included."""
+    executor = spark.sparkContext._jsc.env().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    job()
+    return written.getCount() - before
+
+
+def one_shuffle_of(rows: DataFrame) -> int:
+    """The bytes that it takes to shuffle the rows once."""
+    return bytes_shuffled(rows.sparkSession, rows.repartition(*rows.columns).toArrow)
+
+
 def _same(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))

@@ -2,42 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import days
+from txrisk.functions.clock import DAY, days, micros_since_origin
 from txrisk.operators.joins import join_many_to_many
 from txrisk.operators.labels import verdicts_of
 from txrisk.operators.running import max_before, sum_through, with_running
+from txrisk.sources.scratch import materialize
+
+# The smallest share of the rows that `freqItems` can look for.
+_FINEST_SHARE = 0.0001
 
 
 def terminal_risk(transactions: DataFrame, reports: DataFrame, window_days: int = 30) -> DataFrame:
     """For each distinct transaction at time t, its terminal's transactions in [t - window, t) and their fraud rate.
 
-    One counts as fraud if its last verdict strictly before t says so. Each transaction, and each change of its
-    verdict, is logged as it enters the window and as it leaves; the features are running sums of that log. No
-    two transactions are paired, and a busy terminal's log is summed by many tasks.
+    One counts as fraud if its last verdict strictly before t says so. The features are running sums of what
+    enters the window and what leaves it, so no two transactions are paired. A busy terminal is summed by many
+    tasks; the others fit into one each, which takes a single shuffle.
     """
-    placed = transactions.select("tx_id", "terminal_id", "tx_datetime").dropna().distinct()
-    payments = placed.selectExpr("*", "tx_datetime AS enters", "1 AS traffic", "0 AS fraud")
-    verdicts = join_many_to_many(placed, _verdict_changes(reports), ["tx_id"]).selectExpr(
+    placed = transactions.select("tx_id", "terminal_id", "tx_datetime").dropna()
+    is_busy = _busy_terminals(placed)
+    # Copies of a row that would crowd a task make its terminal busy. The rest can be dropped after the join.
+    quiet, busy = placed.where(~is_busy), materialize(placed.where(is_busy).distinct())
+    reported = join_many_to_many(quiet.union(busy), materialize(_verdict_changes(reports)), ["tx_id"]).distinct()
+    verdicts = materialize(reported).selectExpr(
         *placed.columns, "greatest(tx_datetime, changed_at) AS enters", "0 AS traffic", "change AS fraud"
     )
-    in_and_out = """inline(array(
-        struct(enters AS tx_datetime, traffic, fraud),
-        struct(leaves AS tx_datetime, -traffic AS traffic, -fraud AS fraud)))"""
-    changes = (
-        payments.union(verdicts)
-        .withColumn("leaves", F.col("tx_datetime") + days(window_days))
-        .where("enters < leaves")
-        .selectExpr("terminal_id", in_and_out)
-        .groupBy("terminal_id", "tx_datetime")
-        .agg(F.sum("traffic").alias("traffic"), F.sum("fraud").alias("fraud"))
+    summed = _sum_by_terminal(quiet, verdicts.where(~is_busy), window_days).unionByName(
+        _sum_by_range(busy, verdicts.where(is_busy), window_days)
     )
-    # A change has no tx_id, and counts only for the transactions strictly after it.
-    order = ["tx_datetime", F.asc_nulls_last("tx_id")]
-    log = placed.unionByName(changes, allowMissingColumns=True)
-    summed = with_running(log, ["terminal_id"], order, n_all=sum_through("traffic"), n_fraud=sum_through("fraud"))
     return summed.where("tx_id IS NOT NULL").select(
         *placed.columns,
         F.zeroifnull("n_all").alias(f"terminal_tx_count_{window_days}d"),
@@ -46,6 +41,62 @@ def terminal_risk(transactions: DataFrame, reports: DataFrame, window_days: int
     )
 
 
+def _busy_terminals(placed: DataFrame) -> Column:
+    """A test that every terminal passes whose rows would fill half a shuffle partition, from a fixed-size sketch.
+
+    A few others pass as well, which does not change their features.
+    """
+    n_partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (frequent,) = placed.freqItems(["terminal_id"], max(0.5 / n_partitions, _FINEST_SHARE)).first()
+    return F.col("terminal_id").isin(frequent)
+
+
+def _sum_by_terminal(placed: DataFrame, verdicts: DataFrame, window_days: int) -> DataFrame:
+    """Add `n_all` and `n_fraud` with each terminal in one task, which also drops the copies among its rows.
+
+    The traffic needs no log here: it is the transactions before this one less those before its window.
+    """
+    log = placed.unionByName(_ins_and_outs(verdicts, window_days).drop("traffic"), allowMissingColumns=True)
+    gathered = log.repartition("terminal_id").withColumn("at", micros_since_origin(F.col("tx_datetime")))
+    terminal = Window.partitionBy("terminal_id")
+    in_turn, in_time = terminal.orderBy("at", "tx_id"), terminal.orderBy("at")
+    is_copy = (F.lag("at").over(in_turn) == F.col("at")) & (F.lag("tx_id").over(in_turn) == F.col("tx_id"))
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    expired = in_time.rangeBetween(Window.unboundedPreceding, -max(window_days, 0) * DAY - 1)
+    distinct = gathered.withColumn("is_copy", is_copy).where("is_copy IS NOT TRUE")
+    return distinct.select(
+        *placed.columns,
+        (F.count("tx_id").over(earlier) - F.count("tx_id").over(expired)).alias("n_all"),
+        F.sum("fraud").over(earlier).alias("n_fraud"),
+    )
+
+
+def _sum_by_range(placed: DataFrame, verdicts: DataFrame, window_days: int) -> DataFrame:
+    """Add `n_all` and `n_fraud` to distinct transactions, with each terminal's log spread over many tasks."""
+    payments = placed.selectExpr("*", "tx_datetime AS enters", "1 AS traffic", "0 AS fraud")
+    changes = (
+        _ins_and_outs(payments.union(verdicts), window_days)
+        .groupBy("terminal_id", "tx_datetime")
+        .agg(F.sum("traffic").alias("traffic"), F.sum("fraud").alias("fraud"))
+    )
+    order = ["tx_datetime", F.asc_nulls_last("tx_id")]
+    log = placed.unionByName(changes, allowMissingColumns=True)
+    summed = with_running(log, ["terminal_id"], order, n_all=sum_through("traffic"), n_fraud=sum_through("fraud"))
+    return summed.select(*placed.columns, "n_all", "n_fraud")
+
+
+def _ins_and_outs(entries: DataFrame, window_days: int) -> DataFrame:
+    """Log each entry's `traffic` and `fraud` as it `enters` the window, and take them back as it leaves.
+
+    Such a change has no tx_id, and counts only for the transactions strictly after it.
+    """
+    in_and_out = """inline(array(
+        struct(enters AS tx_datetime, traffic, fraud),
+        struct(leaves AS tx_datetime, -traffic AS traffic, -fraud AS fraud)))"""
+    timed = entries.withColumn("leaves", F.col("tx_datetime") + days(window_days))
+    return timed.where("enters < leaves").selectExpr("terminal_id", in_and_out)
+
+
 def _verdict_changes(reports: DataFrame) -> DataFrame:
     """When each transaction became known as fraud (`change` 1) or was cleared again (-1)."""
     in_turn = with_running(verdicts_of(reports).distinct(), ["tx_id"], ["report"], earlier=max_before("report"))
