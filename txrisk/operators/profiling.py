@@ -20,19 +20,30 @@ QUANTILE_ACCURACY = 10_000
 
 
 def profile_inputs(sliced: DataFrame) -> DataFrame:
-    """Per `split_name` and stored input: missing values, exact distinct count, range and spread."""
+    """Per `split_name` and stored input: missing values, exact distinct count, range and spread.
+
+    The distinct values are found in a pass of their own. In one aggregate with the other figures, Spark would
+    keep and shuffle the partial state of all of them for every distinct value.
+    """
+    keys = ["split_name", "feature"]
     values = feature_values(sliced, INPUTS, "split_name").withColumn("finite", finite(F.col("value")))
     is_constant = (F.count("finite") > 1) & (F.min("finite") == F.max("finite"))
-    profile = values.groupBy("split_name", "feature").agg(
+    figures = values.groupBy(*keys).agg(
         F.count_if(F.col("value").isNull()).alias("n_null"),
         (F.count("value") - F.count("finite")).alias("n_not_finite"),
         F.count("finite").alias("n_finite"),
-        F.count_distinct("finite").alias("n_distinct"),
         F.min("finite").alias("min_value"),
         F.max("finite").alias("max_value"),
         F.avg("finite").alias("mean_value"),
         F.when(is_constant, 0.0).otherwise(F.stddev_samp("finite")).alias("std_value"),
     )
+    # Each group has one row of figures, and a row for every distinct value.
+    both = figures.unionByName(values.select(*keys, "finite").distinct(), allowMissingColumns=True)
+    profile = both.groupBy(*keys).agg(
+        *[F.max(name).alias(name) for name in ("n_null", "n_not_finite", "n_finite")],
+        F.count("finite").alias("n_distinct"),
+        *[F.max(name).alias(name) for name in ("min_value", "max_value", "mean_value", "std_value")],
+    )
     return with_feature_name(profile, INPUTS)
 
 
