@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from txrisk.jobs.feature_table import open_feature_table
-from txrisk.operators.joins import Lookup
+from txrisk.operators.joins import GatheringLookup, Lookup
 from txrisk.operators.labels import apply_verdicts, deciding_reports, has_newer_verdict, with_label_history
 from txrisk.operators.transactions import TRANSACTION_IDENTITY
 from txrisk.schema import DATE_COLUMN
@@ -30,9 +30,10 @@ def merge_reports(table: VersionedTable, reports: DataFrame, initial_rows: DataF
     Each row remembers the report that its label rests on, so reports may be merged in any order and
     any number of times. A table that does not exist yet starts as a copy of `initial_rows`.
     """
-    verdicts = Lookup(deciding_reports(reports), ["tx_id"])
+    verdicts = GatheringLookup(deciding_reports(reports), ["tx_id"], table.PARTITION_COLUMN)
     if initial_rows is not None and not table.exists():
-        table.replace(apply_verdicts(with_label_history(initial_rows), verdicts))
+        rows = table.with_partition(initial_rows) if verdicts.shuffles() else initial_rows
+        table.replace(apply_verdicts(with_label_history(rows), verdicts))
         return
     with table.revising():
         stored = with_label_history(table.read())

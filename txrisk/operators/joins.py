@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,8 +17,12 @@ HOT_SHARE = 0.001
 # In a join with repeated keys on both sides, a task gets about this many of a key's rows from each side.
 ROWS_PER_SHARD = 10_000
 
+# A part's keys are dealt to tasks in this many buckets, so their layout stays small however many rows there are.
+_BUCKETS_PER_PART = 64
+
 _PROBES_PER_SHARD = 100
 _SALT = "_salt"
+_BUCKET, _TASK = "_bucket", "_task"
 _MARK_TYPES = (T.LongType(), T.TimestampNTZType(), T.TimestampType())
 _MAX_MARKS = 3
 _WORD_BYTES = 8
@@ -68,6 +72,54 @@ class Lookup:
         return key_hash.isin(frequent)
 
 
+class GatheringLookup(Lookup):
+    """A lookup for wide facts that are to be written partitioned by `part`, a column of few values and no nulls.
+
+    A join that shuffles such facts leaves them gathered by part, so the write needs no second shuffle. Only their
+    keys are joined at first, to learn which tasks need a row of the table; facts and rows then meet in those
+    tasks. The facts are scanned several times, and must be the same each time.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], part: str):
+        super().__init__(rows, keys)
+        self.part = part
+
+    def shuffles(self) -> bool:
+        """Whether the table is too large to be broadcast, both as measured and as Spark estimates it."""
+        estimate = self.rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return min(self._n_bytes or 0, estimate) > _broadcast_limit(self.rows.sparkSession)
+
+    def _salted_join(self, facts: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        if self.part not in facts.columns:
+            return super()._salted_join(facts, table, how)
+        n_tasks = max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), facts.rdd.getNumPartitions())
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(_BUCKETS_PER_PART))
+        layout = F.broadcast(self._lay_out(facts, bucket, n_tasks))
+
+        def task_at(position: Column) -> Column:
+            return F.floor((F.col("_start") + F.pmod(position, "_size")) / F.col("_task_size")).cast("int")
+
+        def sent_to(task: Column, rows: DataFrame) -> DataFrame:
+            placed = rows.withColumn(_BUCKET, bucket).join(layout, [self.part, _BUCKET], "left")
+            return placed.select(*map(_named, rows.columns), task.alias(_TASK)).repartitionById(n_tasks, _TASK)
+
+        # A fact takes any task of its bucket and a table row goes to all of them, which spreads a hot key.
+        marks = [_named(field.name) for field in facts.schema if field.dataType in _MARK_TYPES]
+        any_task = task_at(F.xxhash64(F.spark_partition_id(), *marks))
+        every_task = F.explode(F.sequence(task_at(F.lit(0)), task_at(F.col("_size") - 1)))
+        needed = super()._salted_join(facts.select(*self.keys, self.part), table.hint("shuffle_hash"), "inner")
+        # With the part first, the sort for the join is also the one that the write needs.
+        place = [self.part, _TASK, *self.keys]
+        return sent_to(any_task, facts).join(sent_to(every_task, needed.distinct()), place, how).drop(_TASK)
+
+    def _lay_out(self, facts: DataFrame, bucket: Column, n_tasks: int) -> DataFrame:
+        """Line up the buckets part by part, each with its `_start` and `_size`, to be cut every `_task_size` rows."""
+        sizes = facts.groupBy(self.part, bucket.alias(_BUCKET)).agg(F.count("*").alias("_size"))
+        start = F.sum("_size").over(Window.orderBy(self.part, _BUCKET)) - F.col("_size")
+        task_size = F.ceil(F.sum("_size").over(Window.partitionBy()) / n_tasks)
+        return materialize(sizes.withColumns({"_start": start, "_task_size": task_size}))
+
+
 def join_many_to_many(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:

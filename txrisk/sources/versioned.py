@@ -82,6 +82,8 @@ class VersionedTable:
     number of its `writer`, such as a stream's batch id; repeating a load that was committed does nothing.
     """
 
+    PARTITION_COLUMN = _PART
+
     def __init__(
         self,
         spark: SparkSession,
@@ -146,6 +148,13 @@ class VersionedTable:
             return [_WHOLE_TABLE]
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Name each row's partition, if the table has any, in `PARTITION_COLUMN`.
+
+        Rows that come with this column are written without a shuffle, so the caller must gather them by it.
+        """
+        return rows if self._partition is None else rows.withColumn(_PART, self._partition)
+
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Of rows with distinct keys, those that are not stored yet.
 
@@ -202,13 +211,13 @@ class VersionedTable:
             written = self._write(rows, _change_prefix(head.version + 1))
             commit = replace(
                 head.exchanging(replaced, written),
-                schema=rows.schema.jsonValue(),
+                schema=rows.drop(_PART).schema.jsonValue(),
                 date_column=self._date_column,
                 written=written,
             )
             if keys and head.folders:
                 # Columns that only the stored rows have stay in the table.
-                both = rows.unionByName(self._scan(head, []).drop(_CHANGE, _PART), allowMissingColumns=True)
+                both = rows.unionByName(self._scan(head, []), allowMissingColumns=True).drop(_CHANGE, _PART)
                 filled = set(map(_partition_of, head.folders))
                 patches = [*head.patches, *[folder for folder in written if _partition_of(folder) in filled]]
                 commit = replace(commit, schema=both.schema.jsonValue(), keys=list(keys), patches=patches)
@@ -267,7 +276,8 @@ class VersionedTable:
         if self._partition is None:
             rows.write.parquet(target)
             return [folder]
-        rows.withColumn(_PART, self._partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
+        gathered = rows if _PART in rows.columns else self.with_partition(rows).hint("rebalance", _PART)
+        gathered.write.partitionBy(_PART).parquet(target)
         return [f"{folder}/{name}" for name in Folder(self.spark, target).names() if name.startswith(f"{_PART}=")]
 
     def _location(self, folder: str) -> str:
